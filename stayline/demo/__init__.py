@@ -1,0 +1 @@
+"""Repeatable invented data at any size, for demos, test systems and load tests."""

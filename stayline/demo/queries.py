@@ -1,0 +1,39 @@
+"""Invented counterparts of the tables in a folder, for systems that must not hold the real rows."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stayline.demo import tables
+from stayline.functions.dates import DEFAULT_AS_OF
+from stayline.functions.draws import DEFAULT_SEED
+from stayline.sources.dataset import Dataset
+
+
+def generate_customers(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """An invented person under every stored customer id, so that all other tables still join."""
+    return tables.invent_customers(Dataset(spark, data_dir).customers, as_of, seed)
+
+
+def generate_subscriptions(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """An invented contract for every stored customer."""
+    return tables.invent_subscriptions(Dataset(spark, data_dir).customers, as_of, seed)
+
+
+def generate_usage(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """A year of invented readings, with gaps, for the stored contracts."""
+    data = Dataset(spark, data_dir)
+    return tables.invent_usage(data.customers, data.subscriptions, data.services, as_of, seed)
+
+
+def generate_payments(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """An invented attempt to pay every bill of the stored contracts."""
+    return tables.invent_payments(Dataset(spark, data_dir).subscriptions, as_of, seed)

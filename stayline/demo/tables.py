@@ -1,0 +1,154 @@
+"""Invented customers, contracts, readings and payments, for demos and load tests at any size.
+
+Every value is drawn from the row's key and the seed, so the tables do not depend on partitioning.
+Each generator also accepts real parents, for example to fill a test system that may hold the real
+contracts but no real usage.
+"""
+
+from collections.abc import Sequence
+from datetime import date
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from stayline import schema
+from stayline.analytics.billing import monthly_bills, with_total_charges
+from stayline.analytics.usage import reading_calendar
+from stayline.functions.draws import Draws
+from stayline.operators.conform import conform
+from stayline.operators.ordered import RunningTotal, with_ordered_columns
+from stayline.sources.inline import inline_rows
+from stayline.sources.scratch import materialize
+
+# The demo catalog: name, type, monthly price, setup fee and contract length in months.
+DEMO_PLANS = (
+    ("Fiber Optic 100Mbps", "Internet", 70, 50, 12),
+    ("Fiber Optic 500Mbps", "Internet", 90, 50, 12),
+    ("Fiber Optic 1Gbps", "Internet", 120, 0, 24),
+    ("Basic TV Package", "TV", 50, 30, 12),
+    ("Premium TV Package", "TV", 85, 30, 12),
+    ("Unlimited Phone", "Phone", 30, 20, 12),
+    ("Triple Play Bundle", "Bundle", 150, 100, 24),
+    ("Double Play Bundle", "Bundle", 110, 80, 12),
+)
+
+# The ten large US cities in which demo customers live, with their states.
+PLACES = {
+    "New York": "NY",
+    "Los Angeles": "CA",
+    "Chicago": "IL",
+    "Houston": "TX",
+    "Phoenix": "AZ",
+    "Philadelphia": "PA",
+    "San Antonio": "TX",
+    "San Diego": "CA",
+    "Dallas": "TX",
+    "San Jose": "CA",
+}
+
+# The reasons that demo customers give for leaving.
+CHURN_REASONS = (
+    "Competitor had better price",
+    "Service quality issues",
+    "Moved to new location",
+    "Dont use service enough",
+    "Deceased",
+    "Unknown",
+)
+
+# How often each outcome occurs in the demo tables.
+SEGMENT_SHARES = {"Premium": 0.20, "Standard": 0.48, "Basic": 0.32}
+GENDER_SHARES = {"Male": 0.5, "Female": 0.5}
+STATUS_SHARES = {schema.SUCCESS: 0.85, schema.FAILED: 0.1425, schema.PENDING: 0.0075}
+CHURN_SHARE = 0.27
+PAPERLESS_SHARE = 0.7
+RECORDED_SHARE = 0.8
+METERED_SHARE = 0.9
+LATE_SHARE = 0.15
+LATE_FEE_RATE = Decimal("0.05")
+
+
+def demo_services(spark: SparkSession) -> DataFrame:
+    """The `DEMO_PLANS`, numbered from 1."""
+    return inline_rows(spark, [(n, *plan) for n, plan in enumerate(DEMO_PLANS, 1)], schema.SERVICES.ddl)
+
+
+def invent_customers(ids: DataFrame, as_of: date, seed: int) -> DataFrame:
+    """One invented person for each `customer_id`, who signed up in the past three years or so."""
+    draw = Draws(["customer_id"], seed)
+    phone_parts = (("area", 200, 1_000), ("exchange", 200, 1_000), ("line", 1_000, 10_000))
+    person = {
+        "customer_name": F.format_string("Customer_%d", "customer_id"),
+        "email": F.format_string("customer%d@example.com", "customer_id"),
+        "phone": F.format_string("(%d)%d-%d", *(draw.whole(*part) for part in phone_parts)),
+        "age": draw.whole("age", 18, 80),
+        "gender": draw.weighted("gender", GENDER_SHARES),
+        "city": draw.pick("place", list(PLACES)),
+        "state": draw.pick("place", list(PLACES.values())),
+        "signup_date": F.date_sub(F.lit(as_of), draw.whole("signup", 30, 1_125)),
+        "customer_segment": draw.weighted("segment", SEGMENT_SHARES),
+    }
+    return conform(ids.select("customer_id").withColumns(person), schema.CUSTOMERS, as_of)
+
+
+def invent_subscriptions(customers: DataFrame, as_of: date, seed: int) -> DataFrame:
+    """One contract on a demo plan for each customer, from the day they signed up.
+
+    The active flag, churn date and reason are drawn apart, so they disagree as real ones do.
+    """
+    draw = Draws(["customer_id"], seed)
+    leaves_on = F.date_add("signup_date", draw.whole("stay", 30, 530))
+    contract = {
+        "subscription_id": F.col("customer_id"),
+        "service_id": draw.whole("plan", 1, len(DEMO_PLANS)),
+        "start_date": F.col("signup_date"),
+        "monthly_charges": draw.between("charge", 50, 150).cast(schema.MONEY),
+        "payment_method": draw.pick("method", schema.PAYMENT_METHODS),
+        "paperless_billing": draw.chance("paperless", PAPERLESS_SHARE),
+        "is_active": ~draw.chance("inactive", CHURN_SHARE),
+        "churn_date": F.when(draw.chance("churn", CHURN_SHARE), leaves_on),
+        "churn_reason": F.when(draw.chance("explains", CHURN_SHARE), draw.pick("why", CHURN_REASONS)),
+    }
+    contracts = with_total_charges(customers.withColumns(contract), as_of)
+    return conform(contracts, schema.SUBSCRIPTIONS, as_of)
+
+
+def invent_usage(
+    customers: DataFrame, subscriptions: DataFrame, services: DataFrame, as_of: date, seed: int
+) -> DataFrame:
+    """Readings for most dates of the reading calendar; satisfaction falls as churn draws near."""
+    reading = ["customer_id", "record_date"]
+    draw = Draws(reading, seed)
+    volume = F.when(F.col("data_plan"), draw.between("data", 10, 510)).otherwise(
+        draw.between("data", 0, 50)
+    )
+    mood = F.when(F.col("near_churn"), draw.whole("mood", 1, 4)).otherwise(draw.whole("mood", 3, 10))
+    most = {"call_minutes": 1_000, "support_tickets": 5, "website_visits": 50, "app_logins": 30}
+    measures = {
+        "data_usage_gb": F.when(draw.chance("metered", METERED_SHARE), volume),
+        "satisfaction_score": mood,
+        **{name: draw.whole(name, 0, high) for name, high in most.items()},
+    }
+    due = reading_calendar(customers, subscriptions, services, as_of)
+    recorded = _numbered(due.filter(draw.chance("recorded", RECORDED_SHARE)), reading, "metric_id")
+    return conform(recorded.withColumns(measures), schema.USAGE_METRICS, as_of)
+
+
+def invent_payments(subscriptions: DataFrame, as_of: date, seed: int) -> DataFrame:
+    """One attempt to pay each monthly bill; some fail and some carry a late fee."""
+    bill = ["subscription_id", "billing_date"]
+    draw = Draws(bill, seed)
+    fee = F.when(draw.chance("late", LATE_SHARE), F.col("amount") * LATE_FEE_RATE).otherwise(0)
+    attempt = {
+        "payment_date": F.col("billing_date"),
+        "payment_status": draw.weighted("status", STATUS_SHARES),
+        "late_fee": fee,
+    }
+    bills = _numbered(monthly_bills(subscriptions, as_of), bill, "payment_id")
+    return conform(bills.withColumns(attempt), schema.PAYMENTS, as_of)
+
+
+def _numbered(rows: DataFrame, order: Sequence[str], id_name: str) -> DataFrame:
+    ids = {id_name: RunningTotal(F.lit(1))}
+    return with_ordered_columns(materialize(rows, "unnumbered"), [], order, **ids)

@@ -1,0 +1,30 @@
+"""Filling a warehouse with invented data of any size."""
+
+from datetime import date
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stayline import schema
+from stayline.demo import tables
+from stayline.functions.draws import DEFAULT_SEED
+from stayline.plans.warehouse import Warehouse
+from stayline.quality.profile import row_counts
+from stayline.session import run_together
+
+
+def generate_warehouse(
+    spark: SparkSession, output_dir: str, customers: int, as_of: date, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Replace the five tables with invented ones, parents first, and return their row counts."""
+    out = Warehouse(spark, output_dir)
+    ids = spark.range(1, customers + 1).toDF("customer_id")
+    out.table(schema.SERVICES).replace(tables.demo_services(spark))
+    out.table(schema.CUSTOMERS).replace(tables.invent_customers(ids, as_of, seed))
+    contracts = tables.invent_subscriptions(out.customers, as_of, seed)
+    out.table(schema.SUBSCRIPTIONS).replace(contracts)
+    usage = tables.invent_usage(out.customers, out.subscriptions, out.services, as_of, seed)
+    payments = tables.invent_payments(out.subscriptions, as_of, seed)
+    children = {schema.USAGE_METRICS: usage, schema.PAYMENTS: payments}
+    run_together(spark, [partial(out.table(spec).replace, rows) for spec, rows in children.items()])
+    return row_counts({spec.name: out.read(spec) for spec in schema.STORED_TABLES})
