@@ -1,14 +1,19 @@
 """What contracts are billed, and how that compares with what was collected."""
 
-from datetime import date
+from datetime import date, timedelta
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayline.functions.dates import month_start, whole_months
-from stayline.functions.numbers import money_total
+from stayline.functions.dates import month_number, monthly_date_count, numbered_month, whole_months
+from stayline.functions.numbers import from_hundredths, hundredths, or_zero
 from stayline.operators.calendars import expand_monthly
-from stayline.schema import MONEY, MONEY_TOTAL, SUCCESS
+from stayline.operators.sizes import spread_over_cores
+from stayline.schema import MONEY, SUCCESS
+
+# The age classes of unpaid bills, each with the age in days at which it begins.
+AGE_CLASSES = {"owed_0_to_30": 0, "owed_31_to_60": 31, "owed_61_to_90": 61, "owed_over_90": 91}
 
 
 def billing_stop(as_of: date) -> Column:
@@ -46,7 +51,8 @@ def unbilled_years(subscriptions: DataFrame, as_of: date) -> DataFrame:
 
 def monthly_bills(subscriptions: DataFrame, as_of: date) -> DataFrame:
     """One bill per contract and month, from its start through its `billing_stop`."""
-    dated = expand_monthly(subscriptions, F.col("start_date"), billing_stop(as_of), "billing_date")
+    contracts = spread_over_cores(subscriptions)
+    dated = expand_monthly(contracts, F.col("start_date"), billing_stop(as_of), "billing_date")
     return dated.select(
         "subscription_id",
         "billing_date",
@@ -56,25 +62,84 @@ def monthly_bills(subscriptions: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def bills_through(day: date) -> Column:
+    """How many of a contract's `monthly_bills` are dated on or before `day`."""
+    return monthly_date_count(F.col("start_date"), F.least("churn_date", F.lit(day)))
+
+
+def receipts_through(payments: DataFrame, day: date) -> DataFrame:
+    """The successful payments dated on or before `day`."""
+    return payments.filter((F.col("payment_status") == SUCCESS) & (F.col("payment_date") <= day))
+
+
 def reconcile(subscriptions: DataFrame, payments: DataFrame, as_of: date) -> DataFrame:
-    """Bills and receipts through `as_of` per customer and month, with the balance still owed."""
-    bills = monthly_bills(subscriptions, as_of).select(
-        "customer_id", F.col("billing_date").alias("day"), F.col("amount").alias("bill")
-    )
-    receipts = payments.filter(F.col("payment_status") == SUCCESS).select(
-        "customer_id", F.col("payment_date").alias("day"), F.col("amount").alias("receipt")
+    """Bills and receipts through `as_of` per customer and month, with the balance still owed.
+
+    The balance runs over monthly totals, so a reseller's window is as short as anyone else's.
+    """
+    receipts = receipts_through(payments, as_of).select(
+        "customer_id",
+        month_number("payment_date").alias("month"),
+        F.lit(1).alias("receipts"),
+        hundredths("amount").alias("collected"),
     )
+    measures = ("bills", "billed", "receipts", "collected")
     months_so_far = Window.partitionBy("customer_id").orderBy("month")
-    balance = F.sum(F.col("billed") - F.col("collected")).over(months_so_far)
     return (
-        bills.unionByName(receipts, allowMissingColumns=True)
-        .filter(F.col("customer_id").isNotNull() & (F.col("day") <= as_of))
-        .groupBy("customer_id", month_start("day").alias("month"))
-        .agg(
-            F.count("bill").alias("bills"),
-            money_total("bill").alias("billed"),
-            F.count("receipt").alias("receipts"),
-            money_total("receipt").alias("collected"),
+        _bills_by_month(subscriptions, as_of)
+        .unionByName(receipts, allowMissingColumns=True)
+        .filter(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "month")
+        .agg(*(or_zero(F.sum(name)).alias(name) for name in measures))
+        .withColumn("balance", F.sum(F.col("billed") - F.col("collected")).over(months_so_far))
+        .withColumn("month", numbered_month(F.col("month")))
+        .withColumns({n: from_hundredths(F.col(n)) for n in ("billed", "collected", "balance")})
+    )
+
+
+def aged_arrears(subscriptions: DataFrame, payments: DataFrame, as_of: date) -> DataFrame:
+    """Each debtor's balance in `AGE_CLASSES`, if receipts settle the oldest bills first.
+
+    What is owed from before a date is what was billed by then less everything ever collected, so
+    five sums per customer are enough and no bill is matched with a payment.
+    """
+    charge = hundredths("monthly_charges")
+    billed = subscriptions.groupBy("customer_id").agg(
+        *(
+            F.sum(charge * bills_through(as_of - timedelta(age))).alias(name)
+            for name, age in AGE_CLASSES.items()
+        )
+    )
+    collected = (
+        receipts_through(payments, as_of)
+        .groupBy("customer_id")
+        .agg(F.sum(hundredths("amount")).alias("collected"))
+    )
+    unpaid = (F.greatest(or_zero(name) - or_zero("collected"), F.lit(0)) for name in AGE_CLASSES)
+    # A recent credit also settles old bills, so the older debt never exceeds the whole.
+    at_least_as_old = [*accumulate(unpaid, F.least), F.lit(0)]
+    balance, classes = at_least_as_old[0], zip(AGE_CLASSES, pairwise(at_least_as_old))
+    return (
+        billed.join(collected, "customer_id", "full")
+        .filter(F.col("customer_id").isNotNull() & (balance > 0))
+        .select(
+            "customer_id",
+            from_hundredths(balance).alias("balance"),
+            *(from_hundredths(owed - older).alias(name) for name, (owed, older) in classes),
+        )
+    )
+
+
+def _bills_by_month(subscriptions: DataFrame, as_of: date) -> DataFrame:
+    """Bills in cents by month number. Contracts that bill in the same months expand as one."""
+    first_month, months = F.col("first_month"), F.col("months")
+    billed_in = F.when(months > 0, F.sequence(first_month, first_month + months - 1))
+    return (
+        subscriptions.groupBy(
+            "customer_id",
+            month_number("start_date").alias("first_month"),
+            bills_through(as_of).alias("months"),
         )
-        .withColumn("balance", balance.cast(MONEY_TOTAL))
+        .agg(F.count("*").alias("bills"), F.sum(hundredths("monthly_charges")).alias("billed"))
+        .select("customer_id", F.explode(billed_in).alias("month"), "bills", "billed")
     )

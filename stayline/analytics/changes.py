@@ -7,6 +7,7 @@ deliveries play no role.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayline.functions.numbers import money_total
 from stayline.operators.ordered import Next, Previous, RunningTotal, with_ordered_columns
 from stayline.sources.scratch import materialize
 
@@ -41,29 +42,52 @@ def edited_contracts(subscriptions: DataFrame, latest: DataFrame) -> DataFrame:
 
 def contract_history(subscriptions: DataFrame, changes: DataFrame) -> DataFrame:
     """Each contract's stored state and every edit that altered it, with the period it held."""
-    state, contract = F.struct(*EDITED_COLUMNS), ["subscription_id"]
-    edits = changes.groupBy(*contract, F.col("changed_at").alias("valid_from")).agg(
+    versions = _versions(subscriptions, changes).select("subscription_id", "valid_from", "state.*")
+    numbered = with_ordered_columns(
+        materialize(versions, "versions"),
+        ["subscription_id"],
+        ["valid_from"],
+        version=RunningTotal(F.lit(1)),
+        valid_to=Next(F.col("valid_from")),
+    )
+    return numbered.select(
+        "subscription_id", F.col("version").cast("int"), "valid_from", "valid_to", *EDITED_COLUMNS
+    )
+
+
+def plan_moves(subscriptions: DataFrame, changes: DataFrame) -> DataFrame:
+    """How often contracts moved from one plan to another, and what that did to their charges."""
+    origin, destination = F.col("earlier_state.service_id"), F.col("state.service_id")
+    difference = F.col("state.monthly_charges") - F.col("earlier_state.monthly_charges")
+    edited = subscriptions.join(changes.select("subscription_id").distinct(), "subscription_id")
+    return (
+        _versions(materialize(edited, "edited-contracts"), changes)
+        .filter(F.col("valid_from").isNotNull() & ~origin.eqNullSafe(destination))
+        .groupBy(origin.alias("from_service_id"), destination.alias("to_service_id"))
+        .agg(
+            F.count("*").alias("moves"),
+            F.count_if(difference > 0).alias("upgrades"),
+            F.count_if(difference < 0).alias("downgrades"),
+            money_total(difference).alias("monthly_charges_change"),
+        )
+    )
+
+
+def _versions(subscriptions: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each stored `state` and each edit that altered it, beside the `earlier_state`."""
+    state = F.struct(*EDITED_COLUMNS)
+    edits = changes.groupBy("subscription_id", F.col("changed_at").alias("valid_from")).agg(
         F.max_by(state, "change_id").alias("state")
     )
     # The stored state has no `valid_from`, and so sorts before all edits.
-    stored = subscriptions.select(*contract, state.alias("state"))
+    stored = subscriptions.select("subscription_id", state.alias("state"))
     is_stored = F.col("valid_from").isNull()
     compared = with_ordered_columns(
         materialize(edits, "edits").unionByName(stored, allowMissingColumns=True),
-        contract,
+        ["subscription_id"],
         ["valid_from"],
         earlier_state=Previous(F.col("state")),
         is_known=Previous(F.when(is_stored, True)),
     )
     alters = F.col("is_known") & (F.col("state") != F.col("earlier_state"))
-    versions = compared.filter(is_stored | alters).select(*contract, "valid_from", "state.*")
-    numbered = with_ordered_columns(
-        materialize(versions, "versions"),
-        contract,
-        ["valid_from"],
-        version=RunningTotal(F.lit(1)),
-        valid_to=Next(F.col("valid_from")),
-    )
-    return numbered.select(
-        *contract, F.col("version").cast("int"), "valid_from", "valid_to", *EDITED_COLUMNS
-    )
+    return compared.filter(is_stored | alters)

@@ -4,13 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayline.analytics.value import with_contract_totals
-from stayline.functions.numbers import (
-    money_total,
-    or_zero,
-    percentage,
-    rounded_ratio,
-    unrounded_ratio,
-)
+from stayline.functions.numbers import hundredths, money_total, or_zero, percentage, rounded_ratio
 from stayline.functions.text import plain_phrase
 from stayline.operators.rows import as_rows
 from stayline.operators.skew import salted_join
@@ -129,12 +123,12 @@ def experience_before_churn(
         .groupBy("customer_id", period.alias("periods_before"))
         .agg(
             F.count("*").alias("readings"),
-            *(F.sum(measure).alias(f"{name}_sum") for name, measure in means.items()),
+            *(F.sum(hundredths(m).cast("double")).alias(f"{n}_sum") for n, m in means.items()),
             *(F.count(measure).alias(f"{name}_count") for name, measure in means.items()),
         )
     )
     return per_customer.groupBy("periods_before").agg(
         F.sum("readings").alias("readings"),
         F.count("*").alias("customers"),
-        *(unrounded_ratio(F.sum(f"{n}_sum"), F.sum(f"{n}_count")).alias(n) for n in means),
+        *(F.try_divide(F.sum(f"{n}_sum"), F.sum(f"{n}_count") * 100).alias(n) for n in means),
     )

@@ -2,12 +2,16 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stayline.functions.dates import month_start
+from stayline.functions.numbers import percentage
 from stayline.operators.calendars import number_runs
 from stayline.operators.skew import salted_join
 
+QUICK_RETURN_DAYS = 90
+
 # A day number later than any date, for contracts without an end.
 _OPEN_ENDED = 2**31
 
@@ -24,6 +28,24 @@ def service_spells(subscriptions: DataFrame, as_of: date) -> DataFrame:
     )
 
 
+def win_backs(spells: DataFrame, as_of: date) -> DataFrame:
+    """By the month in which `service_spells` ended, how many of those customers came back."""
+    days_away = F.lead("days_away").over(Window.partitionBy("customer_id").orderBy("spell_start"))
+    departures, returns = F.count("*"), F.count("days_away")
+    return (
+        spells.select("spell_end", days_away.alias("days_away"))
+        .filter(F.col("spell_end") < as_of)
+        .groupBy(month_start("spell_end").alias("month"))
+        .agg(
+            departures.alias("departures"),
+            returns.alias("returns"),
+            F.count_if(F.col("days_away") <= QUICK_RETURN_DAYS).alias("quick_returns"),
+            percentage(returns, departures).alias("win_back_pct"),
+            F.avg("days_away").alias("avg_days_away"),
+        )
+    )
+
+
 def uncovered_payments(subscriptions: DataFrame, payments: DataFrame) -> DataFrame:
     """The payments dated outside all of their customer's contracts, with a `finding` that says how.
 

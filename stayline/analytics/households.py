@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stayline.analytics.value import with_contract_totals
 from stayline.functions.text import email_key, phone_key
 from stayline.operators.components import connected_components
-from stayline.operators.rows import first_of_each_key
+from stayline.operators.duplicates import rows_sharing_key
 from stayline.operators.skew import salted_join
 from stayline.sources.scratch import materialize
 
@@ -41,11 +41,8 @@ def link_accounts(customers: DataFrame, subscriptions: DataFrame) -> DataFrame:
 def _shared_contacts(customers: DataFrame) -> DataFrame:
     """The customers who share a contact, with the lowest account on each of their shared contacts."""
     keys = F.posexplode(F.array(email_key("email"), phone_key("phone"))).alias("kind", "contact")
-    contacts = customers.select("customer_id", keys).dropna(subset="contact")
-    contact = ["kind", "contact"]
-    shared = first_of_each_key(contacts, contact, "customer_id").filter(F.col("occurrences") > 1)
     return (
-        salted_join(contacts, shared, contact, "inner", row_id=["customer_id"])
+        rows_sharing_key(customers.select("customer_id", keys), ["kind", "contact"], "customer_id")
         .groupBy("customer_id")
         .agg(F.min("first_id").alias("anchor"), F.max("first_id").alias("other_anchor"))
     )

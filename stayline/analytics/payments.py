@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayline.functions.numbers import money_total
+from stayline.functions.numbers import stored_total
+from stayline.operators.duplicates import rows_sharing_key
 from stayline.operators.ordered import Next, with_ordered_columns
-from stayline.operators.rows import first_of_each_key
-from stayline.operators.skew import salted_join
 from stayline.schema import FAILED, SUCCESS
 
 PAYMENT_ORDER = ("payment_date", "payment_id")
@@ -19,7 +18,7 @@ _DETAILS = ("payment_id", "customer_id", "payment_date", "amount")
 def totals_by_status(payments: DataFrame) -> DataFrame:
     """Number and amount of payments per status, without late fees."""
     return payments.groupBy("payment_status").agg(
-        F.count("*").alias("count"), money_total("amount").alias("total_amount")
+        F.count("*").alias("count"), stored_total("amount").alias("total_amount")
     )
 
 
@@ -32,11 +31,9 @@ def top_payer(payments: DataFrame) -> int | None:
 
 def double_charges(payments: DataFrame) -> DataFrame:
     """Successful payments that repeat the customer, day and amount of one with a lower id."""
-    charge = ["customer_id", "payment_date", "amount"]
-    collected = payments.filter(F.col("payment_status") == SUCCESS).dropna(subset="customer_id")
-    repeated = first_of_each_key(collected, charge, "payment_id").filter(F.col("occurrences") > 1)
+    collected = payments.filter(F.col("payment_status") == SUCCESS)
     return (
-        salted_join(collected, repeated, charge, "inner", row_id=["payment_id"])
+        rows_sharing_key(collected, ["customer_id", "payment_date", "amount"], "payment_id")
         .filter(F.col("payment_id") != F.col("first_id"))
         .select(
             *_DETAILS,
@@ -66,7 +63,7 @@ def failure_streaks(payments: DataFrame) -> DataFrame:
             F.min("payment_date").alias("first_date"),
             F.max("payment_date").alias("last_date"),
             F.count("*").alias("failures"),
-            money_total("amount").alias("failed_amount"),
+            stored_total("amount").alias("failed_amount"),
         )
         .filter(F.col("failures") >= SHORTEST_STREAK)
         .select(

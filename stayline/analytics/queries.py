@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayline.analytics import (
     billing,
+    changes,
     churn,
     coverage,
     households,
+    monitoring,
+    outlook,
     payments,
     retention,
     risk,
@@ -43,6 +46,14 @@ def revenue_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     return value.revenue_deciles(data.customers, data.subscriptions)
 
 
+def expected_future_revenue(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, months_ahead: int = 12
+) -> DataFrame:
+    """What each customer's running contracts should bring in next year, allowing for churn."""
+    data = Dataset(spark, data_dir)
+    return outlook.expected_revenue(data.customers, data.subscriptions, as_of, months_ahead)
+
+
 def risk_features(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The established risk view, with its inflated totals; published as `customer_risk_features`."""
     features = risk.inflated_features(Dataset(spark, data_dir).records, as_of)
@@ -98,6 +109,12 @@ def churn_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.by_plan(data.services, data.subscriptions)
 
 
+def plan_migrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moves between plans in the change log, and the monthly charges won or lost by them."""
+    data = Dataset(spark, data_dir)
+    return changes.plan_moves(data.subscriptions, data.changes)
+
+
 def churn_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reasons given for leaving, ranked, with the monthly charges lost to each."""
     return churn.by_reason(Dataset(spark, data_dir).subscriptions)
@@ -155,6 +172,12 @@ def billing_reconciliation(
     return billing.reconcile(data.subscriptions, data.payments, as_of)
 
 
+def arrears_aging(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """What each customer in arrears owes, by the age of the unpaid bills."""
+    data = Dataset(spark, data_dir)
+    return billing.aged_arrears(data.subscriptions, data.payments, as_of)
+
+
 def payment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and amount of payments per status."""
     return payments.totals_by_status(Dataset(spark, data_dir).payments)
@@ -182,6 +205,11 @@ def customer_service_spells(
     return coverage.service_spells(Dataset(spark, data_dir).subscriptions, as_of)
 
 
+def win_back_rates(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Of the customers who left entirely in each month, how many came back and how soon."""
+    return coverage.win_backs(customer_service_spells(spark, data_dir, as_of), as_of)
+
+
 def payments_outside_contract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments dated when the customer had no running contract, such as after cancelling."""
     data = Dataset(spark, data_dir)
@@ -246,6 +274,17 @@ def risk_state_projection(
     return snapshots.project_states(history, months_ahead)
 
 
+def risk_escalations(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Subscribers whose risk label got worse in the last full month, with the measures behind it."""
+    return monitoring.escalations(Dataset(spark, data_dir).records, *month_ends(as_of, 2))
+
+
+def feature_drift(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """How far satisfaction, tickets and failed payments have shifted over a year of month ends."""
+    days = month_ends(as_of, snapshots.SNAPSHOT_MONTHS)
+    return monitoring.input_drift(snapshots.risk_snapshots(Dataset(spark, data_dir).records, days))
+
+
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts grouped by shared phones and emails: households, and people who signed up again."""
     data = Dataset(spark, data_dir)

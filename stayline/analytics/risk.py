@@ -7,6 +7,7 @@ per-customer aggregates: the inflation is a multiplication by row counts, and th
 it, whose size is cubic in a reseller's activity, is never built.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -20,12 +21,15 @@ from stayline.functions.numbers import (
     percentage,
     rounded_mean,
     rounded_ratio,
-    unrounded_ratio,
+    unrounded_mean,
 )
 from stayline.schema import FAILED, MONEY, MONEY_TOTAL
 from stayline.sources.dataset import Records
+from stayline.sources.inline import inline_rows
 
-HIGH_RISK, MEDIUM_RISK, LOW_RISK = "High Risk", "Medium Risk", "Low Risk"
+RISK_LEVELS = ("Low Risk", "Medium Risk", "High Risk")
+LOW_RISK, MEDIUM_RISK, HIGH_RISK = RISK_LEVELS
+RULE_INPUTS = ("avg_satisfaction", "total_support_tickets", "failed_payments_count")
 
 # The thresholds of the risk label, the score assumed without a rating, and the usage look-back.
 UNHAPPY_BELOW = 5
@@ -58,6 +62,26 @@ FEATURE_COLUMNS = (
 
 _INFLATED_COUNTS = ("active_subscriptions", "total_support_tickets", "failed_payments_count")
 
+# What a feature becomes when the customer has no value for it.
+_FILLS = {
+    "avg_monthly_charges": 0,
+    "total_spent": 0,
+    "avg_data_usage": 0,
+    "avg_call_minutes": 0,
+    "total_support_tickets": 0,
+    "avg_satisfaction": ASSUMED_SATISFACTION,
+    "avg_late_fees": 0,
+    "has_paperless_billing": False,
+}
+
+# The places and type of each measure's mean in the subscribers' view.
+_ROUNDING = {
+    "data_usage_gb": (2, "decimal(10,2)"),
+    "call_minutes": (0, "bigint"),
+    "satisfaction_score": (1, "decimal(11,1)"),
+    "late_fee": (2, MONEY),
+}
+
 
 def risk_category() -> Column:
     """The label that a row's satisfaction, tickets and failed payments earn; nulls raise no risk."""
@@ -90,30 +114,24 @@ def true_features(records: Records, as_of: date, *extra: str) -> DataFrame:
 
     `extra` names further columns of the customer or of `with_contract_totals` to return.
     """
-    return _labelled(_filled(_totals(records, as_of))).select(*FEATURE_COLUMNS, *extra)
+    return _labelled(_filled_totals(records, as_of)).select(*FEATURE_COLUMNS, *extra)
 
 
 def inflated_features(records: Records, as_of: date) -> DataFrame:
     """The established risk view: as `true_features`, but with four totals inflated."""
-    return _as_view(_inflated(_filled(_totals(records, as_of))))
+    return _as_view(_inflated(_filled_totals(records, as_of)))
 
 
 def subscriber_features(records: Records, as_of: date) -> DataFrame:
     """The view for subscribers only: inflated, with means rounded before labelling and no fills."""
 
-    def mean(measure: str, places: int, type_name: str) -> Column:
-        return rounded_ratio(*_sum_and_count(measure), places).cast(type_name)
+    def mean(measure: str) -> Column:
+        places, type_name = _ROUNDING[measure]
+        return rounded_mean(measure, places).cast(type_name)
 
-    charge = rounded_ratio(F.col("monthly_charges"), F.col("contracts"), 2)
-    rounded = {
-        "avg_monthly_charges": charge.cast(MONEY),
-        "avg_data_usage": mean("data_usage_gb", 2, "decimal(10,2)"),
-        "avg_call_minutes": mean("call_minutes", 0, "bigint"),
-        "avg_satisfaction": mean("satisfaction_score", 1, "decimal(11,1)"),
-        "avg_late_fees": mean("late_fee", 2, MONEY),
-    }
-    subscribers = _totals(records, as_of).filter(F.col("contracts") > 0)
-    return _as_view(_inflated(subscribers.withColumns(rounded)))
+    charge = rounded_ratio(F.col("monthly_charges"), F.col("contracts"), 2).cast(MONEY)
+    subscribers = _totals(records, as_of, mean).filter(F.col("contracts") > 0)
+    return _as_view(_inflated(subscribers.withColumn("avg_monthly_charges", charge)))
 
 
 def preview(records: Records, as_of: date, rows: int = 5) -> DataFrame:
@@ -127,7 +145,7 @@ def preview(records: Records, as_of: date, rows: int = 5) -> DataFrame:
 
 def inflation_impact(records: Records, as_of: date) -> DataFrame:
     """Customers, joined rows and spending for each pair of an inflated and a true label."""
-    true = _filled(_totals(records, as_of)).withColumns(
+    true = _filled_totals(records, as_of).withColumns(
         {"corrected_category": risk_category(), "true_spent": F.col("total_spent")}
     )
     contracts, readings, payments = _join_factors()
@@ -154,44 +172,49 @@ def churned_against_retained(subscribers: DataFrame) -> DataFrame:
 
 def segment_report(features: DataFrame) -> DataFrame:
     """Customers, churn and spending by segment and label, with segment subtotals and a total."""
+    groups = ("customer_segment", "risk_category")
     level = F.get(F.lit(["detail", "segment", None, "total"]), F.grouping_id().cast("int"))
-    customers, churned = F.sum("customers"), F.sum("churned")
     # A rollup copies its input once per level, so it runs on the detail rows, not on customers.
-    details = features.groupBy("customer_segment", "risk_category").agg(
+    details = features.groupBy(*groups).agg(
         F.count("*").alias("customers"),
         F.sum("has_churned").alias("churned"),
         F.sum("total_spent").alias("spent"),
     )
-    report = details.rollup("customer_segment", "risk_category").agg(
-        level.alias("level"),
-        customers.alias("customers"),
-        churned.alias("churned_customers"),
-        percentage(churned, customers).alias("churn_rate_pct"),
-        money_total("spent").alias("total_spent"),
+    sums = (F.sum(name).alias(name) for name in ("customers", "churned", "spent"))
+    # Without customers a rollup has no rows, but the report still shows its total.
+    total_line = inline_rows(features.sparkSession, [("total",)], "level string")
+    return (
+        details.rollup(*groups)
+        .agg(level.alias("level"), *sums)
+        .join(total_line, "level", "full")
+        .select(
+            "level",
+            *groups,
+            or_zero("customers").alias("customers"),
+            or_zero("churned").alias("churned_customers"),
+            percentage(F.col("churned"), F.col("customers")).alias("churn_rate_pct"),
+            or_zero("spent").alias("total_spent"),
+        )
     )
-    return report.select("level", *report.drop("level").columns)
-
 
-def _totals(records: Records, as_of: date) -> DataFrame:
-    """One row per customer with true totals, null without values, and the parts of the means."""
-
-    def parts(*measures: str) -> list[Column]:
-        sums = [F.sum(name).alias(f"{name}_sum") for name in measures]
-        return sums + [F.count(name).alias(f"{name}_count") for name in measures]
 
+def _totals(records: Records, as_of: date, mean: Callable[[str], Column]) -> DataFrame:
+    """One row per customer with true totals and means, which are null without values."""
     usage = (
         records.usage.filter(F.col("record_date") >= recent_usage_start(as_of))
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("readings"),
             F.sum("support_tickets").alias("total_support_tickets"),
-            *parts("data_usage_gb", "call_minutes", "satisfaction_score"),
+            mean("data_usage_gb").alias("avg_data_usage"),
+            mean("call_minutes").alias("avg_call_minutes"),
+            mean("satisfaction_score").alias("avg_satisfaction"),
         )
     )
     payments = records.payments.groupBy("customer_id").agg(
         F.count("*").alias("payments"),
         F.count_if(F.col("payment_status") == FAILED).alias("failures"),
-        *parts("late_fee"),
+        mean("late_fee").alias("avg_late_fees"),
     )
     return (
         with_contract_totals(records.customers, records.subscriptions)
@@ -210,26 +233,8 @@ def _totals(records: Records, as_of: date) -> DataFrame:
     )
 
 
-def _sum_and_count(measure: str) -> tuple[Column, Column]:
-    return F.col(f"{measure}_sum"), F.col(f"{measure}_count")
-
-
-def _filled(totals: DataFrame) -> DataFrame:
-    def mean(measure: str) -> Column:
-        return unrounded_ratio(*_sum_and_count(measure))
-
-    return totals.withColumns(
-        {
-            "avg_monthly_charges": or_zero("avg_monthly_charges"),
-            "total_spent": or_zero("total_spent"),
-            "avg_data_usage": or_zero(mean("data_usage_gb")),
-            "avg_call_minutes": or_zero(mean("call_minutes")),
-            "total_support_tickets": or_zero("total_support_tickets"),
-            "avg_satisfaction": satisfaction_or_assumed(mean("satisfaction_score")),
-            "avg_late_fees": or_zero(mean("late_fee")),
-            "has_paperless_billing": F.coalesce("has_paperless_billing", F.lit(False)),
-        }
-    )
+def _filled_totals(records: Records, as_of: date) -> DataFrame:
+    return _totals(records, as_of, unrounded_mean).fillna(_FILLS)
 
 
 def _join_factors() -> list[Column]:
@@ -246,7 +251,7 @@ def _inflated(totals: DataFrame) -> DataFrame:
         "total_support_tickets": contracts * payments,
         "failed_payments_count": contracts * readings,
     }
-    return totals.withColumns({name: F.col(name) * times for name, times in repeats.items()})
+    return totals.withColumns({name: F.try_multiply(name, n) for name, n in repeats.items()})
 
 
 def _labelled(totals: DataFrame) -> DataFrame:

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from stayline.analytics.value import with_contract_totals
 from stayline.functions.dates import month_number, month_start
-from stayline.functions.numbers import money_total, percentage
+from stayline.functions.numbers import from_hundredths, hundredths, percentage
 from stayline.operators.skew import salted_join
-from stayline.schema import MONEY_TOTAL
 
 
 def contract_movements(subscriptions: DataFrame, as_of: date) -> DataFrame:
@@ -52,7 +51,7 @@ def contract_movements(subscriptions: DataFrame, as_of: date) -> DataFrame:
 def revenue_movements(subscriptions: DataFrame, as_of: date) -> DataFrame:
     """Each month's change in recurring revenue, split by what happened to the customer."""
     start, churn = month_start("start_date"), month_start("churn_date")
-    charge = F.col("monthly_charges")
+    charge = hundredths("monthly_charges")
     # A contract cancelled before its first month end takes its charge back in its first month.
     stop = F.when(churn.isNotNull(), F.greatest(start, churn))
     events = F.array(
@@ -74,19 +73,16 @@ def revenue_movements(subscriptions: DataFrame, as_of: date) -> DataFrame:
         .groupBy("customer_id", "month")
         .agg(F.sum(change).alias("change"))
         .withColumn("after", F.sum(change).over(Window.partitionBy("customer_id").orderBy("month")))
-        .withColumn("movement", movement)
+        .withColumns({kind: F.when(movement == kind, change).otherwise(0) for kind in kinds})
         .groupBy("month")
-        .agg(
-            money_total(change).alias("change"),
-            *(money_total(F.when(F.col("movement") == kind, change)).alias(kind) for kind in kinds),
-        )
+        .agg(*(F.sum(name).alias(name) for name in ("change", *kinds)))
     )
     closing = F.sum(change).over(Window.orderBy("month"))
     return _every_month(moves, [], as_of).select(
         "month",
-        (closing - change).cast(MONEY_TOTAL).alias("opening"),
-        *kinds,
-        closing.cast(MONEY_TOTAL).alias("closing"),
+        from_hundredths(closing - change).alias("opening"),
+        *(from_hundredths(F.col(kind)).alias(kind) for kind in kinds),
+        from_hundredths(closing).alias("closing"),
     )
 
 

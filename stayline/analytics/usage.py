@@ -5,12 +5,18 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayline.functions.dates import month_end, month_number, month_start, shift_months
+from stayline.functions.dates import (
+    month_end,
+    month_number,
+    monthly_date_count,
+    numbered_month,
+    shift_months,
+)
 from stayline.functions.draws import Draws
-from stayline.functions.numbers import unrounded_ratio
+from stayline.functions.numbers import from_hundredths, hundredths, or_zero
 from stayline.operators.calendars import expand_monthly
 from stayline.operators.skew import salted_join
-from stayline.schema import DATA_SERVICE_TYPES, MONEY_TOTAL
+from stayline.schema import DATA_SERVICE_TYPES
 
 CALENDAR_MONTHS = 12
 NEAR_CHURN_DAYS = 30
@@ -21,16 +27,27 @@ FEWEST_BASELINE_MONTHS = 2
 def reading_calendar(
     customers: DataFrame, subscriptions: DataFrame, services: DataFrame, as_of: date
 ) -> DataFrame:
-    """The readings due in the past year: one per customer and date, from the lowest contract id."""
+    """The readings due in the past year: one per customer and date, from the lowest contract id.
+
+    Contracts with equal dates are merged first, which bounds a reseller's by the calendar. They are
+    then brought together by customer and expand in place, so the dates are never shuffled.
+    """
+    lowest_contract = (
+        F.min("subscription_id").alias("subscription_id"),
+        F.min_by("data_plan", "subscription_id").alias("data_plan"),
+    )
+    periods = (
+        _metered_periods(subscriptions, services, as_of)
+        .groupBy("customer_id", "first_day", "last_day", "churn_date")
+        .agg(*lowest_contract)
+        .repartition("customer_id")
+        .join(customers.select("customer_id"), "customer_id")
+    )
+    near_churn = (F.datediff("churn_date", "record_date") < NEAR_CHURN_DAYS).eqNullSafe(True)
     return (
-        _due_readings(subscriptions, services, as_of)
+        expand_monthly(periods, F.col("first_day"), F.col("last_day"), "record_date")
         .groupBy("customer_id", "record_date")
-        .agg(
-            F.min("subscription_id").alias("subscription_id"),
-            F.min_by("data_plan", "subscription_id").alias("data_plan"),
-            F.min_by("near_churn", "subscription_id").alias("near_churn"),
-        )
-        .join(customers, "customer_id", "left_semi")
+        .agg(*lowest_contract, F.min_by(near_churn, "subscription_id").alias("near_churn"))
     )
 
 
@@ -46,20 +63,25 @@ def coverage_gaps(
     Each side is reduced to one bit per month, so only one number per customer is shuffled.
     """
     first_month = shift_months(as_of, -CALENDAR_MONTHS).replace(day=1)
-    offset = month_number("record_date") - month_number(F.lit(first_month))
-    months = F.bit_or(F.call_function("shiftleft", F.lit(1), offset))
+
+    def month_bits(first_day: str, months: Column) -> Column:
+        offset = month_number(first_day) - month_number(F.lit(first_month))
+        ones = F.call_function("shiftleft", F.lit(1), months) - 1
+        return F.bit_or(F.call_function("shiftleft", ones, offset))
+
+    months_due = monthly_date_count(F.col("first_day"), F.col("last_day"))
     expected = (
-        _due_readings(subscriptions, services, as_of)
+        _metered_periods(subscriptions, services, as_of)
         .groupBy("customer_id")
-        .agg(months.alias("expected"))
-        .join(customers, "customer_id", "left_semi")
+        .agg(month_bits("first_day", months_due).alias("expected"))
+        .join(customers.select("customer_id"), "customer_id")
     )
     recorded = (
         usage.filter(F.col("record_date").between(first_month, month_end(as_of)))
         .groupBy("customer_id")
-        .agg(months.alias("recorded"))
+        .agg(month_bits("record_date", F.lit(1)).alias("recorded"))
     )
-    missing = F.col("expected").bitwiseAND(F.bitwise_not(F.coalesce("recorded", F.lit(0))))
+    missing = F.col("expected").bitwiseAND(F.bitwise_not(or_zero("recorded")))
     latest_missing = F.add_months(F.lit(first_month), F.length(F.bin(missing)) - 1)
     return expected.join(recorded, "customer_id", "left").select(
         "customer_id",
@@ -72,29 +94,27 @@ def coverage_gaps(
 
 def drop_alerts(usage: DataFrame) -> DataFrame:
     """The months in which a customer used under half the data of their three months before."""
-    months_before = (
-        Window.partitionBy("customer_id")
-        .orderBy(month_number("month"))
-        .rangeBetween(-BASELINE_MONTHS, -1)
-    )
+    by_month = Window.partitionBy("customer_id").orderBy("month")
+    months_before = by_month.rangeBetween(-BASELINE_MONTHS, -1)
     used, months, baseline = F.col("used"), F.col("baseline_months"), F.col("baseline_total")
+    is_drop = (months >= FEWEST_BASELINE_MONTHS) & (baseline > 0) & (used * months * 2 < baseline)
     return (
         usage.dropna(subset=["customer_id", "data_usage_gb"])
-        .groupBy("customer_id", month_start("record_date").alias("month"))
-        .agg(F.sum("data_usage_gb").alias("used"))
+        .groupBy("customer_id", month_number("record_date").alias("month"))
+        .agg(F.sum(hundredths("data_usage_gb")).alias("used"))
         .withColumns(
             {
                 "baseline_months": F.count("*").over(months_before).cast("int"),
                 "baseline_total": F.sum(used).over(months_before),
             }
         )
-        .filter((months >= FEWEST_BASELINE_MONTHS) & (baseline > 0) & (used * months * 2 < baseline))
+        .filter(is_drop)
         .select(
             "customer_id",
-            "month",
-            used.cast(MONEY_TOTAL).alias("month_gb"),
+            numbered_month(F.col("month")).alias("month"),
+            from_hundredths(used).alias("month_gb"),
             months,
-            unrounded_ratio(baseline, months).alias("baseline_gb"),
+            (baseline / (months * 100)).alias("baseline_gb"),
         )
     )
 
@@ -104,16 +124,16 @@ def sample_readings(usage: DataFrame, share: float, seed: int) -> DataFrame:
     return usage.filter(Draws(["metric_id"], seed).chance("sample", share))
 
 
-def _due_readings(subscriptions: DataFrame, services: DataFrame, as_of: date) -> DataFrame:
-    """One row per contract on a known plan and monthly date of the past year on which it ran."""
+def _metered_periods(subscriptions: DataFrame, services: DataFrame, as_of: date) -> DataFrame:
+    """The contracts on a known plan, with the `first_day` and `last_day` they ran in the past year."""
     carries_data = F.col("service_type").isin(*DATA_SERVICE_TYPES).eqNullSafe(True)
     plans = services.select("service_id", carries_data.alias("data_plan"))
-    contracts = salted_join(subscriptions, plans, ["service_id"], "inner", row_id=["subscription_id"])
-    first = F.greatest("start_date", F.lit(shift_months(as_of, -CALENDAR_MONTHS)))
-    last = F.least("churn_date", F.lit(as_of))
-    near_churn = F.datediff("churn_date", "record_date") < NEAR_CHURN_DAYS
-    dated = expand_monthly(contracts, first, last, "record_date")
-    return dated.withColumn("near_churn", near_churn.eqNullSafe(True))
+    period = {
+        "first_day": F.greatest("start_date", F.lit(shift_months(as_of, -CALENDAR_MONTHS))),
+        "last_day": F.least("churn_date", F.lit(as_of)),
+    }
+    ran = subscriptions.withColumns(period).filter(F.col("first_day") <= F.col("last_day"))
+    return salted_join(ran, plans, ["service_id"], "inner", row_id=["subscription_id"])
 
 
 def _longest_run_of_ones(bits: Column) -> Column:

@@ -6,17 +6,19 @@ active flag often disagrees with that date and is not consulted.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayline.functions.numbers import (
-    money_total,
+    cumulative_share,
+    from_hundredths,
     or_zero,
     percentage,
     rounded_mean,
+    stored_total,
     unrounded_mean,
 )
-from stayline.operators.ordered import RunningTotal, with_ordered_columns
+from stayline.operators.ordered import with_decile
 from stayline.schema import MONEY_TOTAL
 from stayline.sources.scratch import materialize
 
@@ -38,8 +40,8 @@ def with_contract_totals(customers: DataFrame, subscriptions: DataFrame) -> Data
     totals = subscriptions.groupBy("customer_id").agg(
         F.count("*").alias("contracts"),
         F.count_if("is_active").alias("active_contracts"),
-        F.sum("total_charges").cast(MONEY_TOTAL).alias("total_revenue"),
-        F.sum("monthly_charges").cast(MONEY_TOTAL).alias("monthly_charges"),
+        stored_total("total_charges").alias("total_revenue"),
+        stored_total("monthly_charges").alias("monthly_charges"),
         unrounded_mean("monthly_charges").alias("avg_monthly_charges"),
         F.bool_or("paperless_billing").alias("any_paperless"),
         F.min("start_date").alias("first_start_date"),
@@ -84,29 +86,18 @@ def churn_by_segment(lifetime_values: DataFrame) -> DataFrame:
 
 def revenue_deciles(customers: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Ten equal tiers of customers, the most valuable first, with their share of all revenue."""
-    revenue = or_zero("total_revenue")
     valued = with_contract_totals(customers, subscriptions).select(
-        "customer_id", "has_churned", revenue.alias("revenue"), F.negative(revenue).alias("place")
+        "customer_id", "has_churned", (or_zero("total_revenue") * 100).cast("bigint").alias("cents")
     )
-    valued = materialize(valued, "customer-revenue")
-    ranked = with_ordered_columns(
-        valued, [], ["place", "customer_id"], position=RunningTotal(F.lit(1))
+    return (
+        with_decile(materialize(valued, "customer-revenue"), "cents", "customer_id")
+        .groupBy("decile")
+        .agg(
+            F.count("*").alias("customers"),
+            F.sum("has_churned").alias("churned_customers"),
+            from_hundredths(F.min("cents")).alias("min_revenue"),
+            from_hundredths(F.max("cents")).alias("max_revenue"),
+            from_hundredths(F.sum("cents")).alias("total_revenue"),
+        )
+        .withColumn("cumulative_share", cumulative_share("total_revenue", "decile"))
     )
-    decile = F.call_function("div", (F.col("position") - 1) * 10, F.lit(max(valued.count(), 1))) + 1
-    tiers = ranked.groupBy(decile.cast("int").alias("decile")).agg(
-        F.count("*").alias("customers"),
-        F.sum("has_churned").alias("churned_customers"),
-        F.min("revenue").alias("min_revenue"),
-        F.max("revenue").alias("max_revenue"),
-        money_total("revenue").alias("total_revenue"),
-    )
-    return tiers.withColumn("cumulative_share", _cumulative_share())
-
-
-def _cumulative_share() -> Column:
-    ten_rows = Window.orderBy("decile")
-    so_far = F.sum("total_revenue").over(ten_rows)
-    overall = F.sum("total_revenue").over(
-        ten_rows.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    return F.try_divide(so_far.cast("double"), overall.cast("double"))

@@ -17,7 +17,7 @@ from stayline.analytics.billing import monthly_bills, with_total_charges
 from stayline.analytics.usage import reading_calendar
 from stayline.functions.draws import Draws
 from stayline.operators.conform import conform
-from stayline.operators.ordered import RunningTotal, with_ordered_columns
+from stayline.operators.ordered import with_position
 from stayline.sources.inline import inline_rows
 from stayline.sources.scratch import materialize
 
@@ -150,5 +150,4 @@ def invent_payments(subscriptions: DataFrame, as_of: date, seed: int) -> DataFra
 
 
 def _numbered(rows: DataFrame, order: Sequence[str], id_name: str) -> DataFrame:
-    ids = {id_name: RunningTotal(F.lit(1))}
-    return with_ordered_columns(materialize(rows, "unnumbered"), [], order, **ids)
+    return with_position(materialize(rows, "unnumbered"), order, id_name)

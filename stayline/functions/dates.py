@@ -38,6 +38,11 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
+def numbered_month(number: Column) -> Column:
+    """The first day of the month with that `month_number`."""
+    return F.add_months(F.lit(date(2000, 1, 1)), number - (2000 * 12 + 1))
+
+
 def whole_months(start: Column, stop: Column) -> Column:
     """Completed months from `start` to `stop`, or 0 if `stop` comes first.
 
@@ -62,3 +67,10 @@ def step_months(start: Column, steps: Column) -> Column:
     return F.when(F.dayofmonth(start) <= 28, jumped).otherwise(
         F.date_add(month_start(jumped), day - 1)
     )
+
+
+def monthly_date_count(start: Column, stop: Column) -> Column:
+    """How many dates lie from `start` through `stop`, if they advance as in `step_months`."""
+    steps = month_number(stop) - month_number(start)
+    last_is_reached = (step_months(start, steps) <= stop).cast("int")
+    return F.when(start <= stop, steps + last_is_reached).otherwise(0)

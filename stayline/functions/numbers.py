@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 from stayline.schema import MONEY_TOTAL
@@ -13,16 +13,35 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def hundredths(name: str) -> Column:
+    """A stored amount or volume, of ten digits at most, as an exact bigint of hundredths.
+
+    Spark adds bigints about twice as fast as decimals and shuffles them in a quarter of the bytes.
+    Their sum has room for 92 quadrillion whole units.
+    """
+    return _in_hundredths(name).cast("bigint")
+
+
+def from_hundredths(total: Column) -> Column:
+    """A number of `hundredths` as a decimal with two places."""
+    return (total * Decimal("0.01")).cast(MONEY_TOTAL)
+
+
+def stored_total(name: str) -> Column:
+    """Aggregate: the exact sum of a stored amount, by way of `hundredths`; null without values."""
+    return from_hundredths(F.sum(hundredths(name)))
+
+
 def money_total(amount: Column | str) -> Column:
-    """Aggregate: the exact sum of an amount, 0 without values."""
+    """Aggregate: the exact sum of decimals of any width, such as totals; 0 without values."""
     return or_zero(F.sum(amount)).cast(MONEY_TOTAL)
 
 
 def rounded_ratio(numerator: Column, count: Column, places: int) -> Column:
     """`numerator / count` as a decimal, ties away from zero; null if `count` is 0.
 
-    Spark rounds a wide decimal quotient to six places, and rounding that again can push 0.0049999
-    up to 0.01. Taking the remainder off first makes the quotient exact at one extra place.
+    Spark cuts a wide decimal quotient to the nearest six places, and rounding that again can push
+    0.0049999 up to 0.01. Taking the remainder off first makes it exact at one extra place.
     """
     exact = numerator.cast("decimal(38,4)")
     divisor = F.when(count != 0, count).cast("decimal(19,0)")
@@ -40,19 +59,27 @@ def percentage(part: Column, whole: Column) -> Column:
     return rounded_ratio(part * 100, whole, 2).cast("decimal(5,2)")
 
 
-def unrounded_ratio(total: Column, count: Column) -> Column:
-    """The double nearest to a total of up to two places divided by `count`; null if that is 0.
+def unrounded_mean(name: str) -> Column:
+    """Aggregate: the double nearest to the mean of non-null values of up to two places.
 
-    Dividing whole hundredths gives equal means equal doubles, which matters when they are ranked.
+    `avg` of a decimal keeps only six places, and `avg` of doubles depends on the order of the rows.
+    Whole hundredths add up exactly, so equal means give equal doubles and tie when ranked.
     """
-    return F.try_divide((total * 100).cast("double"), count * 100.0)
+    return F.try_divide(F.sum(_in_hundredths(name)), F.count(name) * 100.0)
 
 
-def unrounded_mean(value: Column | str) -> Column:
-    """Aggregate: the mean of the non-null values as a double; `avg` of a decimal keeps six places."""
-    return unrounded_ratio(F.sum(value), F.count(value))
+def cumulative_share(name: str, order: str) -> Column:
+    """Over the few rows of a summary: the running sum of a column as a share of its whole sum."""
+    ordered = Window.orderBy(order)
+    all_rows = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far, overall = (F.sum(name).over(rows).cast("double") for rows in (ordered, all_rows))
+    return F.try_divide(so_far, overall)
 
 
 def nearest_int(value: Column) -> Column:
     """A double as the nearest int, ties to even; null if it is not finite or does not fit."""
     return F.rint(value).try_cast("int")
+
+
+def _in_hundredths(name: str) -> Column:
+    return F.expr(f"rint(double(`{name}`) * 100)")

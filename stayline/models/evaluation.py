@@ -8,12 +8,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stayline.functions.numbers import cumulative_share
 from stayline.models import classifiers
 from stayline.models.preparation import LABEL, NUMERIC_INPUTS
 from stayline.operators.confusion import area_under_roc, class_histogram, confusion_table
+from stayline.operators.ordered import with_decile
 from stayline.operators.rows import as_rows
 from stayline.session import run_together
 from stayline.sources.inline import inline_rows
+from stayline.sources.scratch import materialize
 
 TRIALS_DDL = (
     "model_name string, fold int, validation_rows bigint, accuracy double, mean_accuracy double, "
@@ -80,6 +83,27 @@ def against_majority(scored: DataFrame) -> DataFrame:
     )
 
 
+def gains_by_decile(scored: DataFrame, outcome: str) -> DataFrame:
+    """Scored customers in ten equal tiers, the likeliest to churn first, against a 0/1 `outcome`.
+
+    `captured_share` is the share of all leavers whom calls down to this tier would have reached,
+    and `cumulative_lift` says how many times better that is than calling at random.
+    """
+    scores = materialize(scored.select("customer_id", "churn_probability", outcome), "scores")
+    captured, called = (cumulative_share(name, "decile") for name in ("churned", "customers"))
+    return (
+        with_decile(scores, "churn_probability", "customer_id")
+        .groupBy("decile")
+        .agg(
+            F.count("*").alias("customers"),
+            F.sum(outcome).alias("churned"),
+            F.avg("churn_probability").alias("predicted_rate"),
+            F.avg(outcome).alias("observed_rate"),
+        )
+        .withColumns({"captured_share": captured, "cumulative_lift": captured / called})
+    )
+
+
 def screen_features(features: DataFrame) -> DataFrame:
     """How well each numeric feature alone separates the churned: means, correlation and AUC."""
     values = as_rows({n: F.col(n).cast("double") for n in NUMERIC_INPUTS}, "feature", "value")

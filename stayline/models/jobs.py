@@ -14,7 +14,8 @@ from stayline.sources.dataset import Dataset
 from stayline.sources.versions import PartitionedTable, VersionedFolder
 
 SCORES_DDL = (
-    "customer_id bigint, risk_category string, churn_probability double, flagged boolean, as_of date"
+    "customer_id bigint, risk_category string, churn_probability double, flagged boolean, "
+    "as_of date"
 )
 
 
@@ -58,9 +59,15 @@ def score_subscribers(
     They replace the scores of the same date in `scores_dir`, by default `scores` in `model_dir`.
     """
     features = true_features(Dataset(spark, data_dir).records, as_of)
-    scored = classifiers.score(
-        classifiers.load(spark, model_dir), features.filter(is_current_subscriber())
-    )
+    return store_scores(features, model_dir, as_of, scores_dir)
+
+
+def store_scores(
+    features: DataFrame, model_dir: str, as_of: date, scores_dir: str | None = None
+) -> DataFrame:
+    """As `score_subscribers`, for a caller who has the features of that date already."""
+    spark, subscribers = features.sparkSession, features.filter(is_current_subscriber())
+    scored = classifiers.score(classifiers.load(spark, model_dir), subscribers)
     table = PartitionedTable(spark, scores_dir or f"{model_dir}/scores", SCORES_DDL, "as_of")
     dated = scored.withColumns({"flagged": classifiers.is_flagged(), "as_of": F.lit(as_of)})
     table.replace_values(dated.select(*table.schema.names), [as_of])

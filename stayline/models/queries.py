@@ -111,10 +111,9 @@ def saved_model_scoring(
     model_dir = f"{output_dir or work_folder(spark, 'scoring')}/model"
     classifiers.save(model, spark, model_dir)
     before = classifiers.score(model, features.drop("risk_category"), "probability_before_save")
-    return (
-        jobs.score_subscribers(spark, model_dir, data_dir, as_of)
-        .join(before, "customer_id")
-        .select("customer_id", "risk_category", "churn_probability", "probability_before_save", "flagged")
+    compared = jobs.store_scores(features, model_dir, as_of).join(before, "customer_id")
+    return compared.select(
+        "customer_id", "risk_category", "churn_probability", "probability_before_save", "flagged"
     )
 
 
@@ -138,6 +137,12 @@ def next_month_churn_forecast(
     return forecast.forecast_next_month(Dataset(spark, data_dir).records, cutoff)
 
 
+def forecast_gains(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Last month's forecast by tenths: how many leavers each catches, and how true its odds were."""
+    scored = next_month_churn_forecast(spark, data_dir, as_of)
+    return evaluation.gains_by_decile(scored, "churned_next_month")
+
+
 def churn_odds_regression(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -5,23 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayline.functions.dates import month_number, step_months
+from stayline.functions.dates import monthly_date_count, step_months
 
 
-def expand_monthly(
-    rows: DataFrame, start: Column, stop: Column, date_name: str, step_name: str = "step"
-) -> DataFrame:
+def expand_monthly(rows: DataFrame, start: Column, stop: Column, date_name: str) -> DataFrame:
     """Repeat each row for every monthly date from `start` through `stop`, without a shuffle.
 
-    Dates advance as in `step_months`, and steps count from 0. A row whose `start` is after its
-    `stop` has no dates and disappears.
+    Dates advance as in `step_months`, and the added `step` counts them from 0. A row whose `start`
+    is after its `stop` has no dates and disappears.
     """
-    steps = F.when(start <= stop, F.sequence(F.lit(0), month_number(stop) - month_number(start)))
-    return (
-        rows.withColumn(step_name, F.explode(steps))
-        .withColumn(date_name, step_months(start, F.col(step_name)))
-        .filter(F.col(date_name) <= stop)
-    )
+    steps = F.when(start <= stop, F.sequence(F.lit(0), monthly_date_count(start, stop) - 1))
+    stepped = rows.withColumn("step", F.explode(steps))
+    return stepped.withColumn(date_name, step_months(start, F.col("step")))
 
 
 def number_runs(

@@ -1,7 +1,8 @@
-"""Small reshaping steps: stacking results, turning columns into rows, and picking first rows."""
+"""Small reshaping steps: stacking results, turning columns into rows, and narrowing a scan."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,24 +15,21 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def as_rows(values: Mapping[object, Column], label_name: str, value_name: str) -> Column:
     """Generator: one row per entry, holding its label and its value."""
-    entries = (
-        F.struct(F.lit(label).alias(label_name), value.alias(value_name))
-        for label, value in values.items()
-    )
-    return F.inline(F.array(*entries))
+    cells = (cell for label, value in values.items() for cell in (F.lit(label), value))
+    return F.stack(F.lit(len(values)), *cells).alias(label_name, value_name)
 
 
 def labels_where(conditions: Mapping[str, Column]) -> Column:
-    """The labels whose condition is true, as an array."""
-    none = F.array().cast("array<string>")
+    """The labels whose condition is true, as an array. Rows that meet none build no array."""
+    none = F.expr("CAST(array() AS array<string>)")
     met = (F.when(test, F.lit([label])).otherwise(none) for label, test in conditions.items())
-    return F.concat(none, *met)
+    return F.when(reduce(or_, conditions.values()), F.concat(*met)).otherwise(none)
 
 
-def first_of_each_key(rows: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
-    """For each key that holds no null, its lowest `row_id` as `first_id` and its `occurrences`."""
-    return (
-        rows.dropna(subset=list(key))
-        .groupBy(*key)
-        .agg(F.min(row_id).alias("first_id"), F.count("*").alias("occurrences"))
-    )
+def within_span(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """The rows whose `column` lies between its lowest and highest value in `others`.
+
+    The bounds reach the Parquet scan, so a small delivery is not compared with years of history.
+    """
+    lowest, highest = (others.agg(bound(column)).scalar() for bound in (F.min, F.max))
+    return rows.filter(F.col(column).between(lowest, highest))

@@ -6,15 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayline.functions.draws import Draws
+from stayline.operators.sizes import fits_broadcast
 
 # A key with more rows than this is cut into slices of about this many.
-ROWS_PER_SLICE = 100_000
+ROWS_PER_SLICE = 20_000
 # The estimate of key sizes looks at this many rows of each slice.
-PROBES_PER_SLICE = 50
+PROBES_PER_SLICE = 20
 # Any key beyond the largest this many holds under a thousandth of the rows, and is joined whole.
 MAX_HOT_KEYS = 1_000
 # Slices land in partitions by hash, so several per partition are needed to fill them evenly.
-SLICES_PER_PARTITION = 4
+SLICES_PER_PARTITION = 16
 
 _SLICE = "_slice"
 
@@ -29,15 +30,21 @@ def salted_join(
 ) -> DataFrame:
     """`rows.join(lookup, on, how)`, with the rows of each hot key spread over many tasks.
 
-    `lookup` has at most a few rows per key, and `row_id` tells the rows of one key apart. A light
-    pass over `rows` estimates which keys are hot; only their lookup rows are copied, once for each
-    slice. The estimate decides where a row is joined, never whether.
+    `lookup` has at most a few rows per key, and `row_id` tells the rows of one key apart. If either
+    side is small enough to broadcast, the other is not shuffled. Otherwise a light pass over `rows`
+    estimates which keys are hot, and only their lookup rows are copied, once for each slice. The
+    estimate decides where a row is joined, never whether.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would return the copied lookup rows.")
+    on = list(on)
+    if fits_broadcast(lookup):
+        return rows.join(lookup, on, how)
+    if fits_broadcast(rows):
+        return rows.join(lookup.join(rows.select(*on).distinct(), on, "left_semi"), on, how)
     hot = _hot_keys(rows, on, row_id)
     if not hot:
-        return rows.join(lookup, list(on), how)
+        return rows.join(lookup, on, how)
     key_hash = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
     slices = _slices_of(key_hash, hot)
     sliced = rows.withColumn(_SLICE, F.pmod(F.xxhash64(*row_id), slices))

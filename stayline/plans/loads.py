@@ -18,15 +18,16 @@ from pyspark.sql import functions as F
 from stayline import schema
 from stayline.analytics.billing import with_total_charges
 from stayline.functions.numbers import or_zero
-from stayline.operators.conform import conform
+from stayline.operators.conform import conform, convert_columns
+from stayline.operators.duplicates import first_claims
 from stayline.operators.ordered import RunningTotal, with_ordered_columns
-from stayline.operators.rows import first_of_each_key, union_all
+from stayline.operators.rows import union_all, within_span
 from stayline.plans.warehouse import Warehouse
 from stayline.quality.rules import BROKEN_RULES, is_valid, refuse_invalid, validate
 from stayline.schema import TableSpec
 from stayline.session import run_together
 from stayline.sources.dataset import Dataset
-from stayline.sources.scratch import materialize
+from stayline.sources.scratch import materialized
 from stayline.sources.versions import Table, Version
 
 INSERTED, SKIPPED, REJECTED = "inserted", "skipped", "rejected"
@@ -43,8 +44,8 @@ def load_feeds(
 ) -> "list[FeedLoad]":
     """Load the feeds in `feed_dir`, checking foreign keys against the rows stored before the run.
 
-    Stored tables that the warehouse lacks are copied from `feed_dir`. In strict mode a row that
-    would be rejected stops the run before it writes anything.
+    A stored table that the warehouse lacks is read from `feed_dir`, and copied if it is to grow. In
+    strict mode a row that would be rejected stops the run before it writes anything.
     """
     warehouse, delivery = Warehouse(spark, warehouse_dir, feed_dir), Dataset(spark, feed_dir)
     delivered = {spec: delivery.read(spec) for spec in feeds}
@@ -55,8 +56,7 @@ def load_feeds(
             refuse_invalid(load.checked_rows(), load.feed)
     for load in loads:
         load.publish_abandoned_runs()
-    tables = {table for spec in feeds for table in (spec.target, *spec.parents)}
-    copies = [partial(warehouse.adopt, table) for table in tables]
+    copies = [partial(warehouse.adopt, spec.target) for spec in feeds]
     run_together(spark, [load.decide for load in loads] + copies)
     for generation in schema.GENERATIONS:
         run_together(spark, [load.publish for load in loads if load.feed.target in generation])
@@ -90,27 +90,18 @@ class FeedLoad:
 
     def checked_rows(self) -> DataFrame:
         """The rows not seen before, once each, with the rules they break."""
-        seen = self.ledger.read(before=self.label)
-        new = self.delivered.dropDuplicates([self.feed.key]).join(seen, self.feed.key, "left_anti")
+        key = self.feed.key
+        new = self.delivered.dropDuplicates([key])
+        if self.ledger.live(before=self.label):
+            seen = within_span(self.ledger.read(before=self.label), self.delivered, key)
+            new = new.join(seen, key, "left_anti")
         return validate(new, self.feed, {p.name: self._stored(p) for p in self.feed.parents})
 
     def decide(self) -> None:
-        """Commit the outcomes to the ledger; inserted rows get the next ids, in order of arrival."""
-        if self.ledger.find(self.label):
-            return
-        target = self.feed.target
-        inserted = F.col("outcome") == INSERTED
-        numbered = with_ordered_columns(
-            materialize(self._outcomes(), "outcomes"),
-            [],
-            [self.feed.key],
-            position=RunningTotal(inserted.cast("int")),
-        )
-        highest_id = self._stored(target).agg(or_zero(F.max(target.key))).scalar()
-        values = {name: F.col(name) for name in target.columns}
-        values[target.key] = highest_id + F.col("position")
-        decided = numbered.withColumns({n: F.when(inserted, value) for n, value in values.items()})
-        self.ledger.append(decided, self.label)
+        """Commit the outcomes to the ledger, unless an earlier attempt at this run has."""
+        if not self.ledger.find(self.label):
+            with materialized(self.warehouse.spark, self._judged_rows()) as judged:
+                self.ledger.append(self._with_new_ids(judged), self.label)
 
     def publish(self) -> None:
         """Append this run's inserted rows to the table and its rejected rows to the quarantine."""
@@ -151,7 +142,8 @@ class FeedLoad:
     def _stored(self, spec: TableSpec) -> DataFrame:
         return self.warehouse.read(spec, before=self.label)
 
-    def _outcomes(self) -> DataFrame:
+    def _judged_rows(self) -> DataFrame:
+        """The checked rows in the columns of their table, each with its `outcome`."""
         target = self.feed.target
         as_delivered = F.when(~is_valid(), F.struct(*self.feed.columns))
         rows = conform(
@@ -175,18 +167,25 @@ class FeedLoad:
         target = self.feed.target
         if not target.unique:
             return rows.withColumn("key_is_taken", F.lit(False))
-        key = list(target.unique.columns)
-        winners = (
-            first_of_each_key(rows.filter(is_valid()), key, self.feed.key)
-            .join(self._stored(target).select(*key).distinct(), key, "left_anti")
-            .select("first_id")
-        )
-        is_taken = F.col("first_id").isNull()
-        for name in key:
+        stored, is_taken = self._stored(target), F.col("first_id").isNull()
+        for name in target.unique.columns:
             is_taken &= F.col(name).isNotNull()
+            if target.field(name).type == "date":
+                stored = within_span(stored, convert_columns(self.delivered, target), name)
+        winners = first_claims(rows.filter(is_valid()), stored, target.unique.columns, self.feed.key)
         joined = rows.join(winners, F.col(self.feed.key) == F.col("first_id"), "left")
         return joined.withColumn("key_is_taken", is_taken)
 
+    def _with_new_ids(self, judged: DataFrame) -> DataFrame:
+        """Give inserted rows the next ids in order of arrival, and blank the others' values."""
+        target, inserted = self.feed.target, F.col("outcome") == INSERTED
+        position = RunningTotal(inserted.cast("int"))
+        numbered = with_ordered_columns(judged, [], [self.feed.key], position=position)
+        highest_id = self._stored(target).agg(or_zero(F.max(target.key))).scalar()
+        values = {name: F.col(name) for name in target.columns}
+        values[target.key] = highest_id + F.col("position")
+        return numbered.withColumns({n: F.when(inserted, value) for n, value in values.items()})
+
     def _publish(self, version: Version) -> None:
         marker = f"{version.path}/{PUBLISHED_MARKER}"
         if self.ledger.files.exists(marker):

@@ -25,7 +25,9 @@ WITH kept_services AS (
   QUALIFY customer_id IS NULL
        OR metric_id = min(metric_id) OVER (PARTITION BY customer_id, record_date)
 ), kept_payments AS (
-  FROM payments WHERE customer_id IS NULL OR customer_id IN (SELECT customer_id FROM kept_customers)
+  FROM payments
+  WHERE (customer_id IS NULL OR customer_id IN (SELECT customer_id FROM kept_customers))
+    AND (payment_status IN ('Success', 'Failed', 'Pending', 'Refunded')) IS NOT FALSE
 ), inputs(object_name, given) AS (
   FROM ${table_counts} UNION ALL SELECT 'services', count(*) FROM services
 ), built(object_name, record_count, total) AS (

@@ -1,4 +1,4 @@
-"""Findings about one table or feed, as rows of `table_name`, `rule` and `row_key`.
+"""Findings about one table or feed, each naming its `table_name` and `rule`.
 
 Rows that were delivered more than once are reported once.
 """
@@ -8,9 +8,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayline.functions.numbers import or_zero
 from stayline.operators.rows import as_rows, labels_where, union_all
 from stayline.operators.skew import salted_join
-from stayline.quality.rules import LABEL, parent_keys, row_rules
+from stayline.quality.rules import LABEL, UNIQUE, parent_keys, row_rules, with_parent_lookups
 from stayline.schema import TableSpec
 
 
@@ -69,6 +70,24 @@ def unique_key_clashes(feed: DataFrame, spec: TableSpec, stored: DataFrame) -> D
     return _findings(clashing, spec, F.lit(unique.name), "occurrences")
 
 
+def audit_table(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """One row for every rule of a stored table, also the kept ones, with how many rows break it.
+
+    Of the rows that share a unique key, all but one count as breaking it.
+    """
+    joined, rules = with_parent_lookups(rows, spec, parents)
+    counted = joined.agg(
+        F.count("*").alias("row_count"), *(F.count_if(r.broken).alias(r.tag) for r in rules)
+    )
+    if spec.unique:
+        key = list(spec.unique.columns)
+        repeats = rows.dropna(subset=key).groupBy(*key).count()
+        surplus = repeats.agg(or_zero(F.sum(F.col("count") - 1))).scalar()
+        counted = counted.withColumn(f"{UNIQUE}:{spec.unique.name}", surplus)
+    by_rule = as_rows({tag: F.col(tag) for tag in counted.columns[1:]}, "rule", "broken_count")
+    return counted.select(F.lit(spec.name).alias("table_name"), by_rule, "row_count")
+
+
 def _findings(rows: DataFrame, spec: TableSpec, rule: Column, *details: Column | str) -> DataFrame:
     return rows.select(
         F.lit(spec.name).alias("table_name"),

@@ -3,10 +3,13 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stayline.functions.numbers import hundredths, or_zero
 from stayline.operators.rows import as_rows, labels_where, union_all
+from stayline.schema import Field, TableSpec
+from stayline.sources.inline import inline_rows
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -17,22 +20,63 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def profile_columns(rows: DataFrame, table_name: str) -> DataFrame:
-    """The exact numbers of rows, nulls and distinct values in each column, from one scan."""
-    measures = (
-        F.struct(F.count(name).alias("filled"), F.count_distinct(name).alias("distinct")).alias(name)
-        for name in rows.columns
+def profile_columns(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
+    """The exact numbers of rows, nulls and distinct values in each column of the stored tables.
+
+    Cells are stacked into one column of text and one of numbers, and each is counted by a single
+    aggregation on narrow keys. A `count_distinct` per column would shuffle rows as wide as a table.
+    """
+    columns = [(spec, field) for spec in tables for field in spec.fields]
+    counts = []
+    for is_text in (True, False):
+        cells = []
+        for spec, rows in tables.items():
+            values = {
+                place: _comparable(field, spec)
+                for place, (owner, field) in enumerate(columns)
+                if owner == spec and (field.type == "string") == is_text
+            }
+            cells += [rows.select(as_rows(values, "place", "value"))] if values else []
+        counts += [_count_cells(union_all(cells))] if cells else []
+    names = inline_rows(
+        counts[0].sparkSession,
+        [(n, spec.name, f.name, f.name == spec.key) for n, (spec, f) in enumerate(columns)],
+        "place int, table_name string, column_name string, is_id boolean",
+    )
+    distinct = F.when(F.col("is_id"), F.col("cells") - F.col("nulls")).otherwise(F.col("values"))
+    return names.join(union_all(counts), "place", "left").select(
+        "table_name",
+        "column_name",
+        or_zero("cells").alias("row_count"),
+        or_zero("nulls").alias("null_count"),
+        or_zero(distinct).alias("distinct_count"),
     )
-    by_column = as_rows({name: F.col(name) for name in rows.columns}, "column_name", "values")
+
+
+def _comparable(field: Field, spec: TableSpec) -> Column:
+    """Text as it is, and other values as bigints. Ids are unique, so they are only counted."""
+    value = F.col(field.name)
+    if field.name == spec.key:
+        return value * 0
+    if field.type == "date":
+        return F.unix_date(value).cast("bigint")
+    if field.type == "timestamp_ntz":
+        return F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01'"), value)
+    if field.type.startswith("decimal"):
+        return hundredths(field.name)
+    return value if field.type == "string" else value.cast("bigint")
+
+
+def _count_cells(cells: DataFrame) -> DataFrame:
+    repeats = F.col("count")
     return (
-        rows.agg(F.count("*").alias("row_count"), *measures)
-        .select("row_count", by_column)
-        .select(
-            F.lit(table_name).alias("table_name"),
-            "column_name",
-            "row_count",
-            (F.col("row_count") - F.col("values.filled")).alias("null_count"),
-            F.col("values.distinct").alias("distinct_count"),
+        cells.groupBy("place", "value")
+        .count()
+        .groupBy("place")
+        .agg(
+            F.sum(repeats).alias("cells"),
+            F.sum(F.when(F.isnull("value"), repeats).otherwise(0)).alias("nulls"),
+            F.count("value").alias("values"),
         )
     )
 

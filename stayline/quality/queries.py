@@ -54,6 +54,15 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(findings)
 
 
+def stored_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored rows break each declared rule, since files enforce no constraints."""
+    data = Dataset(spark, data_dir)
+    return union_all(
+        checks.audit_table(data.read(spec), spec, data.parents_of(spec))
+        for spec in schema.STORED_TABLES
+    )
+
+
 def churn_signal_conflicts(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -64,7 +73,7 @@ def churn_signal_conflicts(
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, nulls and distinct values in every column of the stored tables."""
     data = Dataset(spark, data_dir)
-    return union_all(profile.profile_columns(data.read(s), s.name) for s in schema.STORED_TABLES)
+    return profile.profile_columns({spec: data.read(spec) for spec in schema.STORED_TABLES})
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """The rules of the schema as Spark conditions."""
 
 from collections.abc import Iterator, Mapping
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayline.operators.conform import converted
-from stayline.operators.rows import first_of_each_key, labels_where
+from stayline.operators.duplicates import rows_sharing_key
+from stayline.operators.rows import labels_where
 from stayline.operators.skew import salted_join
 from stayline.schema import SPECS, Field, TableSpec
 
@@ -37,13 +39,15 @@ class Rule(NamedTuple):
         return f"{self.kind}:{self.name}"
 
 
-def row_rules(source: TableSpec) -> list[Rule]:
+@cache
+def row_rules(source: TableSpec) -> tuple[Rule, ...]:
     """The rules that a row of a table or feed can break on its own, whatever other rows hold."""
     target = source.governed_by
     types = {field.name: field.type for field in source.fields}
     supplied = [field for field in target.fields if field.name in types]
-    rules = [rule for field in supplied for rule in _field_rules(field, types[field.name])]
-    return rules + [Rule(RANGE, check.name, ~F.expr(check.condition)) for check in target.checks]
+    of_columns = (rule for field in supplied for rule in _field_rules(field, types[field.name]))
+    of_rows = (Rule(RANGE, check.name, ~F.expr(check.condition)) for check in target.checks)
+    return (*of_columns, *of_rows)
 
 
 def _field_rules(field: Field, source_type: str) -> Iterator[Rule]:
@@ -64,18 +68,25 @@ def _field_rules(field: Field, source_type: str) -> Iterator[Rule]:
         yield Rule(LABEL, field.name, ~given.isin(*field.labels))
 
 
-def validate(rows: DataFrame, source: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Add `broken_rules`: the row rules and foreign keys that each row breaks, as 'kind:name'."""
-    rules = row_rules(source)
-    checked = rows
+def with_parent_lookups(
+    rows: DataFrame, source: TableSpec, parents: Mapping[str, DataFrame]
+) -> tuple[DataFrame, list[Rule]]:
+    """The rows joined to their parents' keys, and the row and foreign-key rules to test on them."""
+    rules = list(row_rules(source))
     for field in source.foreign_keys:
         found = f"_found_{field.name}"
         keys = parent_keys(field, parents).withColumn(found, F.lit(True))
-        checked = salted_join(checked, keys, [field.name], "left", row_id=[source.key])
+        rows = salted_join(rows, keys, [field.name], "left", row_id=[source.key])
         orphaned = F.col(field.name).isNotNull() & F.col(found).isNull()
         rules.append(Rule(FOREIGN_KEY, field.name, orphaned))
+    return rows, rules
+
+
+def validate(rows: DataFrame, source: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Add `broken_rules`: the row rules and foreign keys that each row breaks, as 'kind:name'."""
+    joined, rules = with_parent_lookups(rows, source, parents)
     broken = labels_where({rule.tag: rule.broken for rule in rules})
-    return checked.select(*rows.columns, broken.alias(BROKEN_RULES))
+    return joined.select(*rows.columns, broken.alias(BROKEN_RULES))
 
 
 def is_valid() -> Column:
@@ -98,10 +109,8 @@ def parent_keys(field: Field, parents: Mapping[str, DataFrame]) -> DataFrame:
 
 def later_duplicates(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows whose unique key is also held by a row with a lower id, with `broken_rules`."""
-    key = spec.unique.columns
-    repeated = first_of_each_key(rows, key, spec.key).filter(F.col("occurrences") > 1)
     return (
-        salted_join(rows.dropna(subset=list(key)), repeated, key, "inner", row_id=[spec.key])
+        rows_sharing_key(rows, spec.unique.columns, spec.key)
         .filter(F.col(spec.key) != F.col("first_id"))
         .select(*rows.columns, F.lit([f"{UNIQUE}:{spec.unique.name}"]).alias(BROKEN_RULES))
     )

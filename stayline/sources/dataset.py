@@ -34,10 +34,15 @@ class Dataset:
         """The versioned table of that spec, written or not."""
         return Table(self.spark, f"{self.folder}/{spec.name}", spec.ddl, [spec.key])
 
-    def read(self, spec: TableSpec) -> DataFrame:
+    def plain_path(self, spec: TableSpec) -> str | None:
+        """The Parquet file or folder of a table, or None if the table is versioned."""
         if self._files.exists(f"{self.folder}/{spec.name}") and self.table(spec).exists():
-            return self.table(spec).read()
-        return self.spark.read.schema(spec.ddl).parquet(f"{self.folder}/{spec.name}.parquet")
+            return None
+        return f"{self.folder}/{spec.name}.parquet"
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        path = self.plain_path(spec)
+        return self.spark.read.schema(spec.ddl).parquet(path) if path else self.table(spec).read()
 
     def parents_of(self, spec: TableSpec) -> dict[str, DataFrame]:
         """The tables that the foreign keys of `spec` point to, by name."""

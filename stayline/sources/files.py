@@ -1,12 +1,17 @@
 """The few file-system calls that the jobs need, on any storage that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
 class Files:
-    """The Hadoop file system that holds `folder`. It offers no way to delete anything."""
+    """The Hadoop file system that holds `folder`. It cannot be asked to delete a given path."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._folder = folder
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path(folder).getFileSystem(settings)
@@ -27,3 +32,13 @@ class Files:
     def touch(self, path: str) -> None:
         """Create an empty file, which must not exist yet."""
         self._system.create(self._path(path), False).close()
+
+    @contextmanager
+    def temporary_folder(self) -> Iterator[str]:
+        """Make a sub-folder with a new random name, and remove it when the block ends."""
+        made = f"{self._folder}/temporary-{uuid.uuid4().hex}"
+        self.make_folder(made)
+        try:
+            yield made
+        finally:
+            self._system.delete(self._path(made), True)

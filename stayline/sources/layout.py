@@ -12,37 +12,48 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stayline.schema import CUSTOMERS, PAYMENTS, SEGMENTS, SUBSCRIPTIONS, USAGE_METRICS, TableSpec
+from stayline import schema
+from stayline.functions.dates import month_start
+from stayline.schema import Field, TableSpec
 from stayline.sources.versions import PartitionedTable
 
-SHELF = "shelf"
-CUSTOMER_SHELVES = 16
+CUSTOMER_BUCKETS = 16
 
 
 @dataclass(frozen=True)
 class Layout:
-    """`shelf_of` maps a value of `column` to a folder name; `sort_by` orders a folder's rows."""
+    """`derive` maps a value of `source` to its `partition`; `sort_by` orders a partition's rows."""
 
-    column: str
-    shelf_of: Callable[[Column], Column]
+    partition: Field
+    source: str
+    derive: Callable[[Column], Column]
     sort_by: tuple[str, ...]
 
-    def shelf(self, value: Column) -> Column:
-        return F.coalesce(self.shelf_of(value).cast("string"), F.lit("other"))
-
 
 LAYOUTS = {
-    CUSTOMERS: Layout(
-        "customer_segment", lambda name: F.when(name.isin(*SEGMENTS), name), ("signup_date",)
+    schema.CUSTOMERS: Layout(
+        Field("declared_segment", "string"),
+        source="customer_segment",
+        derive=lambda segment: F.when(segment.isin(*schema.SEGMENTS), segment),
+        sort_by=("signup_date",),
+    ),
+    schema.SUBSCRIPTIONS: Layout(
+        Field("active", "int"),
+        source="is_active",
+        derive=lambda active: active.cast("int"),
+        sort_by=("churn_date", "customer_id"),
     ),
-    SUBSCRIPTIONS: Layout("is_active", lambda active: active, ("churn_date", "customer_id")),
-    USAGE_METRICS: Layout(
-        "record_date", lambda day: F.trunc(day, "month"), ("customer_id", "record_date")
+    schema.USAGE_METRICS: Layout(
+        Field("record_month", "date"),
+        source="record_date",
+        derive=month_start,
+        sort_by=("customer_id", "record_date"),
     ),
-    PAYMENTS: Layout(
-        "customer_id",
-        lambda customer: F.pmod(F.xxhash64(customer.cast("bigint")), CUSTOMER_SHELVES),
-        ("customer_id", "payment_date"),
+    schema.PAYMENTS: Layout(
+        Field("customer_bucket", "bigint"),
+        source="customer_id",
+        derive=lambda customer: F.pmod(F.xxhash64(customer.cast("bigint")), CUSTOMER_BUCKETS),
+        sort_by=("customer_id", "payment_date"),
     ),
 }
 
@@ -55,36 +66,43 @@ class LookupStore:
         self.folder = folder
 
     def write(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Replace a table with all of `rows`."""
         layout = LAYOUTS[spec]
-        order = (SHELF, *layout.sort_by, spec.key)
-        shelved = rows.withColumn(SHELF, layout.shelf(F.col(layout.column)))
-        self._table(spec).replace(shelved.repartitionByRange(*order).sortWithinPartitions(*order))
+        order = (layout.partition.name, *layout.sort_by)
+        self._table(spec).replace(
+            rows.withColumn(layout.partition.name, layout.derive(F.col(layout.source)))
+            .repartitionByRange(*order, spec.key)
+            .sortWithinPartitions(*order)
+        )
 
     def read(self, spec: TableSpec) -> DataFrame:
-        return self._table(spec).read().drop(SHELF)
+        return self._where(spec, F.lit(True))
 
     def customers_in_segment(self, segment: str) -> DataFrame:
-        return self._equal_to(CUSTOMERS, segment)
+        return self._equal_to(schema.CUSTOMERS, segment)
 
     def subscriptions_by_activity(self, is_active: bool) -> DataFrame:
-        return self._equal_to(SUBSCRIPTIONS, is_active)
+        return self._equal_to(schema.SUBSCRIPTIONS, is_active)
 
     def churned_between(self, first: date, last: date) -> DataFrame:
-        return self.read(SUBSCRIPTIONS).filter(F.col("churn_date").between(first, last))
+        return self._where(schema.SUBSCRIPTIONS, F.col("churn_date").between(first, last))
 
     def usage_since(self, first: date) -> DataFrame:
-        shelves = F.col(SHELF).cast("date") >= first.replace(day=1)
-        recent = shelves & (F.col("record_date") >= first)
-        return self._table(USAGE_METRICS).read().filter(recent).drop(SHELF)
+        months = F.col("record_month") >= first.replace(day=1)
+        return self._where(schema.USAGE_METRICS, months & (F.col("record_date") >= first))
 
     def payments_of(self, customer_id: int | None) -> DataFrame:
-        return self._equal_to(PAYMENTS, customer_id)
+        return self._equal_to(schema.PAYMENTS, customer_id)
 
     def _equal_to(self, spec: TableSpec, value: object) -> DataFrame:
         layout, wanted = LAYOUTS[spec], F.lit(value)
-        matches = (F.col(SHELF) == layout.shelf(wanted)) & (F.col(layout.column) == wanted)
-        return self._table(spec).read().filter(matches).drop(SHELF)
+        in_partition = F.col(layout.partition.name).eqNullSafe(layout.derive(wanted))
+        return self._where(spec, in_partition & (F.col(layout.source) == wanted))
+
+    def _where(self, spec: TableSpec, condition: Column) -> DataFrame:
+        return self._table(spec).read().filter(condition).select(*spec.columns)
 
     def _table(self, spec: TableSpec) -> PartitionedTable:
-        ddl = f"{spec.ddl}, {SHELF} string"
-        return PartitionedTable(self.spark, f"{self.folder}/{spec.name}", ddl, SHELF)
+        partition = LAYOUTS[spec].partition
+        ddl = f"{spec.ddl}, {partition.name} {partition.type}"
+        return PartitionedTable(self.spark, f"{self.folder}/{spec.name}", ddl, partition.name)

@@ -2,36 +2,49 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stayline.sources.files import Files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may do without one and is given one."""
+    """Our part of the session's checkpoint folder. Only a local session without one is given one."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
-        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stayline-"))
-    return context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors reach.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="stayline-"))
+        folder = context.getCheckpointDir()
+    return f"{folder.rstrip('/')}/stayline"
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/stayline/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str, spark: SparkSession | None = None) -> DataFrame:
-    """Compute `rows` once, into shared Parquet files, and read them back, in `spark` if given.
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute `rows` once, into shared Parquet files, and read them back.
 
     The result survives the loss of any executor, and later steps see its true size and read only
-    the columns they use.
+    the columns they use. The files stay, because a returned DataFrame may still depend on them.
     """
-    spark = spark or rows.sparkSession
-    path = work_folder(spark, purpose)
+    return _write_and_read(rows.sparkSession, rows, work_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def materialized(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """As `materialize`, but read back in `spark`, and removed again when the block ends."""
+    with Files(spark, shared_folder(spark)).temporary_folder() as folder:
+        yield _write_and_read(spark, rows, f"{folder}/rows")
+
+
+def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -25,7 +25,7 @@ from stayline.sources.inline import inline_rows
 FULL, APPEND, UPSERT = "full", "append", "upsert"
 MARKER = "_COMMITTED"
 
-# An upsert that would be the next of this many writes the whole table, to keep reads short.
+# After this many upserts the table is written out whole, to keep reads short.
 MAX_UPSERTS = 16
 
 _VERSION_NAME = re.compile(rf"(\d{{8}})-({FULL}|{APPEND}|{UPSERT})-?([\w-]*)")
@@ -120,12 +120,9 @@ class Table(VersionedFolder):
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Write only the changed rows; they hide the older rows of their keys."""
         live = self.live()
-        if not live:
-            self.replace(rows, label)
-        elif sum(version.kind == UPSERT for version in live) >= MAX_UPSERTS:
-            self.replace(self._overlay(self.read(), rows.to(self.schema)), label)
-        else:
-            self._write(rows, UPSERT, label)
+        if sum(version.kind == UPSERT for version in live) >= MAX_UPSERTS:
+            self.replace(self.read())
+        self._write(rows, UPSERT if live else FULL, label)
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         if label and self.find(label):

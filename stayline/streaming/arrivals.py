@@ -5,9 +5,10 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from stayline.schema import TableSpec
+from stayline.sources.dataset import Dataset
 from stayline.sources.versions import VersionedFolder
 
-REPLAY_BATCHES = 3
+BACKLOG_BATCHES = 3
 
 
 def arriving_files(
@@ -18,16 +19,19 @@ def arriving_files(
     return spark.readStream.schema(spec.ddl).options(**limits).parquet(folder)
 
 
-def replay(rows: DataFrame, spec: TableSpec, folder: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Stored rows as a stream of about `batches` batches, to work off a backlog in steps.
+def backlog(data: Dataset, spec: TableSpec, job_folder: str) -> DataFrame:
+    """A table or feed as a stream of about `BACKLOG_BATCHES` batches, to be worked off in steps.
 
-    The rows are split into files once, so that a restarted job finds the same files.
+    A folder of enough files is streamed where it lies. Anything else is first split into files in
+    `job_folder`, only once, so that a restarted job finds the same ones.
     """
-    spark = rows.sparkSession
-    staged = VersionedFolder(spark, f"{folder}/replay/{spec.name}")
-    if not staged.exists():
-        with staged.new_version() as path:
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(path)
-    path = staged.latest_path()
-    files = len(spark.read.schema(spec.ddl).parquet(path).inputFiles())
-    return arriving_files(spark, path, spec, math.ceil(files / batches))
+    rows, path = data.read(spec), data.plain_path(spec)
+    split = VersionedFolder(data.spark, f"{job_folder}/backlog/{spec.name}")
+    if not split.exists() and (path is None or len(rows.inputFiles()) < BACKLOG_BATCHES):
+        rows_per_file = math.ceil(rows.count() / BACKLOG_BATCHES)
+        with split.new_version() as new_path:
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(new_path)
+    if split.exists():
+        path = split.latest_path()
+    files = len(data.spark.read.schema(spec.ddl).parquet(path).inputFiles())
+    return arriving_files(data.spark, path, spec, max(round(files / BACKLOG_BATCHES), 1))

@@ -57,12 +57,12 @@ class ChurnRateStream(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         contracts = self.warehouse.table(SUBSCRIPTIONS)
         before = contracts.read(before=label)
-        old, new = before.join(batch, "subscription_id", "left_semi"), edited_contracts(before, batch)
+        contracts.upsert(edited_contracts(before, batch), label)
+        old, new = before.join(batch, "subscription_id", "left_semi"), contracts.read_written(label)
         signed = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
-        moved = self.standings.read(before=label).join(_moves(signed), "customer_id")
-        run_together(
-            self.spark, [partial(contracts.upsert, new, label), partial(self._record, moved, label)]
-        )
+        owners = new.select("customer_id").distinct()
+        touched = self.standings.read(before=label).join(owners, "customer_id", "left_semi")
+        self._record(touched.join(_moves(signed), "customer_id"), label)
 
     def current(self) -> DataFrame:
         rate = percentage(F.col("churned_customers"), F.col("total_customers"))

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stayline.functions.numbers import or_zero
 from stayline.plans.warehouse import Warehouse
 from stayline.schema import TableSpec
-from stayline.sources.scratch import materialize
+from stayline.sources.scratch import materialized
 from stayline.sources.versions import Table
 
 # Used unless the session has made its own choice.
@@ -73,7 +73,8 @@ class StreamJob(ABC):
     def _on_batch(self, batch: DataFrame, number: int) -> None:
         # Writing the batch out runs the stateful part exactly once, and lets the rest run in the
         # job's own session, where adaptive execution is on and the batch's size is known.
-        self.apply(materialize(batch, "stream-batch", self.spark), f"batch-{number}")
+        with materialized(self.spark, batch) as news:
+            self.apply(news, f"batch-{number}")
 
 
 def add_to_totals(table: Table, additions: DataFrame, label: str) -> None:

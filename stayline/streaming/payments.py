@@ -87,10 +87,11 @@ class FailureEpisodeStream(StreamJob):
             F.count("*").alias("failures"),
             F.sum("amount").alias("failed_amount"),
         )
-        known = self.episodes.read().join(days, "customer_id", "left_semi")
-        pieces = known.unionByName(days.drop("day"))
+        named = batch.select("customer_id").distinct()
+        known = self.episodes.read().join(named, "customer_id", "left_semi")
+        pieces, gap = known.unionByName(days.drop("day")), F.lit(EPISODE_GAP)
         merged = (
-            number_runs(pieces, ["customer_id"], "first_failure", "last_failure", F.lit(EPISODE_GAP))
+            number_runs(pieces, ["customer_id"], "first_failure", "last_failure", gap)
             .groupBy("customer_id", "run")
             .agg(
                 F.min("first_failure").alias("first_failure"),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stayline.functions.dates import DEFAULT_AS_OF
 from stayline.plans.warehouse import Warehouse
-from stayline.streaming.arrivals import replay
+from stayline.streaming.arrivals import backlog
 from stayline.streaming.churn import ChurnRateStream
 from stayline.streaming.job import StreamJob
 from stayline.streaming.payments import FailureEpisodeStream, PaymentTotalsStream
@@ -63,5 +63,5 @@ def stream_subscription_churn(
 
 
 def _work_off(job: StreamJob) -> DataFrame:
-    backlog, folder = job.warehouse.origin, job.warehouse.folder
-    return job.catch_up(*(replay(backlog.read(spec), spec, folder) for spec in job.inputs))
+    origin, folder = job.warehouse.origin, job.warehouse.folder
+    return job.catch_up(*(backlog(origin, spec, folder) for spec in job.inputs))

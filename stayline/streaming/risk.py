@@ -46,7 +46,7 @@ class RiskStream(StreamJob):
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        known = batch.join(self.warehouse.customers, "customer_id", "left_semi")
+        known = batch.join(self.warehouse.customers.select("customer_id"), "customer_id")
         self.labels.upsert(known.withColumn("risk_category", risk.risk_category()), label)
 
     def current(self) -> DataFrame:
