@@ -68,7 +68,12 @@ def store_scores(
     """As `score_subscribers`, for a caller who has the features of that date already."""
     spark, subscribers = features.sparkSession, features.filter(is_current_subscriber())
     scored = classifiers.score(classifiers.load(spark, model_dir), subscribers)
-    table = PartitionedTable(spark, scores_dir or f"{model_dir}/scores", SCORES_DDL, "as_of")
+    table = score_table(spark, scores_dir or f"{model_dir}/scores")
     dated = scored.withColumns({"flagged": classifiers.is_flagged(), "as_of": F.lit(as_of)})
     table.replace_values(dated.select(*table.schema.names), [as_of])
     return table.read().filter(F.col("as_of") == as_of).drop("as_of")
+
+
+def score_table(spark: SparkSession, folder: str) -> PartitionedTable:
+    """The subscribers' scores, with one partition for each date on which they were scored."""
+    return PartitionedTable(spark, folder, SCORES_DDL, "as_of")

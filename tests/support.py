@@ -2,9 +2,12 @@
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -57,6 +60,13 @@ def run_sql(text: str, folder: str) -> pa.Table:
         return connection.sql(text).to_arrow_table()
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as `explain` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def tuples(rows: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows, or some of their columns, as tuples in a fixed order with nulls first."""
     table = _as_arrow(rows)
@@ -83,6 +93,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert _same(got, wanted), f"{got} != {wanted}"
 
 
+def pairwise_auc(scores: Sequence[float], labels: Sequence[int]) -> float:
+    """The area under the ROC curve, by comparing every positive with every negative."""
+    scores, positive = np.asarray(scores), np.asarray(labels) == 1
+    return (np.sign(np.subtract.outer(scores[positive], scores[~positive])).mean() + 1) / 2
+
+
 def _as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
     return rows.toArrow() if isinstance(rows, DataFrame) else rows
 

@@ -1,0 +1,88 @@
+"""Invented tables obey every rule, keep their stated proportions, and can be made again."""
+
+from datetime import date
+
+import pytest
+from pyspark.sql import functions as F
+
+from stayline.demo import queries, tables
+from stayline.demo.warehouse import generate_warehouse
+from stayline.quality.queries import stored_rule_audit
+from stayline.sources.dataset import Dataset
+from stayline.sql_text import sql_text
+from tests.support import assert_same_rows, run_sql, tuples
+
+AS_OF = date(2024, 6, 30)
+CUSTOMERS = 10_000
+SEED = 5
+
+
+@pytest.fixture(scope="module")
+def demo(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("demo"))
+    counts = dict(tuples(generate_warehouse(spark, folder, CUSTOMERS, AS_OF, SEED)))
+    assert counts["services"] == 8 and counts["customers"] == counts["subscriptions"] == CUSTOMERS
+    return Dataset(spark, folder)
+
+
+def shares(rows, column):
+    counts = dict(rows.groupBy(column).count().collect())
+    return {value: count / sum(counts.values()) for value, count in counts.items()}
+
+
+def test_no_rule_is_broken(spark, demo):
+    assert tuples(stored_rule_audit(spark, demo.folder).filter("broken_count > 0")) == []
+
+
+def test_ids_run_from_one_without_gaps(demo):
+    for rows in (demo.usage, demo.payments):
+        ids = rows[0]
+        summary = rows.agg(F.min(ids), F.max(ids), F.count_distinct(ids)).first()
+        assert tuple(summary) == (1, rows.count(), rows.count())
+
+
+def test_outcomes_come_in_their_stated_shares(demo):
+    observed_and_stated = [
+        (shares(demo.customers, "customer_segment"), tables.SEGMENT_SHARES),
+        (shares(demo.payments, "payment_status"), tables.STATUS_SHARES),
+        (shares(demo.subscriptions, F.isnull("churn_date"))[False], tables.CHURN_SHARE),
+        (shares(demo.usage, F.isnull("data_usage_gb"))[False], tables.METERED_SHARE),
+        (shares(demo.payments, F.col("late_fee") > 0)[True], tables.LATE_SHARE),
+    ]
+    for observed, stated in observed_and_stated:
+        assert observed == pytest.approx(stated, abs=0.015)
+
+
+def test_satisfaction_falls_in_the_last_month(demo):
+    ending = (F.datediff("churn_date", "record_date") < 30).eqNullSafe(True).alias("ending")
+    readings = demo.usage.join(demo.subscriptions, "customer_id")
+    ranges = readings.groupBy(ending).agg(F.min("satisfaction_score"), F.max("satisfaction_score"))
+    assert tuples(ranges) == [(False, 3, 10), (True, 1, 4)]
+
+
+def test_only_the_seed_decides_the_rows(demo):
+    shuffled = demo.customers.repartition(3)
+    assert_same_rows(tables.invent_customers(shuffled, AS_OF, SEED), demo.customers)
+    assert_same_rows(tables.invent_subscriptions(shuffled, AS_OF, SEED), demo.subscriptions)
+    assert tuples(tables.invent_customers(shuffled, AS_OF, SEED + 1)) != tuples(demo.customers)
+
+
+def test_stand_ins_keep_the_stored_customer_ids(spark, awkward):
+    stored = tuples(Dataset(spark, awkward).customers, "customer_id")
+    assert tuples(queries.generate_customers(spark, awkward), "customer_id") == stored
+    assert tuples(queries.generate_subscriptions(spark, awkward), "customer_id") == stored
+
+
+def test_every_stored_bill_gets_one_attempt(spark, awkward):
+    bills = run_sql(sql_text("billing_schedule"), awkward)
+    attempts = queries.generate_payments(spark, awkward)
+    assert tuples(attempts, "customer_id", "payment_date", "amount") == tuples(
+        bills, "customer_id", "billing_date", "amount"
+    )
+
+
+def test_most_due_dates_get_a_reading(spark, awkward):
+    due = tuples(run_sql(sql_text("usage_calendar"), awkward), "customer_id", "record_date")
+    read = tuples(queries.generate_usage(spark, awkward), "customer_id", "record_date")
+    assert set(read) < set(due)
+    assert len(read) / len(due) == pytest.approx(tables.RECORDED_SHARE, abs=0.05)
