@@ -22,7 +22,7 @@ def latest_changes(changes: DataFrame) -> DataFrame:
 
 
 def apply_changes(subscriptions: DataFrame, latest: DataFrame) -> DataFrame:
-    """Every contract with the values of its `latest_changes` row, nulls too, and `last_change_id`."""
+    """Every contract with the values of its `latest` edit, nulls too, and `last_change_id`."""
     edits = latest.select(
         "subscription_id",
         F.col("change_id").alias("last_change_id"),

@@ -18,9 +18,9 @@ PERIOD_DAYS = 30
 def by_plan(services: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """Churn and charges of every plan, plus a row of nulls for contracts without a known plan."""
     known = services.select("service_id", F.col("service_id").alias("plan_id"))
-    contracts = salted_join(subscriptions, known, ["service_id"], "left", row_id=["subscription_id"])
+    matched = salted_join(subscriptions, known, ["service_id"], "left", row_id=["subscription_id"])
     left = F.col("churn_date").isNotNull()
-    held = contracts.groupBy(F.col("plan_id").alias("service_id")).agg(
+    held = matched.groupBy(F.col("plan_id").alias("service_id")).agg(
         F.count("*").alias("subscriptions"),
         F.count_distinct("customer_id").alias("customers"),
         F.count_if(left).alias("churned"),

@@ -26,7 +26,8 @@ def link_accounts(customers: DataFrame, subscriptions: DataFrame) -> DataFrame:
     members = materialize(
         with_contract_totals(customers, subscriptions)
         .join(linked, "customer_id", "left")
-        .select("customer_id", "has_churned", F.coalesce("component", "customer_id").alias("group")),
+        .withColumn("group", F.coalesce("component", "customer_id"))
+        .select("customer_id", "has_churned", "group"),
         "group-members",
     )
     groups = members.groupBy("group").agg(
@@ -39,7 +40,7 @@ def link_accounts(customers: DataFrame, subscriptions: DataFrame) -> DataFrame:
 
 
 def _shared_contacts(customers: DataFrame) -> DataFrame:
-    """The customers who share a contact, with the lowest account on each of their shared contacts."""
+    """The customers who share a contact, with the lowest account on each contact they share."""
     keys = F.posexplode(F.array(email_key("email"), phone_key("phone"))).alias("kind", "contact")
     return (
         rows_sharing_key(customers.select("customer_id", keys), ["kind", "contact"], "customer_id")

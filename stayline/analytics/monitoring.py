@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayline.analytics import risk, snapshots
-from stayline.operators.rows import as_rows
 from stayline.sources.dataset import Records
 
 # Scores and counts are compared in whole steps from 0; the outer steps take all values beyond.
@@ -48,7 +47,7 @@ def input_drift(history: DataFrame) -> DataFrame:
     return (
         history.groupBy("snapshot_date", *(level.alias(name) for name, level in levels.items()))
         .count()
-        .select("snapshot_date", "count", as_rows({n: F.col(n) for n in levels}, "feature", "level"))
+        .unpivot(["snapshot_date", "count"], list(levels), "feature", "level")
         .groupBy("snapshot_date", "feature")
         .agg(customers.alias("customers"), F.array(*shares).alias("shares"))
         .withColumn("baseline", baseline)

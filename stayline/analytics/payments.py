@@ -52,9 +52,8 @@ def failure_streaks(payments: DataFrame) -> DataFrame:
     attempts = payments.filter(F.col("customer_id").isNotNull()).select(
         *_DETAILS, F.col("payment_status").eqNullSafe(FAILED).alias("failed")
     )
-    followed = with_ordered_columns(
-        attempts, ["customer_id"], PAYMENT_ORDER, ended_by=Next(F.when(~failed, F.col("payment_id")))
-    )
+    ended_by = Next(F.when(~failed, F.col("payment_id")))
+    followed = with_ordered_columns(attempts, ["customer_id"], PAYMENT_ORDER, ended_by=ended_by)
     return (
         followed.filter(failed)
         .groupBy("customer_id", "ended_by")

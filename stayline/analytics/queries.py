@@ -55,7 +55,7 @@ def expected_future_revenue(
 
 
 def risk_features(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """The established risk view, with its inflated totals; published as `customer_risk_features`."""
+    """The established risk view, with inflated totals; published as `customer_risk_features`."""
     features = risk.inflated_features(Dataset(spark, data_dir).records, as_of)
     return views.publish(features, views.RISK_VIEW)
 
@@ -275,7 +275,7 @@ def risk_state_projection(
 
 
 def risk_escalations(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Subscribers whose risk label got worse in the last full month, with the measures behind it."""
+    """Subscribers whose risk label got worse in the last full month, with their measures."""
     return monitoring.escalations(Dataset(spark, data_dir).records, *month_ends(as_of, 2))
 
 

@@ -21,7 +21,8 @@ def call_list(records: Records, as_of: date, calls: int = CALLS_PER_STATE) -> Da
 
     Spark keeps only each task's best rows of a state before the shuffle, so a large state is cheap.
     """
-    features = risk.true_features(records, as_of, "state", "monthly_charges", "customer_name", "email")
+    details = ("state", "monthly_charges", "customer_name", "email")
+    features = risk.true_features(records, as_of, *details)
     urgency = Window.partitionBy("state").orderBy(
         F.col("risk_category") != risk.HIGH_RISK, F.desc("monthly_charges"), "customer_id"
     )
@@ -40,7 +41,7 @@ def call_list(records: Records, as_of: date, calls: int = CALLS_PER_STATE) -> Da
 
 
 def assign_offers(features: DataFrame, seed: int) -> DataFrame:
-    """Put each at-risk subscriber in one of the `OFFERS`, by a draw that other systems can repeat."""
+    """Give each at-risk subscriber one of the `OFFERS`, by a draw that other systems can repeat."""
     arm = F.floor(F.col("draw") * len(OFFERS)).cast("int")
     return (
         _worth_keeping(features)

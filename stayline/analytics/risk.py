@@ -84,7 +84,7 @@ _ROUNDING = {
 
 
 def risk_category() -> Column:
-    """The label that a row's satisfaction, tickets and failed payments earn; nulls raise no risk."""
+    """The label for a row's satisfaction, tickets and failed payments; nulls raise no risk."""
     satisfaction = F.col("avg_satisfaction")
     complains = F.col("total_support_tickets") > TOLERATED_TICKETS
     in_arrears = F.col("failed_payments_count") > TOLERATED_FAILURES
@@ -259,6 +259,6 @@ def _labelled(totals: DataFrame) -> DataFrame:
 
 
 def _as_view(inflated: DataFrame) -> DataFrame:
-    """Label first: a huge reseller's inflated count may not fit a bigint, and then shows as null."""
+    """Label first, as a huge reseller's inflated count may not fit a bigint and is then null."""
     narrowed = {name: F.col(name).try_cast("bigint") for name in _INFLATED_COUNTS}
     return _labelled(inflated).withColumns(narrowed).select(*FEATURE_COLUMNS)

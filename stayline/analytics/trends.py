@@ -23,6 +23,7 @@ def contract_movements(subscriptions: DataFrame, as_of: date) -> DataFrame:
         .groupBy(month_start(start).alias("start_month"), month_start(churn).alias("churn_month"))
         .count()
     )
+    events = F.posexplode(F.array("start_month", "churn_month")).alias("event", "month")
     is_churn = F.col("event") == 1
     was_open = F.col("start_month") < F.col("month")
 
@@ -30,7 +31,7 @@ def contract_movements(subscriptions: DataFrame, as_of: date) -> DataFrame:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     moves = (
-        spans.select("*", F.posexplode(F.array("start_month", "churn_month")).alias("event", "month"))
+        spans.select("*", events)
         .groupBy("month")
         .agg(
             contracts(~is_churn).alias("started"),
@@ -87,7 +88,7 @@ def revenue_movements(subscriptions: DataFrame, as_of: date) -> DataFrame:
 
 
 def cohort_retention(customers: DataFrame, subscriptions: DataFrame, as_of: date) -> DataFrame:
-    """For each sign-up month, how many customers remain at the end of it and of each later month."""
+    """For each sign-up month, how many customers remain at its end and at each later month end."""
     cohort, last_churn = month_start("signup_date"), month_start("last_churn_date")
     leaves = F.when(last_churn.isNotNull(), F.greatest(cohort, last_churn))
     is_leaving = F.col("event") == 1

@@ -15,6 +15,7 @@ from stayline.functions.dates import (
 from stayline.functions.draws import Draws
 from stayline.functions.numbers import from_hundredths, hundredths, or_zero
 from stayline.operators.calendars import expand_monthly
+from stayline.operators.sizes import expansion_tasks
 from stayline.operators.skew import salted_join
 from stayline.schema import DATA_SERVICE_TYPES
 
@@ -40,7 +41,7 @@ def reading_calendar(
         _metered_periods(subscriptions, services, as_of)
         .groupBy("customer_id", "first_day", "last_day", "churn_date")
         .agg(*lowest_contract)
-        .repartition("customer_id")
+        .repartition(expansion_tasks(subscriptions), "customer_id")
         .join(customers.select("customer_id"), "customer_id")
     )
     near_churn = (F.datediff("churn_date", "record_date") < NEAR_CHURN_DAYS).eqNullSafe(True)
@@ -125,7 +126,7 @@ def sample_readings(usage: DataFrame, share: float, seed: int) -> DataFrame:
 
 
 def _metered_periods(subscriptions: DataFrame, services: DataFrame, as_of: date) -> DataFrame:
-    """The contracts on a known plan, with the `first_day` and `last_day` they ran in the past year."""
+    """Contracts on a known plan, with the `first_day` and `last_day` they ran in the past year."""
     carries_data = F.col("service_type").isin(*DATA_SERVICE_TYPES).eqNullSafe(True)
     plans = services.select("service_id", carries_data.alias("data_plan"))
     period = {

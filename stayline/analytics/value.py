@@ -18,9 +18,8 @@ from stayline.functions.numbers import (
     stored_total,
     unrounded_mean,
 )
-from stayline.operators.ordered import with_decile
+from stayline.operators.numbering import with_decile
 from stayline.schema import MONEY_TOTAL
-from stayline.sources.scratch import materialize
 
 ACTIVE, CHURNED = "Active", "Churned"
 
@@ -90,7 +89,7 @@ def revenue_deciles(customers: DataFrame, subscriptions: DataFrame) -> DataFrame
         "customer_id", "has_churned", (or_zero("total_revenue") * 100).cast("bigint").alias("cents")
     )
     return (
-        with_decile(materialize(valued, "customer-revenue"), "cents", "customer_id")
+        with_decile(valued, "cents", "customer_id")
         .groupBy("decile")
         .agg(
             F.count("*").alias("customers"),

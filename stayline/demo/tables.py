@@ -5,7 +5,6 @@ Each generator also accepts real parents, for example to fill a test system that
 contracts but no real usage.
 """
 
-from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
 
@@ -13,13 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayline import schema
-from stayline.analytics.billing import monthly_bills, with_total_charges
+from stayline.analytics.billing import billing_stop, with_total_charges
 from stayline.analytics.usage import reading_calendar
+from stayline.functions.dates import monthly_date_count
 from stayline.functions.draws import Draws
+from stayline.operators.calendars import expand_monthly
 from stayline.operators.conform import conform
-from stayline.operators.ordered import with_position
+from stayline.operators.numbering import with_position
+from stayline.operators.ordered import RunningTotal, with_ordered_columns
+from stayline.operators.sizes import expansion_tasks
 from stayline.sources.inline import inline_rows
-from stayline.sources.scratch import materialize
 
 # The demo catalog: name, type, monthly price, setup fee and contract length in months.
 DEMO_PLANS = (
@@ -71,7 +73,8 @@ LATE_FEE_RATE = Decimal("0.05")
 
 def demo_services(spark: SparkSession) -> DataFrame:
     """The `DEMO_PLANS`, numbered from 1."""
-    return inline_rows(spark, [(n, *plan) for n, plan in enumerate(DEMO_PLANS, 1)], schema.SERVICES.ddl)
+    plans = [(service_id, *plan) for service_id, plan in enumerate(DEMO_PLANS, 1)]
+    return inline_rows(spark, plans, schema.SERVICES.ddl)
 
 
 def invent_customers(ids: DataFrame, as_of: date, seed: int) -> DataFrame:
@@ -99,6 +102,7 @@ def invent_subscriptions(customers: DataFrame, as_of: date, seed: int) -> DataFr
     """
     draw = Draws(["customer_id"], seed)
     leaves_on = F.date_add("signup_date", draw.whole("stay", 30, 530))
+    reason = draw.pick("why", CHURN_REASONS)
     contract = {
         "subscription_id": F.col("customer_id"),
         "service_id": draw.whole("plan", 1, len(DEMO_PLANS)),
@@ -108,7 +112,7 @@ def invent_subscriptions(customers: DataFrame, as_of: date, seed: int) -> DataFr
         "paperless_billing": draw.chance("paperless", PAPERLESS_SHARE),
         "is_active": ~draw.chance("inactive", CHURN_SHARE),
         "churn_date": F.when(draw.chance("churn", CHURN_SHARE), leaves_on),
-        "churn_reason": F.when(draw.chance("explains", CHURN_SHARE), draw.pick("why", CHURN_REASONS)),
+        "churn_reason": F.when(draw.chance("explains", CHURN_SHARE), reason),
     }
     contracts = with_total_charges(customers.withColumns(contract), as_of)
     return conform(contracts, schema.SUBSCRIPTIONS, as_of)
@@ -120,34 +124,37 @@ def invent_usage(
     """Readings for most dates of the reading calendar; satisfaction falls as churn draws near."""
     reading = ["customer_id", "record_date"]
     draw = Draws(reading, seed)
-    volume = F.when(F.col("data_plan"), draw.between("data", 10, 510)).otherwise(
-        draw.between("data", 0, 50)
-    )
-    mood = F.when(F.col("near_churn"), draw.whole("mood", 1, 4)).otherwise(draw.whole("mood", 3, 10))
+    heavy, light = draw.between("data", 10, 510), draw.between("data", 0, 50)
+    unhappy, usual = draw.whole("mood", 1, 4), draw.whole("mood", 3, 10)
+    volume = F.when(F.col("data_plan"), heavy).otherwise(light)
     most = {"call_minutes": 1_000, "support_tickets": 5, "website_visits": 50, "app_logins": 30}
     measures = {
         "data_usage_gb": F.when(draw.chance("metered", METERED_SHARE), volume),
-        "satisfaction_score": mood,
+        "satisfaction_score": F.when(F.col("near_churn"), unhappy).otherwise(usual),
         **{name: draw.whole(name, 0, high) for name, high in most.items()},
     }
     due = reading_calendar(customers, subscriptions, services, as_of)
-    recorded = _numbered(due.filter(draw.chance("recorded", RECORDED_SHARE)), reading, "metric_id")
-    return conform(recorded.withColumns(measures), schema.USAGE_METRICS, as_of)
+    recorded = due.filter(draw.chance("recorded", RECORDED_SHARE))
+    numbered = with_position(recorded, reading, "metric_id")
+    return conform(numbered.withColumns(measures), schema.USAGE_METRICS, as_of)
 
 
 def invent_payments(subscriptions: DataFrame, as_of: date, seed: int) -> DataFrame:
-    """One attempt to pay each monthly bill; some fail and some carry a late fee."""
-    bill = ["subscription_id", "billing_date"]
-    draw = Draws(bill, seed)
-    fee = F.when(draw.chance("late", LATE_SHARE), F.col("amount") * LATE_FEE_RATE).otherwise(0)
+    """One attempt to pay each monthly bill; some fail and some carry a late fee.
+
+    Each contract is given its block of ids before it expands, so the payments are never shuffled.
+    """
+    start, stop, charge = F.col("start_date"), billing_stop(as_of), F.col("monthly_charges")
+    contracts = subscriptions.withColumn("bills", monthly_date_count(start, stop))
+    contracts = with_ordered_columns(
+        contracts, [], ["subscription_id"], last_id=RunningTotal(F.col("bills"))
+    ).repartition(expansion_tasks(subscriptions))
+    draw = Draws(["subscription_id", "payment_date"], seed)
     attempt = {
-        "payment_date": F.col("billing_date"),
+        "payment_id": F.col("last_id") - F.col("bills") + F.col("step") + 1,
+        "amount": charge,
         "payment_status": draw.weighted("status", STATUS_SHARES),
-        "late_fee": fee,
+        "late_fee": F.when(draw.chance("late", LATE_SHARE), charge * LATE_FEE_RATE).otherwise(0),
     }
-    bills = _numbered(monthly_bills(subscriptions, as_of), bill, "payment_id")
-    return conform(bills.withColumns(attempt), schema.PAYMENTS, as_of)
-
-
-def _numbered(rows: DataFrame, order: Sequence[str], id_name: str) -> DataFrame:
-    return with_position(materialize(rows, "unnumbered"), order, id_name)
+    attempts = expand_monthly(contracts, start, stop, "payment_date").withColumns(attempt)
+    return conform(attempts, schema.PAYMENTS, as_of)

@@ -43,7 +43,7 @@ class Draws:
         return self.unit(tag) * (high - low) + low
 
     def whole(self, tag: str, low: int, high: int) -> Column:
-        """The int nearest to a uniform draw, so `low` and `high` come up half as often as the rest."""
+        """The int nearest to a uniform draw, so `low` and `high` come up half as often."""
         return nearest_int(self.between(tag, low, high))
 
     def pick(self, tag: str, values: Sequence[object]) -> Column:

@@ -12,11 +12,10 @@ from stayline.functions.numbers import cumulative_share
 from stayline.models import classifiers
 from stayline.models.preparation import LABEL, NUMERIC_INPUTS
 from stayline.operators.confusion import area_under_roc, class_histogram, confusion_table
-from stayline.operators.ordered import with_decile
+from stayline.operators.numbering import with_decile
 from stayline.operators.rows import as_rows
 from stayline.session import run_together
 from stayline.sources.inline import inline_rows
-from stayline.sources.scratch import materialize
 
 TRIALS_DDL = (
     "model_name string, fold int, validation_rows bigint, accuracy double, mean_accuracy double, "
@@ -89,7 +88,7 @@ def gains_by_decile(scored: DataFrame, outcome: str) -> DataFrame:
     `captured_share` is the share of all leavers whom calls down to this tier would have reached,
     and `cumulative_lift` says how many times better that is than calling at random.
     """
-    scores = materialize(scored.select("customer_id", "churn_probability", outcome), "scores")
+    scores = scored.select("customer_id", "churn_probability", outcome)
     captured, called = (cumulative_share(name, "decile") for name in ("churned", "customers"))
     return (
         with_decile(scores, "churn_probability", "customer_id")

@@ -138,7 +138,7 @@ def next_month_churn_forecast(
 
 
 def forecast_gains(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Last month's forecast by tenths: how many leavers each catches, and how true its odds were."""
+    """Last month's forecast by score decile: leavers caught, and predicted against real churn."""
     scored = next_month_churn_forecast(spark, data_dir, as_of)
     return evaluation.gains_by_decile(scored, "churned_next_month")
 

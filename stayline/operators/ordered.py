@@ -98,18 +98,6 @@ def with_ordered_columns(
     )
 
 
-def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number all rows from 1 along `order`, as `row_number` would in a single task."""
-    return with_ordered_columns(rows, [], order, **{name: RunningTotal(F.lit(1))})
-
-
-def with_decile(rows: DataFrame, value: str, row_id: str) -> DataFrame:
-    """Add the exact `decile`, 1 for the tenth with the highest `value`; lower ids win ties."""
-    ranked = with_position(rows.withColumn("_key", F.negative(value)), ["_key", row_id], "_place")
-    tenths = F.call_function("div", (F.col("_place") - 1) * 10, F.lit(max(rows.count(), 1)))
-    return ranked.select(*rows.columns, (tenths + 1).cast("int").alias("decile"))
-
-
 def _cut_into_ranges(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Mark the rows of large groups, and add the number of cuts at or below each of them.
 

@@ -24,3 +24,16 @@ def spread_over_cores(rows: DataFrame) -> DataFrame:
     """Deal a small input out to all cores before a step that multiplies it; leave a large one."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if estimated_bytes(rows) < cores * BYTES_PER_CORE else rows
+
+
+def expansion_tasks(rows: DataFrame) -> int:
+    """How many tasks should multiply these rows after a shuffle.
+
+    Left to itself, Spark would merge partitions by their size before the rows have multiplied.
+    """
+    by_size = min(estimated_bytes(rows) // BYTES_PER_CORE, shuffle_partitions(rows))
+    return max(by_size, rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

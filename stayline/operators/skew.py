@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayline.functions.draws import Draws
-from stayline.operators.sizes import fits_broadcast
+from stayline.operators.sizes import fits_broadcast, shuffle_partitions
 
 # A key with more rows than this is cut into slices of about this many.
 ROWS_PER_SLICE = 20_000
@@ -22,7 +22,7 @@ _SLICE = "_slice"
 
 def useful_slices(rows: DataFrame) -> int:
     """The number of slices beyond which a finer split brings no more parallelism."""
-    return SLICES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return SLICES_PER_PARTITION * shuffle_partitions(rows)
 
 
 def salted_join(

@@ -20,7 +20,7 @@ from stayline.analytics.billing import with_total_charges
 from stayline.functions.numbers import or_zero
 from stayline.operators.conform import conform, convert_columns
 from stayline.operators.duplicates import first_claims
-from stayline.operators.ordered import RunningTotal, with_ordered_columns
+from stayline.operators.numbering import positions, sorted_ranges
 from stayline.operators.rows import union_all, within_span
 from stayline.plans.warehouse import Warehouse
 from stayline.quality.rules import BROKEN_RULES, is_valid, refuse_invalid, validate
@@ -99,9 +99,11 @@ class FeedLoad:
 
     def decide(self) -> None:
         """Commit the outcomes to the ledger, unless an earlier attempt at this run has."""
-        if not self.ledger.find(self.label):
-            with materialized(self.warehouse.spark, self._judged_rows()) as judged:
-                self.ledger.append(self._with_new_ids(judged), self.label)
+        if self.ledger.find(self.label):
+            return
+        by_arrival = sorted_ranges(self._judged_rows(), [self.feed.key], only=_was(INSERTED))
+        with materialized(self.warehouse.spark, by_arrival) as written:
+            self.ledger.append(self._with_new_ids(positions(written, "position")), self.label)
 
     def publish(self) -> None:
         """Append this run's inserted rows to the table and its rejected rows to the quarantine."""
@@ -125,7 +127,7 @@ class FeedLoad:
         target, outcomes = self.feed.target, (REJECTED, SKIPPED, INSERTED)
         before, delivered = count(self._stored(target)), count(self.delivered)
         appended = count(self.warehouse.table(target).read_written(self.label))
-        counts = (F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in outcomes)
+        counts = (F.count_if(_was(outcome)).alias(outcome) for outcome in outcomes)
         return (
             self.outcomes()
             .agg(F.count("*").alias("decided"), *counts)
@@ -167,32 +169,30 @@ class FeedLoad:
         target = self.feed.target
         if not target.unique:
             return rows.withColumn("key_is_taken", F.lit(False))
-        stored, is_taken = self._stored(target), F.col("first_id").isNull()
-        for name in target.unique.columns:
+        key, stored = target.unique.columns, self._stored(target)
+        is_taken = F.col("first_id").isNull()
+        for name in key:
             is_taken &= F.col(name).isNotNull()
             if target.field(name).type == "date":
                 stored = within_span(stored, convert_columns(self.delivered, target), name)
-        winners = first_claims(rows.filter(is_valid()), stored, target.unique.columns, self.feed.key)
+        winners = first_claims(rows.filter(is_valid()), stored, key, self.feed.key)
         joined = rows.join(winners, F.col(self.feed.key) == F.col("first_id"), "left")
         return joined.withColumn("key_is_taken", is_taken)
 
-    def _with_new_ids(self, judged: DataFrame) -> DataFrame:
-        """Give inserted rows the next ids in order of arrival, and blank the others' values."""
-        target, inserted = self.feed.target, F.col("outcome") == INSERTED
-        position = RunningTotal(inserted.cast("int"))
-        numbered = with_ordered_columns(judged, [], [self.feed.key], position=position)
+    def _with_new_ids(self, numbered: DataFrame) -> DataFrame:
+        """Count the inserted rows' ids on from the highest stored, and blank the others' values."""
+        target, inserted = self.feed.target, _was(INSERTED)
         highest_id = self._stored(target).agg(or_zero(F.max(target.key))).scalar()
-        values = {name: F.col(name) for name in target.columns}
-        values[target.key] = highest_id + F.col("position")
-        return numbered.withColumns({n: F.when(inserted, value) for n, value in values.items()})
+        values = {name: F.when(inserted, F.col(name)) for name in target.columns}
+        return numbered.withColumns(values | {target.key: highest_id + F.col("position")})
 
     def _publish(self, version: Version) -> None:
         marker = f"{version.path}/{PUBLISHED_MARKER}"
         if self.ledger.files.exists(marker):
             return
         decided = self.ledger.read_written(version.label)
-        inserted = decided.filter(F.col("outcome") == INSERTED)
-        rejected = decided.filter(F.col("outcome") == REJECTED).select("rejected_row.*", BROKEN_RULES)
+        inserted = decided.filter(_was(INSERTED))
+        rejected = decided.filter(_was(REJECTED)).select("rejected_row.*", BROKEN_RULES)
         appends = [
             partial(self.warehouse.adopt(self.feed.target).append, inserted, version.label),
             partial(self.warehouse.quarantine(self.feed).append, rejected, version.label),
@@ -201,6 +201,10 @@ class FeedLoad:
         self.ledger.files.touch(marker)
 
 
+def _was(outcome: str) -> Column:
+    return F.col("outcome") == outcome
+
+
 def _fingerprint(delivered: dict[TableSpec, DataFrame]) -> str:
     """A name for a delivery that depends on its ids, not on its files or their order."""
     checksums = union_all(

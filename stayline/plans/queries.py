@@ -27,7 +27,8 @@ def warehouse_rebuild(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
 ) -> DataFrame:
     """Validate and rewrite the five tables, replace the views, and report counts and totals."""
-    return rebuild.rebuild(spark, data_dir, Warehouse.over(spark, data_dir, output_dir).folder, as_of)
+    folder = Warehouse.over(spark, data_dir, output_dir).folder
+    return rebuild.rebuild(spark, data_dir, folder, as_of)
 
 
 def intake_load_run(
@@ -116,7 +117,8 @@ def billing_schedule(
 ) -> DataFrame:
     """Write every contract's monthly bills, from its start until its churn or `as_of`."""
     warehouse = Warehouse.over(spark, data_dir, output_dir)
-    return warehouse.store("billing_schedule", billing.monthly_bills(warehouse.subscriptions, as_of))
+    bills = billing.monthly_bills(warehouse.subscriptions, as_of)
+    return warehouse.store("billing_schedule", bills)
 
 
 def usage_calendar(
@@ -131,7 +133,7 @@ def usage_calendar(
 def risk_snapshot_backfill(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the missing month-end risk snapshots of the past year, each from what was known then."""
+    """Write the past year's missing month-end risk snapshots, each from what was known then."""
     warehouse = Warehouse.over(spark, data_dir, output_dir)
     return backfill.backfill_snapshots(warehouse, month_ends(as_of, SNAPSHOT_MONTHS))
 

@@ -51,7 +51,7 @@ def rebuild(spark: SparkSession, input_dir: str, output_dir: str, as_of: date) -
 
 
 def _rebuild_table(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, as_of: date) -> None:
-    """Write the few rejects first: Spark then knows their size and can drop them without a shuffle."""
+    """Write the rejects first: if Spark sees that they are few, dropping them needs no shuffle."""
     quarantine = warehouse.quarantine(spec)
 
     def remaining() -> DataFrame:

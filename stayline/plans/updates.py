@@ -37,7 +37,8 @@ def merge_changes(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     applied = warehouse.output("applied_changes", SUBSCRIPTION_CHANGES.ddl)
 
     def write_contracts() -> None:
-        applied.replace(latest_changes(applied.read().unionByName(changes)).join(stored, key, "semi"))
+        latest = latest_changes(applied.read().unionByName(changes))
+        applied.replace(latest.join(stored, key, "left_semi"))
         warehouse.table(SUBSCRIPTIONS).replace(apply_changes(stored, applied.read()))
 
     run_together(
@@ -58,10 +59,8 @@ def refresh_lifetime_values(warehouse: Warehouse, changes: DataFrame, as_of: dat
     table = warehouse.output(f"lifetime_values/{as_of}", ddl, ["customer_id"])
     starting = lifetime_value(customers, stored, as_of).withColumn("refreshed", F.lit(False))
     edits = with_total_charges(edited_contracts(stored, latest_changes(changes)), as_of)
-    _, edited = run_together(
-        warehouse.spark,
-        [partial(table.replace, starting, "start"), partial(materialize, edits, "edited-contracts")],
-    )
+    steps = [partial(table.replace, starting, "start"), partial(materialize, edits, "edited")]
+    _, edited = run_together(warehouse.spark, steps)
     touched = edited.select("customer_id").dropna().distinct()
     theirs = salted_join(stored, touched, ["customer_id"], "left_semi", row_id=["subscription_id"])
     current = theirs.join(edited, "subscription_id", "left_anti").unionByName(edited)

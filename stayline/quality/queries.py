@@ -35,7 +35,7 @@ def check_enum_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored, waiting and changed rows that name a customer, plan or contract that is not stored."""
+    """Stored, waiting and changed rows that name an unknown customer, plan or contract."""
     data = Dataset(spark, data_dir)
     children = {spec: data.read(spec) for spec in schema.SPECS.values() if spec.foreign_keys}
     parents = dict.fromkeys(parent for spec in children for parent in spec.parents)

@@ -58,7 +58,7 @@ class RowCheck:
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table or feed. Its first column identifies a row; a feed's `target` is the table it fills."""
+    """A table or feed. Its first column identifies a row; a feed fills its `target` table."""
 
     name: str
     fields: tuple[Field, ...]

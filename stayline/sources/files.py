@@ -1,11 +1,14 @@
 """The few file-system calls that the jobs need, on any storage that Spark can reach."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_GLOB_SYMBOL = re.compile(r"[\\*?\[\]{}]")
+
 
 class Files:
     """The Hadoop file system that holds `folder`. It cannot be asked to delete a given path."""
@@ -19,12 +22,11 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def names(self, folder: str) -> list[str]:
-        """The sorted names in a folder; none if it does not exist."""
-        if not self.exists(folder):
-            return []
-        entries = self._system.listStatus(self._path(folder))
-        return sorted(entry.getPath().getName() for entry in entries)
+    def names(self, folder: str, pattern: str) -> Iterator[str]:
+        """The names in a folder that match a glob pattern, last first, fetched as they are used."""
+        literal_folder = _GLOB_SYMBOL.sub(r"\\\g<0>", folder)
+        entries = self._system.globStatus(self._path(f"{literal_folder}/{pattern}"))
+        return (entry.getPath().getName() for entry in reversed(entries or []))
 
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))

@@ -13,7 +13,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Our part of the session's checkpoint folder. Only a local session without one is given one."""
+    """Our part of the session's checkpoint folder. A local session without one is given one."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:

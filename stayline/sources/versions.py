@@ -50,7 +50,7 @@ class VersionedFolder:
         """The last full version and those after it, or those that were live when `before` began."""
         limit = self.find(before) if before else None
         live: list[Version] = []
-        for version in reversed(self._started()):
+        for version in self._started():
             if (limit is None or version.number < limit.number) and self._is_committed(version):
                 live.insert(0, version)
                 if version.kind == FULL:
@@ -62,7 +62,7 @@ class VersionedFolder:
 
     def find(self, label: str) -> Version | None:
         """The finished write with that label, even if a later one has replaced it."""
-        labelled = (version for version in self._started() if version.label == label)
+        labelled = (version for version in self._started(f"*-{label}") if version.label == label)
         return next(filter(self._is_committed, labelled), None)
 
     def latest_path(self) -> str:
@@ -74,16 +74,17 @@ class VersionedFolder:
     @contextmanager
     def new_version(self, kind: str = FULL, label: str = "") -> Iterator[str]:
         """Yield a path to fill. It becomes visible only if the block ends without an error."""
-        number = max((version.number for version in self._started()), default=0) + 1
+        number = next((version.number for version in self._started()), 0) + 1
         name = f"{number:08d}-{kind}-{label}" if label else f"{number:08d}-{kind}"
         if not _VERSION_NAME.fullmatch(name):
             raise ValueError(f"A label holds only letters, digits, '_' and '-', unlike {label!r}.")
         yield f"{self.folder}/{name}"
         self.files.touch(f"{self.folder}/{name}/{MARKER}")
 
-    def _started(self) -> list[Version]:
-        matches = map(_VERSION_NAME.fullmatch, self.files.names(self.folder))
-        return [Version(int(m[1]), m[2], m[3], f"{self.folder}/{m[0]}") for m in matches if m]
+    def _started(self, pattern: str = "*") -> Iterator[Version]:
+        """Finished and unfinished versions, newest first."""
+        matches = map(_VERSION_NAME.fullmatch, self.files.names(self.folder, pattern))
+        return (Version(int(m[1]), m[2], m[3], f"{self.folder}/{m[0]}") for m in matches if m)
 
     def _is_committed(self, version: Version) -> bool:
         return self.files.exists(f"{version.path}/{MARKER}")
@@ -193,5 +194,5 @@ class PartitionedTable(VersionedFolder):
                 self.files.make_folder(f"{path}/{self.column}={value}")
 
     def _values_in(self, version: Version) -> set[str]:
-        parts = (name.partition("=") for name in self.files.names(version.path))
-        return {value for column, _, value in parts if column == self.column}
+        prefix = f"{self.column}="
+        return {name.removeprefix(prefix) for name in self.files.names(version.path, f"{prefix}*")}

@@ -10,6 +10,7 @@ from stayline.analytics.changes import edited_contracts, latest_changes
 from stayline.functions.numbers import or_zero, percentage
 from stayline.schema import MONEY_TOTAL, SUBSCRIPTION_CHANGES, SUBSCRIPTIONS
 from stayline.session import run_together
+from stayline.sources.scratch import materialized
 from stayline.sources.versions import Table
 from stayline.streaming.job import StreamJob, add_to_totals
 
@@ -56,13 +57,15 @@ class ChurnRateStream(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         contracts = self.warehouse.table(SUBSCRIPTIONS)
-        before = contracts.read(before=label)
-        contracts.upsert(edited_contracts(before, batch), label)
-        old, new = before.join(batch, "subscription_id", "left_semi"), contracts.read_written(label)
-        signed = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
-        owners = new.select("customer_id").distinct()
-        touched = self.standings.read(before=label).join(owners, "customer_id", "left_semi")
-        self._record(touched.join(_moves(signed), "customer_id"), label)
+        edited = contracts.read(before=label).join(batch, "subscription_id", "left_semi")
+        with materialized(self.spark, edited) as old:
+            new = edited_contracts(old, batch)
+            signed = old.withColumn("sign", F.lit(-1)).unionByName(new.withColumn("sign", F.lit(1)))
+            owners = old.select("customer_id").distinct()
+            touched = self.standings.read(before=label).join(owners, "customer_id", "left_semi")
+            moved = touched.join(_moves(signed), "customer_id")
+            writes = [partial(contracts.upsert, new, label), partial(self._record, moved, label)]
+            run_together(self.spark, writes)
 
     def current(self) -> DataFrame:
         rate = percentage(F.col("churned_customers"), F.col("total_customers"))
@@ -75,7 +78,7 @@ class ChurnRateStream(StreamJob):
         )
 
     def _record(self, moved: DataFrame, label: str) -> None:
-        """Store the new standings of customers joined to their `_moves`, and update the segments."""
+        """From standings joined to their `_moves`, store the new ones and update the segments."""
         before = F.col("cancelled")
         after = before + or_zero("more_cancelled")
         standing = {

@@ -53,7 +53,7 @@ class StreamJob(ABC):
         """The result as of the last finished batch."""
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch at an interval such as '1 minute', or else until the present files are done."""
+        """Run a batch `every` interval, such as '1 minute', or else stop when no file is left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with _default_settings(self.spark, STATE_SETTINGS):
             return (

@@ -37,7 +37,7 @@ def stream_payment_summary(
 def stream_failed_payment_episodes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Group failed attempts into episodes as they arrive, so that each opens one collection case."""
+    """Group failed attempts into episodes as they arrive, each of which is one collection case."""
     return _work_off(FailureEpisodeStream(Warehouse.over(spark, data_dir, output_dir)))
 
 

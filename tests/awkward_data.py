@@ -24,11 +24,17 @@ BOUNDARY_DAYS = [
 ]
 ODD_TEXTS = [
     *("", " ", " padded ", "a,b", 'say "hi"', '"', '""', "back\\slash\\", "tab\there", "#hash"),
-    *("two\nlines", "cr\rlf\r\nend\r", "\n", "null", "NULL", "\\N", "Ünï 霧 🌿", "﻿mark"),
+    *("two\nlines", "cr\rlf\r\nend\r", "\n", "null", "NULL", "\\N", "Ünï 霧 🌿", "\ufeffmark"),
+]
+AGE_TEXTS = [
+    *("17", "18", "100", "101", "042", "0" * 30 + "42"),
+    *(" 51", "51\n", "+30", "3e1", "４２", ""),
 ]
-AGE_TEXTS = ["17", "18", "100", "101", "042", "0" * 30 + "42", " 51", "51\n", "+30", "3e1", "４２", ""]
 DATE_TEXTS = ["2024-02-29", "2023-02-29", "2024-6-3", "2024-06", "0000-01-01", "2024-06-01\n", ""]
-REASONS = ["Too dear", "too  DEAR ", " Too dear", "Too\tdear", "DÉMÉNAGÉ", "déménagé", "Unknown", " "]
+REASONS = [
+    *("Too dear", "too  DEAR ", " Too dear", "Too\tdear"),
+    *("DÉMÉNAGÉ", "déménagé", "Unknown", " "),
+]
 CHARGES = ["0.00", "0.01", "10.00", "-10.00", "19.99", "20.00", "33.33"]
 FEED_AMOUNTS = ["10.005", "-10.005", "0.0049", "99999999.9949", "99999999.995", "-99999999.995"]
 VOLUMES = [1.005, 2.675, -0.125, 1e-9, 99999999.994, 99999999.995, 1e300, math.nan, math.inf]
@@ -142,11 +148,12 @@ class AwkwardData:
             "paperless_billing": self.value([True, False], nulls=0.3),
         }
         if contract["customer_id"] == self.customer_ids[0]:
-            contract["churn_date"] = contract["start_date"] + timedelta(self.random.randrange(-1, 6))
+            short_life = timedelta(self.random.randrange(-1, 6))
+            contract["churn_date"] = contract["start_date"] + short_life
         return contract
 
-    def subscription(self, subscription_id: int) -> dict:
-        return self.contract() | {"subscription_id": subscription_id, "total_charges": self.money(0.3)}
+    def subscription(self, number: int) -> dict:
+        return self.contract() | {"subscription_id": number, "total_charges": self.money(0.3)}
 
     def reading(self, metric_id: int) -> dict:
         return {

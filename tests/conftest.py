@@ -1,4 +1,4 @@
-"""The Spark session, the tables, and ways to make small inputs behave like large or unlucky ones."""
+"""The Spark session, the tables, and ways to make small runs act like large or unlucky ones."""
 
 import os
 from collections.abc import Callable, Iterator
@@ -77,7 +77,8 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 
 @pytest.fixture
 def as_if_large(configure: Callable[[str, str], None], monkeypatch: pytest.MonkeyPatch) -> None:
-    """Nothing fits a broadcast, and a dozen rows make a key hot."""
+    """Nothing fits a broadcast, partitions are not merged, and a dozen rows make a key hot."""
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     configure("spark.sql.autoBroadcastJoinThreshold", "-1")
     monkeypatch.setattr(skew, "ROWS_PER_SLICE", 12)
     monkeypatch.setattr(skew, "PROBES_PER_SLICE", 6)

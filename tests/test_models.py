@@ -14,7 +14,7 @@ from stayline.models.preparation import INPUTS, FillValues
 from stayline.sources.dataset import Dataset
 from stayline.sources.inline import inline_rows
 from stayline.sources.versions import VersionedFolder
-from tests.support import assert_same_rows, pairwise_auc, tuples
+from tests.support import pairwise_auc, tuples
 
 AS_OF = date(2024, 6, 30)
 SEED = 42

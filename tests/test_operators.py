@@ -10,16 +10,11 @@ from pyspark.sql import functions as F
 from stayline.operators.components import connected_components
 from stayline.operators.confusion import area_under_roc, class_histogram
 from stayline.operators.duplicates import first_claims, rows_sharing_key
-from stayline.operators.ordered import (
-    Next,
-    Previous,
-    RunningTotal,
-    with_decile,
-    with_ordered_columns,
-    with_position,
-)
+from stayline.operators.numbering import positions, sorted_ranges, with_decile, with_position
+from stayline.operators.ordered import Next, Previous, RunningTotal, with_ordered_columns
 from stayline.operators.skew import salted_join
 from stayline.sources.inline import inline_rows
+from stayline.sources.scratch import materialize
 from tests.support import assert_same_rows, plan_of, tuples
 
 
@@ -107,6 +102,16 @@ def test_positions_have_no_gaps_and_need_no_single_task(many_skewed):
     assert largest_task_share(numbered, "position") < 0.2
 
 
+def test_rows_that_are_left_out_leave_no_gaps(spark, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    # Whole ranges at the start hold no row that counts.
+    counts = F.expr("id >= 500 AND id % 2 = 0")
+    ranges = sorted_ranges(spark.range(1_000).repartition(3), ["id"], only=counts)
+    expected = {n: place for place, n in enumerate(range(500, 1_000, 2), 1)}
+    numbered = positions(materialize(ranges, "example"), "position")
+    assert tuples(numbered) == [(n, expected.get(n)) for n in range(1_000)]
+
+
 def test_deciles_split_ties_by_id(spark):
     rows = spark.range(20).withColumn("value", F.expr("if(id = 19, 1, 0)"))
     expected = [(n, (n + 1) % 20 // 2 + 1) for n in range(20)]

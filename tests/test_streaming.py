@@ -65,7 +65,7 @@ def test_a_late_failure_joins_two_episodes(land):
         rows = ((n, 1, datetime(2024, 1, 1) + timedelta(hours=n), "Failed") for n in hours)
         failures = records("intake_id customer_id payment_date payment_status", *rows)
         episodes = land("failure_episodes", schema.PAYMENT_INTAKE, failures)
-        return [(first.day, count) for first, count in tuples(episodes, "first_failure", "failures")]
+        return [(first.day, n) for first, n in tuples(episodes, "first_failure", "failures")]
 
     assert episodes_after(0, 144, 700) == [(1, 1), (7, 1), (30, 1)]
     assert episodes_after(72, 0) == [(1, 3), (30, 1)]

@@ -15,7 +15,7 @@ DDL = "key string, value int"
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, f"{tmp_path}/table", DDL, ["key"])
+    return Table(spark, f"{tmp_path}/a table", DDL, ["key"])
 
 
 @pytest.fixture
