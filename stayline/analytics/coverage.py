@@ -49,29 +49,31 @@ def win_backs(spells: DataFrame, as_of: date) -> DataFrame:
 def uncovered_payments(subscriptions: DataFrame, payments: DataFrame) -> DataFrame:
     """The payments dated outside all of their customer's contracts, with a `finding` that says how.
 
-    Contracts are merged into spells first. Spells are a day apart or more, so the calendar bounds
-    the list that a payment is tested against, however many contracts a reseller holds.
+    Contracts are merged into spells first, and a payment is tested against the gaps between them.
+    Most customers have none, and the calendar bounds their number even for a reseller.
     """
-    spells = (
+    days_away, returned = F.col("days_away"), F.col("first_day")
+    gap_before = F.struct((returned - days_away).alias("first"), (returned - 1).alias("last"))
+    cover = (
         _spells(subscriptions, F.coalesce(F.unix_date("churn_date"), F.lit(_OPEN_ENDED)))
         .groupBy("customer_id")
         .agg(
             F.min("first_day").alias("earliest"),
             F.max("last_day").alias("latest"),
-            F.collect_list(F.struct("first_day", "last_day")).alias("spells"),
+            F.collect_list(F.when(days_away > 0, gap_before)).alias("gaps"),
         )
     )
     day = F.unix_date("payment_date")
-    covered = F.exists("spells", lambda spell: day.between(spell["first_day"], spell["last_day"]))
+    in_a_gap = F.exists("gaps", lambda gap: day.between(gap["first"], gap["last"]))
     finding = (
         F.when(F.col("customer_id").isNull(), "no_customer")
         .when(F.col("earliest").isNull(), "no_contract")
         .when(day < F.col("earliest"), "before_start")
         .when(day > F.col("latest"), "after_churn")
-        .when(~covered, "between_contracts")
+        .when(in_a_gap, "between_contracts")
     )
     return (
-        salted_join(payments, spells, ["customer_id"], "left", row_id=["payment_id"])
+        salted_join(payments, cover, ["customer_id"], "left", row_id=["payment_id"])
         .select("payment_id", "customer_id", "payment_date", "amount", finding.alias("finding"))
         .dropna(subset="finding")
     )

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stayline.analytics import risk
@@ -59,9 +59,10 @@ def renewals_due(records: Records, services: DataFrame, as_of: date) -> DataFram
     )
     terms = services.select("service_id", "contract_length_months")
     renewal = F.col("renewal_date")
+    on_plans = salted_join(running, terms, ["service_id"], "left", row_id=["subscription_id"])
     due = (
-        salted_join(running, terms, ["service_id"], "left", row_id=["subscription_id"])
-        .withColumn("renewal_date", F.coalesce("end_date", _next_term_end(as_of, horizon)))
+        _with_term_end(on_plans, as_of)
+        .withColumn("renewal_date", F.coalesce("end_date", "term_end"))
         .filter((renewal > as_of) & (renewal <= horizon))
     )
     labels = risk.true_features(records, as_of).select("customer_id", "risk_category")
@@ -79,12 +80,14 @@ def _worth_keeping(features: DataFrame) -> DataFrame:
     return features.filter(risk.is_current_subscriber() & (F.col("risk_category") != risk.LOW_RISK))
 
 
-def _next_term_end(as_of: date, horizon: date) -> Column:
-    """The first end of a term after `as_of`; null without a term that could end by `horizon`."""
-    first_month, length = month_number("start_date"), F.col("contract_length_months")
-    term = F.when(length.between(1, month_number(F.lit(horizon)) - first_month), length)
-    months_run = month_number(F.lit(as_of)) - first_month
-    whole_terms = months_run - months_run % term
-    this_term = F.add_months("start_date", whole_terms)
-    next_term = F.add_months("start_date", whole_terms + term)
-    return F.when(this_term > as_of, this_term).otherwise(next_term)
+def _with_term_end(contracts: DataFrame, as_of: date) -> DataFrame:
+    """Add the first `term_end` after `as_of`; null without a term that could end in time."""
+    months_run, term, length = map(F.col, ("months_run", "term", "contract_length_months"))
+    this_term_end = F.add_months("start_date", months_run - months_run % term)
+    next_term_end = F.add_months("start_date", months_run - months_run % term + term)
+    term_end = F.when(this_term_end > as_of, this_term_end).otherwise(next_term_end)
+    return (
+        contracts.withColumn("months_run", month_number(F.lit(as_of)) - month_number("start_date"))
+        .withColumn("term", F.when(length.between(1, months_run + RENEWAL_MONTHS), length))
+        .withColumn("term_end", term_end)
+    )

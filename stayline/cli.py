@@ -7,6 +7,7 @@ from datetime import date
 from types import ModuleType
 from typing import get_args
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from stayline.analytics import queries as analytics
@@ -43,11 +44,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and print the start of its result or save all of it."""
     options = vars(build_parser().parse_args(arguments))
     command, save_to, shown = (options.pop(name) for name in ("command", "save", "show"))
-    result = COMMANDS[command](build_session(), **options)
-    if save_to:
-        result.write.parquet(save_to)
-    else:
-        result.show(shown, truncate=False)
+    try:
+        result = COMMANDS[command](build_session(), **options)
+        if save_to:
+            result.write.parquet(save_to)
+        else:
+            result.show(shown, truncate=False)
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
+        raise SystemExit(f"stayline {command}: {error}") from error
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -68,7 +72,8 @@ def build_parser() -> argparse.ArgumentParser:
 def _option(parameter: inspect.Parameter) -> dict[str, object]:
     kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
     if kind is date:
-        return {"type": date.fromisoformat, "default": date.today(), "help": "default: today"}
+        described = {"metavar": "YYYY-MM-DD", "help": "default: today"}
+        return {"type": date.fromisoformat, "default": date.today(), **described}
     if kind is bool:
         return {"action": "store_true"}
     if parameter.default is parameter.empty:

@@ -6,7 +6,6 @@ All writes carry a label made from the delivered ids, so a restart skips what is
 that the ledger holds from an earlier delivery is not decided again.
 """
 
-import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -28,7 +27,7 @@ from stayline.schema import TableSpec
 from stayline.session import run_together
 from stayline.sources.dataset import Dataset
 from stayline.sources.scratch import materialized
-from stayline.sources.versions import Table, Version
+from stayline.sources.versions import Table, Version, label_of
 
 INSERTED, SKIPPED, REJECTED = "inserted", "skipped", "rejected"
 PUBLISHED_MARKER = "_PUBLISHED"
@@ -215,5 +214,4 @@ def _fingerprint(delivered: dict[TableSpec, DataFrame]) -> str:
         )
         for spec, rows in delivered.items()
     )
-    summary = ";".join(sorted(",".join(map(str, row)) for row in checksums.collect()))
-    return hashlib.sha256(summary.encode()).hexdigest()[:20]
+    return label_of(",".join(map(str, row)) for row in checksums.collect())

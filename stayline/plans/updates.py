@@ -19,6 +19,7 @@ from stayline.quality.rules import BROKEN_RULES, FOREIGN_KEY
 from stayline.schema import SUBSCRIPTION_CHANGES, SUBSCRIPTIONS
 from stayline.session import run_together
 from stayline.sources.scratch import materialize
+from stayline.sources.versions import label_of
 
 
 def update_total_charges(warehouse: Warehouse, as_of: date) -> DataFrame:
@@ -52,14 +53,16 @@ def refresh_lifetime_values(warehouse: Warehouse, changes: DataFrame, as_of: dat
     """Upsert the lifetime values of the customers whom `changes` touch; return the whole table.
 
     `changes` is the whole log that is not merged into the contracts yet. Tenure depends on the
-    date, so each `as_of` has its own table, which is written in full on first use.
+    date, so each `as_of` has its own table. That is written in full on first use, and again when
+    the stored customers or contracts have new files.
     """
     customers, stored = warehouse.customers, warehouse.subscriptions
     ddl = f"{LIFETIME_VALUE_DDL}, refreshed boolean"
     table = warehouse.output(f"lifetime_values/{as_of}", ddl, ["customer_id"])
     starting = lifetime_value(customers, stored, as_of).withColumn("refreshed", F.lit(False))
     edits = with_total_charges(edited_contracts(stored, latest_changes(changes)), as_of)
-    steps = [partial(table.replace, starting, "start"), partial(materialize, edits, "edited")]
+    basis = label_of([*customers.inputFiles(), *stored.inputFiles()])
+    steps = [partial(table.replace, starting, basis), partial(materialize, edits, "edited")]
     _, edited = run_together(warehouse.spark, steps)
     touched = edited.select("customer_id").dropna().distinct()
     theirs = salted_join(stored, touched, ["customer_id"], "left_semi", row_id=["subscription_id"])

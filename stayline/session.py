@@ -27,6 +27,11 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions at once, so that one's last tasks leave no cores idle."""
     with ThreadPoolExecutor() as pool:

@@ -9,8 +9,9 @@ A stopped write therefore leaves the earlier state whole, and a write whose labe
 is skipped, which makes restarts safe. One job writes to a folder at a time.
 """
 
+import hashlib
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
@@ -31,6 +32,11 @@ MAX_UPSERTS = 16
 _VERSION_NAME = re.compile(rf"(\d{{8}})-({FULL}|{APPEND}|{UPSERT})-?([\w-]*)")
 
 
+def label_of(facts: Iterable[object]) -> str:
+    """A label that stands for a set of facts about an input, whatever their order."""
+    return hashlib.sha256("\n".join(sorted(map(str, facts))).encode()).hexdigest()[:20]
+
+
 class Version(NamedTuple):
     number: int
     kind: str

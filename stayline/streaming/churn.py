@@ -24,6 +24,7 @@ class ChurnRateStream(StreamJob):
     segments, so no batch aggregates all contracts again.
     """
 
+    name = "churn_rates"
     inputs = (SUBSCRIPTION_CHANGES,)
 
     @property

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from stayline.functions.numbers import or_zero
 from stayline.plans.warehouse import Warehouse
 from stayline.schema import TableSpec
+from stayline.session import is_local
 from stayline.sources.scratch import materialized
 from stayline.sources.versions import Table
 
@@ -28,17 +29,19 @@ STATE_SETTINGS = {
 
 
 class StreamJob(ABC):
-    """Keeps tables in a warehouse folder of its own current; its origin holds the static tables.
+    """Keeps tables in a warehouse current, and finds the static tables there or in its origin.
 
     After a stop Spark hands over the unfinished batch again, with the same rows and number. Every
     write is labelled with that number, so the writes that had finished are not repeated.
     """
 
+    name: str
     inputs: tuple[TableSpec, ...]
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
         self.spark = warehouse.spark
+        self.checkpoint = f"{warehouse.folder}/checkpoints/{self.name}"
 
     @abstractmethod
     def news(self, *streams: DataFrame) -> DataFrame:
@@ -55,11 +58,11 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch `every` interval, such as '1 minute', or else stop when no file is left."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _default_settings(self.spark, STATE_SETTINGS):
+        with _state_settings(self.spark):
             return (
                 self.news(*streams)
                 .writeStream.outputMode("update")
-                .option("checkpointLocation", f"{self.warehouse.folder}/checkpoint")
+                .option("checkpointLocation", self.checkpoint)
                 .trigger(**trigger)
                 .foreachBatch(self._on_batch)
                 .start()
@@ -85,8 +88,12 @@ def add_to_totals(table: Table, additions: DataFrame, label: str) -> None:
 
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply those settings that are unset for as long as the block runs."""
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Apply those `STATE_SETTINGS` that are unset for as long as the block runs."""
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Each partition is a state store, and the default 200 would swamp a single machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     try:
         for name in unset:

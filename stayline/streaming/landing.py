@@ -36,14 +36,15 @@ def follow_arrivals(
 
 
 def _named_job(name: str, warehouse: Warehouse, as_of: date) -> StreamJob:
-    jobs = {
-        "signups": SignupStream(warehouse),
-        "payment_totals": PaymentTotalsStream(warehouse),
-        "failure_episodes": FailureEpisodeStream(warehouse),
-        "usage_windows": UsageWindowStream(warehouse),
-        "risk_labels": RiskStream(warehouse, as_of),
-        "churn_rates": ChurnRateStream(warehouse),
-    }
-    if name not in jobs:
-        raise ValueError(f"There is no streaming job {name!r}; choose from {', '.join(jobs)}.")
-    return jobs[name]
+    jobs = (
+        SignupStream(warehouse),
+        PaymentTotalsStream(warehouse),
+        FailureEpisodeStream(warehouse),
+        UsageWindowStream(warehouse),
+        RiskStream(warehouse, as_of),
+        ChurnRateStream(warehouse),
+    )
+    by_name = {job.name: job for job in jobs}
+    if name not in by_name:
+        raise ValueError(f"There is no streaming job {name!r}; choose from {', '.join(by_name)}.")
+    return by_name[name]

@@ -21,6 +21,7 @@ EPISODE_GAP = timedelta(hours=72)
 class PaymentTotalsStream(StreamJob):
     """Keeps the number, amount and late fees of valid attempts per day and status."""
 
+    name = "payment_totals"
     inputs = (PAYMENT_INTAKE,)
 
     @property
@@ -61,6 +62,7 @@ class FailureEpisodeStream(StreamJob):
     episodes. So each batch is merged into the stored episodes of the customers it names.
     """
 
+    name = "failure_episodes"
     inputs = (PAYMENT_INTAKE,)
 
     @property

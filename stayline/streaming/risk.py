@@ -14,13 +14,18 @@ from stayline.streaming.job import StreamJob
 
 
 class RiskStream(StreamJob):
-    """Keeps the inputs of the risk rule as running totals, with one row of state per customer."""
+    """Keeps the inputs of the risk rule as running totals, with one row of state per customer.
 
+    A total cannot forget a reading, so each `as_of` has a state and a table of its own.
+    """
+
+    name = "risk_labels"
     inputs = (USAGE_METRICS, PAYMENTS)
 
     def __init__(self, warehouse: Warehouse, as_of: date) -> None:
         super().__init__(warehouse)
-        self.usage_from = risk.recent_usage_start(as_of)
+        self.as_of = as_of
+        self.checkpoint += f"/{as_of}"
 
     @property
     def labels(self) -> Table:
@@ -28,10 +33,10 @@ class RiskStream(StreamJob):
             "customer_id bigint, avg_satisfaction double, total_support_tickets bigint, "
             "failed_payments_count bigint, risk_category string"
         )
-        return self.warehouse.output("customer_risk", ddl, ["customer_id"])
+        return self.warehouse.output(f"customer_risk/{self.as_of}", ddl, ["customer_id"])
 
     def news(self, usage: DataFrame, payments: DataFrame) -> DataFrame:
-        readings = usage.filter(F.col("record_date") >= self.usage_from).select(
+        readings = usage.filter(F.col("record_date") >= risk.recent_usage_start(self.as_of)).select(
             "customer_id", "satisfaction_score", "support_tickets"
         )
         attempts = payments.select("customer_id", "payment_status")

@@ -20,6 +20,7 @@ class SignupStream(StreamJob):
     A form that comes late can still displace another, so customer ids are left to the batch load.
     """
 
+    name = "signups"
     inputs = (CUSTOMER_INTAKE,)
 
     @property

@@ -15,6 +15,7 @@ WINDOW_DAYS = 7
 class UsageWindowStream(StreamJob):
     """Keeps totals for windows of `WINDOW_DAYS` days, one of which starts at every midnight."""
 
+    name = "usage_windows"
     inputs = (USAGE_INTAKE,)
 
     @property

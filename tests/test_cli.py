@@ -32,3 +32,9 @@ def test_a_result_is_printed_or_saved(spark, awkward, tmp_path, capsys):
     cli.main([*command, "--save", f"{tmp_path}/result"])
     saved = spark.read.parquet(f"{tmp_path}/result")
     assert_same_rows(saved, run_sql(sql_text("payment_summary"), awkward))
+
+
+@pytest.mark.usefixtures("spark")
+def test_a_missing_table_is_reported_in_one_line(tmp_path):
+    with pytest.raises(SystemExit, match=r"^stayline payment_summary: .*payments\.parquet.*$"):
+        cli.main(["payment_summary", "--data-dir", str(tmp_path)])

@@ -69,6 +69,15 @@ def test_a_refresh_writes_only_touched_customers(spark, awkward, tmp_path, stopp
     assert tuples(newest, "customer_id") == tuples(values.filter("refreshed"), "customer_id")
 
 
+def test_a_refresh_notices_that_the_stored_customers_changed(spark, awkward, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), awkward)
+    everyone, customers = warehouse.origin.customers, warehouse.table(schema.CUSTOMERS)
+    for half in (0, 1):
+        customers.append(everyone.filter(F.pmod("customer_id", 2) == half))
+        values = updates.refresh_lifetime_values(warehouse, warehouse.changes, AS_OF)
+    assert_same_rows(values, run_sql(sql_text("ltv_incremental_refresh"), awkward))
+
+
 def test_a_backfill_completes_only_the_missing_dates(
     spark, awkward, tmp_path, stopped_before, monkeypatch
 ):

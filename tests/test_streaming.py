@@ -34,7 +34,7 @@ def test_a_stopped_stream_resumes(
         query(spark, awkward, output_dir=str(tmp_path))
     resumed = query(spark, awkward, output_dir=str(tmp_path))
     assert_same_rows(resumed, run_sql(sql_text(name), awkward))
-    assert len(list(tmp_path.glob("checkpoint/commits/[0-9]*"))) >= 3
+    assert len(list(tmp_path.glob("checkpoints/**/commits/[0-9]*"))) >= 3
 
 
 def test_a_backlog_of_many_files_is_not_copied(spark, awkward, awkward_rows, tmp_path):
@@ -82,6 +82,21 @@ def test_an_earlier_form_displaces_a_later_one(land):
     assert added_after((2, "a@example.com"), (6, None), (7, None)) == [(2,), (6,), (7,)]
 
 
+def test_a_later_date_forgets_readings_that_are_no_longer_recent(spark, tmp_path):
+    data = write_dataset(
+        tmp_path / "data",
+        customers=records("customer_id", (1,)),
+        usage_metrics=records(
+            "metric_id customer_id record_date satisfaction_score",
+            (1, 1, date(2024, 4, 1), 1),
+            (2, 1, date(2024, 6, 1), 9),
+        ),
+    )
+    for as_of, label in ((AS_OF, "Medium Risk"), (date(2024, 7, 31), "Low Risk")):
+        labels = queries.stream_risk_monitor(spark, data, as_of, f"{tmp_path}/output")
+        assert tuples(labels, "risk_category") == [(label,)]
+
+
 def test_an_unknown_job_is_refused(land):
     with pytest.raises(ValueError, match="choose from signups"):
         land("nothing", schema.CUSTOMER_INTAKE, [])
