@@ -29,7 +29,7 @@ def labels_where(conditions: Mapping[str, Column]) -> Column:
 def within_span(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
     """The rows whose `column` lies between its lowest and highest value in `others`.
 
-    The bounds reach the Parquet scan, so a small delivery is not compared with years of history.
+    As constants the bounds reach the Parquet scan, so a small delivery skips years of history.
     """
-    lowest, highest = (others.agg(bound(column)).scalar() for bound in (F.min, F.max))
+    lowest, highest = others.agg(F.min(column), F.max(column)).first()
     return rows.filter(F.col(column).between(lowest, highest))

@@ -1,8 +1,9 @@
-"""Streams of Parquet files."""
+"""Streams of Parquet files, and of the rows that they bring for the first time."""
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stayline.schema import TableSpec
 from stayline.sources.dataset import Dataset
@@ -35,3 +36,18 @@ def backlog(data: Dataset, spec: TableSpec, job_folder: str) -> DataFrame:
         path = split.latest_path()
     files = len(data.spark.read.schema(spec.ddl).parquet(path).inputFiles())
     return arriving_files(data.spark, path, spec, max(round(files / BACKLOG_BATCHES), 1))
+
+
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it.
+
+    On a stream `dropDuplicates` sends every copy of a row to one task, whereas an aggregate merges
+    them before the shuffle. `current_timestamp` is fixed for a batch, even across a restart.
+    """
+    return (
+        stream.withColumn("_batch", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg(F.min("_batch").alias("_first_batch"))
+        .filter(F.col("_first_batch") == F.current_timestamp())
+        .drop("_first_batch")
+    )

@@ -13,6 +13,7 @@ from stayline.quality.rules import is_valid, validate
 from stayline.schema import FAILED, MONEY_TOTAL, PAYMENT_INTAKE, PAYMENTS
 from stayline.session import run_together
 from stayline.sources.versions import Table
+from stayline.streaming.arrivals import first_deliveries
 from stayline.streaming.job import StreamJob, add_to_totals
 
 EPISODE_GAP = timedelta(hours=72)
@@ -33,7 +34,7 @@ class PaymentTotalsStream(StreamJob):
         return self.warehouse.output("daily_payments", ddl, ["payment_day", "payment_status"])
 
     def news(self, attempts: DataFrame) -> DataFrame:
-        return attempts.dropDuplicates(["intake_id"])
+        return first_deliveries(attempts)
 
     def apply(self, batch: DataFrame, label: str) -> None:
         checked = validate(batch, PAYMENT_INTAKE, self.warehouse.parents_of(PAYMENT_INTAKE))
@@ -74,11 +75,10 @@ class FailureEpisodeStream(StreamJob):
         return self.warehouse.output("failure_episodes", ddl, ["customer_id"])
 
     def news(self, attempts: DataFrame) -> DataFrame:
-        return (
+        return first_deliveries(
             attempts.filter(F.col("payment_status") == FAILED)
             .dropna(subset=["customer_id", "payment_date"])
             .select("intake_id", "customer_id", "payment_date", "amount")
-            .dropDuplicates(["intake_id"])
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:

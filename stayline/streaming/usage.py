@@ -7,6 +7,7 @@ from stayline.analytics.risk import UNHAPPY_BELOW
 from stayline.operators.skew import salted_join
 from stayline.schema import SCORE_BOUNDS, USAGE_INTAKE
 from stayline.sources.versions import Table
+from stayline.streaming.arrivals import first_deliveries
 from stayline.streaming.job import StreamJob, add_to_totals
 
 WINDOW_DAYS = 7
@@ -28,7 +29,7 @@ class UsageWindowStream(StreamJob):
 
     def news(self, readings: DataFrame) -> DataFrame:
         score = F.col("satisfaction_score")
-        return (
+        return first_deliveries(
             readings.dropna(subset=["customer_id", "record_date"])
             .select(
                 "intake_id",
@@ -37,7 +38,6 @@ class UsageWindowStream(StreamJob):
                 "support_tickets",
                 F.when(score.between(*SCORE_BOUNDS), score).alias("score"),
             )
-            .dropDuplicates(["intake_id"])
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:

@@ -115,6 +115,9 @@ def test_every_flag_is_explained_strongest_factor_first(model, features):
     for row in actions.explain_flags(model, features).orderBy("factor_rank").collect():
         assert row.customer_value != row.typical_value and row.contribution > 0
         factors[row.customer_id].append(row.contribution)
+        if row.factor in actions.WORDINGS:
+            is_above = float(row.customer_value or "nan") > float(row.typical_value)
+            assert row.reason in (actions.WORDINGS[row.factor][is_above], "age is unknown")
     scored = classifiers.score(model, features.filter(is_current_subscriber()))
     assert sorted(zip(factors)) == tuples(scored.filter(classifiers.is_flagged()), "customer_id")
     assert all(shares == sorted(shares, reverse=True) for shares in factors.values())

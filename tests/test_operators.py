@@ -12,6 +12,7 @@ from stayline.operators.confusion import area_under_roc, class_histogram
 from stayline.operators.duplicates import first_claims, rows_sharing_key
 from stayline.operators.numbering import positions, sorted_ranges, with_decile, with_position
 from stayline.operators.ordered import Next, Previous, RunningTotal, with_ordered_columns
+from stayline.operators.rows import within_span
 from stayline.operators.skew import salted_join
 from stayline.sources.inline import inline_rows
 from stayline.sources.scratch import materialize
@@ -118,6 +119,14 @@ def test_deciles_split_ties_by_id(spark):
     assert tuples(with_decile(rows, "value", "id"), "id", "decile") == expected
 
 
+def test_a_span_narrows_the_scan_and_is_empty_without_values(spark):
+    history = materialize(spark.range(10), "example")
+    narrowed = within_span(history, spark.range(3, 6, 2), "id")
+    assert "GreaterThanOrEqual(id,3), LessThanOrEqual(id,5)" in plan_of(narrowed)
+    assert tuples(narrowed) == [(3,), (4,), (5,)]
+    assert tuples(within_span(history, spark.range(0), "id")) == []
+
+
 def test_null_keys_are_never_shared_or_taken(spark):
     rows = inline_rows(spark, enumerate(["a", None, "b", "a", None, "c"]), "id bigint, key string")
     sharing = rows_sharing_key(rows, ["key"], "id")
