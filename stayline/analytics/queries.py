@@ -122,7 +122,7 @@ def churn_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_by_factor(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Churn rate and lift by satisfaction, tickets, failed payments, age, gender and billing."""
-    return churn.by_factor(risk_features_corrected(spark, data_dir, as_of))
+    return churn.by_factor(risk.risk_profiles(Dataset(spark, data_dir).records, as_of))
 
 
 def satisfaction_before_churn(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -247,7 +247,8 @@ def retention_offer_assignment(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """At-risk subscribers split evenly between a discount, a service call and a control group."""
-    return retention.assign_offers(risk_features_corrected(spark, data_dir, as_of), seed)
+    profiles = risk.risk_profiles(Dataset(spark, data_dir).records, as_of)
+    return retention.assign_offers(profiles, seed)
 
 
 def contract_renewals_due(

@@ -22,7 +22,7 @@ def call_list(records: Records, as_of: date, calls: int = CALLS_PER_STATE) -> Da
     Spark keeps only each task's best rows of a state before the shuffle, so a large state is cheap.
     """
     details = ("state", "monthly_charges", "customer_name", "email")
-    features = risk.true_features(records, as_of, *details)
+    features = risk.risk_profiles(records, as_of, *details)
     urgency = Window.partitionBy("state").orderBy(
         F.col("risk_category") != risk.HIGH_RISK, F.desc("monthly_charges"), "customer_id"
     )
@@ -65,7 +65,7 @@ def renewals_due(records: Records, services: DataFrame, as_of: date) -> DataFram
         .withColumn("renewal_date", F.coalesce("end_date", "term_end"))
         .filter((renewal > as_of) & (renewal <= horizon))
     )
-    labels = risk.true_features(records, as_of).select("customer_id", "risk_category")
+    labels = risk.risk_profiles(records, as_of).select("customer_id", "risk_category")
     return salted_join(due, labels, ["customer_id"], "inner", row_id=["subscription_id"]).select(
         "subscription_id",
         "customer_id",

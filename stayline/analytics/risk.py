@@ -104,6 +104,11 @@ def satisfaction_or_assumed(mean_score: Column | str) -> Column:
     return F.coalesce(mean_score, F.lit(ASSUMED_SATISFACTION))
 
 
+def has_failed() -> Column:
+    """True for failed payments, and null for those without a status."""
+    return F.col("payment_status") == FAILED
+
+
 def is_current_subscriber() -> Column:
     """True for feature rows of customers who hold a contract and have cancelled none."""
     return (F.col("num_subscriptions") > 0) & (F.col("has_churned") == 0)
@@ -117,6 +122,12 @@ def true_features(records: Records, as_of: date, *extra: str) -> DataFrame:
     return _labelled(_filled_totals(records, as_of)).select(*FEATURE_COLUMNS, *extra)
 
 
+def risk_profiles(records: Records, as_of: date, *extra: str) -> DataFrame:
+    """`true_features` without the late fees, for which only the failed payments are shuffled."""
+    failures_only = records._replace(payments=records.payments.filter(has_failed()))
+    return true_features(failures_only, as_of, *extra).drop("avg_late_fees")
+
+
 def inflated_features(records: Records, as_of: date) -> DataFrame:
     """The established risk view: as `true_features`, but with four totals inflated."""
     return _as_view(_inflated(_filled_totals(records, as_of)))
@@ -213,7 +224,7 @@ def _totals(records: Records, as_of: date, mean: Callable[[str], Column]) -> Dat
     )
     payments = records.payments.groupBy("customer_id").agg(
         F.count("*").alias("payments"),
-        F.count_if(F.col("payment_status") == FAILED).alias("failures"),
+        F.count_if(has_failed()).alias("failures"),
         mean("late_fee").alias("avg_late_fees"),
     )
     return (

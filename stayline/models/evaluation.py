@@ -33,7 +33,7 @@ class Trial(NamedTuple):
 
 
 def try_candidates(training: DataFrame, folds: Sequence[int], seed: int) -> list[Trial]:
-    """Judge every candidate on each of `folds`, fitted and cleaned on the other folds alone."""
+    """Test every candidate on each of `folds`, fitted and cleaned on the other folds alone."""
     trials = [partial(_trial, training, k, f, seed) for k in classifiers.CANDIDATES for f in folds]
     return run_together(training.sparkSession, trials)
 

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stayline.operators.rows import within_span
 from stayline.operators.skew import salted_join
 from stayline.sources.scratch import materialize
 
@@ -27,6 +28,14 @@ def rows_sharing_key(rows: DataFrame, key: Sequence[str], row_id: str) -> DataFr
     return salted_join(keyed, materialize(repeated, "repeated-keys"), key, "inner", row_id=[row_id])
 
 
+def within_dates_of(stored: DataFrame, arriving: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows that could share a key with an arriving one, as far as its dates tell."""
+    for name, type_name in stored.select(*key).dtypes:
+        if type_name == "date":
+            stored = within_span(stored, arriving.select(F.col(name).cast("date")), name)
+    return stored
+
+
 def first_claims(rows: DataFrame, stored: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
     """For each key that occurs in `rows` but not in `stored`, its lowest `row_id` as `first_id`."""
     return (

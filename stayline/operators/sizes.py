@@ -10,7 +10,7 @@ BYTES_PER_CORE = 8 * 1024 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate: close for file scans, and far too high after a join."""
+    """The optimizer's estimate: close for file scans, and often far too high after a join."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
@@ -21,7 +21,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def spread_over_cores(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores before a step that multiplies it; leave a large one."""
+    """Deal a small input out to all cores before a costly step; leave a large one as it is."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if estimated_bytes(rows) < cores * BYTES_PER_CORE else rows
 

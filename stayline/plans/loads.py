@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from stayline import schema
 from stayline.analytics.billing import with_total_charges
-from stayline.functions.numbers import or_zero
-from stayline.operators.conform import conform, convert_columns
-from stayline.operators.duplicates import first_claims
+from stayline.operators.conform import conform
+from stayline.operators.duplicates import first_claims, within_dates_of
 from stayline.operators.numbering import positions, sorted_ranges
 from stayline.operators.rows import union_all, within_span
 from stayline.plans.warehouse import Warehouse
@@ -168,22 +167,30 @@ class FeedLoad:
         target = self.feed.target
         if not target.unique:
             return rows.withColumn("key_is_taken", F.lit(False))
-        key, stored = target.unique.columns, self._stored(target)
+        key = target.unique.columns
+        stored = within_dates_of(self._stored(target), self.delivered, key)
+        winners = first_claims(rows.filter(is_valid()), stored, key, self.feed.key)
         is_taken = F.col("first_id").isNull()
         for name in key:
             is_taken &= F.col(name).isNotNull()
-            if target.field(name).type == "date":
-                stored = within_span(stored, convert_columns(self.delivered, target), name)
-        winners = first_claims(rows.filter(is_valid()), stored, key, self.feed.key)
         joined = rows.join(winners, F.col(self.feed.key) == F.col("first_id"), "left")
         return joined.withColumn("key_is_taken", is_taken)
 
     def _with_new_ids(self, numbered: DataFrame) -> DataFrame:
         """Count the inserted rows' ids on from the highest stored, and blank the others' values."""
         target, inserted = self.feed.target, _was(INSERTED)
-        highest_id = self._stored(target).agg(or_zero(F.max(target.key))).scalar()
         values = {name: F.when(inserted, F.col(name)) for name in target.columns}
-        return numbered.withColumns(values | {target.key: highest_id + F.col("position")})
+        return numbered.withColumns(values | {target.key: self._highest_id() + F.col("position")})
+
+    def _highest_id(self) -> Column:
+        """Searching only above the previous run's last id lets the scan skip nearly every file."""
+        key, stored = self.feed.target.key, self._stored(self.feed.target)
+        last_given = None
+        if earlier := self.ledger.live(before=self.label):
+            last_given = self.ledger.read_written(earlier[-1].label).agg(F.max(key)).first()[0]
+        if last_given is not None:
+            stored = stored.filter(F.col(key) > last_given)
+        return stored.agg(F.coalesce(F.max(key), F.lit(last_given or 0))).scalar()
 
     def _publish(self, version: Version) -> None:
         marker = f"{version.path}/{PUBLISHED_MARKER}"

@@ -15,6 +15,7 @@ from stayline.analytics import billing, changes, payments, risk, usage
 from stayline.analytics.snapshots import SNAPSHOT_MONTHS
 from stayline.functions.dates import DEFAULT_AS_OF, month_end, month_ends
 from stayline.operators.rows import union_all
+from stayline.operators.sizes import spread_over_cores
 from stayline.plans import backfill, loads, rebuild, updates
 from stayline.plans.warehouse import Warehouse
 from stayline.schema import TableSpec
@@ -143,7 +144,7 @@ def risk_report(
 ) -> DataFrame:
     """Export customers, churn and spending by segment and risk label as CSV, with subtotals."""
     warehouse = Warehouse.over(spark, data_dir, output_dir)
-    report = risk.segment_report(risk.true_features(warehouse.records, as_of))
+    report = risk.segment_report(risk.risk_profiles(warehouse.records, as_of))
     return read_csv(spark, export_csv(report, f"{warehouse.folder}/risk_report"), report.schema)
 
 
@@ -152,7 +153,8 @@ def customer_csv_transfer(
 ) -> DataFrame:
     """Export the customers as CSV and import the files into the warehouse, all or nothing."""
     warehouse = Warehouse.over(spark, data_dir, output_dir)
-    exported = export_csv(warehouse.origin.customers, f"{warehouse.folder}/customers_csv")
+    customers = spread_over_cores(warehouse.origin.customers)
+    exported = export_csv(customers, f"{warehouse.folder}/customers_csv")
     warehouse.table(schema.CUSTOMERS).replace(read_csv(spark, exported, schema.CUSTOMERS.ddl))
     return warehouse.customers
 

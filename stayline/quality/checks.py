@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayline.functions.numbers import or_zero
+from stayline.operators.duplicates import within_dates_of
+from stayline.operators.orphans import with_orphan_flag
 from stayline.operators.rows import as_rows, labels_where, union_all
 from stayline.operators.skew import salted_join
 from stayline.quality.rules import LABEL, UNIQUE, parent_keys, row_rules, with_parent_lookups
@@ -44,7 +46,7 @@ def foreign_key_violations(
             for spec, f in columns
         ).dropna(subset="missing_id")
         known = parent_keys(columns[0][1], parents).toDF("missing_id")
-        orphans.append(salted_join(stacked, known, ["missing_id"], "left_anti", row_id=["row_key"]))
+        orphans.append(with_orphan_flag(stacked, known, "is_orphan", "row_key").filter("is_orphan"))
     return union_all(orphans).select("table_name", "rule", "row_key", "missing_id").distinct()
 
 
@@ -59,9 +61,10 @@ def unique_key_clashes(feed: DataFrame, spec: TableSpec, stored: DataFrame) -> D
     unique = spec.target.unique
     key = [F.col(name).cast(stored.schema[name].dataType) for name in unique.columns]
     waiting = feed.select(spec.key, *key).dropna().distinct()
+    nearby = within_dates_of(stored, feed, unique.columns)
     clashes = (
         waiting.select(*key, F.lit(True).alias("waiting"))
-        .unionByName(stored.select(*key, F.lit(False).alias("waiting")))
+        .unionByName(nearby.select(*key, F.lit(False).alias("waiting")))
         .groupBy(*unique.columns)
         .agg(F.count("*").alias("occurrences"), F.bool_or("waiting").alias("waiting"))
         .filter(F.col("waiting") & (F.col("occurrences") > 1))

@@ -1,5 +1,6 @@
 """How complete and how consistent the stored tables are."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 from datetime import date
 
@@ -26,25 +27,17 @@ def profile_columns(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
     Cells are stacked into one column of text and one of numbers, and each is counted by a single
     aggregation on narrow keys. A `count_distinct` per column would shuffle rows as wide as a table.
     """
-    columns = [(spec, field) for spec in tables for field in spec.fields]
-    counts = []
-    for is_text in (True, False):
-        cells = []
-        for spec, rows in tables.items():
-            values = {
-                place: _comparable(field, spec)
-                for place, (owner, field) in enumerate(columns)
-                if owner == spec and (field.type == "string") == is_text
-            }
-            cells += [rows.select(as_rows(values, "place", "value"))] if values else []
-        counts += [_count_cells(union_all(cells))] if cells else []
+    columns = dict(enumerate((spec, field) for spec in tables for field in spec.fields))
+    texts = {place: column for place, column in columns.items() if column[1].type == "string"}
+    numbers = {place: column for place, column in columns.items() if place not in texts}
+    counts = union_all(_count_cells(_cells(tables, kind)) for kind in (texts, numbers) if kind)
     names = inline_rows(
-        counts[0].sparkSession,
-        [(n, spec.name, f.name, f.name == spec.key) for n, (spec, f) in enumerate(columns)],
+        counts.sparkSession,
+        [(place, spec.name, f.name, f.name == spec.key) for place, (spec, f) in columns.items()],
         "place int, table_name string, column_name string, is_id boolean",
     )
     distinct = F.when(F.col("is_id"), F.col("cells") - F.col("nulls")).otherwise(F.col("values"))
-    return names.join(union_all(counts), "place", "left").select(
+    return names.join(counts, "place", "left").select(
         "table_name",
         "column_name",
         or_zero("cells").alias("row_count"),
@@ -53,6 +46,16 @@ def profile_columns(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
     )
 
 
+def _cells(
+    tables: Mapping[TableSpec, DataFrame], columns: Mapping[int, tuple[TableSpec, Field]]
+) -> DataFrame:
+    """One row for each `value` in the given columns, with the column's number as `place`."""
+    values = defaultdict(dict)
+    for place, (spec, field) in columns.items():
+        values[spec][place] = _comparable(field, spec)
+    return union_all(tables[s].select(as_rows(values[s], "place", "value")) for s in values)
+
+
 def _comparable(field: Field, spec: TableSpec) -> Column:
     """Text as it is, and other values as bigints. Ids are unique, so they are only counted."""
     value = F.col(field.name)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from stayline.operators.conform import converted
 from stayline.operators.duplicates import rows_sharing_key
+from stayline.operators.orphans import with_orphan_flag
 from stayline.operators.rows import labels_where
-from stayline.operators.skew import salted_join
 from stayline.schema import SPECS, Field, TableSpec
 
 REQUIRED = "required"
@@ -71,14 +71,12 @@ def _field_rules(field: Field, source_type: str) -> Iterator[Rule]:
 def with_parent_lookups(
     rows: DataFrame, source: TableSpec, parents: Mapping[str, DataFrame]
 ) -> tuple[DataFrame, list[Rule]]:
-    """The rows joined to their parents' keys, and the row and foreign-key rules to test on them."""
+    """The rows with their orphans marked, and the row and foreign-key rules to test on them."""
     rules = list(row_rules(source))
     for field in source.foreign_keys:
-        found = f"_found_{field.name}"
-        keys = parent_keys(field, parents).withColumn(found, F.lit(True))
-        rows = salted_join(rows, keys, [field.name], "left", row_id=[source.key])
-        orphaned = F.col(field.name).isNotNull() & F.col(found).isNull()
-        rules.append(Rule(FOREIGN_KEY, field.name, orphaned))
+        flag = f"_unknown_{field.name}"
+        rows = with_orphan_flag(rows, parent_keys(field, parents), flag, source.key)
+        rules.append(Rule(FOREIGN_KEY, field.name, F.col(flag)))
     return rows, rules
 
 

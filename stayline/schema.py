@@ -78,9 +78,6 @@ class TableSpec:
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
-    def field(self, name: str) -> Field:
-        return self.fields[self.columns.index(name)]
-
     @property
     def governed_by(self) -> "TableSpec":
         """The spec whose rules these rows must obey."""

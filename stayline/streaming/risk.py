@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stayline.analytics import risk
 from stayline.functions.numbers import or_zero
 from stayline.plans.warehouse import Warehouse
-from stayline.schema import FAILED, PAYMENTS, USAGE_METRICS
+from stayline.schema import PAYMENTS, USAGE_METRICS
 from stayline.sources.versions import Table
 from stayline.streaming.job import StreamJob
 
@@ -46,7 +46,7 @@ class RiskStream(StreamJob):
             .agg(
                 risk.satisfaction_or_assumed(F.avg("satisfaction_score")).alias("avg_satisfaction"),
                 or_zero(F.sum("support_tickets")).alias("total_support_tickets"),
-                F.count_if(F.col("payment_status") == FAILED).alias("failed_payments_count"),
+                F.count_if(risk.has_failed()).alias("failed_payments_count"),
             )
         )
 

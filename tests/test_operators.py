@@ -12,6 +12,7 @@ from stayline.operators.confusion import area_under_roc, class_histogram
 from stayline.operators.duplicates import first_claims, rows_sharing_key
 from stayline.operators.numbering import positions, sorted_ranges, with_decile, with_position
 from stayline.operators.ordered import Next, Previous, RunningTotal, with_ordered_columns
+from stayline.operators.orphans import with_orphan_flag
 from stayline.operators.rows import within_span
 from stayline.operators.skew import salted_join
 from stayline.sources.inline import inline_rows
@@ -67,6 +68,14 @@ def test_a_small_batch_does_not_shuffle_a_large_lookup(spark, skewed):
     assert_same_rows(joined, skewed.join(lookup, "key", "left"))
 
 
+def test_orphans_are_found_without_shuffling_their_table(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "20k")
+    rows = spark.range(30_000).withColumn("key", F.expr("nullif(id % 10003, 5)"))
+    flagged = with_orphan_flag(rows, spark.range(10_000).toDF("key"), "is_orphan", "id")
+    assert "hashpartitioning" not in plan_of(flagged)
+    assert flagged.filter("is_orphan = ifnull(key >= 10000, false)").count() == 30_000
+
+
 def test_salted_join_refuses_to_keep_unmatched_lookup_rows(skewed):
     with pytest.raises(ValueError, match="copied lookup rows"):
         salted_join(skewed, skewed, ["key"], "full", row_id=["id"])
