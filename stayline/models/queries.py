@@ -130,10 +130,15 @@ def churn_model_run(
 
 
 def next_month_churn_forecast(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, upcoming: bool = False
 ) -> DataFrame:
-    """Who was likely to leave in the last full month, from what was known before it began."""
-    cutoff, _ = month_ends(as_of, 2)
+    """Each subscriber's chance of leaving within a month, from what was known before it began.
+
+    By default that is the last full month, whose outcome is known and shows how good the forecast
+    is. With `upcoming` it is the month after that.
+    """
+    earlier, latest = month_ends(as_of, 2)
+    cutoff = latest if upcoming else earlier
     return forecast.forecast_next_month(Dataset(spark, data_dir).records, cutoff)
 
 

@@ -42,6 +42,12 @@ def test_the_forecast_foresees_a_month_it_has_not_seen(june):
     assert pairwise_auc(scored.churn_probability, scored.churned_next_month) >= 0.65
 
 
+def test_a_forecast_made_in_advance_is_the_one_checked_later(spark, sample, june):
+    in_advance = queries.next_month_churn_forecast(spark, sample, date(2024, 6, 2), upcoming=True)
+    shown = ("customer_id", "churn_probability")
+    assert dict(tuples(in_advance, *shown)) == pytest.approx(dict(tuples(june, *shown)))
+
+
 def test_nothing_after_the_cut_off_changes_the_forecast(spark, awkward):
     everything = Dataset(spark, awkward).records
     churn_date = F.when(F.col("churn_date") <= CUTOFF, F.col("churn_date"))
