@@ -19,12 +19,12 @@ def generate_warehouse(
     """Replace the five tables with invented ones, parents first, and return their row counts."""
     out = Warehouse(spark, output_dir)
     ids = spark.range(1, customers + 1).toDF("customer_id")
-    out.table(schema.SERVICES).replace(tables.demo_services(spark))
-    out.table(schema.CUSTOMERS).replace(tables.invent_customers(ids, as_of, seed))
+    out.table(schema.SERVICES).reset(tables.demo_services(spark))
+    out.table(schema.CUSTOMERS).reset(tables.invent_customers(ids, as_of, seed))
     contracts = tables.invent_subscriptions(out.customers, as_of, seed)
-    out.table(schema.SUBSCRIPTIONS).replace(contracts)
+    out.table(schema.SUBSCRIPTIONS).reset(contracts)
     usage = tables.invent_usage(out.customers, out.subscriptions, out.services, as_of, seed)
     payments = tables.invent_payments(out.subscriptions, as_of, seed)
     children = {schema.USAGE_METRICS: usage, schema.PAYMENTS: payments}
-    run_together(spark, [partial(out.table(spec).replace, rows) for spec, rows in children.items()])
+    run_together(spark, [partial(out.table(spec).reset, rows) for spec, rows in children.items()])
     return row_counts({spec.name: out.read(spec) for spec in schema.STORED_TABLES})

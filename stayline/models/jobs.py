@@ -11,7 +11,7 @@ from stayline.models import classifiers, evaluation
 from stayline.models.preparation import FOLDS, LABEL, training_table
 from stayline.plans.warehouse import Warehouse
 from stayline.sources.dataset import Dataset
-from stayline.sources.versions import PartitionedTable, VersionedFolder
+from stayline.sources.versions import PartitionedTable, VersionedFolder, label_of
 
 SCORES_DDL = (
     "customer_id bigint, risk_category string, churn_probability double, flagged boolean, "
@@ -25,10 +25,12 @@ def run_modelling(
     """Choose, fit and save a model, score every customer with it, and return the scores.
 
     `output_dir` receives `candidates`, `model`, `scores` and `model_report`. A run is known by its
-    date and seed: once its model is saved, running it again only scores and reports.
+    input files, date and seed: once its model is saved, running it again only scores and reports.
     """
-    output, label = Warehouse(spark, output_dir), f"{as_of}-seed{seed}"
-    features = training_table(Dataset(spark, input_dir).records, as_of, seed)
+    records, output = Dataset(spark, input_dir).records, Warehouse(spark, output_dir)
+    files = label_of(path for table in records for path in table.inputFiles())
+    label = f"{as_of}-seed{seed}-{files}"
+    features = training_table(records, as_of, seed)
     training = features.filter(~F.col("is_test"))
     candidates = output.output("candidates", evaluation.TRIALS_DDL)
     if not candidates.find(label):

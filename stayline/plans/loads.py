@@ -1,7 +1,7 @@
 """Loading the intake feeds into the stored tables, each delivered row exactly once.
 
 A run has two phases. It first decides the fate and the new id of every row, and commits those
-decisions to the feed's ledger. It then publishes them, as appends to the table and its quarantine.
+decisions to the feed's ledger. It then publishes them to the table and its quarantine.
 All writes carry a label made from the delivered ids, so a restart skips what is done, and an id
 that the ledger holds from an earlier delivery is not decided again.
 """
@@ -47,7 +47,8 @@ def load_feeds(
     """
     warehouse, delivery = Warehouse(spark, warehouse_dir, feed_dir), Dataset(spark, feed_dir)
     delivered = {spec: delivery.read(spec) for spec in feeds}
-    label = f"build{warehouse.build_number}-{_fingerprint(delivered)}"
+    epochs = [(spec.name, warehouse.table(spec.target).epoch()) for spec in feeds]
+    label = label_of([*epochs, *_fingerprints(delivered)])
     loads = [FeedLoad(warehouse, spec, rows, as_of, label) for spec, rows in delivered.items()]
     if strict:
         for load in loads:
@@ -78,13 +79,13 @@ class FeedLoad:
 
     @cached_property
     def ledger(self) -> Table:
-        """Every id's outcome since the last rebuild, with the row as inserted or as rejected."""
+        """Every id's outcome in the table's epoch, with the row as inserted or as rejected."""
         ddl = (
             f"{self.feed.key} bigint, outcome string, {self.feed.target.ddl}, "
             f"{BROKEN_RULES} array<string>, rejected_row struct<{self.feed.ddl}>"
         )
-        name = f"ledger/build{self.warehouse.build_number}/{self.feed.name}"
-        return self.warehouse.output(name, ddl)
+        epoch = self.warehouse.table(self.feed.target).epoch()
+        return self.warehouse.output(f"ledger/{self.feed.name}/epoch-{epoch}", ddl)
 
     def checked_rows(self) -> DataFrame:
         """The rows not seen before, once each, with the rules they break."""
@@ -199,11 +200,11 @@ class FeedLoad:
         decided = self.ledger.read_written(version.label)
         inserted = decided.filter(_was(INSERTED))
         rejected = decided.filter(_was(REJECTED)).select("rejected_row.*", BROKEN_RULES)
-        appends = [
+        writes = [
             partial(self.warehouse.adopt(self.feed.target).append, inserted, version.label),
-            partial(self.warehouse.quarantine(self.feed).append, rejected, version.label),
+            partial(self.warehouse.quarantine(self.feed).upsert, rejected, version.label),
         ]
-        run_together(self.warehouse.spark, appends)
+        run_together(self.warehouse.spark, writes)
         self.ledger.files.touch(marker)
 
 
@@ -211,8 +212,8 @@ def _was(outcome: str) -> Column:
     return F.col("outcome") == outcome
 
 
-def _fingerprint(delivered: dict[TableSpec, DataFrame]) -> str:
-    """A name for a delivery that depends on its ids, not on its files or their order."""
+def _fingerprints(delivered: dict[TableSpec, DataFrame]) -> list[tuple]:
+    """One summary per feed that depends on its ids, not on its files or their order."""
     checksums = union_all(
         rows.select(
             F.lit(spec.name).alias("feed"),
@@ -221,4 +222,4 @@ def _fingerprint(delivered: dict[TableSpec, DataFrame]) -> str:
         )
         for spec, rows in delivered.items()
     )
-    return label_of(",".join(map(str, row)) for row in checksums.collect())
+    return [tuple(row) for row in checksums.collect()]

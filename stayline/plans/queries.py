@@ -101,7 +101,7 @@ def subscription_history(
 ) -> DataFrame:
     """Write every version of each contract with the period in which it held."""
     warehouse = Warehouse.over(spark, data_dir, output_dir)
-    history = changes.contract_history(warehouse.subscriptions, warehouse.changes)
+    history = changes.contract_history(warehouse.origin.subscriptions, warehouse.origin.changes)
     return warehouse.store("subscription_history", history)
 
 
@@ -151,12 +151,11 @@ def risk_report(
 def customer_csv_transfer(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the customers as CSV and import the files into the warehouse, all or nothing."""
+    """Export the customers as CSV and import the files as a new table, all or nothing."""
     warehouse = Warehouse.over(spark, data_dir, output_dir)
-    customers = spread_over_cores(warehouse.origin.customers)
+    customers = spread_over_cores(warehouse.customers)
     exported = export_csv(customers, f"{warehouse.folder}/customers_csv")
-    warehouse.table(schema.CUSTOMERS).replace(read_csv(spark, exported, schema.CUSTOMERS.ddl))
-    return warehouse.customers
+    return warehouse.store("imported_customers", read_csv(spark, exported, schema.CUSTOMERS.ddl))
 
 
 def table_layout_lookups(

@@ -34,7 +34,8 @@ def rebuild(spark: SparkSession, input_dir: str, output_dir: str, as_of: date) -
     """Replace the five tables in `output_dir` and the three views, and return the build report.
 
     Parents are written first, so that the children of a rejected row are rejected too. The result
-    depends on the input alone, so a stopped build is finished by running it again.
+    depends on the input alone, so a stopped build is finished by running it again. Ids are taken
+    to be unique; the other unique keys are checked.
     """
     source, warehouse = Dataset(spark, input_dir), Warehouse(spark, output_dir)
     for generation in schema.GENERATIONS:
@@ -46,8 +47,7 @@ def rebuild(spark: SparkSession, input_dir: str, output_dir: str, as_of: date) -
         for spec in schema.STORED_TABLES
     ]
     lines += [_report_line(name, rows) for name, rows in published.items()]
-    warehouse.build_report.replace(union_all(lines))
-    return warehouse.build_report.read()
+    return warehouse.store("build_report", union_all(lines))
 
 
 def _rebuild_table(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, as_of: date) -> None:
@@ -55,19 +55,27 @@ def _rebuild_table(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, as_of
     quarantine = warehouse.quarantine(spec)
 
     def remaining() -> DataFrame:
-        return rows.join(quarantine.read(), spec.key, "left_anti")
+        return rows.dropna(subset=spec.key).join(quarantine.read(), spec.key, "left_anti")
 
     quarantine.replace(validate(rows, spec, warehouse.parents_of(spec)).filter(~is_valid()))
     if spec.unique:
         quarantine.append(later_duplicates(remaining(), spec))
     kept = with_total_charges(remaining(), as_of) if spec == schema.SUBSCRIPTIONS else remaining()
-    warehouse.table(spec).replace(kept)
+    table = warehouse.table(spec)
+    # Rebuilt from itself, a table still holds what was loaded into it, so its epoch goes on.
+    if set(rows.inputFiles()) == set(table.read().inputFiles()):
+        table.replace(kept)
+    else:
+        table.reset(kept)
 
 
 def _report_line(name: str, rows: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
     rejected_count = F.lit(0) if rejected is None else rejected.agg(F.count("*")).scalar()
-    return rows.select(
+    control_total = money_total(F.col(CONTROL_COLUMNS[name]).cast(schema.MONEY_TOTAL))
+    totals = rows.agg(F.count("*").alias("record_count"), control_total.alias("control_total"))
+    return totals.select(
         F.lit(name).alias("object_name"),
-        F.count("*").alias("record_count"),
-        money_total(F.col(CONTROL_COLUMNS[name]).cast(schema.MONEY_TOTAL)).alias("control_total"),
-    ).withColumn("rejected_count", rejected_count)
+        "record_count",
+        rejected_count.alias("rejected_count"),
+        "control_total",
+    )

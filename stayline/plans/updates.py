@@ -35,7 +35,8 @@ def merge_changes(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     undo a newer one. Edits of unknown contracts go to the quarantine.
     """
     stored, key = warehouse.subscriptions, SUBSCRIPTIONS.key
-    applied = warehouse.output("applied_changes", SUBSCRIPTION_CHANGES.ddl)
+    epoch = warehouse.table(SUBSCRIPTIONS).epoch()
+    applied = warehouse.output(f"applied_changes/epoch-{epoch}", SUBSCRIPTION_CHANGES.ddl)
 
     def write_contracts() -> None:
         latest = latest_changes(applied.read().unionByName(changes))

@@ -3,7 +3,7 @@
 Every write goes to a new numbered sub-folder, which counts only once its marker file exists:
 
     payments/00000001-full/_COMMITTED
-    payments/00000002-append-2024-06-30-5d41402a/_COMMITTED
+    payments/00000002-append-5d41402a/_COMMITTED
 
 A stopped write therefore leaves the earlier state whole, and a write whose label is already there
 is skipped, which makes restarts safe. One job writes to a folder at a time.
@@ -23,13 +23,14 @@ from pyspark.sql.types import StructType
 from stayline.sources.files import Files
 from stayline.sources.inline import inline_rows
 
-FULL, APPEND, UPSERT = "full", "append", "upsert"
+# Both `RESET` and `FULL` hold all rows, but those of a reset do not stem from the earlier ones.
+RESET, FULL, APPEND, UPSERT = "reset", "full", "append", "upsert"
 MARKER = "_COMMITTED"
 
 # After this many upserts the table is written out whole, to keep reads short.
 MAX_UPSERTS = 16
 
-_VERSION_NAME = re.compile(rf"(\d{{8}})-({FULL}|{APPEND}|{UPSERT})-?([\w-]*)")
+_VERSION_NAME = re.compile(rf"(\d{{8}})-({RESET}|{FULL}|{APPEND}|{UPSERT})-?([\w-]*)")
 
 
 def label_of(facts: Iterable[object]) -> str:
@@ -59,7 +60,7 @@ class VersionedFolder:
         for version in self._started():
             if (limit is None or version.number < limit.number) and self._is_committed(version):
                 live.insert(0, version)
-                if version.kind == FULL:
+                if version.kind in (RESET, FULL):
                     break
         return live
 
@@ -71,6 +72,11 @@ class VersionedFolder:
         labelled = (version for version in self._started(f"*-{label}") if version.label == label)
         return next(filter(self._is_committed, labelled), None)
 
+    def epoch(self) -> int:
+        """The number of the last reset, or 0. Records of what was applied hold for one epoch."""
+        resets = (version for version in self._started(f"*-{RESET}") if version.kind == RESET)
+        return next((version.number for version in resets if self._is_committed(version)), 0)
+
     def latest_path(self) -> str:
         live = self.live()
         if not live:
@@ -118,6 +124,10 @@ class Table(VersionedFolder):
         version = self.find(label)
         return self._scan([version] if version else [])
 
+    def reset(self, rows: DataFrame) -> None:
+        """Start over with rows from elsewhere, which begins a new `epoch`."""
+        self._write(rows, RESET, "")
+
     def replace(self, rows: DataFrame, label: str = "") -> None:
         self._write(rows, FULL, label)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stayline.schema import TableSpec
 from stayline.sources.dataset import Dataset
-from stayline.sources.versions import VersionedFolder
+from stayline.sources.versions import VersionedFolder, label_of
 
 BACKLOG_BATCHES = 3
 
@@ -28,12 +28,8 @@ def backlog(data: Dataset, spec: TableSpec, job_folder: str) -> DataFrame:
     """
     rows, path = data.read(spec), data.plain_path(spec)
     split = VersionedFolder(data.spark, f"{job_folder}/backlog/{spec.name}")
-    if not split.exists() and (path is None or len(rows.inputFiles()) < BACKLOG_BATCHES):
-        rows_per_file = math.ceil(rows.count() / BACKLOG_BATCHES)
-        with split.new_version() as new_path:
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(new_path)
-    if split.exists():
-        path = split.latest_path()
+    if split.exists() or path is None or len(rows.inputFiles()) < BACKLOG_BATCHES:
+        path = _split_once(rows, split)
     files = len(data.spark.read.schema(spec.ddl).parquet(path).inputFiles())
     return arriving_files(data.spark, path, spec, max(round(files / BACKLOG_BATCHES), 1))
 
@@ -51,3 +47,14 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
         .filter(F.col("_first_batch") == F.current_timestamp())
         .drop("_first_batch")
     )
+
+
+def _split_once(rows: DataFrame, split: VersionedFolder) -> str:
+    count = rows.count()
+    label = label_of([count, *rows.inputFiles()])
+    if not split.exists():
+        with split.new_version(label=label) as path:
+            rows.write.option("maxRecordsPerFile", math.ceil(count / BACKLOG_BATCHES)).parquet(path)
+    elif not split.find(label):
+        raise ValueError(f"{split.folder} holds another backlog; use a new output folder.")
+    return split.latest_path()

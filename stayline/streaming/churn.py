@@ -4,7 +4,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from stayline.analytics.changes import edited_contracts, latest_changes
 from stayline.functions.numbers import or_zero, percentage
@@ -21,12 +20,18 @@ class ChurnRateStream(StreamJob):
     """Upserts edits into a copy of the contracts, and passes only their differences on.
 
     A batch moves the standing of the customers it touches, and those moves are added to the
-    segments, so no batch aggregates all contracts again.
+    segments, so no batch aggregates all contracts again. The job follows the customers and
+    contracts that were stored when it first started.
     """
 
     name = "churn_rates"
     inputs = (SUBSCRIPTION_CHANGES,)
 
+    @property
+    def contracts(self) -> Table:
+        """The job's own copy, so that no other job changes it behind the standings' back."""
+        return self.warehouse.output("live_subscriptions", SUBSCRIPTIONS.ddl, [SUBSCRIPTIONS.key])
+
     @property
     def standings(self) -> Table:
         """Each customer's cancelled contracts, and what their last move added to their segment."""
@@ -37,27 +42,25 @@ class ChurnRateStream(StreamJob):
         return self.warehouse.output("customer_standings", ddl, ["customer_id"])
 
     @property
-    def segments(self) -> Table:
+    def table(self) -> Table:
         ddl = (
             "customer_segment string, total_customers bigint, churned_customers bigint, "
             f"open_monthly_charges {MONEY_TOTAL}"
         )
         return self.warehouse.output("segment_churn", ddl, ["customer_segment"])
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+    def prepare(self) -> None:
         """On first use, copy the contracts and count them all as one move from nothing."""
-        origin = self.warehouse.origin
-        nothing = origin.customers.withColumn("cancelled", F.lit(0))
-        moves = _moves(origin.subscriptions.withColumn("sign", F.lit(1)))
-        opening = partial(self._record, nothing.join(moves, "customer_id", "left"), _OPENING)
-        run_together(self.spark, [partial(self.warehouse.adopt, SUBSCRIPTIONS), opening])
-        return super().start(*streams, every=every)
+        self.contracts.replace(self.warehouse.subscriptions, _OPENING)
+        nothing = self.warehouse.customers.withColumn("cancelled", F.lit(0))
+        moves = _moves(self.contracts.read_written(_OPENING).withColumn("sign", F.lit(1)))
+        self._record(nothing.join(moves, "customer_id", "left"), _OPENING)
 
     def news(self, changes: DataFrame) -> DataFrame:
         return latest_changes(changes)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        contracts = self.warehouse.table(SUBSCRIPTIONS)
+        contracts = self.contracts
         edited = contracts.read(before=label).join(batch, "subscription_id", "left_semi")
         with materialized(self.spark, edited) as old:
             new = edited_contracts(old, batch)
@@ -70,7 +73,7 @@ class ChurnRateStream(StreamJob):
 
     def current(self) -> DataFrame:
         rate = percentage(F.col("churned_customers"), F.col("total_customers"))
-        return self.segments.read().select(
+        return self.table.read().select(
             "customer_segment",
             "total_customers",
             "churned_customers",
@@ -94,7 +97,7 @@ class ChurnRateStream(StreamJob):
             F.col("churned_change").alias("churned_customers"),
             F.col("charges_change").alias("open_monthly_charges"),
         )
-        add_to_totals(self.segments, additions, label)
+        add_to_totals(self.table, additions, label)
 
 
 def _moves(signed: DataFrame) -> DataFrame:

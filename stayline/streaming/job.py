@@ -43,6 +43,11 @@ class StreamJob(ABC):
         self.spark = warehouse.spark
         self.checkpoint = f"{warehouse.folder}/checkpoints/{self.name}"
 
+    @property
+    @abstractmethod
+    def table(self) -> Table:
+        """The table that every batch writes to."""
+
     @abstractmethod
     def news(self, *streams: DataFrame) -> DataFrame:
         """The stateful part: from one stream per entry of `inputs`, the rows that are new."""
@@ -51,12 +56,18 @@ class StreamJob(ABC):
     def apply(self, batch: DataFrame, label: str) -> None:
         """Bring the tables up to date with one batch of `news`."""
 
-    @abstractmethod
+    def prepare(self) -> None:
+        """Write whatever the first batch builds on. This runs at every start."""
+
     def current(self) -> DataFrame:
         """The result as of the last finished batch."""
+        return self.table.read()
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch `every` interval, such as '1 minute', or else stop when no file is left."""
+        if self.table.find(_batch_label(0)) and not self.table.files.exists(self.checkpoint):
+            raise FileNotFoundError(f"{self.checkpoint} is gone; start over in a new folder.")
+        self.prepare()
         trigger = {"processingTime": every} if every else {"availableNow": True}
         with _state_settings(self.spark):
             return (
@@ -77,7 +88,7 @@ class StreamJob(ABC):
         # Writing the batch out runs the stateful part exactly once, and lets the rest run in the
         # job's own session, where adaptive execution is on and the batch's size is known.
         with materialized(self.spark, batch) as news:
-            self.apply(news, f"batch-{number}")
+            self.apply(news, _batch_label(number))
 
 
 def add_to_totals(table: Table, additions: DataFrame, label: str) -> None:
@@ -87,6 +98,10 @@ def add_to_totals(table: Table, additions: DataFrame, label: str) -> None:
     table.replace(table.read().unionByName(additions).groupBy(*table.key).agg(*sums), label)
 
 
+def _batch_label(number: int) -> str:
+    return f"batch-{number}"
+
+
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply those `STATE_SETTINGS` that are unset for as long as the block runs."""

@@ -41,7 +41,7 @@ def _named_job(name: str, warehouse: Warehouse, as_of: date) -> StreamJob:
         PaymentTotalsStream(warehouse),
         FailureEpisodeStream(warehouse),
         UsageWindowStream(warehouse),
-        RiskStream(warehouse, as_of),
+        RiskStream(warehouse, as_of, after_stored=True),
         ChurnRateStream(warehouse),
     )
     by_name = {job.name: job for job in jobs}

@@ -26,7 +26,7 @@ class PaymentTotalsStream(StreamJob):
     inputs = (PAYMENT_INTAKE,)
 
     @property
-    def totals(self) -> Table:
+    def table(self) -> Table:
         ddl = (
             "payment_day date, payment_status string, payments bigint, "
             f"total_amount {MONEY_TOTAL}, total_late_fees {MONEY_TOTAL}"
@@ -47,14 +47,11 @@ class PaymentTotalsStream(StreamJob):
         )
         quarantine = self.warehouse.quarantine(PAYMENT_INTAKE)
         writes = [
-            partial(add_to_totals, self.totals, additions, label),
-            partial(quarantine.append, checked.filter(~is_valid()), label),
+            partial(add_to_totals, self.table, additions, label),
+            partial(quarantine.upsert, checked.filter(~is_valid()), label),
         ]
         run_together(self.spark, writes)
 
-    def current(self) -> DataFrame:
-        return self.totals.read()
-
 
 class FailureEpisodeStream(StreamJob):
     """Keeps each customer's failed attempts grouped into episodes, at most `EPISODE_GAP` apart.
@@ -67,7 +64,7 @@ class FailureEpisodeStream(StreamJob):
     inputs = (PAYMENT_INTAKE,)
 
     @property
-    def episodes(self) -> Table:
+    def table(self) -> Table:
         ddl = (
             "customer_id bigint, first_failure timestamp_ntz, last_failure timestamp_ntz, "
             "failures bigint, failed_amount decimal(38,4)"
@@ -90,7 +87,7 @@ class FailureEpisodeStream(StreamJob):
             F.sum("amount").alias("failed_amount"),
         )
         named = batch.select("customer_id").distinct()
-        known = self.episodes.read().join(named, "customer_id", "left_semi")
+        known = self.table.read().join(named, "customer_id", "left_semi")
         pieces, gap = known.unionByName(days.drop("day")), F.lit(EPISODE_GAP)
         merged = (
             number_runs(pieces, ["customer_id"], "first_failure", "last_failure", gap)
@@ -102,7 +99,4 @@ class FailureEpisodeStream(StreamJob):
                 or_zero(F.sum("failed_amount")).alias("failed_amount"),
             )
         )
-        self.episodes.upsert(merged, label)
-
-    def current(self) -> DataFrame:
-        return self.episodes.read()
+        self.table.upsert(merged, label)

@@ -12,29 +12,42 @@ from stayline.schema import PAYMENTS, USAGE_METRICS
 from stayline.sources.versions import Table
 from stayline.streaming.job import StreamJob
 
+_TOTALS = ("score_total", "scores", "total_support_tickets", "failed_payments_count")
+
 
 class RiskStream(StreamJob):
     """Keeps the inputs of the risk rule as running totals, with one row of state per customer.
 
+    With `after_stored` the streams continue the stored readings and payments, which then count too.
     A total cannot forget a reading, so each `as_of` has a state and a table of its own.
     """
 
     name = "risk_labels"
     inputs = (USAGE_METRICS, PAYMENTS)
 
-    def __init__(self, warehouse: Warehouse, as_of: date) -> None:
+    def __init__(self, warehouse: Warehouse, as_of: date, after_stored: bool = False) -> None:
         super().__init__(warehouse)
         self.as_of = as_of
+        self.after_stored = after_stored
         self.checkpoint += f"/{as_of}"
 
     @property
-    def labels(self) -> Table:
+    def table(self) -> Table:
         ddl = (
             "customer_id bigint, avg_satisfaction double, total_support_tickets bigint, "
             "failed_payments_count bigint, risk_category string"
         )
         return self.warehouse.output(f"customer_risk/{self.as_of}", ddl, ["customer_id"])
 
+    @property
+    def stored_totals(self) -> Table:
+        ddl = ", ".join(f"{name} bigint" for name in ("customer_id", *_TOTALS))
+        return self.warehouse.output(f"stored_risk_totals/{self.as_of}", ddl)
+
+    def prepare(self) -> None:
+        if self.after_stored and not self.stored_totals.exists():
+            self.stored_totals.replace(self.news(self.warehouse.usage, self.warehouse.payments))
+
     def news(self, usage: DataFrame, payments: DataFrame) -> DataFrame:
         readings = usage.filter(F.col("record_date") >= risk.recent_usage_start(self.as_of)).select(
             "customer_id", "satisfaction_score", "support_tickets"
@@ -44,15 +57,24 @@ class RiskStream(StreamJob):
             readings.unionByName(attempts, allowMissingColumns=True)
             .groupBy("customer_id")
             .agg(
-                risk.satisfaction_or_assumed(F.avg("satisfaction_score")).alias("avg_satisfaction"),
+                F.sum("satisfaction_score").alias("score_total"),
+                F.count("satisfaction_score").alias("scores"),
                 or_zero(F.sum("support_tickets")).alias("total_support_tickets"),
                 F.count_if(risk.has_failed()).alias("failed_payments_count"),
             )
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        known = batch.join(self.warehouse.customers.select("customer_id"), "customer_id")
-        self.labels.upsert(known.withColumn("risk_category", risk.risk_category()), label)
+        totals = self._plus_stored(batch) if self.after_stored else batch
+        satisfaction = risk.satisfaction_or_assumed(F.try_divide("score_total", "scores"))
+        labelled = (
+            totals.join(self.warehouse.customers.select("customer_id"), "customer_id")
+            .withColumn("avg_satisfaction", satisfaction)
+            .withColumn("risk_category", risk.risk_category())
+        )
+        self.table.upsert(labelled, label)
 
-    def current(self) -> DataFrame:
-        return self.labels.read()
+    def _plus_stored(self, batch: DataFrame) -> DataFrame:
+        earlier = self.stored_totals.read().join(batch, "customer_id", "left_semi")
+        sums = (F.sum(name).alias(name) for name in _TOTALS)
+        return batch.unionByName(earlier).groupBy("customer_id").agg(*sums)

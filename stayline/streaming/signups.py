@@ -24,7 +24,7 @@ class SignupStream(StreamJob):
     inputs = (CUSTOMER_INTAKE,)
 
     @property
-    def added(self) -> Table:
+    def table(self) -> Table:
         """A row's `claim` is its email or, for a form without one, its own intake id."""
         details = [f for f in CUSTOMERS.fields if f.name not in (CUSTOMERS.key, "created_at")]
         ddl = ", ".join(f"{field.name} {field.type}" for field in details)
@@ -45,10 +45,10 @@ class SignupStream(StreamJob):
         added = with_defaults(convert_columns(new, CUSTOMERS), CUSTOMERS)
         quarantine = self.warehouse.quarantine(CUSTOMER_INTAKE)
         writes = [
-            partial(self.added.upsert, added, label),
+            partial(self.table.upsert, added, label),
             partial(quarantine.upsert, batch.filter(~is_valid()), label),
         ]
         run_together(self.spark, writes)
 
     def current(self) -> DataFrame:
-        return self.added.read().drop("claim")
+        return self.table.read().drop("claim")

@@ -20,7 +20,7 @@ class UsageWindowStream(StreamJob):
     inputs = (USAGE_INTAKE,)
 
     @property
-    def windows(self) -> Table:
+    def table(self) -> Table:
         ddl = (
             "window_start date, customer_segment string, readings bigint, support_tickets bigint, "
             "score_total bigint, scores bigint, unhappy_readings bigint"
@@ -55,10 +55,10 @@ class UsageWindowStream(StreamJob):
         )
         # Daily totals are copied into their windows, where `window` would copy every reading.
         starts = F.explode(F.sequence(F.date_sub("day", WINDOW_DAYS - 1), "day"))
-        add_to_totals(self.windows, days.withColumn("window_start", starts).drop("day"), label)
+        add_to_totals(self.table, days.withColumn("window_start", starts).drop("day"), label)
 
     def current(self) -> DataFrame:
-        return self.windows.read().select(
+        return self.table.read().select(
             "window_start",
             "customer_segment",
             "readings",

@@ -12,6 +12,8 @@ import pytest
 from stayline import schema
 from stayline.plans.catalog import add_plans
 from stayline.plans.loads import load_feeds, load_report
+from stayline.plans.queries import customer_csv_transfer
+from stayline.plans.rebuild import rebuild
 from stayline.plans.warehouse import Warehouse
 from stayline.quality.rules import RejectedRowsError
 from tests.support import records, tuples, write_dataset
@@ -80,7 +82,7 @@ def test_a_run_may_stop_at_every_commit_and_be_repeated(warehouse, deliver, stop
     feeds = {"customer_intake": FORMS, "payment_intake": attempts(1, 2, -3)}
     feeds["payment_intake"][1]["customer_id"] = 11
     commits = (
-        "*/ledger/*/payment_intake/*/_COMMITTED",
+        "*/ledger/payment_intake/*/_COMMITTED",
         "*/warehouse/customers/*append*",
         "*/warehouse/payments/*append*",
         "*/payment_intake/*/_PUBLISHED",
@@ -108,6 +110,23 @@ def test_a_later_delivery_finishes_an_abandoned_one(warehouse, deliver, stopped_
     assert warehouse.quarantine(schema.PAYMENT_INTAKE).read().count() == 1
 
 
+def test_a_delivery_is_loaded_again_only_if_a_rebuild_dropped_it(spark, warehouse, deliver):
+    for spec in schema.STORED_TABLES:
+        warehouse.adopt(spec)
+    deliver(payment_intake=attempts(1, -2))
+    for source in (warehouse.folder, warehouse.origin.folder):
+        rebuild(spark, source, warehouse.folder, AS_OF)
+        deliver(payment_intake=attempts(1, -2))
+        assert tuples(warehouse.payments, "payment_id") == [(70,), (71,)]
+    assert warehouse.quarantine(schema.PAYMENT_INTAKE).read().count() == 1
+
+
+def test_an_export_includes_loaded_customers_and_leaves_them(spark, warehouse, deliver):
+    deliver(customer_intake=FORMS)
+    imported = customer_csv_transfer(spark, warehouse.origin.folder, warehouse.folder)
+    assert imported.count() == warehouse.customers.count() == 4
+
+
 def test_strict_mode_fails_before_any_write(warehouse, deliver):
     with pytest.raises(RejectedRowsError, match=r"range:age \(1\)"):
         deliver(strict=True, payment_intake=attempts(1), customer_intake=FORMS)

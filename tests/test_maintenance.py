@@ -10,7 +10,7 @@ from stayline.plans import backfill, queries, updates
 from stayline.plans.rebuild import rebuild
 from stayline.plans.warehouse import Warehouse
 from stayline.sql_text import sql_text
-from tests.support import assert_same_rows, run_sql, tuples
+from tests.support import assert_same_rows, records, run_sql, tuples, write_dataset
 
 AS_OF = date(2024, 6, 30)
 
@@ -32,6 +32,12 @@ def test_a_stopped_rebuild_is_replaced_by_the_next(
     assert spark.table("customer_risk_features").count() == built.customers.count()
 
 
+def test_a_row_without_an_id_is_only_quarantined(spark, tmp_path):
+    payments = records("payment_id payment_date amount", (1, AS_OF, 5), (None, AS_OF, 7))
+    source = write_dataset(tmp_path / "source", payments=payments)
+    assert ("payments", 1, 1, 5) in tuples(rebuild(spark, source, f"{tmp_path}/built", AS_OF))
+
+
 def test_updating_totals_touches_no_other_column(spark, awkward, tmp_path, stopped_before):
     warehouse = Warehouse(spark, str(tmp_path), awkward)
     original = warehouse.subscriptions
@@ -59,6 +65,16 @@ def test_logs_can_be_merged_in_any_order(spark, awkward, tmp_path, stopped_befor
     assert tuples(refused, "change_id") == tuples(unknown, "change_id") != []
 
 
+def test_merged_edits_reach_neither_the_history_nor_fresh_contracts(spark, awkward, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), awkward)
+    updates.merge_changes(warehouse, warehouse.changes)
+    history = queries.subscription_history(spark, awkward, str(tmp_path))
+    assert_same_rows(history, run_sql(sql_text("subscription_history"), awkward))
+    warehouse.table(schema.SUBSCRIPTIONS).reset(warehouse.origin.subscriptions)
+    updates.merge_changes(warehouse, warehouse.changes.filter(F.lit(False)))
+    assert_same_rows(warehouse.subscriptions, warehouse.origin.subscriptions)
+
+
 def test_a_refresh_writes_only_touched_customers(spark, awkward, tmp_path, stopped_before):
     with stopped_before("*upsert*"):
         queries.ltv_incremental_refresh(spark, awkward, output_dir=str(tmp_path))

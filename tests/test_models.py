@@ -3,6 +3,7 @@
 import math
 from collections import defaultdict
 from datetime import date
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -142,10 +143,14 @@ def test_scoring_takes_unseen_values_and_replaces_only_its_date(spark, model, aw
     assert tuples(stored.groupBy("as_of").count()) == [(day, subscribers) for day in days]
 
 
-def test_a_restarted_run_does_not_train_again(spark, sample, tmp_path, stopped_before, monkeypatch):
+def test_a_run_trains_again_only_for_other_tables(
+    spark, sample, awkward, tmp_path, stopped_before, monkeypatch
+):
     with stopped_before("*/scores/*"):
         queries.churn_model_run(spark, sample, output_dir=str(tmp_path))
-    monkeypatch.delattr(classifiers, "fit")
+    monkeypatch.setattr(classifiers, "fit", Mock(side_effect=RuntimeError("training")))
+    with pytest.raises(RuntimeError, match="training"):
+        queries.churn_model_run(spark, awkward, output_dir=str(tmp_path))
     scored = queries.churn_model_run(spark, sample, output_dir=str(tmp_path)).toPandas()
     held_out = scored[scored.is_test]
     assert pairwise_auc(held_out.churn_probability, held_out.has_churned) >= 0.8

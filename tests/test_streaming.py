@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from stayline import schema
+from stayline.plans.queries import subscription_merge
 from stayline.sources import versions
 from stayline.sql_text import sql_text
 from stayline.streaming import queries
@@ -97,6 +98,36 @@ def test_a_later_date_forgets_readings_that_are_no_longer_recent(spark, tmp_path
         assert tuples(labels, "risk_category") == [(label,)]
 
 
+def test_arriving_payments_add_to_the_stored_ones(spark, tmp_path):
+    header = "payment_id customer_id payment_status"
+    stored = write_dataset(
+        tmp_path / "stored",
+        customers=records("customer_id", (1,), (2,)),
+        payments=records(header, (1, 1, "Failed")),
+    )
+    arrived, landing = records(header, (2, 1, "Failed"), (3, 2, "Failed")), tmp_path / "landing"
+    write_file(landing / "payments/first.parquet", schema.PAYMENTS, arrived)
+    (landing / "usage_metrics").mkdir()
+    labels = follow_arrivals(spark, "risk_labels", str(landing), stored, f"{tmp_path}/out", AS_OF)
+    assert tuples(labels, "customer_id", "risk_category") == [(1, "Medium Risk"), (2, "Low Risk")]
+
+
+def test_churn_rates_count_edits_that_were_merged_before(spark, awkward, tmp_path):
+    subscription_merge(spark, awkward, str(tmp_path))
+    rates = queries.stream_subscription_churn(spark, awkward, str(tmp_path))
+    assert_same_rows(rates, run_sql(sql_text("stream_subscription_churn"), awkward))
+
+
+def test_a_stream_refuses_to_resume_where_it_would_miss_rows(spark, awkward, tmp_path):
+    empty, output = write_dataset(tmp_path / "empty"), tmp_path / "output"
+    assert queries.stream_usage_windows(spark, empty, str(output)).isEmpty()
+    with pytest.raises(ValueError, match="another backlog"):
+        queries.stream_usage_windows(spark, awkward, str(output))
+    (output / "checkpoints").rename(output / "mislaid")
+    with pytest.raises(FileNotFoundError, match="is gone"):
+        queries.stream_usage_windows(spark, empty, str(output))
+
+
 def test_an_unknown_job_is_refused(land):
     with pytest.raises(ValueError, match="choose from signups"):
         land("nothing", schema.CUSTOMER_INTAKE, [])
