@@ -99,7 +99,10 @@ def subscription_merge(
 def subscription_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write every version of each contract with the period in which it held."""
+    """Write every version of each contract with the period in which it held.
+
+    First versions come from `data_dir`, since the warehouse's may have had the log merged in.
+    """
     warehouse = Warehouse.over(spark, data_dir, output_dir)
     history = changes.contract_history(warehouse.origin.subscriptions, warehouse.origin.changes)
     return warehouse.store("subscription_history", history)

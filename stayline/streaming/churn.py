@@ -21,7 +21,7 @@ class ChurnRateStream(StreamJob):
 
     A batch moves the standing of the customers it touches, and those moves are added to the
     segments, so no batch aggregates all contracts again. The job follows the customers and
-    contracts that were stored when it first started.
+    contracts that were stored when it first started, and takes every edit to be newer than those.
     """
 
     name = "churn_rates"

@@ -18,7 +18,7 @@ _TOTALS = ("score_total", "scores", "total_support_tickets", "failed_payments_co
 class RiskStream(StreamJob):
     """Keeps the inputs of the risk rule as running totals, with one row of state per customer.
 
-    With `after_stored` the streams continue the stored readings and payments, which then count too.
+    With `after_stored` the stored readings and payments count too, and must not be streamed again.
     A total cannot forget a reading, so each `as_of` has a state and a table of its own.
     """
 
