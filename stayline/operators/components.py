@@ -1,51 +1,82 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
 In each pass every node takes the name of whichever of itself and its neighbours has the lowest
-hash. That shrinks any graph by a steady factor, so even a long chain needs few passes.
+hash. That shrinks any graph by a steady factor, so even a long chain needs few passes. Before the
+shuffle, each batch of links is replaced by stars that connect the same nodes, much as a sum is
+combined on the map side. Passes go on until no link is left.
 """
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayline.operators.skew import salted_join
-from stayline.sources.scratch import materialize
+from stayline.sources.scratch import materialize, workspace
+from stayline.sources.shipping import ship_package
 
-# Once this few links are left, under 2 MB, one task finishes them faster than further passes.
-FINAL_LINKS = 100_000
 
-
-def connected_components(links: DataFrame, final_links: int = FINAL_LINKS) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """For links between bigint nodes `a` and `b`, each linked `node` and its `component`.
 
     A component is named after one of its nodes. Nodes linked only to themselves are left out.
     """
-    links = _distinct_links(links)
-    renamings = []
-    while links.count() > final_links:
-        names = materialize(_lowest_neighbours(links, seed=len(renamings)), "component-names")
-        renamings.append(names)
-        links = _distinct_links(_rename(_rename(links, "a", names), "b", names))
-    components = materialize(_finish(links), "components")
-    for names in reversed(renamings):
-        components = materialize(_rename(names, "component", components), "components")
-    return components
+    ship_package(links.sparkSession)
+    with workspace(links.sparkSession) as store:
+        links = store(_distinct_links(links))
+        renamings = []
+        while not renamings or not links.isEmpty():
+            stars = store(_stars(links, seed=len(renamings)))
+            names = store(_lowest_neighbours(stars, seed=len(renamings)))
+            renamings.append(names)
+            links = store(_distinct_links(_rename(_rename(stars, "a", names), "b", names)))
+        components = renamings.pop()
+        for names in reversed(renamings):
+            components = store(_rename(names, "component", components))
+        return materialize(components, "components")
+
+
+def lowest_reachable(nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For one batch of links between nodes numbered from 0, the lowest node that each reaches."""
+    lowest = np.arange(nodes)
+    while len(a):
+        np.minimum.at(lowest, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(lowest, further := lowest[lowest]):
+            lowest = further
+        apart = lowest[a] != lowest[b]
+        a, b = lowest[a[apart]], lowest[b[apart]]
+    return lowest
 
 
 def _distinct_links(links: DataFrame) -> DataFrame:
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.filter(F.col("a") != F.col("b")).distinct(), "links")
+    return ordered.filter(F.col("a") != F.col("b")).distinct()
+
 
+def _stars(links: DataFrame, seed: int) -> DataFrame:
+    """Links to each node `b` from `a`, the node of lowest hash that it reaches within its batch."""
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b, hash_a, hash_b = (column.to_numpy() for column in batch.columns)
+            hashes = np.concatenate([hash_a, hash_b])
+            _, first, ranks = np.unique(hashes, return_index=True, return_inverse=True)
+            nodes = np.concatenate([a, b])[first]
+            hubs = nodes[lowest_reachable(len(nodes), *np.split(ranks, 2))]
+            yield pa.record_batch({"a": hubs[hubs != nodes], "b": nodes[hubs != nodes]})
 
-def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    a_is_lower = F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b")
-    lower = F.when(a_is_lower, F.col("a")).otherwise(F.col("b"))
+    # For a given seed, no two bigints have the same hash.
+    hashes = (F.xxhash64(F.lit(seed), end).alias(f"hash_{end}") for end in "ab")
+    return links.select("a", "b", *hashes).mapInArrow(combine, "a bigint, b bigint")
+
+
+def _lowest_neighbours(stars: DataFrame, seed: int) -> DataFrame:
     return (
-        links.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("lower"))
+        stars.select(F.explode(F.array("a", "b")).alias("node"), "a")
         .groupBy("node")
-        .agg(F.min_by("lower", F.xxhash64(F.lit(seed), "lower")).alias("component"))
+        .agg(F.min_by("a", F.xxhash64(F.lit(seed), "a")).alias("component"))
     )
 
 
@@ -53,25 +84,3 @@ def _rename(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     lookup = names.select(F.col("node").alias(column), F.col("component").alias("_name"))
     joined = salted_join(rows, lookup, [column], "left", row_id=rows.columns)
     return joined.withColumn(column, F.coalesce("_name", column)).drop("_name")
-
-
-def _finish(links: DataFrame) -> DataFrame:
-    """Union-find over the counted remainder of the links."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[int, int] = {}
-
-        def root(node: int) -> int:
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parent[root(b)] = root(a)
-        nodes = list(parent)
-        columns = [pa.array(values, pa.int64()) for values in (nodes, list(map(root, nodes)))]
-        yield pa.record_batch(columns, names=["node", "component"])
-
-    return links.coalesce(1).mapInArrow(label, "node bigint, component bigint")

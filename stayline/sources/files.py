@@ -35,6 +35,14 @@ class Files:
         """Create an empty file, which must not exist yet."""
         self._system.create(self._path(path), False).close()
 
+    def write(self, path: str, content: bytes) -> None:
+        """Create or replace a small file."""
+        stream = self._system.create(self._path(path), True)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     @contextmanager
     def temporary_folder(self) -> Iterator[str]:
         """Make a sub-folder with a new random name, and remove it when the block ends."""
