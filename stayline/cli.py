@@ -11,8 +11,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from stayline.analytics import queries as analytics
-from stayline.demo import queries as demo
-from stayline.demo.warehouse import generate_warehouse
 from stayline.models import queries as models
 from stayline.models.jobs import score_subscribers
 from stayline.plans import queries as plans
@@ -35,8 +33,8 @@ def _public_functions(*modules: ModuleType) -> dict[str, Command]:
 
 
 # A query needs only a folder of tables; the other jobs have further required parameters.
-QUERIES = _public_functions(plans, quality, analytics, models, streaming, demo)
-JOBS = (generate_warehouse, extract_from_database, score_subscribers, follow_arrivals)
+QUERIES = _public_functions(plans, quality, analytics, models, streaming)
+JOBS = (extract_from_database, score_subscribers, follow_arrivals)
 COMMANDS = {job.__name__: job for job in JOBS} | QUERIES
 
 
