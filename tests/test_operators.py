@@ -144,12 +144,13 @@ def test_null_keys_are_never_shared_or_taken(spark):
     assert tuples(first_claims(rows, stored, ["key"], "id")) == [(0,), (5,)]
 
 
-@pytest.mark.parametrize("final_links", [60, 100_000])
-def test_components_follow_long_chains_and_wide_stars(spark, final_links):
+@pytest.mark.parametrize("links_per_batch", ["7", "10000"])
+def test_components_follow_long_chains_and_wide_stars(spark, configure, links_per_batch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", links_per_batch)
     nodes = random.Random(1).sample(range(-500, 500), 300)
     chain, star, ring = nodes[:200], nodes[200:290], nodes[290:]
     links = [*pairwise(chain), *product(star[:1], star), *pairwise(ring * 2), (900, 900)]
-    found = connected_components(inline_rows(spark, links, "a bigint, b bigint"), final_links)
+    found = connected_components(inline_rows(spark, links, "a bigint, b bigint"))
     members = found.groupBy("component").agg(F.sort_array(F.collect_list("node"))).collect()
     assert sorted(group for _, group in members) == sorted(map(sorted, (chain, star, ring)))
     assert all(name in group for name, group in members)
