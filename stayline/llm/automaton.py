@@ -1,4 +1,4 @@
-"""A generalised suffix automaton over words (Blumer et al., 1985), which knows its items' windows."""
+"""A generalised suffix automaton over words (Blumer et al., 1985), with its items' windows."""
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence

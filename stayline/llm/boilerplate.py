@@ -45,7 +45,7 @@ class Node(NamedTuple):
 
 
 def site_style_trees(pages: DataFrame) -> DataFrame:
-    """One row per `host` with several pages: its `nodes`, and the `yardstick` that they are held to.
+    """One row per `host` with several pages: its `nodes`, and a `yardstick` to hold them to.
 
     A node's `presentation` is the entropy of its layouts, to the base of its number of pages. Its
     `content` is exp(-H), where H is the mean entropy of its texts over the pages: 1 if every text
@@ -81,7 +81,7 @@ def site_style_trees(pages: DataFrame) -> DataFrame:
             .groupBy("host")
             .agg(
                 F.collect_list(node).alias("nodes"),
-                F.max(F.struct("chars", node["content"].alias("value")))["value"].alias("yardstick"),
+                F.max_by(node["content"], F.struct("chars", "path")).alias("yardstick"),
             )
         )
         return materialize(trees, "style-trees")
@@ -132,7 +132,7 @@ def main_text(page: Page, nodes: dict[int, Node], threshold: float) -> str:
         for element in page.elements
         if element not in furniture
     }
-    core = max(own, key=lambda element: own[element] * (DECLARED_BONUS if element in declared else 1))
+    core = max(own, key=lambda one: own[one] * (DECLARED_BONUS if one in declared else 1))
     lineage = list(_ancestry(core))
     region = _region(lineage)
     if not region.tag.content and own[core] < threshold * core.chars:

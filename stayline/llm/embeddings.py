@@ -64,7 +64,7 @@ def near_duplicate_vectors(
         classes = with_classes(nodes.select("node", "digest", "copies", "first"), findings, store)
         classes = materialize(classes.select("digest", "n_links", "leader"), "vector-classes")
     digest, found = unused_name(), unused_name()
-    lookup = classes.select(F.col("digest").alias(digest), F.struct("n_links", "leader").alias(found))
+    lookup = classes.select("digest", F.struct("n_links", "leader")).toDF(digest, found)
     keyed = embeddings.withColumn(digest, F.when(_is_usable(), _digest()))
     placed = salted_join(keyed, lookup, [digest], "left", row_id=["vec_id"])
     component = F.coalesce(F.col(found)["leader"], "vec_id")
@@ -84,10 +84,10 @@ def measured_recall(linked: DataFrame, threshold: float = THRESHOLD, every: int
     """
     usable = linked.filter(_is_usable()).select("vec_id", "embedding", _kind(), "n_links")
     with workspace(linked.sparkSession) as store:
-        rows = store(usable.withColumns({"node": F.monotonically_increasing_id(), "copies": F.lit(1)}))
+        rows = store(usable.withColumn("node", F.monotonically_increasing_id()))
         # A query is a node of its own, which also meets the row that it came from.
         queries = rows.filter(F.col("vec_id") % every == 0).withColumn("node", -1 - F.col("node"))
-        nodes = rows.union(queries)
+        nodes = rows.union(queries).withColumn("copies", F.lit(1))
         seats = nodes.select(
             F.col("kind").alias("group"),
             "node",

@@ -95,7 +95,7 @@ def map_batches(
 def whole_groups(
     batches: Iterable[pa.RecordBatch], *keys: str
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    """Batches sorted by numeric keys, cut anew so that no group is split, with the groups' bounds."""
+    """Batches sorted by numeric keys, cut anew so that no group is split, with their bounds."""
     rest = None
     for batch in batches:
         batch = batch if rest is None else pa.concat_batches([rest, batch])

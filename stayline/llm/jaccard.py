@@ -1,4 +1,4 @@
-"""An exact Jaccard self-join on word shingles, by partition and pigeonhole (Deng et al., VLDB 2015).
+"""An exact Jaccard self-join on word shingles, by partition and pigeonhole (Deng et al., 2015).
 
 Shingles are hashed into segments, more of them for larger sets. If two sets differ in at most H
 shingles, and H + 1 units are shared out among the segments, some segment differs in fewer shingles
@@ -79,7 +79,7 @@ def jaccard_classes(
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, similarity_pct: int = SIMILARITY_PCT
 ) -> DataFrame:
-    """One row of each class of `jaccard_classes`, that of the smallest id, with no column changed."""
+    """One row of each class of `jaccard_classes`, that of the smallest id, unchanged."""
     join = _Join(Partition(similarity_pct), shingle_words, count_links=False)
     verdict = unused_name()
     with workspace(documents.sparkSession) as store:
@@ -221,7 +221,7 @@ class _Join:
         return store(salted_join(postings, lookup, ["signature"], "inner", row_id=["node"]))
 
     def _entries(self, index: DataFrame, store: Store) -> DataFrame:
-        """For each list that some set searches: the nodes `searching` it, and those that it holds."""
+        """For each list that some set searches: the nodes `searching` it, and those in it."""
         price = F.when(F.col("signature") % 2 != 0, EMPTY_SUBSET_COST).otherwise(1)
 
         def lookup(unit: int, whole: bool, length: Column) -> Column:
@@ -230,8 +230,9 @@ class _Join:
 
         # A segment's first unit finds equal segments. Its second finds those with one more shingle,
         # and through the segment's own deletions, those with one less.
-        of_segment = F.array(lookup(1, True, F.col("wholes") - 1), lookup(2, False, F.col("others")))
-        of_deletion = F.array(lookup(2, True, F.col("wholes")))
+        wholes, others = F.col("wholes"), F.col("others")
+        of_segment = F.array(lookup(1, True, wholes - 1), lookup(2, False, others))
+        of_deletion = F.array(lookup(2, True, wholes))
         lookups = (
             index.filter(F.col("surplus").isNotNull())
             .select(

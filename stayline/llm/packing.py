@@ -27,6 +27,11 @@ POOL_PIECES = 2_000
 TOLERATED_WASTE = 0.01
 SEQUENCES_PER_TASK = 2**32
 
+_PIECE_COLUMNS = (
+    "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
+    "loss_tokens bigint, token_ids binary"
+)
+
 
 class Limits(NamedTuple):
     """The most that one sequence may hold."""
@@ -81,12 +86,8 @@ def pack_sequences(
     rows = examples.select("doc_id", "text", prompts.alias("prompt"))
     if (dealt := over_all_cores(rows)) is not rows:
         rows = dealt.sortWithinPartitions(*rows.columns)
-    return map_batches(
-        rows,
-        pack,
-        f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, start bigint, length bigint, "
-        "doc_tokens bigint, sequence_id bigint, offset bigint, loss_tokens bigint, token_ids binary",
-    )
+    id_type = rows.schema["doc_id"].dataType.simpleString()
+    return map_batches(rows, pack, f"doc_id {id_type}, {_PIECE_COLUMNS}")
 
 
 def dot_product_packing(demands: np.ndarray, limits: Limits) -> list[list[int]]:

@@ -32,7 +32,7 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The credentials in each document: strong matches, and weak ones that complete a credential."""
+    """The credentials in each document: strong matches, and weak ones that complete them."""
 
     def listed(findings: Column) -> Column:
         spans = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
@@ -64,7 +64,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vector's class of near duplicates within its label, and whether it is the one to keep."""
+    """Each vector's class of near duplicates within its label, and whether it is kept."""
     embeddings = read_table(spark, data_dir, "embeddings")
     return near_duplicate_vectors(embeddings).select("vec_id", "n_links", "component_id", "kept")
 
@@ -94,7 +94,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every line stays only in the first document that has it."""
     kept = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
-    return drop_repeated_lines(_texts(spark, data_dir)).select("doc_id", "n_lines", "n_dropped", kept)
+    rewritten = drop_repeated_lines(_texts(spark, data_dir))
+    return rewritten.select("doc_id", "n_lines", "n_dropped", kept)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +105,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(pages).select("page_id", "url", "text", size)
 
 
-def packed_sequences(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+def packed_sequences(
+    spark: SparkSession, data_dir: str, vocabulary: str | None = None
+) -> DataFrame:
     """Where each document's tokens lie in sequences of at most 4,096."""
     pieces = pack_sequences(_texts(spark, data_dir), vocabulary=vocabulary)
     return with_checksums(pieces).drop("token_ids")
@@ -120,7 +123,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class, where documents link if they share 90% of their three-word shingles."""
+    """Each document's class, where two link if they share 90% of their three-word shingles."""
     classes = jaccard_classes(_texts(spark, data_dir), shingle_words=3, similarity_pct=90)
     return classes.select("doc_id", "n_shingles", "component_id", "n_links")
 
@@ -137,7 +140,7 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _in_fold(fold: int, of: int) -> Column:
-    """Whether a document is in that fold, by a rule that any system can repeat. Null ids are not."""
+    """Whether an id is in that fold, by a rule that any system can repeat. A null id is not."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 
 

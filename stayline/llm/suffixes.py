@@ -1,4 +1,4 @@
-"""Suffix sorting by grouping (Baier, CPM 2016), and the repeats that it shows in a bucket of text."""
+"""Suffix sorting by grouping (Baier, CPM 2016), and the repeats that it shows in some text."""
 
 from collections import Counter, defaultdict
 

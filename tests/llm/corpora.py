@@ -30,14 +30,12 @@ def edited(text: str, seed: int, edits: int) -> str:
     draw, words = random.Random(seed), text.split(" ")
     for _ in range(edits):
         at = draw.randrange(len(words))
-        words[at : at + 1] = draw.choice([[f"new{draw.random()}"], [words[at]] * 2, words[:0]]) or (
-            words[at : at + 1] if len(words) == 1 else []
-        )
+        words[at : at + 1] = draw.choice([[f"new{draw.random()}"], [words[at]] * 2, [""]])
     return " ".join(words)
 
 
 def odd_rows(text: str) -> list[Document]:
-    """Null, empty and blank texts, and `text` in repeated rows, under shared ids and without one."""
+    """Null, empty and blank texts, shared and null ids, and `text` in a repeated row."""
     return [
         (9001, None),
         (9002, ""),

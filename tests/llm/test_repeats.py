@@ -46,7 +46,8 @@ def test_exactly_the_repeated_bytes_go(spark, configure, window, bucket_pieces):
     texts = [f"{prose(n, n)} {passage} {prose(1000 + n, 50)}" for n in range(10, 40)]
     texts += [edited(prose(3, 600), n, edits=n) for n in range(1, 9)]
     texts += [f"<{plain[:400]}>", f"[{plain[:400]}]", f"<{plain[500:899]}>", f"[{plain[500:899]}]"]
-    texts += ["x" * 400, "y" * 401, "ab" * 201, "\x00" * 70_000, "é" + plain[900:], "è" + plain[900:]]
+    texts += ["x" * 400, "y" * 401, "ab" * 201, "\x00" * 70_000]
+    texts += ["é" + plain[900:], "è" + plain[900:]]
     texts += [f"{prose(4, 100)} {prose(5, 30_000)} {prose(4, 100)}"]
     rows = [*enumerate(texts), *odd_rows(prose(6, 100))]
     result = remove_repeats(as_documents(spark, rows), window, bucket_pieces)
