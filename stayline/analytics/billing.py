@@ -11,6 +11,7 @@ from stayline.functions.numbers import from_hundredths, hundredths, or_zero
 from stayline.operators.calendars import expand_monthly
 from stayline.operators.sizes import spread_over_cores
 from stayline.schema import MONEY, SUCCESS
+from stayline.sources.layout import dated
 
 # The age classes of unpaid bills, each with the age in days at which it begins.
 AGE_CLASSES = {"owed_0_to_30": 0, "owed_31_to_60": 31, "owed_61_to_90": 61, "owed_over_90": 91}
@@ -30,10 +31,13 @@ def billed_months(as_of: date) -> Column:
     return F.greatest(elapsed_months(as_of) % 12, F.lit(1))
 
 
+def total_charges(as_of: date) -> Column:
+    """A contract's total by the billing rule, or null where that would not fit the column."""
+    return (F.col("monthly_charges") * billed_months(as_of)).try_cast(MONEY)
+
+
 def with_total_charges(subscriptions: DataFrame, as_of: date) -> DataFrame:
-    """Set `total_charges` by the billing rule, or to null where that would not fit the column."""
-    total = F.col("monthly_charges") * billed_months(as_of)
-    return subscriptions.withColumn("total_charges", total.try_cast(MONEY))
+    return subscriptions.withColumn("total_charges", total_charges(as_of))
 
 
 def unbilled_years(subscriptions: DataFrame, as_of: date) -> DataFrame:
@@ -52,8 +56,8 @@ def unbilled_years(subscriptions: DataFrame, as_of: date) -> DataFrame:
 def monthly_bills(subscriptions: DataFrame, as_of: date) -> DataFrame:
     """One bill per contract and month, from its start through its `billing_stop`."""
     contracts = spread_over_cores(subscriptions)
-    dated = expand_monthly(contracts, F.col("start_date"), billing_stop(as_of), "billing_date")
-    return dated.select(
+    billed = expand_monthly(contracts, F.col("start_date"), billing_stop(as_of), "billing_date")
+    return billed.select(
         "subscription_id",
         "billing_date",
         (F.col("step") + 1).alias("bill_number"),
@@ -62,14 +66,14 @@ def monthly_bills(subscriptions: DataFrame, as_of: date) -> DataFrame:
     )
 
 
-def bills_through(day: date) -> Column:
+def bills_through(day: date | Column) -> Column:
     """How many of a contract's `monthly_bills` are dated on or before `day`."""
     return monthly_date_count(F.col("start_date"), F.least("churn_date", F.lit(day)))
 
 
 def receipts_through(payments: DataFrame, day: date) -> DataFrame:
     """The successful payments dated on or before `day`."""
-    return payments.filter((F.col("payment_status") == SUCCESS) & (F.col("payment_date") <= day))
+    return dated(payments, "payment_date", last=day).filter(F.col("payment_status") == SUCCESS)
 
 
 def reconcile(subscriptions: DataFrame, payments: DataFrame, as_of: date) -> DataFrame:

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stayline.functions.dates import whole_months
+from stayline.analytics.billing import bills_through
+from stayline.functions.dates import shift_months, whole_months
 from stayline.functions.numbers import from_hundredths, hundredths
 from stayline.operators.skew import salted_join
 from stayline.sources.scratch import materialize
@@ -17,10 +18,15 @@ def expected_revenue(
     """Per customer with a running contract, the charges expected over the coming months.
 
     Each month's charge is weighted by the chance that the contract lasts that long, as contracts of
-    its age have lasted in the customer's segment. `expected_loss` is the part that churn will take.
+    its age have lasted in the customer's segment. A contract that is already cancelled for a later
+    date brings exactly its remaining bills. `expected_loss` is the part that churn will take.
     """
     start, observed_until = F.col("start_date"), F.least("churn_date", F.lit(as_of))
     has_ended = (F.col("churn_date") <= as_of).eqNullSafe(True)
+    is_open, is_ending = F.col("churn_date").isNull(), F.col("churn_date") > as_of
+    charge = hundredths("monthly_charges")
+    bills_left = bills_through(shift_months(as_of, months_ahead)) - bills_through(as_of)
+    bills_lost = F.greatest(months_ahead - bills_left, F.lit(0))
     # Inside an array a null segment equals itself, and so can be joined on like any other.
     segments = customers.select("customer_id", F.array("customer_segment").alias("segment"))
     holdings = materialize(
@@ -29,21 +35,26 @@ def expected_revenue(
         .agg(
             F.count_if(has_ended).alias("ended"),
             F.count_if(~has_ended).alias("running"),
-            F.sum(F.when(~has_ended, hundredths("monthly_charges"))).alias("cents"),
+            F.sum(F.when(~has_ended, charge)).alias("cents"),
+            F.sum(F.when(is_open, charge).otherwise(0)).alias("open_cents"),
+            F.sum(F.when(is_ending, charge * bills_left).otherwise(0)).alias("sure_revenue"),
+            F.sum(F.when(is_ending, charge * bills_lost).otherwise(0)).alias("sure_loss"),
         )
         .join(segments, "customer_id"),
         "holdings",
     )
     outlook = materialize(_months_to_come(holdings, months_ahead), "life-table")
-    running, cents, months = holdings.filter(F.col("running") > 0), F.col("cents"), F.col("months")
+    running = holdings.filter(F.col("running") > 0)
+    revenue = F.col("sure_revenue") + F.col("open_cents") * F.col("months")
+    loss = F.col("sure_loss") + F.col("open_cents") * (months_ahead - F.col("months"))
     return (
         salted_join(running, outlook, ["segment", "age"], "inner", row_id=["customer_id"])
         .groupBy("customer_id", F.col("segment")[0].alias("customer_segment"))
         .agg(
             F.sum("running").alias("running_subscriptions"),
-            from_hundredths(F.sum(cents)).alias("monthly_charges"),
-            (F.sum(cents * months) / 100).alias("expected_revenue"),
-            (F.sum(cents * (months_ahead - months)) / 100).alias("expected_loss"),
+            from_hundredths(F.sum("cents")).alias("monthly_charges"),
+            (F.sum(revenue) / 100).alias("expected_revenue"),
+            (F.sum(loss) / 100).alias("expected_loss"),
         )
     )
 

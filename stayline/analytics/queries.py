@@ -11,6 +11,7 @@ from stayline.analytics import (
     coverage,
     households,
     monitoring,
+    offers,
     outlook,
     payments,
     retention,
@@ -54,9 +55,14 @@ def expected_future_revenue(
     return outlook.expected_revenue(data.customers, data.subscriptions, as_of, months_ahead)
 
 
-def risk_features(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """The established risk view, with inflated totals; published as `customer_risk_features`."""
-    features = risk.inflated_features(Dataset(spark, data_dir).records, as_of)
+def risk_features(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, exact_counts: bool = False
+) -> DataFrame:
+    """The established risk view, with inflated totals; published as `customer_risk_features`.
+
+    A count beyond bigint is null, unless `exact_counts` asks for the counts as wide decimals.
+    """
+    features = risk.inflated_features(Dataset(spark, data_dir).records, as_of, exact_counts)
     return views.publish(features, views.RISK_VIEW)
 
 
@@ -68,10 +74,13 @@ def risk_features_corrected(
 
 
 def risk_features_subscribers(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, exact_counts: bool = False
 ) -> DataFrame:
-    """The risk view for subscribers only, with rounded means and gaps left as nulls."""
-    return risk.subscriber_features(Dataset(spark, data_dir).records, as_of)
+    """The risk view for subscribers only, with rounded means and gaps left as nulls.
+
+    A count beyond bigint is null, unless `exact_counts` asks for the counts as wide decimals.
+    """
+    return risk.subscriber_features(Dataset(spark, data_dir).records, as_of, exact_counts)
 
 
 def risk_features_preview(
@@ -251,6 +260,14 @@ def retention_offer_assignment(
     return retention.assign_offers(profiles, seed)
 
 
+def retention_offer_outcomes(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Churn, revenue and cost in the 90 days after each offer, against the control group."""
+    data = Dataset(spark, data_dir)
+    return offers.offer_outcomes(data.customers, data.subscriptions, data.offers, as_of)
+
+
 def contract_renewals_due(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:

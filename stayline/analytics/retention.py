@@ -9,10 +9,10 @@ from stayline.analytics import risk
 from stayline.functions.dates import month_number, shift_months
 from stayline.functions.draws import portable_draw
 from stayline.operators.skew import salted_join
+from stayline.schema import OFFERS
 from stayline.sources.dataset import Records
 
 CALLS_PER_STATE = 20
-OFFERS = ("control", "discount", "service_call")
 RENEWAL_MONTHS = 3
 
 
@@ -40,12 +40,12 @@ def call_list(records: Records, as_of: date, calls: int = CALLS_PER_STATE) -> Da
     )
 
 
-def assign_offers(features: DataFrame, seed: int) -> DataFrame:
+def assign_offers(features: DataFrame, seed: int, *extra: str) -> DataFrame:
     """Give each at-risk subscriber one of the `OFFERS`, by a draw that other systems can repeat."""
     arm = F.floor(F.col("draw") * len(OFFERS)).cast("int")
     return (
         _worth_keeping(features)
-        .select("customer_id", "risk_category")
+        .select("customer_id", "risk_category", *extra)
         .withColumn("draw", portable_draw("customer_id", seed, "offer"))
         .withColumn("offer", F.get(F.lit(list(OFFERS)), arm))
     )

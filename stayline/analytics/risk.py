@@ -26,6 +26,7 @@ from stayline.functions.numbers import (
 from stayline.schema import FAILED, MONEY, MONEY_TOTAL
 from stayline.sources.dataset import Records
 from stayline.sources.inline import inline_rows
+from stayline.sources.layout import dated
 
 RISK_LEVELS = ("Low Risk", "Medium Risk", "High Risk")
 LOW_RISK, MEDIUM_RISK, HIGH_RISK = RISK_LEVELS
@@ -128,12 +129,16 @@ def risk_profiles(records: Records, as_of: date, *extra: str) -> DataFrame:
     return true_features(failures_only, as_of, *extra).drop("avg_late_fees")
 
 
-def inflated_features(records: Records, as_of: date) -> DataFrame:
-    """The established risk view: as `true_features`, but with four totals inflated."""
-    return _as_view(_inflated(_filled_totals(records, as_of)))
+def inflated_features(records: Records, as_of: date, exact_counts: bool = False) -> DataFrame:
+    """The established risk view: as `true_features`, but with four totals inflated.
+
+    A huge reseller's inflated count may not fit the view's bigint, and is then null. With
+    `exact_counts` the three counts are decimals of 38 digits. The label is exact either way.
+    """
+    return _as_view(_inflated(_filled_totals(records, as_of)), exact_counts)
 
 
-def subscriber_features(records: Records, as_of: date) -> DataFrame:
+def subscriber_features(records: Records, as_of: date, exact_counts: bool = False) -> DataFrame:
     """The view for subscribers only: inflated, with means rounded before labelling and no fills."""
 
     def mean(measure: str) -> Column:
@@ -142,7 +147,7 @@ def subscriber_features(records: Records, as_of: date) -> DataFrame:
 
     charge = rounded_ratio(F.col("monthly_charges"), F.col("contracts"), 2).cast(MONEY)
     subscribers = _totals(records, as_of, mean).filter(F.col("contracts") > 0)
-    return _as_view(_inflated(subscribers.withColumn("avg_monthly_charges", charge)))
+    return _as_view(_inflated(subscribers.withColumn("avg_monthly_charges", charge)), exact_counts)
 
 
 def preview(records: Records, as_of: date, rows: int = 5) -> DataFrame:
@@ -212,7 +217,7 @@ def segment_report(features: DataFrame) -> DataFrame:
 def _totals(records: Records, as_of: date, mean: Callable[[str], Column]) -> DataFrame:
     """One row per customer with true totals and means, which are null without values."""
     usage = (
-        records.usage.filter(F.col("record_date") >= recent_usage_start(as_of))
+        dated(records.usage, "record_date", recent_usage_start(as_of))
         .groupBy("customer_id")
         .agg(
             F.count("*").alias("readings"),
@@ -269,7 +274,7 @@ def _labelled(totals: DataFrame) -> DataFrame:
     return totals.withColumn("risk_category", risk_category())
 
 
-def _as_view(inflated: DataFrame) -> DataFrame:
-    """Label first, as a huge reseller's inflated count may not fit a bigint and is then null."""
-    narrowed = {name: F.col(name).try_cast("bigint") for name in _INFLATED_COUNTS}
-    return _labelled(inflated).withColumns(narrowed).select(*FEATURE_COLUMNS)
+def _as_view(inflated: DataFrame, exact_counts: bool) -> DataFrame:
+    count_type = "decimal(38,0)" if exact_counts else "bigint"
+    counts = {name: F.col(name).try_cast(count_type) for name in _INFLATED_COUNTS}
+    return _labelled(inflated).withColumns(counts).select(*FEATURE_COLUMNS)

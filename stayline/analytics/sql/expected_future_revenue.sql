@@ -12,7 +12,12 @@ WITH contracts AS MATERIALIZED (
                AND o.months >= c.at_age) AS stays
   FROM coming c
 ), bills AS (
-  SELECT *, product(stays) OVER (PARTITION BY subscription_id ORDER BY at_age) AS lasts FROM chances
+  SELECT *, CASE
+    WHEN churn_date IS NULL THEN product(stays) OVER (PARTITION BY subscription_id ORDER BY at_age)
+    ELSE (at_age - months < (
+      SELECT count(*) FROM ${billing_schedule} b
+      WHERE b.subscription_id = chances.subscription_id AND billing_date > DATE '2024-06-30'))::INT
+  END AS lasts FROM chances
 )
 SELECT customer_id, customer_segment, count(DISTINCT subscription_id) AS running_subscriptions,
        sum(monthly_charges) FILTER (at_age = months) AS monthly_charges,

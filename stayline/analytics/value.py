@@ -6,7 +6,7 @@ active flag often disagrees with that date and is not consulted.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayline.functions.numbers import (
@@ -51,6 +51,10 @@ def with_contract_totals(customers: DataFrame, subscriptions: DataFrame) -> Data
     return customers.join(totals, "customer_id", "left").withColumn("has_churned", has_churned)
 
 
+def current_status() -> Column:
+    return F.when(F.col("has_churned") == 1, CHURNED).otherwise(ACTIVE)
+
+
 def lifetime_value(customers: DataFrame, subscriptions: DataFrame, as_of: date) -> DataFrame:
     """Revenue, status and tenure of every customer. Tenure ends with the last churn, or `as_of`."""
     tenure = F.datediff(F.coalesce("last_churn_date", F.lit(as_of)), "signup_date")
@@ -63,7 +67,7 @@ def lifetime_value(customers: DataFrame, subscriptions: DataFrame, as_of: date)
         "total_revenue",
         "avg_monthly_charges",
         "last_churn_date",
-        F.when(F.col("has_churned") == 1, CHURNED).otherwise(ACTIVE).alias("current_status"),
+        current_status().alias("current_status"),
         tenure.alias("customer_tenure_days"),
     )
 

@@ -2,10 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stayline.analytics import risk, value
-from stayline.sources.dataset import Records
+from stayline.schema import STORED_TABLES
+from stayline.sources.dataset import Dataset, Records
 
 LIFETIME_VALUE_VIEW = "customer_ltv"
 SEGMENT_VIEW = "churn_analysis"
@@ -23,6 +24,27 @@ SELECT exposure.*, segment.churn_rate_pct AS segment_churn_rate_pct
 FROM exposure JOIN churn_analysis segment ON exposure.customer_segment <=> segment.customer_segment
 """
 
+ACCOUNT_OVERVIEW = """
+WITH latest_plans AS (
+  SELECT customer_id, max_by(service_id, (start_date, subscription_id)) AS service_id
+  FROM subscriptions GROUP BY customer_id
+), readings AS (
+  SELECT customer_id, max(record_date) AS last_reading_date FROM usage_metrics GROUP BY customer_id
+), receipts AS (
+  SELECT customer_id, max(payment_date) AS last_payment_date
+  FROM payments WHERE payment_status = 'Success' GROUP BY customer_id
+)
+SELECT customer_id, ltv.customer_name, service_name, last_reading_date, last_payment_date,
+       ltv.current_status, risk.risk_category, segment.churn_rate_pct AS segment_churn_rate_pct
+FROM customer_ltv ltv
+JOIN customer_risk_features risk USING (customer_id)
+LEFT JOIN readings USING (customer_id)
+LEFT JOIN receipts USING (customer_id)
+LEFT JOIN latest_plans USING (customer_id)
+LEFT JOIN services USING (service_id)
+JOIN churn_analysis segment ON ltv.customer_segment <=> segment.customer_segment
+"""
+
 
 def publish(rows: DataFrame, name: str) -> DataFrame:
     """Define or replace a view of the session, and return what it selects."""
@@ -39,3 +61,18 @@ def publish_all(records: Records, as_of: date) -> dict[str, DataFrame]:
         RISK_VIEW: risk.inflated_features(records, as_of),
     }
     return {name: publish(rows, name) for name, rows in definitions.items()}
+
+
+def open_warehouse(spark: SparkSession, data_dir: str, as_of: date) -> None:
+    """Name a folder's five tables, as they stand now, and the three views in the session."""
+    tables = Dataset(spark, data_dir).scan_together(STORED_TABLES)
+    for spec, rows in zip(STORED_TABLES, tables):
+        publish(rows.select(*spec.columns), spec.name)
+    _, *growing = tables
+    publish_all(Records(*growing), as_of)
+
+
+def sql(spark: SparkSession, data_dir: str, query: str, as_of: date) -> DataFrame:
+    """Run any SQL query on the five tables and three views; `SHOW VIEWS` lists their names."""
+    open_warehouse(spark, data_dir, as_of)
+    return spark.sql(query)

@@ -13,19 +13,25 @@ from stayline.operators.skew import salted_join
 from stayline.sources.scratch import materialize
 
 
-def rows_sharing_key(rows: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
-    """The rows whose key repeats, with its `occurrences` and its lowest `row_id` as `first_id`.
+def repeated_keys(rows: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
+    """The keys that repeat, with their `occurrences` and their lowest `row_id` as `first_id`.
 
     Repeated keys are usually few. Written out, they have a size that Spark can check, and then the
     rows need not be shuffled a second time.
     """
-    keyed = rows.dropna(subset=list(key))
     repeated = (
-        keyed.groupBy(*key)
+        rows.dropna(subset=list(key))
+        .groupBy(*key)
         .agg(F.min(row_id).alias("first_id"), F.count("*").alias("occurrences"))
         .filter(F.col("occurrences") > 1)
     )
-    return salted_join(keyed, materialize(repeated, "repeated-keys"), key, "inner", row_id=[row_id])
+    return materialize(repeated, "repeated-keys")
+
+
+def rows_sharing_key(rows: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
+    """The rows whose key repeats, with the columns of `repeated_keys`."""
+    keyed = rows.dropna(subset=list(key))
+    return salted_join(keyed, repeated_keys(keyed, key, row_id), key, "inner", row_id=[row_id])
 
 
 def within_dates_of(stored: DataFrame, arriving: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -28,16 +28,12 @@ def with_decile(rows: DataFrame, value: str, row_id: str) -> DataFrame:
     return positions(written, "_place").select(*rows.columns, decile.alias("decile"))
 
 
-def sorted_ranges(
-    rows: DataFrame, order: Sequence[Column | str], only: Column | None = None
-) -> DataFrame:
-    """The first half of `with_position`. With `only`, rows that fail it will get no number."""
-    counted = F.lit(True) if only is None else only
+def sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """The first half of `with_position`."""
     return (
         rows.repartitionByRange(*order)
-        .sortWithinPartitions(F.desc(counted), *order)
+        .sortWithinPartitions(*order)
         .withColumns({_RANGE: F.spark_partition_id(), _ROW: F.monotonically_increasing_id()})
-        .withColumn(_ROW, F.when(counted, F.col(_ROW)))
     )
 
 

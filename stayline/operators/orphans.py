@@ -1,4 +1,4 @@
-"""Marking the rows whose key has no parent."""
+"""Finding the rows whose key has no parent."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +16,30 @@ def with_orphan_flag(rows: DataFrame, known: DataFrame, flag: str, row_id: str)
     """
     [key] = known.columns
     if fits_broadcast(known) or fits_broadcast(rows):
-        lookup, if_unmatched = known.withColumn(flag, F.lit(False)), F.col(key).isNotNull()
+        # A key that `known` holds twice must not double its rows.
+        lookup = known.distinct().withColumn(flag, F.lit(False))
+        if_unmatched = F.col(key).isNotNull()
     else:
-        missing = rows.select(key).dropna().distinct().join(known, key, "left_anti")
-        lookup = materialize(missing, "missing-keys").withColumn(flag, F.lit(True))
+        lookup = _missing_keys(rows, known).withColumn(flag, F.lit(True))
         if_unmatched = F.lit(False)
     joined = salted_join(rows, lookup, [key], "left", row_id=[row_id])
     return joined.withColumn(flag, F.coalesce(flag, if_unmatched))
+
+
+def distinct_orphans(rows: DataFrame, known: DataFrame, row_id: str) -> DataFrame:
+    """The distinct rows whose key, which is the only column of `known`, is set but not known.
+
+    Copies of a row would all get the same salt, so they are merged before any join that shuffles.
+    """
+    [key] = known.columns
+    if fits_broadcast(known):
+        return rows.dropna(subset=key).join(known, key, "left_anti").distinct()
+    missing = _missing_keys(rows, known)
+    if fits_broadcast(missing):
+        return rows.join(missing, key).distinct()
+    return salted_join(rows.distinct(), missing, [key], "inner", row_id=[row_id])
+
+
+def _missing_keys(rows: DataFrame, known: DataFrame) -> DataFrame:
+    keys = rows.select(*known.columns).dropna().distinct()
+    return materialize(keys.join(known, known.columns, "left_anti"), "missing-keys")

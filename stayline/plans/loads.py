@@ -9,7 +9,8 @@ that the ledger holds from an earlier delivery is not decided again.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property, partial
+from functools import cached_property, partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from stayline.quality.rules import BROKEN_RULES, is_valid, refuse_invalid, valid
 from stayline.schema import TableSpec
 from stayline.session import run_together
 from stayline.sources.dataset import Dataset
-from stayline.sources.scratch import materialized
+from stayline.sources.scratch import workspace
 from stayline.sources.versions import Table, Version, label_of
 
 INSERTED, SKIPPED, REJECTED = "inserted", "skipped", "rejected"
@@ -47,12 +48,11 @@ def load_feeds(
     """
     warehouse, delivery = Warehouse(spark, warehouse_dir, feed_dir), Dataset(spark, feed_dir)
     delivered = {spec: delivery.read(spec) for spec in feeds}
-    epochs = [(spec.name, warehouse.table(spec.target).epoch()) for spec in feeds]
-    label = label_of([*epochs, *_fingerprints(delivered)])
+    label = delivery_label(warehouse, delivered)
     loads = [FeedLoad(warehouse, spec, rows, as_of, label) for spec, rows in delivered.items()]
     if strict:
         for load in loads:
-            refuse_invalid(load.checked_rows(), load.feed)
+            refuse_invalid(load.checked(load.distinct_rows()), load.feed)
     for load in loads:
         load.publish_abandoned_runs()
     copies = [partial(warehouse.adopt, spec.target) for spec in feeds]
@@ -62,6 +62,13 @@ def load_feeds(
     return loads
 
 
+def delivery_label(warehouse: Warehouse, delivered: dict[TableSpec, DataFrame]) -> str:
+    """A label that is the same whenever the same ids are delivered to the same build of a table."""
+    feeds = (spec for spec in delivered if spec.target)
+    epochs = [(spec.name, warehouse.table(spec.target).epoch()) for spec in feeds]
+    return label_of([*epochs, *_fingerprints(delivered)])
+
+
 def load_report(loads: "Sequence[FeedLoad]") -> DataFrame:
     """One line per table that accounts for every delivered row."""
     return union_all(load.report() for load in loads)
@@ -87,22 +94,34 @@ class FeedLoad:
         epoch = self.warehouse.table(self.feed.target).epoch()
         return self.warehouse.output(f"ledger/{self.feed.name}/epoch-{epoch}", ddl)
 
-    def checked_rows(self) -> DataFrame:
-        """The rows not seen before, once each, with the rules they break."""
+    def distinct_rows(self) -> DataFrame:
+        return self.delivered.dropDuplicates([self.feed.key])
+
+    def checked(self, rows: DataFrame) -> DataFrame:
+        """Those of the rows that were not seen before, with the rules they break."""
         key = self.feed.key
-        new = self.delivered.dropDuplicates([key])
         if self.ledger.live(before=self.label):
-            seen = within_span(self.ledger.read(before=self.label), self.delivered, key)
-            new = new.join(seen, key, "left_anti")
-        return validate(new, self.feed, {p.name: self._stored(p) for p in self.feed.parents})
+            seen = within_span(self.ledger.read(before=self.label), rows, key)
+            rows = rows.join(seen, key, "left_anti")
+        return validate(rows, self.feed, {p.name: self._stored(p) for p in self.feed.parents})
 
     def decide(self) -> None:
-        """Commit the outcomes to the ledger, unless an earlier attempt at this run has."""
+        """Commit the outcomes to the ledger, unless an earlier attempt at this run has.
+
+        The feed is read once, and only the ids of the rows to insert are sorted and numbered.
+        """
         if self.ledger.find(self.label):
             return
-        by_arrival = sorted_ranges(self._judged_rows(), [self.feed.key], only=_was(INSERTED))
-        with materialized(self.warehouse.spark, by_arrival) as written:
-            self.ledger.append(self._with_new_ids(positions(written, "position")), self.label)
+        key, target = self.feed.key, self.feed.target
+        with workspace(self.warehouse.spark) as store:
+            rows = self._conformed(self.checked(store(self.distinct_rows())))
+            numbered = positions(store(sorted_ranges(self._ids_to_insert(rows), [key])), "position")
+            is_inserted = F.col("position").isNotNull()
+            values = {name: F.when(is_inserted, F.col(name)) for name in target.columns}
+            values[target.key] = self._highest_id() + F.col("position")
+            outcome = F.when(is_inserted, INSERTED).when(is_valid(), SKIPPED).otherwise(REJECTED)
+            decided = rows.join(numbered, key, "left").withColumns(values | {"outcome": outcome})
+            self.ledger.append(decided, self.label)
 
     def publish(self) -> None:
         """Append this run's inserted rows to the table and its rejected rows to the quarantine."""
@@ -117,6 +136,10 @@ class FeedLoad:
         """This run's ledger rows."""
         return self.ledger.read_written(self.label)
 
+    def inserted(self) -> DataFrame:
+        """The rows that this run adds to the table."""
+        return self.outcomes().filter(_was(INSERTED)).select(*self.feed.target.columns)
+
     def report(self) -> DataFrame:
         """The table's size before and after the run, and what became of the delivered rows."""
 
@@ -143,45 +166,30 @@ class FeedLoad:
     def _stored(self, spec: TableSpec) -> DataFrame:
         return self.warehouse.read(spec, before=self.label)
 
-    def _judged_rows(self) -> DataFrame:
-        """The checked rows in the columns of their table, each with its `outcome`."""
+    def _conformed(self, checked: DataFrame) -> DataFrame:
+        """The checked rows in the columns of their table, and the rejected also as they came."""
         target = self.feed.target
         as_delivered = F.when(~is_valid(), F.struct(*self.feed.columns))
         rows = conform(
-            self.checked_rows().withColumn("rejected_row", as_delivered),
+            checked.withColumn("rejected_row", as_delivered),
             target,
             self.as_of,
             keep=[self.feed.key, BROKEN_RULES, "rejected_row"],
         )
-        if target == schema.SUBSCRIPTIONS:
-            rows = with_total_charges(rows, self.as_of)
-        outcome = F.when(~is_valid(), REJECTED).when(F.col("key_is_taken"), SKIPPED)
-        return self._with_taken_keys(rows).select(
-            *rows.columns, outcome.otherwise(INSERTED).alias("outcome")
-        )
+        return with_total_charges(rows, self.as_of) if target == schema.SUBSCRIPTIONS else rows
 
-    def _with_taken_keys(self, rows: DataFrame) -> DataFrame:
-        """Add `key_is_taken`: a stored row, or a valid row that came earlier, holds the unique key.
+    def _ids_to_insert(self, rows: DataFrame) -> DataFrame:
+        """The valid rows' ids, unless a stored row or an earlier valid one holds their unique key.
 
-        The winners are found by aggregation and joined back by id, so a hot key needs no care.
+        The winners are found by aggregation, so a hot key needs no care.
         """
-        target = self.feed.target
+        target, valid = self.feed.target, rows.filter(is_valid())
         if not target.unique:
-            return rows.withColumn("key_is_taken", F.lit(False))
+            return valid.select(self.feed.key)
         key = target.unique.columns
-        stored = within_dates_of(self._stored(target), self.delivered, key)
-        winners = first_claims(rows.filter(is_valid()), stored, key, self.feed.key)
-        is_taken = F.col("first_id").isNull()
-        for name in key:
-            is_taken &= F.col(name).isNotNull()
-        joined = rows.join(winners, F.col(self.feed.key) == F.col("first_id"), "left")
-        return joined.withColumn("key_is_taken", is_taken)
-
-    def _with_new_ids(self, numbered: DataFrame) -> DataFrame:
-        """Count the inserted rows' ids on from the highest stored, and blank the others' values."""
-        target, inserted = self.feed.target, _was(INSERTED)
-        values = {name: F.when(inserted, F.col(name)) for name in target.columns}
-        return numbered.withColumns(values | {target.key: self._highest_id() + F.col("position")})
+        stored = within_dates_of(self._stored(target), valid, key)
+        keyless = valid.filter(reduce(or_, map(F.isnull, key))).select(self.feed.key)
+        return keyless.union(first_claims(valid, stored, key, self.feed.key))
 
     def _highest_id(self) -> Column:
         """Searching only above the previous run's last id lets the scan skip nearly every file."""

@@ -5,23 +5,22 @@ the session's shared folder, and what is returned is read back from there.
 """
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayline import schema
-from stayline.analytics import billing, changes, payments, risk, usage
+from stayline.analytics import billing, changes, offers, payments, risk, statements, usage, views
 from stayline.analytics.snapshots import SNAPSHOT_MONTHS
 from stayline.functions.dates import DEFAULT_AS_OF, month_end, month_ends
+from stayline.functions.draws import DEFAULT_SEED
 from stayline.operators.rows import union_all
 from stayline.operators.sizes import spread_over_cores
-from stayline.plans import backfill, loads, rebuild, updates
+from stayline.plans import backfill, campaign, loads, nightly, rebuild, updates
 from stayline.plans.warehouse import Warehouse
 from stayline.schema import TableSpec
-from stayline.session import run_together
-from stayline.sources.csv_files import export_csv, read_csv
-from stayline.sources.layout import LookupStore
+from stayline.sources.csv_files import export_csv, publish_csv, read_csv
+from stayline.sources.lookups import Lookups
 
 
 def warehouse_rebuild(
@@ -44,6 +43,14 @@ def intake_load_run(
     return loads.load_report(loads.load_feeds(spark, data_dir, folder, as_of, strict=strict))
 
 
+def nightly_warehouse_run(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
+) -> DataFrame:
+    """Load the feeds, merge edits and bill anew, all at once; show whose status or risk moved."""
+    folder = Warehouse.over(spark, data_dir, output_dir).folder
+    return nightly.run_nightly(spark, data_dir, folder, as_of)
+
+
 def customer_load(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
 ) -> DataFrame:
@@ -145,10 +152,14 @@ def risk_snapshot_backfill(
 def risk_report(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
 ) -> DataFrame:
-    """Export customers, churn and spending by segment and risk label as CSV, with subtotals."""
+    """Export customers, churn and spending by segment and risk label as CSV, with subtotals.
+
+    The folder `risk_report` always holds just the newest report, in a file that keeps its name.
+    """
     warehouse = Warehouse.over(spark, data_dir, output_dir)
     report = risk.segment_report(risk.risk_profiles(warehouse.records, as_of))
-    return read_csv(spark, export_csv(report, f"{warehouse.folder}/risk_report"), report.schema)
+    path = publish_csv(report, f"{warehouse.folder}/risk_report/risk_report.csv")
+    return read_csv(spark, path, report.schema)
 
 
 def customer_csv_transfer(
@@ -164,17 +175,17 @@ def customer_csv_transfer(
 def table_layout_lookups(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
 ) -> DataFrame:
-    """Lay the growing tables out for lookups, and answer five common ones from the new files."""
+    """Take the growing tables into the warehouse, and answer five common lookups from there."""
     warehouse = Warehouse.over(spark, data_dir, output_dir)
-    store = LookupStore(spark, f"{warehouse.folder}/lookup")
-    run_together(spark, [partial(store.write, s, warehouse.read(s)) for s in schema.GROWING_TABLES])
+    warehouse.adopt_all(schema.GROWING_TABLES)
+    store = Lookups(warehouse)
     this_month = (as_of.replace(day=1), month_end(as_of))
     answers = {
         "premium_customers": store.customers_in_segment("Premium"),
         "inactive_subscriptions": store.subscriptions_by_activity(False),
         f"{as_of:%B}_churn".lower(): store.churned_between(*this_month),
         "recent_usage": store.usage_since(risk.recent_usage_start(as_of)),
-        "top_payer_payments": store.payments_of(payments.top_payer(store.read(schema.PAYMENTS))),
+        "top_payer_payments": store.payments_of(payments.top_payer(warehouse.payments)),
     }
     return union_all(
         rows.select(F.lit(name).alias("lookup"), rows[0].alias("row_id"), "customer_id")
@@ -182,6 +193,45 @@ def table_layout_lookups(
     )
 
 
+def monthly_account_statements(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    output_dir: str | None = None,
+    month: date | None = None,
+) -> DataFrame:
+    """Write every customer's statement of bills, payments and readings for one month.
+
+    That is the month of `as_of`, or of the day `month`. The statements of other months stay.
+    """
+    warehouse, month = Warehouse.over(spark, data_dir, output_dir), month or as_of
+    warehouse.adopt_all(schema.GROWING_TABLES)
+    lines = statements.statements(warehouse.records, month, as_of)
+    return warehouse.store(f"statements/{month:%Y-%m}", lines)
+
+
+def warehouse_sql_session(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the five tables, and have a new session ask them in SQL for an account overview."""
+    warehouse = Warehouse.over(spark, data_dir, output_dir)
+    warehouse.adopt_all(schema.STORED_TABLES)
+    return views.sql(spark.newSession(), warehouse.folder, views.ACCOUNT_OVERVIEW, as_of)
+
+
+def retention_campaign_run(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    output_dir: str | None = None,
+    budget_share: float = offers.BUDGET_SHARE,
+    seed: int = DEFAULT_SEED,
+) -> DataFrame:
+    """Plan a campaign: spend a budget on the offers that gain most, and keep a control group."""
+    folder = Warehouse.over(spark, data_dir, output_dir).folder
+    return campaign.run_campaign(spark, data_dir, folder, as_of, budget_share, seed)
+
+
 def _load(warehouse: Warehouse, feed: TableSpec, as_of: date, shown: tuple[str, ...]) -> DataFrame:
     feed_dir = warehouse.origin.folder
     [load] = loads.load_feeds(warehouse.spark, feed_dir, warehouse.folder, as_of, [feed])

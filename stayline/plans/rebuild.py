@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stayline import schema
-from stayline.analytics import views
-from stayline.analytics.billing import with_total_charges
+from stayline.analytics import risk, views
+from stayline.analytics.billing import total_charges
 from stayline.functions.numbers import money_total
 from stayline.operators.rows import union_all
 from stayline.plans.warehouse import Warehouse
-from stayline.quality.rules import is_valid, later_duplicates, validate
+from stayline.quality.rules import is_valid, reject_later_duplicates, validate
 from stayline.schema import TableSpec
 from stayline.session import run_together
 from stayline.sources.dataset import Dataset
+from stayline.sources.versions import FULL, RESET
 
 # The column whose sum stands for each table or view when two builds are compared.
 CONTROL_COLUMNS = {
@@ -41,7 +42,10 @@ def rebuild(spark: SparkSession, input_dir: str, output_dir: str, as_of: date) -
     for generation in schema.GENERATIONS:
         steps = [partial(_rebuild_table, warehouse, s, source.read(s), as_of) for s in generation]
         run_together(spark, steps)
-    published = views.publish_all(warehouse.records, as_of)
+    records = warehouse.records
+    published = views.publish_all(records, as_of)
+    # The view shows a count beyond bigint as null, but the control total has room for it.
+    published[views.RISK_VIEW] = risk.inflated_features(records, as_of, exact_counts=True)
     lines = [
         _report_line(spec.name, warehouse.read(spec), warehouse.quarantine(spec).read())
         for spec in schema.STORED_TABLES
@@ -51,22 +55,25 @@ def rebuild(spark: SparkSession, input_dir: str, output_dir: str, as_of: date) -
 
 
 def _rebuild_table(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, as_of: date) -> None:
-    """Write the rejects first: if Spark sees that they are few, dropping them needs no shuffle."""
-    quarantine = warehouse.quarantine(spec)
-
-    def remaining() -> DataFrame:
-        return rows.dropna(subset=spec.key).join(quarantine.read(), spec.key, "left_anti")
-
-    quarantine.replace(validate(rows, spec, warehouse.parents_of(spec)).filter(~is_valid()))
+    """Check and write every row once, into one folder for the kept and one for the rejected."""
+    checked = validate(rows, spec, warehouse.parents_of(spec))
     if spec.unique:
-        quarantine.append(later_duplicates(remaining(), spec))
-    kept = with_total_charges(remaining(), as_of) if spec == schema.SUBSCRIPTIONS else remaining()
-    table = warehouse.table(spec)
+        checked = reject_later_duplicates(checked, spec)
+    if spec == schema.SUBSCRIPTIONS:
+        billed = F.when(is_valid(), total_charges(as_of)).otherwise(F.col("total_charges"))
+        checked = checked.withColumn("total_charges", billed)
+    table, quarantine = warehouse.table(spec), warehouse.quarantine(spec)
     # Rebuilt from itself, a table still holds what was loaded into it, so its epoch goes on.
-    if set(rows.inputFiles()) == set(table.read().inputFiles()):
-        table.replace(kept)
-    else:
-        table.reset(kept)
+    kind = FULL if set(rows.inputFiles()) == set(table.read().inputFiles()) else RESET
+    with table.files.temporary_folder() as staging:
+        judged = checked.withColumn("kept", is_valid())
+        table.writer(judged, regroup=True, above=["kept"]).parquet(f"{staging}/rows")
+        kept, rejected = (f"{staging}/rows/kept={value}" for value in ("true", "false"))
+        for folder in (kept, rejected):
+            table.files.make_folder(folder)
+        quarantine.replace(warehouse.spark.read.schema(quarantine.schema).parquet(rejected))
+        with table.new_version(kind) as path:
+            table.files.move(kept, path)
 
 
 def _report_line(name: str, rows: DataFrame, rejected: DataFrame | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from stayline.quality.rules import BROKEN_RULES, FOREIGN_KEY
 from stayline.schema import SUBSCRIPTION_CHANGES, SUBSCRIPTIONS
 from stayline.session import run_together
 from stayline.sources.scratch import materialize
-from stayline.sources.versions import label_of
+from stayline.sources.versions import Table, label_of_files
 
 
 def update_total_charges(warehouse: Warehouse, as_of: date) -> DataFrame:
@@ -34,20 +34,26 @@ def merge_changes(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     The winning edits are kept in `applied_changes`, so that an older edit in a later log cannot
     undo a newer one. Edits of unknown contracts go to the quarantine.
     """
-    stored, key = warehouse.subscriptions, SUBSCRIPTIONS.key
-    epoch = warehouse.table(SUBSCRIPTIONS).epoch()
-    applied = warehouse.output(f"applied_changes/epoch-{epoch}", SUBSCRIPTION_CHANGES.ddl)
+    key = SUBSCRIPTIONS.key
+    warehouse.table(SUBSCRIPTIONS).replace(merged_contracts(warehouse, changes))
+    applied = _applied_changes(warehouse).read()
+    winners = applied.select(key, F.col("change_id").alias("last_change_id"))
+    return warehouse.subscriptions.join(winners, key, "left")
 
-    def write_contracts() -> None:
-        latest = latest_changes(applied.read().unionByName(changes))
-        applied.replace(latest.join(stored, key, "left_semi"))
-        warehouse.table(SUBSCRIPTIONS).replace(apply_changes(stored, applied.read()))
 
-    run_together(
-        warehouse.spark, [write_contracts, partial(_quarantine_unknown, warehouse, changes, stored)]
-    )
-    winners = applied.read().select(key, F.col("change_id").alias("last_change_id"))
-    return warehouse.subscriptions.join(winners, key, "left")
+def merged_contracts(warehouse: Warehouse, changes: DataFrame, label: str = "") -> DataFrame:
+    """Record the winning and the unknown edits, and return the contracts for the caller to write.
+
+    With a `label`, the edits apply to the contracts as they were before the writes with that label.
+    """
+    stored, applied = warehouse.read(SUBSCRIPTIONS, before=label), _applied_changes(warehouse)
+    latest = latest_changes(applied.read(before=label).unionByName(changes))
+    writes = [
+        partial(applied.replace, latest.join(stored, SUBSCRIPTIONS.key, "left_semi"), label),
+        partial(_quarantine_unknown, warehouse, changes, stored, label),
+    ]
+    run_together(warehouse.spark, writes)
+    return apply_changes(stored, applied.read())
 
 
 def refresh_lifetime_values(warehouse: Warehouse, changes: DataFrame, as_of: date) -> DataFrame:
@@ -55,14 +61,14 @@ def refresh_lifetime_values(warehouse: Warehouse, changes: DataFrame, as_of: dat
 
     `changes` is the whole log that is not merged into the contracts yet. Tenure depends on the
     date, so each `as_of` has its own table. That is written in full on first use, and again when
-    the stored customers or contracts have new files.
+    the stored customers or contracts have new or rewritten files.
     """
     customers, stored = warehouse.customers, warehouse.subscriptions
     ddl = f"{LIFETIME_VALUE_DDL}, refreshed boolean"
     table = warehouse.output(f"lifetime_values/{as_of}", ddl, ["customer_id"])
     starting = lifetime_value(customers, stored, as_of).withColumn("refreshed", F.lit(False))
     edits = with_total_charges(edited_contracts(stored, latest_changes(changes)), as_of)
-    basis = label_of([*customers.inputFiles(), *stored.inputFiles()])
+    basis = label_of_files(customers, stored)
     steps = [partial(table.replace, starting, basis), partial(materialize, edits, "edited")]
     _, edited = run_together(warehouse.spark, steps)
     touched = edited.select("customer_id").dropna().distinct()
@@ -73,10 +79,17 @@ def refresh_lifetime_values(warehouse: Warehouse, changes: DataFrame, as_of: dat
     return table.read()
 
 
-def _quarantine_unknown(warehouse: Warehouse, changes: DataFrame, stored: DataFrame) -> None:
+def _applied_changes(warehouse: Warehouse) -> Table:
+    epoch = warehouse.table(SUBSCRIPTIONS).epoch()
+    return warehouse.output(f"applied_changes/epoch-{epoch}", SUBSCRIPTION_CHANGES.ddl)
+
+
+def _quarantine_unknown(
+    warehouse: Warehouse, changes: DataFrame, stored: DataFrame, label: str
+) -> None:
     key, change_id = SUBSCRIPTIONS.key, SUBSCRIPTION_CHANGES.key
-    unknown = salted_join(changes, stored.select(key), [key], "left_anti", row_id=[change_id])
-    refused = unknown.dropDuplicates([change_id])
+    once = changes.distinct()
+    refused = salted_join(once, stored.select(key), [key], "left_anti", row_id=[change_id])
     warehouse.quarantine(SUBSCRIPTION_CHANGES).upsert(
-        refused.withColumn(BROKEN_RULES, F.lit([f"{FOREIGN_KEY}:{key}"]))
+        refused.withColumn(BROKEN_RULES, F.lit([f"{FOREIGN_KEY}:{key}"])), label
     )

@@ -1,11 +1,14 @@
 """The folder that the jobs write to."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stayline.quality.rules import BROKEN_RULES
 from stayline.schema import TableSpec
+from stayline.session import run_together
 from stayline.sources.dataset import Dataset
 from stayline.sources.scratch import work_folder
 from stayline.sources.versions import Table
@@ -27,10 +30,15 @@ class Warehouse(Dataset):
         """A warehouse that starts from `origin`, in `folder` or else in a new working folder."""
         return cls(spark, folder or work_folder(spark, "warehouse"), origin)
 
-    def read(self, spec: TableSpec, before: str | None = None) -> DataFrame:
-        """The table's current rows, or its rows before the write with that label."""
+    def scan(self, spec: TableSpec, before: str | None = None) -> DataFrame:
         table = self.table(spec)
-        return table.read(before) if table.exists() else self.origin.read(spec)
+        return table.scan(before) if table.exists() else self.origin.scan(spec)
+
+    @contextmanager
+    def publishing(self, label: str) -> "Iterator[Warehouse]":
+        """A view that sees the writes with this joint label. Others do once the block has ended."""
+        yield _Draft(self, label)
+        self.files.touch(f"{self._published}/{label}")
 
     def adopt(self, spec: TableSpec) -> Table:
         """The warehouse's own table of that spec, copied from the origin if it is new."""
@@ -39,9 +47,12 @@ class Warehouse(Dataset):
             table.replace(self.origin.read(spec))
         return table
 
+    def adopt_all(self, specs: Sequence[TableSpec]) -> None:
+        run_together(self.spark, [partial(self.adopt, spec) for spec in specs])
+
     def output(self, name: str, ddl: str, key: Sequence[str] = ()) -> Table:
         """A derived table."""
-        return Table(self.spark, f"{self.folder}/{name}", ddl, key)
+        return Table(self.spark, f"{self.folder}/{name}", ddl, key, counts=self._counts)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a derived table with `rows`, and read it back."""
@@ -53,3 +64,12 @@ class Warehouse(Dataset):
         """The refused rows of a table or feed, unchanged, with the rules they break."""
         ddl = f"{spec.ddl}, {BROKEN_RULES} array<string>"
         return self.output(f"quarantine/{spec.name}", ddl, [spec.key])
+
+
+class _Draft(Warehouse):
+    def __init__(self, warehouse: Warehouse, label: str) -> None:
+        super().__init__(warehouse.spark, warehouse.folder, warehouse.origin.folder)
+        self._label = label
+
+    def _counts(self, label: str) -> bool:
+        return label == self._label or super()._counts(label)

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayline.operators.conform import converted
-from stayline.operators.duplicates import rows_sharing_key
+from stayline.operators.duplicates import repeated_keys
 from stayline.operators.orphans import with_orphan_flag
 from stayline.operators.rows import labels_where
+from stayline.operators.skew import salted_join
 from stayline.schema import SPECS, Field, TableSpec
 
 REQUIRED = "required"
@@ -105,10 +106,12 @@ def parent_keys(field: Field, parents: Mapping[str, DataFrame]) -> DataFrame:
     return parents[field.parent].select(F.col(SPECS[field.parent].key).alias(field.name))
 
 
-def later_duplicates(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """The rows whose unique key is also held by a row with a lower id, with `broken_rules`."""
-    return (
-        rows_sharing_key(rows, spec.unique.columns, spec.key)
-        .filter(F.col(spec.key) != F.col("first_id"))
-        .select(*rows.columns, F.lit([f"{UNIQUE}:{spec.unique.name}"]).alias(BROKEN_RULES))
-    )
+def reject_later_duplicates(checked: DataFrame, spec: TableSpec) -> DataFrame:
+    """Among the valid rows of `validate` that share a unique key, fail all but the lowest id."""
+    key = spec.unique.columns
+    repeated = repeated_keys(checked.filter(is_valid()), key, spec.key)
+    joined = salted_join(checked, repeated, key, "left", row_id=[spec.key])
+    is_later = is_valid() & (F.col(spec.key) != F.col("first_id"))
+    tag = f"{UNIQUE}:{spec.unique.name}"
+    broken = F.when(is_later, F.lit([tag])).otherwise(F.col(BROKEN_RULES))
+    return joined.withColumn(BROKEN_RULES, broken).select(*checked.columns)

@@ -17,8 +17,10 @@ SEGMENTS = ("Premium", "Standard", "Basic")
 SERVICE_TYPES = ("Internet", "Phone", "TV", "Bundle")
 PAYMENT_METHODS = ("Credit Card", "Bank Transfer", "Electronic Check", "Mailed Check")
 PAYMENT_STATUSES = ("Success", "Failed", "Pending", "Refunded")
+OFFERS = ("control", "discount", "service_call")
 
 SUCCESS, FAILED, PENDING, REFUNDED = PAYMENT_STATUSES
+CONTROL = OFFERS[0]
 DATA_SERVICE_TYPES = ("Internet", "Bundle")
 SCORE_BOUNDS = (1, 10)
 
@@ -242,9 +244,22 @@ SUBSCRIPTION_CHANGES = TableSpec(
     ),
 )
 
+RETENTION_OFFERS = TableSpec(
+    "retention_offers",
+    (
+        Field("offer_id", "bigint", required=True),
+        Field("customer_id", "bigint"),
+        Field("offer", "string", labels=OFFERS),
+        Field("offered_at", "timestamp_ntz", required=True),
+        Field("cost", MONEY),
+        Field("accepted", "boolean"),
+    ),
+)
+
 # The stored tables in two generations: every parent is in the first, every child in the second.
 GENERATIONS = ((SERVICES, CUSTOMERS), (SUBSCRIPTIONS, USAGE_METRICS, PAYMENTS))
 STORED_TABLES = tuple(spec for generation in GENERATIONS for spec in generation)
 GROWING_TABLES = (CUSTOMERS, SUBSCRIPTIONS, USAGE_METRICS, PAYMENTS)
 FEEDS = (CUSTOMER_INTAKE, SUBSCRIPTION_INTAKE, USAGE_INTAKE, PAYMENT_INTAKE)
-SPECS = {spec.name: spec for spec in (*STORED_TABLES, *FEEDS, SUBSCRIPTION_CHANGES)}
+LOGS = (SUBSCRIPTION_CHANGES, RETENTION_OFFERS)
+SPECS = {spec.name: spec for spec in (*STORED_TABLES, *FEEDS, *LOGS)}

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from stayline.sources.files import Files
 from stayline.sources.versions import VersionedFolder
 
 # Values may hold line breaks, so a file cannot be split and is read by one task; keep files small.
@@ -32,6 +33,16 @@ def export_csv(rows: DataFrame, folder: str) -> str:
     return path
 
 
+def publish_csv(summary: DataFrame, path: str) -> str:
+    """Write the few rows of a summary as the one file `path`, in place of any earlier one."""
+    files = Files(summary.sparkSession, path.rsplit("/", 2)[0])
+    with files.temporary_folder() as folder:
+        summary.repartition(1).write.options(**_DIALECT).csv(f"{folder}/rows")
+        (written,) = files.names(f"{folder}/rows", "*.csv")
+        files.copy(f"{folder}/rows/{written}", path)
+    return path
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read exported files. A wrong header, or a malformed value in a column that is used, fails."""
     strictness = {

@@ -1,5 +1,6 @@
 """Finding tables and feeds by name in a folder."""
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,11 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from stayline import schema
 from stayline.schema import TableSpec
 from stayline.sources.files import Files
+from stayline.sources.layout import LAYOUTS
 from stayline.sources.versions import Table
 
+# Writes whose label begins like this count, in all tables at once, when the label is published.
+JOINT = "joint-"
+
 
 class Records(NamedTuple):
-    """Everything that is known about the customers: the input of risk features and models."""
+    """Everything that is known about the customers: the input of risk features and models.
+
+    Tables of a warehouse also have their layout's folder column, for `layout.dated` to filter on.
+    """
 
     customers: DataFrame
     subscriptions: DataFrame
@@ -28,21 +36,42 @@ class Dataset:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self._files = Files(spark, self.folder)
+        self.files = Files(spark, self.folder)
+        self._published = f"{self.folder}/published"
 
     def table(self, spec: TableSpec) -> Table:
         """The versioned table of that spec, written or not."""
-        return Table(self.spark, f"{self.folder}/{spec.name}", spec.ddl, [spec.key])
+        folder = f"{self.folder}/{spec.name}"
+        return Table(self.spark, folder, spec.ddl, [spec.key], LAYOUTS.get(spec), self._counts)
 
     def plain_path(self, spec: TableSpec) -> str | None:
         """The Parquet file or folder of a table, or None if the table is versioned."""
-        if self._files.exists(f"{self.folder}/{spec.name}") and self.table(spec).exists():
+        if self.files.exists(f"{self.folder}/{spec.name}") and self.table(spec).exists():
             return None
         return f"{self.folder}/{spec.name}.parquet"
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        path = self.plain_path(spec)
-        return self.spark.read.schema(spec.ddl).parquet(path) if path else self.table(spec).read()
+    def scan(self, spec: TableSpec, before: str | None = None) -> DataFrame:
+        """As `read`, with the folder column of the table's layout if it is stored in one."""
+        if path := self.plain_path(spec):
+            return self.spark.read.schema(spec.ddl).parquet(path)
+        return self.table(spec).scan(before)
+
+    def read(self, spec: TableSpec, before: str | None = None) -> DataFrame:
+        """The table's current rows, or its rows before the write with that label."""
+        rows = self.scan(spec, before)
+        return rows.drop(LAYOUTS[spec].partition.name) if spec in LAYOUTS else rows
+
+    def scan_together(self, specs: Sequence[TableSpec]) -> list[DataFrame]:
+        """Several tables, either all before or all after any joint write."""
+        while True:
+            published = self.published()
+            tables = [self.scan(spec) for spec in specs]
+            if published == self.published():
+                return tables
+
+    def published(self) -> list[str]:
+        """The labels of the joint writes that count."""
+        return list(self.files.names(self._published, f"{JOINT}*"))
 
     def parents_of(self, spec: TableSpec) -> dict[str, DataFrame]:
         """The tables that the foreign keys of `spec` point to, by name."""
@@ -72,6 +101,13 @@ class Dataset:
     def changes(self) -> DataFrame:
         return self.read(schema.SUBSCRIPTION_CHANGES)
 
+    @property
+    def offers(self) -> DataFrame:
+        return self.read(schema.RETENTION_OFFERS)
+
     @property
     def records(self) -> Records:
-        return Records(self.customers, self.subscriptions, self.usage, self.payments)
+        return Records(*self.scan_together(schema.GROWING_TABLES))
+
+    def _counts(self, label: str) -> bool:
+        return not label.startswith(JOINT) or self.files.exists(f"{self._published}/{label}")

@@ -10,22 +10,41 @@ from pyspark.sql import SparkSession
 _GLOB_SYMBOL = re.compile(r"[\\*?\[\]{}]")
 
 
+def literal_glob(path: str) -> str:
+    """A glob pattern that matches just that path."""
+    return _GLOB_SYMBOL.sub(r"\\\g<0>", path)
+
+
 class Files:
     """The Hadoop file system that holds `folder`. It cannot be asked to delete a given path."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = folder
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._system = self._path(folder).getFileSystem(settings)
+        self._jvm = spark._jvm
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._system = self._path(folder).getFileSystem(self._settings)
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._system.isFile(self._path(path))
+
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all the files below a folder."""
+        if not self.exists(path):
+            raise FileNotFoundError(f"{path} does not exist.")
+        return self._system.getContentSummary(self._path(path)).getLength()
+
+    def facts(self, path: str) -> tuple[str, int, int]:
+        """A file's full name, its length and the time of its last change."""
+        status = self._system.getFileStatus(self._path(path))
+        return status.getPath().toString(), status.getLen(), status.getModificationTime()
+
     def names(self, folder: str, pattern: str) -> Iterator[str]:
         """The names in a folder that match a glob pattern, last first, fetched as they are used."""
-        literal_folder = _GLOB_SYMBOL.sub(r"\\\g<0>", folder)
-        entries = self._system.globStatus(self._path(f"{literal_folder}/{pattern}"))
+        entries = self._system.globStatus(self._path(f"{literal_glob(folder)}/{pattern}"))
         return (entry.getPath().getName() for entry in reversed(entries or []))
 
     def make_folder(self, path: str) -> None:
@@ -43,6 +62,17 @@ class Files:
         finally:
             stream.close()
 
+    def copy(self, source: str, target: str) -> None:
+        """Create or replace the file `target` with the content of `source`."""
+        reading = self._system.open(self._path(source))
+        writing = self._system.create(self._path(target), True)
+        self._jvm.org.apache.hadoop.io.IOUtils.copyBytes(reading, writing, self._settings)
+
+    def move(self, source: str, target: str) -> None:
+        """Give a file or folder a name that is not in use."""
+        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"{source} could not be moved to {target}.")
+
     @contextmanager
     def temporary_folder(self) -> Iterator[str]:
         """Make a sub-folder with a new random name, and remove it when the block ends."""

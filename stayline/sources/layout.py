@@ -1,33 +1,49 @@
-"""File layouts that do the work of a database's indexes.
+"""How the warehouse arranges the growing tables, which does the work of a database's indexes.
 
-Each table is split into folders by one derived column, and sorted across its files by further
-ones. A lookup skips whole folders by the first, and files and row groups by the Parquet statistics
-of the others. Files are cut by sorted range, so a reseller's rows fill many files, not one.
+Each table is split into folders by one derived column, and sorted within its files by further ones.
+A read skips whole folders by the first, and row groups and pages by the Parquet statistics of the
+others. A large folder is written by many tasks, so a reseller's rows fill many files, not one.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from stayline import schema
 from stayline.functions.dates import month_start
-from stayline.schema import Field, TableSpec
-from stayline.sources.versions import PartitionedTable
+from stayline.schema import Field
 
-CUSTOMER_BUCKETS = 16
+CUSTOMER_BUCKETS = 8
 
 
 @dataclass(frozen=True)
 class Layout:
-    """`derive` maps a value of `source` to its `partition`; `sort_by` orders a partition's rows."""
+    """`derive` maps a value of `source` to its `partition`; `sort_by` orders a partition's rows.
+
+    Columns that are looked up by value, but are not in order, get Parquet's Bloom filters.
+    """
 
     partition: Field
     source: str
     derive: Callable[[Column], Column]
     sort_by: tuple[str, ...]
+    bloom_filters: tuple[str, ...] = ()
+
+    def writer(self, rows: DataFrame, regroup: bool, above: Sequence[str] = ()) -> DataFrameWriter:
+        """Writes the rows in this layout, within folders by the columns `above`.
+
+        Rows from elsewhere need `regroup`, a shuffle, or every task would write to every folder.
+        """
+        folders = (*above, self.partition.name)
+        rows = rows.withColumn(self.partition.name, self.derive(F.col(self.source)))
+        grouped = rows.hint("rebalance", *folders) if regroup else rows
+        options = {f"parquet.bloom.filter.enabled#{name}": True for name in self.bloom_filters}
+        options["parquet.bloom.filter.adaptive.enabled"] = True
+        ordered = grouped.sortWithinPartitions(*folders, *self.sort_by)
+        return ordered.write.options(**options).partitionBy(*folders)
 
 
 LAYOUTS = {
@@ -35,74 +51,52 @@ LAYOUTS = {
         Field("declared_segment", "string"),
         source="customer_segment",
         derive=lambda segment: F.when(segment.isin(*schema.SEGMENTS), segment),
-        sort_by=("signup_date",),
+        sort_by=("customer_id",),
     ),
     schema.SUBSCRIPTIONS: Layout(
-        Field("active", "int"),
-        source="is_active",
-        derive=lambda active: active.cast("int"),
-        sort_by=("churn_date", "customer_id"),
+        Field("customer_bucket", "bigint"),
+        source="customer_id",
+        derive=lambda customer: F.pmod(F.xxhash64(customer.cast("bigint")), CUSTOMER_BUCKETS),
+        sort_by=("is_active", "churn_date", "customer_id"),
+        bloom_filters=("customer_id",),
     ),
     schema.USAGE_METRICS: Layout(
         Field("record_month", "date"),
         source="record_date",
         derive=month_start,
-        sort_by=("customer_id", "record_date"),
+        sort_by=("customer_id",),
     ),
     schema.PAYMENTS: Layout(
-        Field("customer_bucket", "bigint"),
-        source="customer_id",
-        derive=lambda customer: F.pmod(F.xxhash64(customer.cast("bigint")), CUSTOMER_BUCKETS),
-        sort_by=("customer_id", "payment_date"),
+        Field("payment_month", "date"),
+        source="payment_date",
+        derive=month_start,
+        sort_by=("customer_id",),
     ),
 }
 
 
-class LookupStore:
-    """The growing tables in their `LAYOUTS`, and the lookups that those speed up."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self.folder = folder
-
-    def write(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Replace a table with all of `rows`."""
-        layout = LAYOUTS[spec]
-        order = (layout.partition.name, *layout.sort_by)
-        self._table(spec).replace(
-            rows.withColumn(layout.partition.name, layout.derive(F.col(layout.source)))
-            .repartitionByRange(*order, spec.key)
-            .sortWithinPartitions(*order)
-        )
-
-    def read(self, spec: TableSpec) -> DataFrame:
-        return self._where(spec, F.lit(True))
-
-    def customers_in_segment(self, segment: str) -> DataFrame:
-        return self._equal_to(schema.CUSTOMERS, segment)
-
-    def subscriptions_by_activity(self, is_active: bool) -> DataFrame:
-        return self._equal_to(schema.SUBSCRIPTIONS, is_active)
+def dated(
+    rows: DataFrame, column: str, first: date | None = None, last: date | None = None
+) -> DataFrame:
+    """The rows dated from `first` through `last`. The folders of other months are not opened."""
 
-    def churned_between(self, first: date, last: date) -> DataFrame:
-        return self._where(schema.SUBSCRIPTIONS, F.col("churn_date").between(first, last))
+    def within(value: Column, bound: Callable[[Column], Column]) -> Column:
+        since = value >= bound(F.lit(first)) if first else F.lit(True)
+        return since & (value <= bound(F.lit(last))) if last else since
 
-    def usage_since(self, first: date) -> DataFrame:
-        months = F.col("record_month") >= first.replace(day=1)
-        return self._where(schema.USAGE_METRICS, months & (F.col("record_date") >= first))
+    return _in_folders(rows, column, within).filter(within(F.col(column), lambda day: day))
 
-    def payments_of(self, customer_id: int | None) -> DataFrame:
-        return self._equal_to(schema.PAYMENTS, customer_id)
 
-    def _equal_to(self, spec: TableSpec, value: object) -> DataFrame:
-        layout, wanted = LAYOUTS[spec], F.lit(value)
-        in_partition = F.col(layout.partition.name).eqNullSafe(layout.derive(wanted))
-        return self._where(spec, in_partition & (F.col(layout.source) == wanted))
+def equal_to(rows: DataFrame, column: str, value: object) -> DataFrame:
+    """The rows with that value. Where they lie in folders by it, only its folder is opened."""
+    wanted = F.lit(value)
+    narrowed = _in_folders(rows, column, lambda folder, derive: folder == derive(wanted))
+    return narrowed.filter(F.col(column) == wanted)
 
-    def _where(self, spec: TableSpec, condition: Column) -> DataFrame:
-        return self._table(spec).read().filter(condition).select(*spec.columns)
 
-    def _table(self, spec: TableSpec) -> PartitionedTable:
-        partition = LAYOUTS[spec].partition
-        ddl = f"{spec.ddl}, {partition.name} {partition.type}"
-        return PartitionedTable(self.spark, f"{self.folder}/{spec.name}", ddl, partition.name)
+def _in_folders(rows: DataFrame, column: str, wanted: Callable[..., Column]) -> DataFrame:
+    for layout in LAYOUTS.values():
+        if layout.source == column and layout.partition.name in rows.columns:
+            folder = F.col(layout.partition.name)
+            return rows.filter(folder.isNull() | wanted(folder, layout.derive))
+    return rows

@@ -56,13 +56,21 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
     A step's shuffle files are released as soon as its rows are stored, and the stored rows when the
     block ends. What must outlast the block goes through `materialize`.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    with _shuffle_cleanup(spark), Files(spark, shared_folder(spark)).temporary_folder() as folder:
+        yield lambda rows: _write_and_read(spark, rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Of nested or simultaneous blocks, only the one that turned the setting on turns it off."""
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP_SETTING) == "false"
+    if was_off:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
-        with Files(spark, shared_folder(spark)).temporary_folder() as folder:
-            yield lambda rows: _write_and_read(spark, rows, f"{folder}/{uuid.uuid4().hex}")
+        yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
 
 
 def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:

@@ -11,26 +11,32 @@ is skipped, which makes restarts safe. One job writes to a folder at a time.
 
 import hashlib
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stayline.sources.files import Files
+from stayline.sources.files import Files, literal_glob
 from stayline.sources.inline import inline_rows
+from stayline.sources.layout import Layout
 
 # Both `RESET` and `FULL` hold all rows, but those of a reset do not stem from the earlier ones.
 RESET, FULL, APPEND, UPSERT = "reset", "full", "append", "upsert"
+# An upsert that also stands for all the upserts before it.
+MERGED = "merged"
 MARKER = "_COMMITTED"
 
-# After this many upserts the table is written out whole, to keep reads short.
+# This many upserts are merged into one, to keep reads short. Only when they have grown to this
+# share of the bytes beneath them is the table written out whole.
 MAX_UPSERTS = 16
+REWRITE_SHARE = 0.25
 
-_VERSION_NAME = re.compile(rf"(\d{{8}})-({RESET}|{FULL}|{APPEND}|{UPSERT})-?([\w-]*)")
+_VERSION_NAME = re.compile(rf"(\d{{8}})-({RESET}|{FULL}|{APPEND}|{UPSERT}|{MERGED})-?([\w-]*)")
 
 
 def label_of(facts: Iterable[object]) -> str:
@@ -38,6 +44,16 @@ def label_of(facts: Iterable[object]) -> str:
     return hashlib.sha256("\n".join(sorted(map(str, facts))).encode()).hexdigest()[:20]
 
 
+def label_of_files(*tables: DataFrame) -> str:
+    """A label for the files behind the tables, which changes if one is added or written anew."""
+    paths = [literal_glob(unquote(path)) for table in tables for path in table.inputFiles()]
+    if not paths:
+        return label_of([])
+    listing = tables[0].sparkSession.read.format("binaryFile").load(paths)
+    facts = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
+    return label_of(listing.agg(F.sum(facts)).first())
+
+
 class Version(NamedTuple):
     number: int
     kind: str
@@ -46,12 +62,18 @@ class Version(NamedTuple):
 
 
 class VersionedFolder:
-    """The numbered sub-folders of one output, whatever their file format."""
+    """The numbered sub-folders of one output, whatever their file format.
+
+    A finished write stays hidden for as long as `counts` is false for its label.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, counts: Callable[[str], bool] | None = None
+    ) -> None:
         self.spark = spark
         self.folder = folder
         self.files = Files(spark, folder)
+        self._counts = counts or (lambda label: True)
 
     def live(self, before: str | None = None) -> list[Version]:
         """The last full version and those after it, or those that were live when `before` began."""
@@ -99,58 +121,96 @@ class VersionedFolder:
         return (Version(int(m[1]), m[2], m[3], f"{self.folder}/{m[0]}") for m in matches if m)
 
     def _is_committed(self, version: Version) -> bool:
-        return self.files.exists(f"{version.path}/{MARKER}")
+        return self.files.exists(f"{version.path}/{MARKER}") and self._counts(version.label)
 
 
 class Table(VersionedFolder):
     """A Parquet table with a declared schema. Upserts replace all rows that share a `key`."""
 
-    def __init__(self, spark: SparkSession, folder: str, ddl: str, key: Sequence[str] = ()) -> None:
-        super().__init__(spark, folder)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        ddl: str,
+        key: Sequence[str] = (),
+        layout: Layout | None = None,
+        counts: Callable[[str], bool] | None = None,
+    ) -> None:
+        super().__init__(spark, folder, counts)
         self.schema = StructType.fromDDL(ddl)
         self.key = list(key)
+        self.layout = layout
+        self._stored: StructType | str = self.schema
+        if layout:
+            self._stored = f"{ddl}, {layout.partition.name} {layout.partition.type}"
+
+    def live(self, before: str | None = None) -> list[Version]:
+        """The versions that hold the current rows, or those that did when `before` began."""
+        live = super().live(before)
+        merged = max((version.number for version in live if version.kind == MERGED), default=0)
+        return [v for v in live if v.number >= merged or v.kind not in (UPSERT, MERGED)]
+
+    def scan(self, before: str | None = None) -> DataFrame:
+        """As `read`, with the layout's folder column, by which a filter can skip folders."""
+        base, upserts = _split_at_first_upsert(self.live(before))
+        rows = self._scan(base)
+        return self._overlay(rows, self._newest_rows(upserts)) if upserts else rows
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the write with that label."""
-        live = self.live(before)
-        first_upsert = next((i for i, v in enumerate(live) if v.kind == UPSERT), len(live))
-        base = self._scan(live[:first_upsert])
-        if first_upsert == len(live):
-            return base
-        return self._overlay(base, self._newest_rows(live[first_upsert:]))
+        return self._declared(self.scan(before))
 
     def read_written(self, label: str) -> DataFrame:
         """The rows of the write with that label."""
         version = self.find(label)
-        return self._scan([version] if version else [])
+        return self._declared(self._scan([version] if version else []))
 
     def reset(self, rows: DataFrame) -> None:
         """Start over with rows from elsewhere, which begins a new `epoch`."""
-        self._write(rows, RESET, "")
+        self._write(rows, RESET, "", regroup=True)
 
     def replace(self, rows: DataFrame, label: str = "") -> None:
-        self._write(rows, FULL, label)
+        self._write(rows, FULL, label, regroup=bool(self.layout) and not self.exists())
 
     def append(self, rows: DataFrame, label: str = "") -> None:
-        self._write(rows, APPEND, label)
+        self._write(rows, APPEND, label, regroup=True)
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Write only the changed rows; they hide the older rows of their keys."""
-        live = self.live()
-        if sum(version.kind == UPSERT for version in live) >= MAX_UPSERTS:
-            self.replace(self.read())
-        self._write(rows, UPSERT if live else FULL, label)
-
-    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
+        base, upserts = _split_at_first_upsert(self.live())
+        if len(upserts) >= MAX_UPSERTS:
+            if self._bytes(upserts) >= REWRITE_SHARE * self._bytes(base):
+                self.replace(self.read())
+            else:
+                self._write(self._newest_rows(upserts), MERGED, "")
+        self._write(rows, UPSERT if base else FULL, label)
+
+    def writer(self, rows: DataFrame, regroup: bool, above: Sequence[str] = ()) -> DataFrameWriter:
+        """Writes a version's files, in the table's layout within folders by the columns `above`."""
+        if self.layout:
+            return self.layout.writer(rows, regroup, above)
+        return rows.write.partitionBy(*above)
+
+    def _write(self, rows: DataFrame, kind: str, label: str, regroup: bool = False) -> None:
         if label and self.find(label):
             return
         with self.new_version(kind, label) as path:
-            rows.select(*self.schema.names).to(self.schema).write.parquet(path)
+            self.writer(rows.select(*self.schema.names).to(self.schema), regroup).parquet(path)
+
+    def _bytes(self, versions: Sequence[Version]) -> int:
+        return sum(self.files.size(version.path) for version in versions)
+
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        return rows.drop(self.layout.partition.name) if self.layout else rows
 
     def _scan(self, versions: Sequence[Version]) -> DataFrame:
         if not versions:
-            return inline_rows(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(v.path for v in versions))
+            return inline_rows(self.spark, [], self._stored)
+        reader, paths = self.spark.read.schema(self._stored), [v.path for v in versions]
+        # Spark finds a layout's folders only below one path at a time.
+        if self.layout:
+            return reduce(DataFrame.union, map(reader.parquet, paths))
+        return reader.parquet(*paths)
 
     def _newest_rows(self, versions: Sequence[Version]) -> DataFrame:
         if len(versions) == 1:
@@ -169,6 +229,11 @@ class Table(VersionedFolder):
         return base.join(keys, same_key, "left_anti").unionByName(changed)
 
 
+def _split_at_first_upsert(live: list[Version]) -> tuple[list[Version], list[Version]]:
+    first = next((at for at, v in enumerate(live) if v.kind in (UPSERT, MERGED)), len(live))
+    return live[:first], live[first:]
+
+
 class PartitionedTable(VersionedFolder):
     """A Parquet table with one folder per value of a column, whose values can be replaced singly.
 
