@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from stayline.functions.numbers import or_zero
 from stayline.operators.duplicates import within_dates_of
-from stayline.operators.orphans import with_orphan_flag
+from stayline.operators.orphans import distinct_orphans
 from stayline.operators.rows import as_rows, labels_where, union_all
 from stayline.operators.skew import salted_join
 from stayline.quality.rules import LABEL, UNIQUE, parent_keys, row_rules, with_parent_lookups
-from stayline.schema import TableSpec
+from stayline.schema import TableSpec, UniqueKey
 
 
 def rule_violations(rows: DataFrame, spec: TableSpec, kind: str) -> DataFrame:
@@ -46,8 +46,8 @@ def foreign_key_violations(
             for spec, f in columns
         ).dropna(subset="missing_id")
         known = parent_keys(columns[0][1], parents).toDF("missing_id")
-        orphans.append(with_orphan_flag(stacked, known, "is_orphan", "row_key").filter("is_orphan"))
-    return union_all(orphans).select("table_name", "rule", "row_key", "missing_id").distinct()
+        orphans.append(distinct_orphans(stacked, known, "row_key"))
+    return union_all(orphans).select("table_name", "rule", "row_key", "missing_id")
 
 
 def redeliveries(feed: DataFrame, spec: TableSpec) -> DataFrame:
@@ -76,21 +76,49 @@ def unique_key_clashes(feed: DataFrame, spec: TableSpec, stored: DataFrame) -> D
 def audit_table(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
     """One row for every rule of a stored table, also the kept ones, with how many rows break it.
 
-    Of the rows that share a unique key, all but one count as breaking it.
+    Of the rows that share an id or another unique key, all but one count as breaking it.
     """
     joined, rules = with_parent_lookups(rows, spec, parents)
     counted = joined.agg(
         F.count("*").alias("row_count"), *(F.count_if(r.broken).alias(r.tag) for r in rules)
     )
-    if spec.unique:
-        key = list(spec.unique.columns)
-        repeats = rows.dropna(subset=key).groupBy(*key).count()
+    for unique in filter(None, (UniqueKey(spec.key, (spec.key,)), spec.unique)):
+        repeats = rows.dropna(subset=list(unique.columns)).groupBy(*unique.columns).count()
         surplus = repeats.agg(or_zero(F.sum(F.col("count") - 1))).scalar()
-        counted = counted.withColumn(f"{UNIQUE}:{spec.unique.name}", surplus)
+        counted = counted.withColumn(f"{UNIQUE}:{unique.name}", surplus)
     by_rule = as_rows({tag: F.col(tag) for tag in counted.columns[1:]}, "rule", "broken_count")
     return counted.select(F.lit(spec.name).alias("table_name"), by_rule, "row_count")
 
 
+def repeated_ids(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The ids that occur more than once, as `row_key`, with their `occurrences`."""
+    return redeliveries(rows.dropna(subset=spec.key), spec).drop("rule")
+
+
+def key_report(tables: Mapping[TableSpec, DataFrame], repeated: DataFrame) -> DataFrame:
+    """For each table, whether its id identifies its rows, given all the tables' `repeated_ids`."""
+    sizes = union_all(
+        rows.select(
+            F.lit(spec.name).alias("table_name"),
+            F.lit(spec.key).alias("key_column"),
+            F.count("*").alias("row_count"),
+            F.count_if(F.isnull(spec.key)).alias("null_keys"),
+        )
+        for spec, rows in tables.items()
+    )
+    repeats = repeated.groupBy("table_name").agg(
+        F.count("*").alias("repeated"), F.sum(F.col("occurrences") - 1).alias("surplus")
+    )
+    nulls, surplus = F.col("null_keys"), or_zero("surplus")
+    return sizes.join(repeats, "table_name", "left").select(
+        *sizes.columns,
+        (F.col("row_count") - nulls - surplus).alias("distinct_keys"),
+        or_zero("repeated").alias("repeated_keys"),
+        surplus.alias("surplus_rows"),
+        (nulls + surplus == 0).alias("is_valid"),
+    )
+
+
 def _findings(rows: DataFrame, spec: TableSpec, rule: Column, *details: Column | str) -> DataFrame:
     return rows.select(
         F.lit(spec.name).alias("table_name"),

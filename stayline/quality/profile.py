@@ -33,16 +33,15 @@ def profile_columns(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
     counts = union_all(_count_cells(_cells(tables, kind)) for kind in (texts, numbers) if kind)
     names = inline_rows(
         counts.sparkSession,
-        [(place, spec.name, f.name, f.name == spec.key) for place, (spec, f) in columns.items()],
-        "place int, table_name string, column_name string, is_id boolean",
+        [(place, spec.name, field.name) for place, (spec, field) in columns.items()],
+        "place int, table_name string, column_name string",
     )
-    distinct = F.when(F.col("is_id"), F.col("cells") - F.col("nulls")).otherwise(F.col("values"))
     return names.join(counts, "place", "left").select(
         "table_name",
         "column_name",
         or_zero("cells").alias("row_count"),
         or_zero("nulls").alias("null_count"),
-        or_zero(distinct).alias("distinct_count"),
+        or_zero("values").alias("distinct_count"),
     )
 
 
@@ -52,15 +51,13 @@ def _cells(
     """One row for each `value` in the given columns, with the column's number as `place`."""
     values = defaultdict(dict)
     for place, (spec, field) in columns.items():
-        values[spec][place] = _comparable(field, spec)
+        values[spec][place] = _comparable(field)
     return union_all(tables[s].select(as_rows(values[s], "place", "value")) for s in values)
 
 
-def _comparable(field: Field, spec: TableSpec) -> Column:
-    """Text as it is, and other values as bigints. Ids are unique, so they are only counted."""
+def _comparable(field: Field) -> Column:
+    """Text as it is, and other values as bigints."""
     value = F.col(field.name)
-    if field.name == spec.key:
-        return value * 0
     if field.type == "date":
         return F.unix_date(value).cast("bigint")
     if field.type == "timestamp_ntz":

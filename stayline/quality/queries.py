@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stayline import schema
 from stayline.functions.dates import DEFAULT_AS_OF
 from stayline.operators.rows import union_all
+from stayline.plans.warehouse import Warehouse
 from stayline.quality import checks, profile, rules
 from stayline.schema import TableSpec
 from stayline.sources.dataset import Dataset
@@ -54,6 +55,17 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(findings)
 
 
+def check_primary_keys(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Whether each stored table and log is identified by its id; writes the `repeated_ids`."""
+    data = Dataset(spark, data_dir)
+    tables = {spec: data.read(spec) for spec in (*schema.STORED_TABLES, *schema.LOGS)}
+    repeated = union_all(checks.repeated_ids(rows, spec) for spec, rows in tables.items())
+    written = Warehouse.over(spark, data_dir, output_dir).store("repeated_ids", repeated)
+    return checks.key_report(tables, written)
+
+
 def stored_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored rows break each declared rule, since files enforce no constraints."""
     data = Dataset(spark, data_dir)

@@ -1,6 +1,8 @@
 WITH tests(table_name, outcomes) AS (
   SELECT 'services', MAP {
     'required:service_id': service_id IS NULL,
+    'unique:service_id':
+      service_id IS NOT NULL AND row_number() OVER (PARTITION BY service_id) > 1,
     'required:service_name': service_name IS NULL,
     'required:monthly_price': monthly_price IS NULL,
     'width:service_name': length(service_name) > 100,
@@ -8,6 +10,8 @@ WITH tests(table_name, outcomes) AS (
   FROM services
   UNION ALL SELECT 'customers', MAP {
     'required:customer_id': customer_id IS NULL,
+    'unique:customer_id':
+      customer_id IS NOT NULL AND row_number() OVER (PARTITION BY customer_id) > 1,
     'required:customer_name': customer_name IS NULL,
     'required:signup_date': signup_date IS NULL,
     'width:customer_name': length(customer_name) > 100,
@@ -23,6 +27,8 @@ WITH tests(table_name, outcomes) AS (
   FROM customers
   UNION ALL SELECT 'subscriptions', MAP {
     'required:subscription_id': subscription_id IS NULL,
+    'unique:subscription_id':
+      subscription_id IS NOT NULL AND row_number() OVER (PARTITION BY subscription_id) > 1,
     'required:start_date': start_date IS NULL,
     'required:monthly_charges': monthly_charges IS NULL,
     'width:churn_reason': length(churn_reason) > 200,
@@ -34,6 +40,8 @@ WITH tests(table_name, outcomes) AS (
   FROM subscriptions
   UNION ALL SELECT 'usage_metrics', MAP {
     'required:metric_id': metric_id IS NULL,
+    'unique:metric_id':
+      metric_id IS NOT NULL AND row_number() OVER (PARTITION BY metric_id) > 1,
     'required:record_date': record_date IS NULL,
     'range:satisfaction_score': satisfaction_score < 1 OR satisfaction_score > 10,
     'foreign_key:customer_id': customer_id NOT IN (SELECT customer_id FROM customers),
@@ -42,6 +50,8 @@ WITH tests(table_name, outcomes) AS (
   FROM usage_metrics
   UNION ALL SELECT 'payments', MAP {
     'required:payment_id': payment_id IS NULL,
+    'unique:payment_id':
+      payment_id IS NOT NULL AND row_number() OVER (PARTITION BY payment_id) > 1,
     'required:payment_date': payment_date IS NULL,
     'required:amount': amount IS NULL,
     'label:payment_status': payment_status NOT IN ('Success', 'Failed', 'Pending', 'Refunded'),
