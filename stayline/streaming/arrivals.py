@@ -1,60 +1,61 @@
-"""Streams of Parquet files, and of the rows that they bring for the first time."""
+"""Streams of Parquet files, in batches of bounded size."""
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stayline.schema import TableSpec
 from stayline.sources.dataset import Dataset
+from stayline.sources.files import literal_glob
 from stayline.sources.versions import VersionedFolder, label_of
 
-BACKLOG_BATCHES = 3
+# The most input that a batch takes from one stream, and so the most that a stop makes it redo. A
+# batch takes whole files, and at least one.
+BATCH_BYTES = 32 * 1024**3
+# A backlog that is smaller than that is still worked off in steps, so that its tables fill early.
+LEAST_BATCHES = 3
 
 
 def arriving_files(
-    spark: SparkSession, folder: str, spec: TableSpec, files_per_batch: int | None = None
+    spark: SparkSession, path: str, spec: TableSpec, batch_bytes: int = BATCH_BYTES, **options: bool
 ) -> DataFrame:
-    """The rows of the files that appear in `folder`, read with the declared schema."""
-    limits = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(spec.ddl).options(**limits).parquet(folder)
+    """The rows of the files that appear under `path`, read with the declared schema."""
+    reader = spark.readStream.schema(spec.ddl)
+    return reader.options(maxBytesPerTrigger=batch_bytes, **options).parquet(path)
 
 
-def backlog(data: Dataset, spec: TableSpec, job_folder: str) -> DataFrame:
-    """A table or feed as a stream of about `BACKLOG_BATCHES` batches, to be worked off in steps.
-
-    A folder of enough files is streamed where it lies. Anything else is first split into files in
-    `job_folder`, only once, so that a restarted job finds the same ones.
-    """
-    rows, path = data.read(spec), data.plain_path(spec)
-    split = VersionedFolder(data.spark, f"{job_folder}/backlog/{spec.name}")
-    if split.exists() or path is None or len(rows.inputFiles()) < BACKLOG_BATCHES:
-        path = _split_once(rows, split)
-    files = len(data.spark.read.schema(spec.ddl).parquet(path).inputFiles())
-    return arriving_files(data.spark, path, spec, max(round(files / BACKLOG_BATCHES), 1))
-
-
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first brings it.
+def backlog(
+    data: Dataset, spec: TableSpec, job_folder: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """A table or feed as a stream, which on a later run goes on with the files added since.
 
-    On a stream `dropDuplicates` sends every copy of a row to one task, whereas an aggregate merges
-    them before the shuffle. `current_timestamp` is fixed for a batch, even across a restart.
+    A folder or versioned table is streamed where it lies, however many files it has. A table that
+    is itself one file can neither grow nor give several batches, and is cut up in `job_folder`. A
+    source that was replaced by another is refused, since its rows would count a second time.
     """
-    return (
-        stream.withColumn("_batch", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg(F.min("_batch").alias("_first_batch"))
-        .filter(F.col("_first_batch") == F.current_timestamp())
-        .drop("_first_batch")
-    )
-
-
-def _split_once(rows: DataFrame, split: VersionedFolder) -> str:
-    count = rows.count()
-    label = label_of([count, *rows.inputFiles()])
-    if not split.exists():
-        with split.new_version(label=label) as path:
-            rows.write.option("maxRecordsPerFile", math.ceil(count / BACKLOG_BATCHES)).parquet(path)
-    elif not split.find(label):
-        raise ValueError(f"{split.folder} holds another backlog; use a new output folder.")
-    return split.latest_path()
+    record = VersionedFolder(data.spark, f"{job_folder}/backlog/{spec.name}")
+    plain = data.plain_path(spec)
+    versions = [] if plain else [version.path for version in data.table(spec).live()]
+    is_file = bool(plain) and data.files.is_file(plain)
+    label = label_of(data.files.facts(plain) if is_file else [plain or versions[0]])
+    if record.exists() and not record.find(label):
+        raise ValueError(f"{record.folder} holds another backlog; use a new output folder.")
+    if not record.exists():
+        with record.new_version(label=label) as folder:
+            if is_file:
+                pieces = max(math.ceil(data.files.size(plain) / batch_bytes), LEAST_BATCHES)
+                _cut_up(data.read(spec), pieces, folder)
+    if is_file:
+        return arriving_files(data.spark, record.latest_path(), spec, batch_bytes=1)
+
+    size = sum(map(data.files.size, versions or [plain]))
+    batch_bytes = min(batch_bytes, size // LEAST_BATCHES + 1)
+    if plain:
+        return arriving_files(data.spark, plain, spec, batch_bytes)
+    names = ",".join(path.rpartition("/")[2] for path in versions)
+    committed = f"{literal_glob(data.table(spec).folder)}/{{{names}}}"
+    return arriving_files(data.spark, committed, spec, batch_bytes, recursiveFileLookup=True)
+
+
+def _cut_up(rows: DataFrame, pieces: int, folder: str) -> None:
+    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces)).parquet(folder)

@@ -1,7 +1,7 @@
 """What all streaming jobs share: state in Spark, tables in the warehouse, and safe restarts.
 
 No job sets a watermark, because a row must count however late it is. State therefore grows with
-the number of keys, and is kept in RocksDB and not on the heap.
+the number of keys, and is kept in RocksDB or in tables and not on the heap.
 """
 
 from abc import ABC, abstractmethod
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stayline.functions.numbers import or_zero
+from stayline.operators.rows import within_span
 from stayline.plans.warehouse import Warehouse
 from stayline.schema import TableSpec
 from stayline.session import is_local
@@ -50,7 +51,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def news(self, *streams: DataFrame) -> DataFrame:
-        """The stateful part: from one stream per entry of `inputs`, the rows that are new."""
+        """The streaming part: from one stream per entry of `inputs`, the rows that matter."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, label: str) -> None:
@@ -59,6 +60,9 @@ class StreamJob(ABC):
     def prepare(self) -> None:
         """Write whatever the first batch builds on. This runs at every start."""
 
+    def tick(self) -> None:
+        """Do what the passing of time alone calls for. This may run beside a batch."""
+
     def current(self) -> DataFrame:
         """The result as of the last finished batch."""
         return self.table.read()
@@ -91,6 +95,25 @@ class StreamJob(ABC):
             self.apply(news, _batch_label(number))
 
 
+class FeedJob(StreamJob):
+    """A job on one feed, whose `apply` sees each delivered id once, in the first batch to bring it.
+
+    The ids go to a table under the batch's label, so a redone batch finds the same ones new.
+    A stream's `dropDuplicates` would send all copies of a row to one task; here they merge first.
+    """
+
+    def _on_batch(self, batch: DataFrame, number: int) -> None:
+        key, label = self.inputs[0].key, _batch_label(number)
+        seen = self.warehouse.output(f"seen_ids/{self.name}", f"{key} bigint")
+        with materialized(self.spark, batch.dropDuplicates([key])) as rows:
+            ids = rows.select(key)
+            if seen.live(before=label):
+                earlier = within_span(seen.read(before=label), ids, key)
+                ids = ids.join(earlier, key, "left_anti")
+            seen.append(ids.sortWithinPartitions(key), label)
+            self.apply(rows.join(seen.read_written(label), key, "left_semi"), label)
+
+
 def add_to_totals(table: Table, additions: DataFrame, label: str) -> None:
     """Add to the sums in a small table, all of whose columns beside its key are additive."""
     measures = [name for name in table.schema.names if name not in table.key]

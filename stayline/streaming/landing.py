@@ -5,14 +5,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stayline.plans.warehouse import Warehouse
-from stayline.streaming.arrivals import arriving_files
+from stayline.streaming.arrivals import BATCH_BYTES, arriving_files
 from stayline.streaming.churn import ChurnRateStream
 from stayline.streaming.job import StreamJob
+from stayline.streaming.moving_risk import MovingRiskStream
 from stayline.streaming.payments import FailureEpisodeStream, PaymentTotalsStream
-from stayline.streaming.risk import RiskStream
 from stayline.streaming.signups import SignupStream
 from stayline.streaming.usage import UsageWindowStream
 
+# How often a running job looks at the clock, whether or not files arrive.
+TICK_SECONDS = 60
+
 
 def follow_arrivals(
     spark: SparkSession,
@@ -20,28 +23,35 @@ def follow_arrivals(
     landing_dir: str,
     data_dir: str,
     output_dir: str,
-    as_of: date,
+    as_of: date | None = None,
     every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep a streaming job's tables current with the files in `landing_dir/<feed name>/`.
 
     `job` is signups, payment_totals, failure_episodes, usage_windows, risk_labels or churn_rates,
     and `data_dir` holds the static tables. With `every`, such as '1 minute', the job runs until it
     is stopped. Without, it ends after the files that are there, and the next run goes on from them.
+    The risk labels follow the calendar, unless `as_of` fixes their date.
     """
     chosen = _named_job(job, Warehouse(spark, output_dir, data_dir), as_of)
-    streams = [arriving_files(spark, f"{landing_dir}/{spec.name}", spec) for spec in chosen.inputs]
-    chosen.start(*streams, every=every).awaitTermination()
+    streams = (
+        arriving_files(spark, f"{landing_dir}/{spec.name}", spec, batch_bytes)
+        for spec in chosen.inputs
+    )
+    query = chosen.start(*streams, every=every)
+    while not query.awaitTermination(TICK_SECONDS):
+        chosen.tick()
     return chosen.current()
 
 
-def _named_job(name: str, warehouse: Warehouse, as_of: date) -> StreamJob:
+def _named_job(name: str, warehouse: Warehouse, as_of: date | None) -> StreamJob:
     jobs = (
         SignupStream(warehouse),
         PaymentTotalsStream(warehouse),
         FailureEpisodeStream(warehouse),
         UsageWindowStream(warehouse),
-        RiskStream(warehouse, as_of, after_stored=True),
+        MovingRiskStream(warehouse, lambda: as_of or date.today(), after_stored=True),
         ChurnRateStream(warehouse),
     )
     by_name = {job.name: job for job in jobs}

@@ -13,13 +13,12 @@ from stayline.quality.rules import is_valid, validate
 from stayline.schema import FAILED, MONEY_TOTAL, PAYMENT_INTAKE, PAYMENTS
 from stayline.session import run_together
 from stayline.sources.versions import Table
-from stayline.streaming.arrivals import first_deliveries
-from stayline.streaming.job import StreamJob, add_to_totals
+from stayline.streaming.job import FeedJob, add_to_totals
 
 EPISODE_GAP = timedelta(hours=72)
 
 
-class PaymentTotalsStream(StreamJob):
+class PaymentTotalsStream(FeedJob):
     """Keeps the number, amount and late fees of valid attempts per day and status."""
 
     name = "payment_totals"
@@ -34,7 +33,7 @@ class PaymentTotalsStream(StreamJob):
         return self.warehouse.output("daily_payments", ddl, ["payment_day", "payment_status"])
 
     def news(self, attempts: DataFrame) -> DataFrame:
-        return first_deliveries(attempts)
+        return attempts
 
     def apply(self, batch: DataFrame, label: str) -> None:
         checked = validate(batch, PAYMENT_INTAKE, self.warehouse.parents_of(PAYMENT_INTAKE))
@@ -53,7 +52,7 @@ class PaymentTotalsStream(StreamJob):
         run_together(self.spark, writes)
 
 
-class FailureEpisodeStream(StreamJob):
+class FailureEpisodeStream(FeedJob):
     """Keeps each customer's failed attempts grouped into episodes, at most `EPISODE_GAP` apart.
 
     Spark's session windows drop rows behind a watermark, but here a late failure may join two old
@@ -72,7 +71,7 @@ class FailureEpisodeStream(StreamJob):
         return self.warehouse.output("failure_episodes", ddl, ["customer_id"])
 
     def news(self, attempts: DataFrame) -> DataFrame:
-        return first_deliveries(
+        return (
             attempts.filter(F.col("payment_status") == FAILED)
             .dropna(subset=["customer_id", "payment_date"])
             .select("intake_id", "customer_id", "payment_date", "amount")

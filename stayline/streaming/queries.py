@@ -1,18 +1,22 @@
 """The streaming jobs, each run over the backlog in a folder, in several batches, to its end.
 
 Tables and the checkpoint go to `output_dir`, by default a new folder in the session's shared
-folder. Running again with the same `output_dir` resumes where the last run stopped.
+folder. Running again with the same `output_dir` resumes where the last run stopped, with the files
+that have arrived since. A batch reads at most `batch_bytes` of each input, or else one file.
 """
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stayline.functions.dates import DEFAULT_AS_OF
+from stayline.functions.dates import DEFAULT_AS_OF, month_end, shift_months
+from stayline.operators.rows import union_all
 from stayline.plans.warehouse import Warehouse
-from stayline.streaming.arrivals import backlog
+from stayline.streaming.arrivals import BATCH_BYTES, backlog
 from stayline.streaming.churn import ChurnRateStream
 from stayline.streaming.job import StreamJob
+from stayline.streaming.moving_risk import SHOWN, MovingRiskStream
 from stayline.streaming.payments import FailureEpisodeStream, PaymentTotalsStream
 from stayline.streaming.risk import RiskStream
 from stayline.streaming.signups import SignupStream
@@ -20,48 +24,92 @@ from stayline.streaming.usage import UsageWindowStream
 
 
 def stream_customer_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Add sign-ups as they arrive, never storing an email twice; return the added customers."""
-    added = _work_off(SignupStream(Warehouse.over(spark, data_dir, output_dir)))
+    added = _work_off(SignupStream(Warehouse.over(spark, data_dir, output_dir)), batch_bytes)
     return added.select("intake_id", "customer_name", "email", "age", "signup_date", "country")
 
 
 def stream_payment_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep daily payment totals per status current, despite repeated and late deliveries."""
-    return _work_off(PaymentTotalsStream(Warehouse.over(spark, data_dir, output_dir)))
+    return _work_off(PaymentTotalsStream(Warehouse.over(spark, data_dir, output_dir)), batch_bytes)
 
 
 def stream_failed_payment_episodes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Group failed attempts into episodes as they arrive, each of which is one collection case."""
-    return _work_off(FailureEpisodeStream(Warehouse.over(spark, data_dir, output_dir)))
+    return _work_off(FailureEpisodeStream(Warehouse.over(spark, data_dir, output_dir)), batch_bytes)
 
 
 def stream_usage_windows(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep satisfaction and tickets per segment current over sliding seven-day windows."""
-    return _work_off(UsageWindowStream(Warehouse.over(spark, data_dir, output_dir)))
+    return _work_off(UsageWindowStream(Warehouse.over(spark, data_dir, output_dir)), batch_bytes)
 
 
 def stream_risk_monitor(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep each customer's risk label current as readings and payments arrive."""
-    return _work_off(RiskStream(Warehouse.over(spark, data_dir, output_dir), as_of))
+    return _work_off(RiskStream(Warehouse.over(spark, data_dir, output_dir), as_of), batch_bytes)
+
+
+def stream_risk_moving_lookback(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    idle_months: int = 2,
+) -> DataFrame:
+    """Show how live risk labels move as readings age out, on `as_of` and the month ends after it.
+
+    The job's clock starts at the month end before, and shows `as_of` from the second batch on. It
+    then moves on for `idle_months` without new rows. `follow_arrivals` runs it by the real clock.
+    """
+    days = [as_of, *(month_end(shift_months(as_of, n + 1)) for n in range(idle_months))]
+    job = MovingRiskStream(Warehouse.over(spark, data_dir, output_dir))
+    job.clock = lambda: as_of if job.table.exists() else month_end(shift_months(as_of, -1))
+    _work_off(job, batch_bytes)
+    tables = []
+    for day in days:
+        job.clock = lambda day=day: day
+        job.tick()
+        tables.append(job.table_on(day).read().select(F.lit(day).alias("as_of"), *SHOWN))
+    return union_all(tables)
 
 
 def stream_subscription_churn(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Keep the churn rate and open charges per segment current as contracts are edited."""
-    return _work_off(ChurnRateStream(Warehouse.over(spark, data_dir, output_dir)))
+    return _work_off(ChurnRateStream(Warehouse.over(spark, data_dir, output_dir)), batch_bytes)
 
 
-def _work_off(job: StreamJob) -> DataFrame:
+def _work_off(job: StreamJob, batch_bytes: int) -> DataFrame:
     origin, folder = job.warehouse.origin, job.warehouse.folder
-    return job.catch_up(*(backlog(origin, spec, folder) for spec in job.inputs))
+    return job.catch_up(*(backlog(origin, spec, folder, batch_bytes) for spec in job.inputs))

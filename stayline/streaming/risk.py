@@ -1,4 +1,4 @@
-"""Risk labels, kept current as readings and payments arrive."""
+"""The risk labels of one date, kept current as readings and payments arrive."""
 
 from datetime import date
 
@@ -12,23 +12,20 @@ from stayline.schema import PAYMENTS, USAGE_METRICS
 from stayline.sources.versions import Table
 from stayline.streaming.job import StreamJob
 
-_TOTALS = ("score_total", "scores", "total_support_tickets", "failed_payments_count")
-
 
 class RiskStream(StreamJob):
     """Keeps the inputs of the risk rule as running totals, with one row of state per customer.
 
-    With `after_stored` the stored readings and payments count too, and must not be streamed again.
-    A total cannot forget a reading, so each `as_of` has a state and a table of its own.
+    A total cannot forget a reading, so each `as_of` has a state and a table of its own. For a job
+    that runs from day to day there is `MovingRiskStream`.
     """
 
     name = "risk_labels"
     inputs = (USAGE_METRICS, PAYMENTS)
 
-    def __init__(self, warehouse: Warehouse, as_of: date, after_stored: bool = False) -> None:
+    def __init__(self, warehouse: Warehouse, as_of: date) -> None:
         super().__init__(warehouse)
         self.as_of = as_of
-        self.after_stored = after_stored
         self.checkpoint += f"/{as_of}"
 
     @property
@@ -39,15 +36,6 @@ class RiskStream(StreamJob):
         )
         return self.warehouse.output(f"customer_risk/{self.as_of}", ddl, ["customer_id"])
 
-    @property
-    def stored_totals(self) -> Table:
-        ddl = ", ".join(f"{name} bigint" for name in ("customer_id", *_TOTALS))
-        return self.warehouse.output(f"stored_risk_totals/{self.as_of}", ddl)
-
-    def prepare(self) -> None:
-        if self.after_stored and not self.stored_totals.exists():
-            self.stored_totals.replace(self.news(self.warehouse.usage, self.warehouse.payments))
-
     def news(self, usage: DataFrame, payments: DataFrame) -> DataFrame:
         readings = usage.filter(F.col("record_date") >= risk.recent_usage_start(self.as_of)).select(
             "customer_id", "satisfaction_score", "support_tickets"
@@ -65,16 +53,10 @@ class RiskStream(StreamJob):
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        totals = self._plus_stored(batch) if self.after_stored else batch
         satisfaction = risk.satisfaction_or_assumed(F.try_divide("score_total", "scores"))
         labelled = (
-            totals.join(self.warehouse.customers.select("customer_id"), "customer_id")
+            batch.join(self.warehouse.customers.select("customer_id"), "customer_id")
             .withColumn("avg_satisfaction", satisfaction)
             .withColumn("risk_category", risk.risk_category())
         )
         self.table.upsert(labelled, label)
-
-    def _plus_stored(self, batch: DataFrame) -> DataFrame:
-        earlier = self.stored_totals.read().join(batch, "customer_id", "left_semi")
-        sums = (F.sum(name).alias(name) for name in _TOTALS)
-        return batch.unionByName(earlier).groupBy("customer_id").agg(*sums)

@@ -7,13 +7,12 @@ from stayline.analytics.risk import UNHAPPY_BELOW
 from stayline.operators.skew import salted_join
 from stayline.schema import SCORE_BOUNDS, USAGE_INTAKE
 from stayline.sources.versions import Table
-from stayline.streaming.arrivals import first_deliveries
-from stayline.streaming.job import StreamJob, add_to_totals
+from stayline.streaming.job import FeedJob, add_to_totals
 
 WINDOW_DAYS = 7
 
 
-class UsageWindowStream(StreamJob):
+class UsageWindowStream(FeedJob):
     """Keeps totals for windows of `WINDOW_DAYS` days, one of which starts at every midnight."""
 
     name = "usage_windows"
@@ -29,15 +28,12 @@ class UsageWindowStream(StreamJob):
 
     def news(self, readings: DataFrame) -> DataFrame:
         score = F.col("satisfaction_score")
-        return first_deliveries(
-            readings.dropna(subset=["customer_id", "record_date"])
-            .select(
-                "intake_id",
-                "customer_id",
-                F.col("record_date").cast("date").alias("day"),
-                "support_tickets",
-                F.when(score.between(*SCORE_BOUNDS), score).alias("score"),
-            )
+        return readings.dropna(subset=["customer_id", "record_date"]).select(
+            "intake_id",
+            "customer_id",
+            F.col("record_date").cast("date").alias("day"),
+            "support_tickets",
+            F.when(score.between(*SCORE_BOUNDS), score).alias("score"),
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
