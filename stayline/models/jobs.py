@@ -11,7 +11,7 @@ from stayline.models import classifiers, evaluation
 from stayline.models.preparation import FOLDS, LABEL, training_table
 from stayline.plans.warehouse import Warehouse
 from stayline.sources.dataset import Dataset
-from stayline.sources.versions import PartitionedTable, VersionedFolder, label_of
+from stayline.sources.versions import PartitionedTable, VersionedFolder, label_of_files
 
 SCORES_DDL = (
     "customer_id bigint, risk_category string, churn_probability double, flagged boolean, "
@@ -28,8 +28,7 @@ def run_modelling(
     input files, date and seed: once its model is saved, running it again only scores and reports.
     """
     records, output = Dataset(spark, input_dir).records, Warehouse(spark, output_dir)
-    files = label_of(path for table in records for path in table.inputFiles())
-    label = f"{as_of}-seed{seed}-{files}"
+    label = f"{as_of}-seed{seed}-{label_of_files(*records)}"
     features = training_table(records, as_of, seed)
     training = features.filter(~F.col("is_test"))
     candidates = output.output("candidates", evaluation.TRIALS_DDL)

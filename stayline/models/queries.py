@@ -14,8 +14,19 @@ from stayline.analytics.risk import true_features
 from stayline.analytics.value import with_contract_totals
 from stayline.functions.dates import DEFAULT_AS_OF, month_ends
 from stayline.functions.draws import DEFAULT_SEED
-from stayline.models import actions, behaviour, classifiers, evaluation, forecast, jobs, preparation
+from stayline.models import (
+    actions,
+    behaviour,
+    classifiers,
+    evaluation,
+    forecast,
+    jobs,
+    preparation,
+    promotion,
+    uplift,
+)
 from stayline.models.preparation import LABEL, FillValues
+from stayline.schema import OFFERS
 from stayline.sources.dataset import Dataset
 from stayline.sources.scratch import work_folder
 
@@ -86,10 +97,17 @@ def churn_drivers(
 
 
 def retention_savings(
-    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    seed: int = DEFAULT_SEED,
+    save_rate: float = actions.SAVE_RATE,
 ) -> DataFrame:
-    """The money that acting on each flagged subscriber is expected to keep, and its total."""
-    return actions.expected_savings(*_fitted(spark, data_dir, as_of, seed))
+    """The money that acting on each flagged subscriber is expected to keep, and its total.
+
+    The default `save_rate` is an assumption; `retention_offer_outcomes` measures it for each offer.
+    """
+    return actions.expected_savings(*_fitted(spark, data_dir, as_of, seed), save_rate)
 
 
 def churn_score_explanations(
@@ -148,6 +166,35 @@ def forecast_gains(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_
     return evaluation.gains_by_decile(scored, "churned_next_month")
 
 
+def forecast_model_promotion(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    seed: int = DEFAULT_SEED,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Retrain the forecast, keep whichever model did better last month, and score the next."""
+    folder = model_dir or work_folder(spark, "forecasts")
+    return promotion.promote_forecast(spark, data_dir, folder, as_of, seed)
+
+
+def offer_uplift_model(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    seed: int = DEFAULT_SEED,
+    model_dir: str | None = None,
+) -> DataFrame:
+    """Learn from past campaigns how each offer changes a customer's chance of leaving; save it."""
+    data = Dataset(spark, data_dir)
+    trial = uplift.trial_table(data.records, data.offers, as_of, seed)
+    model = uplift.fit_uplift(trial.filter(~F.col("is_test")))
+    classifiers.save(model, spark, model_dir or work_folder(spark, "uplift"))
+    estimates = (f"churn_if_{offer}" for offer in OFFERS)
+    advised = uplift.with_best_offer(model, trial)
+    return advised.select("customer_id", "offer", "churned", "is_test", *estimates, "best_offer")
+
+
 def churn_odds_regression(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
