@@ -1,8 +1,10 @@
 """The command line: every query and job by name, with its parameters as options."""
 
 import argparse
+import csv
 import inspect
-from collections.abc import Callable, Sequence
+import sys
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from types import ModuleType
 from typing import get_args
@@ -11,8 +13,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from stayline.analytics import queries as analytics
+from stayline.analytics.statements import customer_statement
+from stayline.analytics.views import sql
 from stayline.models import queries as models
 from stayline.models.jobs import score_subscribers
+from stayline.models.promotion import forecast_subscribers, roll_back_forecast
+from stayline.models.uplift import recommend_offers
 from stayline.plans import queries as plans
 from stayline.plans.extract import extract_from_database
 from stayline.quality import queries as quality
@@ -23,7 +29,7 @@ from stayline.streaming.landing import follow_arrivals
 Command = Callable[..., DataFrame]
 
 
-def _public_functions(*modules: ModuleType) -> dict[str, Command]:
+def public_functions(*modules: ModuleType) -> dict[str, Command]:
     return {
         name: member
         for module in modules
@@ -33,45 +39,71 @@ def _public_functions(*modules: ModuleType) -> dict[str, Command]:
 
 
 # A query needs only a folder of tables; the other jobs have further required parameters.
-QUERIES = _public_functions(plans, quality, analytics, models, streaming)
-JOBS = (extract_from_database, score_subscribers, follow_arrivals)
+QUERIES = public_functions(plans, quality, analytics, models, streaming)
+JOBS = (
+    sql,
+    customer_statement,
+    extract_from_database,
+    score_subscribers,
+    forecast_subscribers,
+    roll_back_forecast,
+    recommend_offers,
+    follow_arrivals,
+)
 COMMANDS = {job.__name__: job for job in JOBS} | QUERIES
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command, and print the start of its result or save all of it."""
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, commands: Mapping[str, Command] = COMMANDS
+) -> None:
+    """Run one command, and print or save its result."""
+    options = vars(build_parser(commands).parse_args(arguments))
     command, save_to, shown = (options.pop(name) for name in ("command", "save", "show"))
     try:
-        result = COMMANDS[command](build_session(), **options)
+        result = commands[command](build_session(), **options)
         if save_to:
             result.write.parquet(save_to)
-        else:
+        elif shown:
             result.show(shown, truncate=False)
+        else:
+            _print_all(result)
     except (AnalysisException, FileNotFoundError, ValueError) as error:
         raise SystemExit(f"stayline {command}: {error}") from error
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(commands: Mapping[str, Command] = COMMANDS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("stayline", description="Subscription retention analytics.")
-    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, function in COMMANDS.items():
+    parsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for name, function in commands.items():
         text = inspect.getdoc(function)
         summary = text.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, help=summary, description=text)
+        command = parsers.add_parser(name, help=summary, description=text)
         _, *parameters = inspect.signature(function).parameters.values()
         for parameter in parameters:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
         command.add_argument("--save", metavar="DIR", help="write the result to a new folder")
-        command.add_argument("--show", metavar="N", type=int, default=20, help="rows to print")
+        command.add_argument(
+            "--show",
+            metavar="N",
+            type=int,
+            default=0 if function is sql else 20,
+            help="rows to print, or 0 for all of them as CSV; default: %(default)s",
+        )
     return parser
 
 
+def _print_all(result: DataFrame) -> None:
+    """Print every row, holding only one partition of them at a time."""
+    writer = csv.writer(sys.stdout, lineterminator="\n")
+    writer.writerow(result.columns)
+    writer.writerows(result.toLocalIterator())
+
+
 def _option(parameter: inspect.Parameter) -> dict[str, object]:
     kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
     if kind is date:
-        described = {"metavar": "YYYY-MM-DD", "help": "default: today"}
-        return {"type": date.fromisoformat, "default": date.today(), **described}
+        today = {"default": date.today(), "help": "default: today"} if parameter.default else {}
+        return {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", **today}
     if kind is bool:
         return {"action": "store_true"}
     if parameter.default is parameter.empty:
