@@ -60,6 +60,7 @@ class AwkwardData:
             "usage_intake": self.feed("intake_id", 300, self.new_reading),
             "payment_intake": self.feed("intake_id", 400, self.attempt),
             "subscription_changes": self.feed("change_id", 400, self.change),
+            "retention_offers": self.feed("offer_id", 250, self.offer),
         }
 
     def ids(self, count: int) -> list[int]:
@@ -216,3 +217,13 @@ class AwkwardData:
             "subscription_id": self.key(self.subscription_ids) or -99,
             "changed_at": self.moment(),
         }
+
+    def offer(self) -> dict:
+        midnight = datetime.combine(self.day(), datetime.min.time())
+        return {
+            "customer_id": self.key(self.customer_ids),
+            "offer": self.label(schema.OFFERS),
+            "offered_at": self.value([midnight, midnight - timedelta(microseconds=1)], nulls=0),
+            "cost": self.value([Decimal(0), Decimal("0.25"), Decimal("1.01")], [Decimal(-1)]),
+            "accepted": self.value([True, False]),
+        }

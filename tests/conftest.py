@@ -7,13 +7,14 @@ from fnmatch import fnmatch
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from stayline.cli import COMMANDS
 from stayline.operators import ordered, skew
 from stayline.session import build_session
 from stayline.sources.files import Files
 from tests.awkward_data import AwkwardData
-from tests.support import write_dataset
+from tests.support import write_dataset, written_out
 
 
 @pytest.fixture(scope="session")
@@ -67,6 +68,18 @@ def awkward(tmp_path_factory: pytest.TempPathFactory, awkward_rows: dict[str, li
     return write_dataset(tmp_path_factory.mktemp("awkward"), **awkward_rows)
 
 
+@pytest.fixture
+def given(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., Callable]:
+    """Writes tables that are `written_out`, and gives a function that runs a query on them."""
+
+    def write(**tables: str) -> Callable[..., DataFrame]:
+        rows = {name: written_out(name, text) for name, text in tables.items()}
+        folder = write_dataset(tmp_path_factory.mktemp("given"), **rows)
+        return lambda name, **options: COMMANDS[name](spark, data_dir=folder, **options)
+
+    return write
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
     """Changes session settings for one test."""

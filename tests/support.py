@@ -1,8 +1,11 @@
 """Building small tables, and comparing results."""
 
+import csv
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import redirect_stdout
+from datetime import date, datetime
+from decimal import Decimal
 from io import StringIO
 from pathlib import Path
 
@@ -50,6 +53,30 @@ def records(columns: str, *rows: Sequence[object]) -> list[dict[str, object]]:
     return [dict(zip(columns.split(), row, strict=True)) for row in rows]
 
 
+def written_out(name: str, text: str) -> list[dict[str, object]]:
+    """Rows of a table given as CSV under a header of some of its columns. `_` stands for null."""
+    readers = {"bigint": int, "int": int, "double": float, "string": str, "boolean": "true".__eq__}
+    readers |= {"date": date.fromisoformat, "timestamp_ntz": datetime.fromisoformat}
+    types = {field.name: readers.get(field.type, Decimal) for field in schema.SPECS[name].fields}
+    lines = csv.DictReader(map(str.strip, text.strip().splitlines()), skipinitialspace=True)
+    return [{k: None if v == "_" else types[k](v) for k, v in line.items()} for line in lines]
+
+
+def assert_shows(rows: DataFrame, text: str) -> None:
+    """The rows, in the columns that the header of the CSV `text` names, are just those below it."""
+
+    def shown(value: object) -> str:
+        if isinstance(value, Decimal | float):
+            return f"{value + 0:.4f}".rstrip("0").rstrip(".")
+        if isinstance(value, bool):
+            return str(value).lower()
+        return "_" if value is None else str(value)
+
+    header, *lines = csv.reader(map(str.strip, text.strip().splitlines()), skipinitialspace=True)
+    actual = sorted([*map(shown, row)] for row in tuples(rows, *header))
+    assert actual == sorted(lines), "\n".join(["", *map(", ".join, actual)])
+
+
 def run_sql(text: str, folder: str) -> pa.Table:
     """The result of DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:

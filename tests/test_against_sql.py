@@ -21,8 +21,10 @@ SPLIT_HOT_KEYS = [
     "feature_churn_correlation",
     "linked_accounts",
     "ltv_incremental_refresh",
+    "monthly_account_statements",
     "payments_outside_contract",
     "repeated_payments",
+    "retention_campaign_run",
     "revenue_deciles",
     "satisfaction_before_churn",
     "subscription_history",
@@ -30,6 +32,7 @@ SPLIT_HOT_KEYS = [
     "survival_curve",
     "usage_calendar",
     "usage_load",
+    "warehouse_rebuild",
 ]
 
 
@@ -83,6 +86,9 @@ def test_in_a_lenient_session_in_another_time_zone(spark, more_awkward, configur
         "monthly_churn_trend",
         "usage_load",
         "linked_accounts",
+        "check_primary_keys",
+        "monthly_account_statements",
+        "retention_campaign_run",
     ],
 )
 def test_on_empty_tables(spark, empty, name):

@@ -34,6 +34,14 @@ def test_a_result_is_printed_or_saved(spark, awkward, tmp_path, capsys):
     assert_same_rows(saved, run_sql(sql_text("payment_summary"), awkward))
 
 
+@pytest.mark.usefixtures("spark")
+def test_sql_prints_its_whole_result(awkward, awkward_rows, capsys):
+    cli.main(["sql", "--data-dir", awkward, "--query", "SELECT payment_id FROM payments"])
+    header, *ids = capsys.readouterr().out.split()
+    assert header == "payment_id"
+    assert sorted(map(int, ids)) == sorted(row["payment_id"] for row in awkward_rows["payments"])
+
+
 @pytest.mark.usefixtures("spark")
 def test_a_missing_table_is_reported_in_one_line(tmp_path):
     with pytest.raises(SystemExit, match=r"^stayline payment_summary: .*payments\.parquet.*$"):

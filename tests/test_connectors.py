@@ -1,23 +1,28 @@
 """CSV files, SQL databases and lookup layouts."""
 
+import re
 import uuid
 from datetime import date
+from operator import methodcaller
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from stayline import schema
+from stayline.analytics.queries import risk_features
 from stayline.plans.extract import extract_from_database
+from stayline.plans.queries import risk_report
+from stayline.plans.warehouse import Warehouse
 from stayline.sources import database as jdbc
 from stayline.sources.csv_files import export_csv, read_csv
 from stayline.sources.database import Database, IncompleteExtractError, extract_table
 from stayline.sources.dataset import Dataset
 from stayline.sources.inline import inline_rows
-from stayline.sources.layout import LookupStore
+from stayline.sources.lookups import Lookups
 from stayline.sources.versions import VersionedFolder
 from tests.awkward_data import ODD_TEXTS
-from tests.support import assert_same_rows, plan_of, tuples
+from tests.support import assert_same_rows, plan_of, tuples, write_dataset
 
 
 @pytest.fixture
@@ -103,18 +108,31 @@ def test_a_table_name_cannot_carry_sql(spark, database, tmp_path):
 
 
 def test_lookups_skip_unrelated_data_and_lose_no_row(spark, awkward, tmp_path):
-    data, store = Dataset(spark, awkward), LookupStore(spark, str(tmp_path))
+    data, warehouse = Dataset(spark, awkward), Warehouse(spark, str(tmp_path), awkward)
+    warehouse.adopt_all(schema.GROWING_TABLES)
     for spec in schema.GROWING_TABLES:
-        store.write(spec, data.read(spec))
-        assert_same_rows(store.read(spec), data.read(spec))
-    by_folder = (
-        store.customers_in_segment("Premium"),
-        store.subscriptions_by_activity(False),
-        store.usage_since(date(2024, 3, 30)),
-        store.payments_of(7),
-    )
-    assert not any("PartitionFilters: []" in plan_of(lookup) for lookup in by_folder)
-    june = store.churned_between(date(2024, 6, 1), date(2024, 6, 30))
-    assert "GreaterThanOrEqual(churn_date,2024-06-01)" in plan_of(june)
-    undeclared = data.customers.filter(F.col("customer_segment") == "")
-    assert_same_rows(store.customers_in_segment(""), undeclared)
+        assert_same_rows(warehouse.read(spec), data.read(spec))
+    june = date(2024, 6, 1), date(2024, 6, 30)
+    skipping = {
+        methodcaller("customers_in_segment", "Premium"): r"PartitionFilters: [^\]]*Premium",
+        methodcaller("customers_in_segment", ""): r"PartitionFilters: [^\]]*declared_segment",
+        methodcaller("subscriptions_of", 7): r"PartitionFilters: [^\]]*customer_bucket",
+        methodcaller("usage_since", date(2024, 3, 30)): r"PartitionFilters: [^\]]*>= 2024-03-01",
+        methodcaller("payments_between", *june): r"PartitionFilters: [^\]]*<= 2024-06-01",
+        methodcaller("subscriptions_by_activity", False): r"Not\(EqualTo\(is_active,true\)\)",
+        methodcaller("churned_between", *june): r"GreaterThanOrEqual\(churn_date,2024-06-01\)",
+        methodcaller("payments_of", 7): r"EqualTo\(customer_id,7\)",
+    }
+    for look_up, filtered in skipping.items():
+        found = look_up(Lookups(warehouse))
+        assert re.search(filtered, plan_of(found)), filtered
+        assert_same_rows(found, look_up(Lookups(data)))
+    view = plan_of(risk_features(spark, warehouse.folder))
+    assert re.search(r"PartitionFilters: [^\]]*record_month#\d+ >= 2024-03-01", view)
+
+
+def test_the_risk_report_keeps_one_path_that_holds_nothing_else(spark, awkward, tmp_path):
+    for tables in (awkward, write_dataset(tmp_path / "empty")):
+        risk_report(spark, tables, output_dir=str(tmp_path))
+    assert tuples(spark.read.csv(f"{tmp_path}/risk_report", header=True), "level") == [("total",)]
+    assert [path.name for path in tmp_path.glob("risk_report/[!.]*")] == ["risk_report.csv"]

@@ -5,6 +5,8 @@ from datetime import date
 from pyspark.sql import functions as F
 
 from stayline import schema
+from stayline.analytics import risk
+from stayline.analytics.queries import risk_features
 from stayline.functions.dates import month_ends
 from stayline.plans import backfill, queries, updates
 from stayline.plans.rebuild import rebuild
@@ -94,6 +96,35 @@ def test_a_refresh_notices_that_the_stored_customers_changed(spark, awkward, tmp
     assert_same_rows(values, run_sql(sql_text("ltv_incremental_refresh"), awkward))
 
 
+def test_a_refresh_notices_inputs_that_were_rewritten_under_the_same_names(spark, tmp_path):
+    for revenue, customers in ((100, [1]), (999, [1, 2])):
+        data = write_dataset(
+            tmp_path / "the data",
+            customers=records("customer_id", *zip(customers)),
+            subscriptions=records("subscription_id customer_id total_charges", (1, 1, revenue)),
+        )
+        values = queries.ltv_incremental_refresh(spark, data, output_dir=f"{tmp_path}/output")
+    assert tuples(values, "customer_id", "total_revenue") == [(1, 999), (2, None)]
+
+
+def test_a_count_beyond_bigint_is_still_in_the_control_total(spark, tmp_path, monkeypatch):
+    # One failed payment of a reseller who is taken to have ten billion contracts and readings.
+    factors = [F.lit(10**10).cast("decimal(19,0)")] * 3
+    monkeypatch.setattr(risk, "_join_factors", lambda: factors)
+    source = write_dataset(
+        tmp_path / "source",
+        customers=records("customer_id customer_name signup_date", (1, "Reseller", AS_OF)),
+        payments=records(
+            "payment_id customer_id payment_date amount payment_status", (1, 1, AS_OF, 5, "Failed")
+        ),
+    )
+    report = tuples(rebuild(spark, source, f"{tmp_path}/built", AS_OF))
+    assert ("customer_risk_features", 1, 0, 10**20) in report
+    for exact, count in ((False, None), (True, 10**20)):
+        view = risk_features(spark, source, exact_counts=exact)
+        assert tuples(view, "failed_payments_count", "risk_category") == [(count, "Medium Risk")]
+
+
 def test_a_backfill_completes_only_the_missing_dates(
     spark, awkward, tmp_path, stopped_before, monkeypatch
 ):

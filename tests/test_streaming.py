@@ -1,14 +1,19 @@
 """The streaming jobs end where their batch SQL does, however rows arrive and whenever they stop."""
 
+import re
 from datetime import date, datetime, timedelta
 
 import pytest
 
 from stayline import schema
 from stayline.plans.queries import subscription_merge
+from stayline.plans.warehouse import Warehouse
 from stayline.sources import versions
+from stayline.sources.dataset import Dataset
+from stayline.sources.files import Files
 from stayline.sql_text import sql_text
 from stayline.streaming import queries
+from stayline.streaming.arrivals import backlog
 from stayline.streaming.landing import follow_arrivals
 from tests.support import assert_same_rows, records, run_sql, tuples, write_dataset, write_file
 
@@ -21,6 +26,7 @@ LAST_WRITES = {
     "stream_failed_payment_episodes": "failure_episodes",
     "stream_usage_windows": "usage_windows",
     "stream_risk_monitor": "customer_risk",
+    "stream_risk_moving_lookback": "daily_risk",
     "stream_subscription_churn": "segment_churn",
 }
 
@@ -46,7 +52,77 @@ def test_a_backlog_of_many_files_is_not_copied(spark, awkward, awkward_rows, tmp
         write_file(data / f"usage_intake.parquet/{part}.parquet", schema.USAGE_INTAKE, rows)
     windows = queries.stream_usage_windows(spark, str(data), str(output))
     assert_same_rows(windows, run_sql(sql_text("stream_usage_windows"), awkward))
-    assert not (output / "backlog").exists()
+    assert not list(output.glob("backlog/**/*.parquet"))
+
+
+def deliver(data, name, *ids):
+    """One more file of the payment feed, with a payment of 10 under each id."""
+    rows = ((intake_id, datetime(2024, 6, 1), 10) for intake_id in ids)
+    attempts = records("intake_id payment_date amount", *rows)
+    write_file(data / "customers.parquet", schema.CUSTOMERS, [])
+    write_file(data / f"payment_intake.parquet/{name}.parquet", schema.PAYMENT_INTAKE, attempts)
+
+
+@pytest.mark.parametrize("files", [1, 2, 3])
+def test_a_later_file_is_taken_in_whatever_the_clock_showed_before(spark, tmp_path, files):
+    data, output = tmp_path / "data", tmp_path / "output"
+    for number in range(files):
+        deliver(data, number, number)
+    queries.stream_payment_summary(spark, str(data), str(output))
+    # The earlier batches are made to have run in the year 2100.
+    for offsets in output.glob("checkpoints/*/offsets/[0-9]*"):
+        ahead = re.sub(r'(?<="batchTimestampMs":)\d+', "4102444800000", offsets.read_text())
+        Files(spark, str(output)).write(str(offsets), ahead.encode())
+    deliver(data, "later", 0, 99)
+    totals = queries.stream_payment_summary(spark, str(data), str(output))
+    assert tuples(totals, "payments", "total_amount") == [(files + 1, 10 * files + 10)]
+
+
+def test_a_batch_reads_no_more_than_it_may(spark, tmp_path):
+    data, output = tmp_path / "data", tmp_path / "output"
+    for number in range(9):
+        deliver(data, number, number)
+    file_bytes = (data / "payment_intake.parquet/0.parquet").stat().st_size
+    stream = backlog(Dataset(spark, data), schema.PAYMENT_INTAKE, str(output), file_bytes * 5 // 2)
+    sizes = []
+    writer = stream.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    writer.trigger(availableNow=True).start(checkpointLocation=f"{output}/state").awaitTermination()
+    assert sizes == [2, 2, 2, 2, 1]
+
+
+def test_a_warehouse_is_streamed_where_it_lies_with_later_loads(spark, tmp_path):
+    header = "payment_id customer_id payment_date payment_status"
+    origin = write_dataset(
+        tmp_path / "origin",
+        customers=records("customer_id", (1,)),
+        payments=records(header, (1, 1, AS_OF, "Failed")),
+    )
+    warehouse, output = Warehouse(spark, f"{tmp_path}/warehouse", origin), tmp_path / "output"
+    warehouse.adopt_all(schema.GROWING_TABLES)
+    for failures in (1, 2):
+        labels = queries.stream_risk_monitor(spark, warehouse.folder, AS_OF, str(output))
+        assert tuples(labels, "failed_payments_count") == [(failures,)]
+        warehouse.table(schema.PAYMENTS).append(warehouse.origin.payments)
+    assert not list(output.glob("backlog/**/*.parquet"))
+
+
+def test_readings_age_out_also_if_the_date_moves_during_a_stop(spark, tmp_path, stopped_before):
+    stored = write_dataset(tmp_path / "stored", customers=records("customer_id", (1,)))
+    landing, output = tmp_path / "landing", tmp_path / "output"
+    header = "customer_id record_date satisfaction_score support_tickets"
+    (landing / "payments").mkdir(parents=True)
+
+    def risk_on(day, *readings):
+        if readings:
+            path = landing / f"usage_metrics/{readings[0][1]}.parquet"
+            write_file(path, schema.USAGE_METRICS, records(header, *readings))
+        return tuples(follow_arrivals(spark, "risk_labels", landing, stored, output, day))
+
+    assert risk_on(AS_OF, (1, date(2024, 4, 29), 1, 3)) == [(1, 1, 1.0, 3, 0, "High Risk")]
+    with stopped_before("*/daily_risk/*"):
+        risk_on(AS_OF, (1, date(2024, 4, 30), 6, 1))
+    assert risk_on(date(2024, 7, 31)) == [(1, 1, 6.0, 1, 0, "Medium Risk")]
+    assert risk_on(date(2024, 8, 1)) == risk_on(AS_OF) == [(1, 0, 7.0, 0, 0, "Low Risk")]
 
 
 @pytest.fixture

@@ -63,6 +63,16 @@ def test_compaction_changes_neither_the_rows_nor_what_a_write_held(table, rows,
     assert tuples(table.read_written("step-3")) == [("c", 3)]
 
 
+def test_small_upserts_are_merged_and_leave_a_large_table_alone(table, rows, monkeypatch):
+    monkeypatch.setattr(versions, "MAX_UPSERTS", 2)
+    table.replace(rows(*((str(number), number) for number in range(9_000))))
+    for value, key in enumerate("12123"):
+        table.upsert(rows((key, -value)))
+    assert [version.kind for version in table.live()] == ["full", "merged", "upsert"]
+    assert table.live()[0].number == 1 and table.read().count() == 9_000
+    assert tuples(table.read().filter("value < 0")) == [("1", -2), ("2", -3), ("3", -4)]
+
+
 def test_a_label_cannot_lead_out_of_the_folder(table, rows):
     with pytest.raises(ValueError, match="label"):
         table.append(rows(("a", 1)), "../elsewhere")
