@@ -14,21 +14,15 @@ from stayline.llm.embeddings import near_duplicate_vectors
 from stayline.llm.jaccard import jaccard_classes
 from stayline.llm.language import fit_languages, identify_languages
 from stayline.llm.lines import drop_repeated_lines
-from stayline.llm.packing import pack_sequences
+from stayline.llm.packing import pack_sequences, with_checksums
 from stayline.llm.repeats import remove_repeats
-from stayline.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
-
-TOXIC_FROM = 0.5
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
-
-
-def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    """The classifier that the folder's labelled documents give, without the held-out fifth."""
-    labels = read_table(spark, data_dir, "labels").filter(~_in_fold(0, of=5))
-    return fit_toxicity(_texts(spark, data_dir), labels)
+from stayline.llm.tables import (
+    held_out_for_language,
+    held_out_for_toxicity,
+    read_table,
+    toxicity_model,
+)
+from stayline.llm.toxicity import TOXIC_FROM, score_toxicity
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +67,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic, by a model that never saw the `held_out` labels."""
     return score_toxicity(_texts(spark, data_dir), toxicity_model(spark, data_dir)).select(
         "doc_id",
-        _in_fold(0, of=5).alias("held_out"),
+        held_out_for_toxicity().alias("held_out"),
         "score",
         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
     )
@@ -115,7 +109,7 @@ def packed_sequences(
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main language, by a model that never saw the `held_out` documents."""
-    held_out = _in_fold(2, of=4)
+    held_out = held_out_for_language()
     model = fit_languages(read_table(spark, data_dir, "documents").filter(~held_out))
     return identify_languages(_texts(spark, data_dir), model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", _count("segments", "n_segments")
@@ -128,21 +122,9 @@ def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
-def with_checksums(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with `ids_crc32`, by which a reader of the sequences can check their ids."""
-    leading = ["doc_id", "start", "length"]
-    others = (name for name in pieces.columns if name not in leading)
-    return pieces.select(*leading, F.crc32("token_ids").alias("ids_crc32"), *others)
-
-
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
 
-def _in_fold(fold: int, of: int) -> Column:
-    """Whether an id is in that fold, by a rule that any system can repeat. A null id is not."""
-    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
-
-
 def _count(values: Column | str, name: str) -> Column:
     return F.size(values).cast("bigint").alias(name)

@@ -19,6 +19,7 @@ from stayline.llm.frames import map_batches, over_all_cores, text_function
 from stayline.llm.words import Words, as_bytes, chunks, letter_words
 from stayline.sources.scratch import workspace
 
+TOXIC_FROM = 0.5
 MAX_EXAMPLES = 30_000
 # One task fits about this much text, and holds its features in about five times the space.
 SHARD_BYTES = 16 * 1024 * 1024
