@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from stayline.llm.contamination import find_contamination
 from stayline.llm.jaccard import drop_near_duplicates
 from stayline.llm.lines import drop_repeated_lines
-from stayline.llm.packing import pack_sequences
-from stayline.llm.queries import TOXIC_FROM, read_table, toxicity_model, with_checksums
-from stayline.llm.toxicity import score_toxicity
+from stayline.llm.packing import pack_sequences, with_checksums
+from stayline.llm.tables import read_table, toxicity_model
+from stayline.llm.toxicity import TOXIC_FROM, score_toxicity
 from stayline.sources.scratch import materialize, workspace
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
