@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType
 
 from stayline.llm.arrays import run_bounds
 from stayline.llm.words import as_bytes, chunks
-from stayline.operators.sizes import estimated_bytes
+from stayline.operators.sizes import estimated_bytes, fits_broadcast
 from stayline.sources.shipping import ship_package
 
 # A Python task that is given less input than this spends its time starting up.
@@ -45,13 +45,18 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
-def with_results(documents: DataFrame, results: DataFrame) -> DataFrame:
-    """Add the columns of `results`, which has at most one row per `key`; null where it has none.
+def hashed(lookup: DataFrame) -> DataFrame:
+    """The narrow side of a join with texts, marked so that the texts are never sorted.
 
-    The results are small beside the texts, so they are hashed and the texts are never sorted.
+    One that is within the session's threshold is left to be broadcast, and no text moves at all.
     """
+    return lookup if fits_broadcast(lookup) else lookup.hint("shuffle_hash")
+
+
+def with_results(documents: DataFrame, results: DataFrame) -> DataFrame:
+    """Add the columns of `results`, which has at most one row per `key`, or else nulls."""
     key = unused_name()
-    results = results.withColumnRenamed("key", key).hint("shuffle_hash")
+    results = hashed(results.withColumnRenamed("key", key))
     keyed = documents.drop(*results.columns).withColumn(key, row_key())
     return keyed.join(results, key, "left").drop(key)
 

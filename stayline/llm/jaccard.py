@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from stayline.llm.arrays import slices_by_size
 from stayline.llm.frames import (
+    hashed,
     map_batches,
     over_all_cores,
     row_key,
@@ -180,7 +181,7 @@ class _Join:
             return Sets.of_texts(chunk, self.width).to_arrow()
 
         shingles = text_function(texts.sparkSession, shingle, "array<bigint>")("text")
-        fetched = texts.join(suspects.hint("shuffle_hash"), "key").drop("key").distinct()
+        fetched = texts.join(hashed(suspects), "key").drop("key").distinct()
         return fetched.withColumn("shingles", shingles).drop("text")
 
     def _index(self, suspects: DataFrame, store: Store) -> DataFrame:
@@ -217,8 +218,7 @@ class _Join:
             .agg(F.count_if("whole").alias("wholes"), F.count_if(~F.col("whole")).alias("others"))
             .filter((F.col("wholes") > 0) & (F.col("wholes") + F.col("others") > 1))
         )
-        lookup = lists.hint("shuffle_hash")
-        return store(salted_join(postings, lookup, ["signature"], "inner", row_id=["node"]))
+        return store(salted_join(postings, hashed(lists), ["signature"], "inner", row_id=["node"]))
 
     def _entries(self, index: DataFrame, store: Store) -> DataFrame:
         """For each list that some set searches: the nodes `searching` it, and those in it."""

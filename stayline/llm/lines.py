@@ -37,7 +37,7 @@ def drop_repeated_lines(documents: DataFrame, least_length: int = LEAST_LENGTH)
     """
     marked = with_results(documents, keep_bitmaps(documents, least_length))
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
-    kept = F.filter(lines, lambda _, position: _is_kept(F.col("keep_bitmap"), position))
+    kept = _kept_lines(lines, F.col("keep_bitmap"))
     untouched = F.col("keep_bitmap").isNull()
     return marked.withColumns(
         {
@@ -72,9 +72,17 @@ def _word(position: Column) -> Column:
     return F.floor(position / _BITS).cast("int")
 
 
-def _is_kept(bitmap: Column, position: Column) -> Column:
-    bits = F.coalesce(F.try_element_at(bitmap, _word(position)), F.lit(-1))
-    return F.getbit(bits, position % _BITS) == 1
+def _kept_lines(lines: Column, bitmap: Column) -> Column:
+    """A map is searched entry by entry, so each word is looked up once and not for every line."""
+
+    def for_its_lines(word: Column) -> Column:
+        return F.array_repeat(F.coalesce(F.try_element_at(bitmap, word), F.lit(-1)), _BITS)
+
+    def stays(pair: Column, position: Column) -> Column:
+        return pair["line"].isNotNull() & (F.getbit(pair["bits"], position % _BITS) == 1)
+
+    bits = F.flatten(F.transform(F.sequence(F.lit(0), _word(F.size(lines) - 1)), for_its_lines))
+    return F.filter(F.arrays_zip(lines.alias("line"), bits.alias("bits")), stays)["line"]
 
 
 def _hashed_lines(documents: DataFrame, least_length: int) -> DataFrame:

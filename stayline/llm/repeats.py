@@ -15,16 +15,16 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from stayline.llm.arrays import bounds_of, combine, eight_bytes, mix, run_bounds, slices_by_size
 from stayline.llm.frames import (
+    hashed,
     map_batches,
     over_all_cores,
     row_key,
-    unused_name,
     whole_groups,
     with_results,
 )
@@ -58,24 +58,22 @@ def remove_repeats(
     """
     if not 8 <= window <= 1 << 20:
         raise ValueError("The window must be from 8 bytes to 1 MiB.")
-    data = unused_name()
-    marked = with_results(documents, _repeated_spans(documents, window, bucket_pieces)).withColumns(
-        {
-            "repeated_spans": F.coalesce("repeated_spans", F.array()),
-            data: F.coalesce("text", F.lit("")).cast("binary"),
-        }
-    )
-    gaps = F.zip_with(
-        F.array_prepend(F.col("repeated_spans.end"), F.lit(0).cast("bigint")),
-        F.array_append(F.col("repeated_spans.start"), F.length(data).cast("bigint")),
-        lambda start, end: _bytes_at(F.col(data), start, end - start).cast("string"),
+    marked = with_results(documents, _repeated_spans(documents, window, bucket_pieces))
+    spans, data = F.col("repeated_spans"), F.coalesce("text", F.lit("")).cast("binary")
+    shortened = F.arrow_udf(_without_spans, "binary")(F.when(spans.isNotNull(), data), spans)
+    kept = marked.withColumns(
+        {"repeated_spans": F.coalesce(spans, F.array()), "kept_bytes": F.coalesce(shortened, data)}
     )
-    kept = marked.withColumn("kept_bytes", F.array_join(gaps, "").cast("binary")).drop(data)
     return kept.withColumn("clean_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
 
 
-def _bytes_at(data: Column, start: Column, length: Column) -> Column:
-    return F.substring(data, (start + 1).cast("int"), length.cast("int"))
+def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    def shortened(text: bytes, cuts: list[dict]) -> bytes:
+        edges = [0, *(edge for cut in cuts for edge in (cut["start"], cut["end"])), len(text)]
+        return b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+
+    pairs = ((text.as_py(), cuts.as_py()) for text, cuts in zip(texts, spans))
+    return pa.array((cuts and shortened(text, cuts) for text, cuts in pairs), pa.binary())
 
 
 def _repeated_spans(documents: DataFrame, window: int, bucket_pieces: int) -> DataFrame:
@@ -207,13 +205,22 @@ def _with_bytes(pieces: DataFrame, strings: DataFrame) -> DataFrame:
         F.collect_list(F.struct("start", "length", *facts)).alias("requests")
     )
 
-    def as_string(piece: Column) -> Column:
-        data = _bytes_at(F.col("data"), piece["start"] - F.col("origin"), piece["length"])
-        known = (piece[name].alias(name) for name in facts)
-        return F.struct(piece["start"].alias("origin"), data.alias("data"), *known)
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            for chunk in chunks(batch["data"]):
+                rows, texts = batch[chunk], as_bytes(batch["data"][chunk])
+                asked, numbers = rows["requests"].flatten(), rows["requests"].value_parent_indices()
+                starts = pc.subtract(asked.field("start"), rows["origin"].take(numbers))
+                spans = zip(*(c.to_pylist() for c in (numbers, starts, asked.field("length"))))
+                yield {name: asked.field(name) for name in facts} | {
+                    "key": rows["key"].take(numbers),
+                    "origin": asked.field("start"),
+                    "data": [texts[number][start : start + size] for number, start, size in spans],
+                }
 
-    served = strings.drop("copies").join(requests.hint("shuffle_hash"), ["key", "origin"])
-    return served.select("key", F.inline(F.transform("requests", as_string)))
+    served = strings.drop("copies").join(hashed(requests), ["key", "origin"])
+    numbers = (f"{name} bigint" for name in ("origin", *facts))
+    return map_batches(served, fetch, ", ".join([_key_column(strings), "data binary", *numbers]))
 
 
 def _sorted_by_anchor(pieces: DataFrame, window: int) -> DataFrame:
