@@ -3,6 +3,9 @@
 The index is fitted on a bounded sample and broadcast. Every distinct vector then lives in one cell
 of its label, and visits its nearest other cells. Whatever it meets there is verified by the exact
 cosine, so no link is false, and the share that is missed is set by `target_recall`.
+
+A large group of near copies is not compared within itself. Those of its vectors that lie close
+enough to its centre all link, by the triangle inequality, and need only be counted.
 """
 
 import math
@@ -15,22 +18,23 @@ from pyspark.sql import functions as F
 
 from stayline.llm.arrays import owners_of, ranges
 from stayline.llm.frames import bounded_sample, map_batches, unused_name, wide_hash
-from stayline.llm.multi_index import MultiIndex, unit_vectors
+from stayline.llm.multi_index import NO_CROWD, MultiIndex, unit_vectors
 from stayline.llm.tiles import (
     NEIGHBOUR,
     RESIDENT,
     VISITOR,
     Comparison,
+    links_in_cliques,
     verify_in_tiles,
     with_classes,
 )
 from stayline.operators.skew import salted_join
-from stayline.sources.scratch import materialize, workspace
+from stayline.sources.scratch import Store, materialize, workspace
 
 THRESHOLD = 0.93
 TARGET_RECALL = 0.98
-# The index is fitted on vectors with about this many components in all, 32 MB of doubles.
-SAMPLE_COMPONENTS = 4_000_000
+# The index is fitted on vectors with about this many components in all, 16 MB of doubles.
+SAMPLE_COMPONENTS = 2_000_000
 # The codebooks are sized for cells of this many vectors in the largest label, within these bounds.
 CELL_VECTORS = 512
 MIN_CODES, MAX_CODES = 8, 1_024
@@ -60,7 +64,10 @@ def near_duplicate_vectors(
         nodes = store(_distinct_vectors(embeddings))
         index = _fit_index(nodes, threshold, target_recall, sample_components, seed)
         vectors = nodes.select("node", "copies", "kind", "embedding")
-        findings = verify_in_tiles(store(_seats(nodes, index)), vectors, _cosine(threshold), store)
+        visits = store(_visits(nodes, index))
+        findings = verify_in_tiles(_seats(visits, store), vectors, _cosine(threshold), store)
+        crowded = visits.filter((F.col("role") == RESIDENT) & (F.col("crowd") != NO_CROWD))
+        findings = findings.union(links_in_cliques(crowded, ["kind", "crowd"], store))
         classes = with_classes(nodes.select("node", "digest", "copies", "first"), findings, store)
         classes = materialize(classes.select("digest", "n_links", "leader"), "vector-classes")
     digest, found = unused_name(), unused_name()
@@ -150,11 +157,11 @@ def _matrix(vectors: pa.ListArray, width: int) -> np.ndarray:
     return unit_vectors(matrix)
 
 
-def _seats(nodes: DataFrame, index: MultiIndex) -> DataFrame:
+def _visits(nodes: DataFrame, index: MultiIndex) -> DataFrame:
     """Of two cells, only the one with the lower number visits the other, so no pair meets twice."""
     shared = nodes.sparkSession.sparkContext.broadcast(index)
 
-    def seat(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             for start in range(0, len(batch), _VECTORS_AT_ONCE):
                 rows = batch[start : start + _VECTORS_AT_ONCE]
@@ -163,17 +170,27 @@ def _seats(nodes: DataFrame, index: MultiIndex) -> DataFrame:
                 cells = np.column_stack([cells[:, 0], cells])
                 roles = np.array([RESIDENT, NEIGHBOUR, *[VISITOR] * (cells.shape[1] - 2)], np.int32)
                 row, place = np.nonzero(cells >= cells[:, :1])
-                yield {
-                    "node": rows["node"].take(row),
-                    "kind": rows["kind"].take(row),
-                    "cell": cells[row, place],
-                    "role": roles[place],
-                }
-
-    vectors = nodes.select("node", "kind", "embedding")
-    seats = map_batches(vectors, seat, "node bigint, kind bigint, cell bigint, role int")
-    group, load = F.xxhash64("kind", "cell"), F.lit(1 / BLOCK_VECTORS)
-    return seats.select(group.alias("group"), "node", "role", load.alias("load"))
+                unfolded = rows["embedding"].value_lengths().to_numpy() == vectors.shape[1]
+                crowds = np.where(unfolded, shared.value.crowd_of(vectors), NO_CROWD)
+                found = {"crowd": crowds[row], "cell": cells[row, place], "role": roles[place]}
+                yield found | {name: rows[name].take(row) for name in carried}
+
+    carried = "node", "kind", "copies"
+    numbers = ", ".join(f"{name} bigint" for name in (*carried, "crowd", "cell"))
+    return map_batches(nodes.select(*carried, "embedding"), visit, f"{numbers}, role int")
+
+
+def _seats(visits: DataFrame, store: Store) -> DataFrame:
+    """A cell has one group for each crowd in it and one for the rest. No crowd visits itself."""
+    resides, crowd, host = F.col("role") == RESIDENT, F.col("crowd"), F.col("host")
+    hosts = store(visits.filter(resides).select("kind", "cell", crowd.alias("host")).distinct())
+    meets = F.when(resides, crowd == host).otherwise((crowd != host) | (crowd == NO_CROWD))
+    group, load = F.xxhash64("kind", "cell", "host"), F.lit(1 / BLOCK_VECTORS)
+    return (
+        salted_join(visits, hosts, ["kind", "cell"], "inner", row_id=["node"])
+        .filter(meets)
+        .select(group.alias("group"), "node", "role", load.alias("load"))
+    )
 
 
 def _cosine(threshold: float) -> Comparison:

@@ -8,15 +8,21 @@ import numpy as np
 
 KMEANS_PASSES = 12
 CALIBRATION_PAIRS = 4_000
+# Crowds are looked for around this many sample vectors, and have at least this many there.
+CROWD_PROBES = 500
+CROWD_VECTORS = 50
+NO_CROWD = -1
 
 _ROWS_AT_ONCE = 2_000
+_ROUNDING = 1e-9
 
 
 class MultiIndex:
     """A codebook for each half of a vector. A cell is a pair of codes, one from each.
 
     `visits` is how many of its nearest cells a vector must search to find the `target_recall` of
-    the neighbours that lie exactly at `threshold`; closer ones are found more often.
+    the neighbours that lie exactly at `threshold`; closer ones are found more often. `crowds` are
+    the centres of the sample's large groups of near copies.
     """
 
     def __init__(
@@ -24,8 +30,12 @@ class MultiIndex:
     ) -> None:
         random = np.random.default_rng(seed)
         self.dimensions = sample.shape[1]
-        self.codes = min(codes, len(sample))
-        self.codebooks = [_kmeans(half, self.codes, random) for half in _halves(sample)]
+        # Two vectors within half the angle of a link from one centre always link with each other.
+        self._crowd_cosine = math.sqrt((1 + threshold) / 2) + _ROUNDING
+        self.crowds = _crowd_centres(sample, self._crowd_cosine, random)
+        spread = np.vstack([sample[self.crowd_of(sample) == NO_CROWD], self.crowds])
+        self.codes = min(codes, len(spread))
+        self.codebooks = [_kmeans(half, self.codes, random) for half in _halves(spread)]
         vectors, neighbours = _borderline_pairs(sample, threshold, random)
         wanted, found = next(self.traverse(neighbours)), np.zeros(len(vectors), bool)
         for self.visits, cells in enumerate(self.traverse(vectors), 1):
@@ -33,6 +43,11 @@ class MultiIndex:
             if found.mean() >= target_recall:
                 break
 
+    def crowd_of(self, vectors: np.ndarray) -> np.ndarray:
+        """The number of the first crowd that each vector lies in, or `NO_CROWD`."""
+        inside = vectors @ self.crowds.T >= self._crowd_cosine
+        return np.column_stack([~inside.any(axis=1), inside]).argmax(axis=1) + NO_CROWD
+
     def nearest_cells(self, vectors: np.ndarray) -> np.ndarray:
         """A row for each vector with the cells that it searches, its own first."""
         return np.column_stack(list(islice(self.traverse(vectors), self.visits)))
@@ -84,6 +99,18 @@ def _kmeans(points: np.ndarray, count: int, random: np.random.Generator) -> np.n
     return centres
 
 
+def _crowd_centres(sample: np.ndarray, cosine: float, random: np.random.Generator) -> np.ndarray:
+    centres, free = np.empty((0, sample.shape[1])), np.ones(len(sample), bool)
+    for probe in random.permutation(len(sample))[:CROWD_PROBES]:
+        linked = free & (sample @ sample[probe] >= 2 * cosine**2 - 1)
+        if free[probe] and linked.sum() >= CROWD_VECTORS:
+            centre = unit_vectors(sample[linked].mean(axis=0, keepdims=True))
+            inside = free & (sample @ centre[0] >= cosine)
+            if inside.sum() >= CROWD_VECTORS:
+                centres, free = np.vstack([centres, centre]), free & ~inside
+    return centres
+
+
 def _borderline_pairs(
     sample: np.ndarray, cosine: float, random: np.random.Generator
 ) -> tuple[np.ndarray, np.ndarray]:

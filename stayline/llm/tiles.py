@@ -66,6 +66,13 @@ def verify_in_tiles(
     return map_batches(tiled, verify, "node bigint, links bigint, hub bigint")
 
 
+def links_in_cliques(members: DataFrame, clique: list[str], store: Store) -> DataFrame:
+    """As `verify_in_tiles`, for nodes that are known to link with all others of their `clique`."""
+    totals = members.groupBy(*clique).agg(F.sum("copies").alias("all"), F.min("node").alias("hub"))
+    counted = salted_join(members, store(totals), clique, "inner", row_id=["node"])
+    return counted.select("node", (F.col("all") - F.col("copies")).alias("links"), "hub")
+
+
 def with_classes(nodes: DataFrame, findings: DataFrame, store: Store) -> DataFrame:
     """Add each node's `n_links`, its own copies included, and the least `first` that it reaches."""
     findings = store(findings)
