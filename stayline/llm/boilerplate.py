@@ -9,7 +9,8 @@ What the markup itself declares, such as `nav` or `class="comments"`, is therefo
 """
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -132,27 +133,30 @@ def main_text(page: Page, nodes: dict[int, Node], threshold: float) -> str:
         for element in page.elements
         if element not in furniture
     }
-    core = max(own, key=lambda one: own[one] * (DECLARED_BONUS if one in declared else 1))
-    lineage = list(_ancestry(core))
-    region = _region(lineage)
-    if not region.tag.content and own[core] < threshold * core.chars:
+    importance = _branch_importance(own, nodes)
+    core = _core(own, declared)
+    paragraphs = (e for e in own if e is core or e.is_prose and e.parent is core)
+    if core not in declared and not any(own[e] > threshold * e.chars for e in paragraphs):
         return ""
 
-    importance = _branch_importance(own, nodes)
+    lineage = list(_ancestry(core))
+    region, towards_core = _region(lineage), {element.parent: element for element in lineage}
+    titles = (element for element in own if element.tag.name == "h1")
+    titled = _with_ancestors(t for t in titles if t in declared or not region.tag.content)
     kept, within = {None}, set()
     for element in own:
-        if element is region or element.parent in within:
+        parent = element.parent
+        if element is region or parent in within:
             within.add(element)
-        if element.parent not in kept:
+        if parent not in kept:
             continue
-        belongs = element in within or not region.tag.content
+        belongs = element in within or element in titled
+        if not belongs and not region.tag.content:
+            belongs = _continues_article(element, towards_core.get(parent))
         # The paragraphs and headings of an article stay, even those that other articles also have.
-        is_prose = element.is_plain_prose and element in within
-        is_title = element.tag.name == "h1" and element in declared
-        leads_to_core = bool(lineage) and element is lineage[-1]
-        if leads_to_core:
-            lineage.pop()
-        if leads_to_core or is_prose or is_title or belongs and importance[element] >= threshold:
+        is_prose = element in within and element.is_plain_prose
+        is_important = belongs and importance[element] >= threshold
+        if is_prose or is_important or element is towards_core.get(parent):
             kept.add(element)
     return "\n\n".join(text for element, text in page.blocks if element in kept)
 
@@ -192,12 +196,33 @@ def _ancestry(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
+def _with_ancestors(elements: Iterable[Element]) -> set[Element]:
+    found = set()
+    for element in elements:
+        found.update([*takewhile(lambda above: above not in found, _ancestry(element))])
+    return found
+
+
+def _core(own: dict[Element, float], declared: set[Element]) -> Element:
+    """The container with the most important text of its own and in its paragraphs."""
+    weights = Counter()
+    for element, weight in own.items():
+        container = element.parent if element.is_prose else element
+        weights[container] += weight * (DECLARED_BONUS if element in declared else 1)
+    return max(weights, key=weights.get)
+
+
 def _region(lineage: list[Element]) -> Element:
-    """The element that holds the article, among its main text's element and those around it."""
+    """The element that holds the article, among its core and the elements around that."""
     articles = [element for element in lineage if element.tag.name == "article"]
     declared = [element for element in lineage if element.tag.content]
-    containers = [element for element in lineage if not element.is_plain_prose]
-    return (articles[::-1] or declared or containers)[0]
+    return (articles[::-1] or declared or lineage)[0]
+
+
+def _continues_article(element: Element, beside: Element | None) -> bool:
+    """Beside a box that holds the article, one of another kind is a sidebar or a discussion."""
+    is_box = element.tag.name in ("div", "section", "td")
+    return not is_box or beside is None or element.tag.label == beside.tag.label
 
 
 def _declared_roles(page: Page) -> tuple[set[Element], set[Element]]:

@@ -81,8 +81,13 @@ class Element:
         """How the element is laid out: the kinds of its children, in order of appearance."""
         return ",".join(self.children)
 
+    @property
+    def is_prose(self) -> bool:
+        return self.tag.name in _PROSE
+
     @property
     def is_plain_prose(self) -> bool:
+        """Whether this is a paragraph, heading or the like that has no class or id."""
         return self.tag.label in _PROSE
 
 

@@ -41,6 +41,11 @@ def bare_page(seed, blocks):
             "</ul></article><section id='userComments'><article><p>long long remark</article>",
             "Title\n\nBody link\n\na\n\nb",
         ),
+        (
+            "<div class=a><h1>Title</h1></div><div class=b><p>one two<p>three four</div><h2>On</h2>"
+            "<div class=b><p>five</div><div class=c><div><p>a long remark</div><div><p>another one",
+            "Title\n\none two\n\nthree four\n\nOn\n\nfive",
+        ),
         ("<form><div class='has-sidebar'><main><p>text</main><footer>end", "text"),
         ("<table><tr><td>a<td>b<tr><td>c</table></div></p>", "a\n\nb\n\nc"),
         ("<ul><li><a href=1>only</a><li><a href=2>links</a></ul>", ""),
