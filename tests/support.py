@@ -80,10 +80,9 @@ def assert_shows(rows: DataFrame, text: str) -> None:
 def run_sql(text: str, folder: str) -> pa.Table:
     """The result of DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:
-        for name in schema.SPECS:
-            path = Path(folder, f"{name}.parquet")
+        for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+            connection.read_parquet(str(files)).create_view(path.stem)
         return connection.sql(text).to_arrow_table()
 
 
