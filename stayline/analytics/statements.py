@@ -10,6 +10,7 @@ from stayline.functions.dates import month_end, month_number, step_months
 from stayline.functions.numbers import from_hundredths, hundredths
 from stayline.operators.ordered import RunningTotal, with_ordered_columns
 from stayline.operators.orphans import with_orphan_flag
+from stayline.operators.rows import union_all
 from stayline.schema import SUCCESS
 from stayline.sources.dataset import Dataset, Records
 from stayline.sources.layout import dated, equal_to
@@ -38,8 +39,7 @@ def statements(records: Records, month: date, as_of: date) -> DataFrame:
     readings = dated(records.usage, "record_date", first, last).select(
         *_line(READING, "metric_id", "record_date"), "data_usage_gb"
     )
-    lines = bills.unionByName(payments, allowMissingColumns=True)
-    lines = lines.unionByName(readings, allowMissingColumns=True).dropna(subset="customer_id")
+    lines = union_all([bills, payments, readings]).dropna(subset="customer_id")
     known = records.customers.select("customer_id")
     flagged = with_orphan_flag(lines, known, "unknown", "source_id")
     sign = F.when(F.col("kind") == BILL, 1).when(F.col("payment_status") == SUCCESS, -1)

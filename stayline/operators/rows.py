@@ -1,7 +1,7 @@
 """Small reshaping steps: stacking results, turning columns into rows, and narrowing a scan."""
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all frames, matched by column name."""
-    return reduce(DataFrame.unionByName, frames)
+    """All rows of all frames, matched by column name. Columns that a frame lacks are null."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
 
 
 def as_rows(values: Mapping[object, Column], label_name: str, value_name: str) -> Column:

@@ -6,7 +6,7 @@ All writes carry a label made from the delivered ids, so a restart skips what is
 that the ledger holds from an earlier delivery is not decided again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, partial, reduce
@@ -25,7 +25,6 @@ from stayline.plans.warehouse import Warehouse
 from stayline.quality.rules import BROKEN_RULES, is_valid, refuse_invalid, validate
 from stayline.schema import TableSpec
 from stayline.session import run_together
-from stayline.sources.dataset import Dataset
 from stayline.sources.scratch import workspace
 from stayline.sources.versions import Table, Version, label_of
 
@@ -46,10 +45,9 @@ def load_feeds(
     A stored table that the warehouse lacks is read from `feed_dir`, and copied if it is to grow. In
     strict mode a row that would be rejected stops the run before it writes anything.
     """
-    warehouse, delivery = Warehouse(spark, warehouse_dir, feed_dir), Dataset(spark, feed_dir)
-    delivered = {spec: delivery.read(spec) for spec in feeds}
-    label = delivery_label(warehouse, delivered)
-    loads = [FeedLoad(warehouse, spec, rows, as_of, label) for spec, rows in delivered.items()]
+    warehouse = Warehouse(spark, warehouse_dir, feed_dir)
+    delivery = Delivery(warehouse, feeds)
+    loads = [FeedLoad(warehouse, feed, delivery, as_of, delivery.label) for feed in feeds]
     if strict:
         for load in loads:
             refuse_invalid(load.checked(load.distinct_rows()), load.feed)
@@ -62,16 +60,45 @@ def load_feeds(
     return loads
 
 
-def delivery_label(warehouse: Warehouse, delivered: dict[TableSpec, DataFrame]) -> str:
-    """A label that is the same whenever the same ids are delivered to the same build of a table."""
-    feeds = (spec for spec in delivered if spec.target)
-    epochs = [(spec.name, warehouse.table(spec.target).epoch()) for spec in feeds]
-    return label_of([*epochs, *_fingerprints(delivered)])
+class Delivery:
+    """Some feeds or logs in a folder, with the `sizes` and the `label` that one pass gives.
+
+    The label is the same whenever the same ids come, in any files, to the same build of a table.
+    """
+
+    def __init__(self, warehouse: Warehouse, specs: Sequence[TableSpec]) -> None:
+        self.rows = {spec: warehouse.origin.read(spec) for spec in specs}
+        hashes = union_all(
+            rows.select(F.lit(spec.name).alias("name"), F.xxhash64(spec.key).alias("hash"))
+            for spec, rows in self.rows.items()
+        )
+        checksum = F.sum(F.col("hash").cast("decimal(20,0)"))
+        summaries = hashes.groupBy("name").agg(F.count("*"), checksum).collect()
+        found = {summary.name: tuple(summary) for summary in summaries}
+        facts = [found.get(spec.name, (spec.name, 0, None)) for spec in specs]
+        epochs = [(s.name, warehouse.table(s.target).epoch()) for s in specs if s.target]
+        self.sizes = {name: size for name, size, _ in facts}
+        self.label = label_of([*epochs, *facts])
 
 
 def load_report(loads: "Sequence[FeedLoad]") -> DataFrame:
-    """One line per table that accounts for every delivered row."""
-    return union_all(load.report() for load in loads)
+    """One line per table: its size before and after, and what became of the delivered rows."""
+
+    def count(*kinds: str) -> Column:
+        return F.sum(F.when(F.col("kind").isin(*kinds), F.col("rows")).otherwise(0))
+
+    outcomes = REJECTED, SKIPPED, INSERTED
+    return (
+        union_all(tally for load in loads for tally in load.tallies())
+        .groupBy("table_name")
+        .agg(
+            count("stored").alias("rows_before"),
+            count("delivered").alias("delivered"),
+            (count("delivered") - count(*outcomes)).alias("redelivered"),
+            *(count(outcome).alias(outcome) for outcome in outcomes),
+            count("stored", "appended").alias("rows_after"),
+        )
+    )
 
 
 @dataclass
@@ -80,7 +107,7 @@ class FeedLoad:
 
     warehouse: Warehouse
     feed: TableSpec
-    delivered: DataFrame
+    delivery: Delivery
     as_of: date
     label: str
 
@@ -95,7 +122,7 @@ class FeedLoad:
         return self.warehouse.output(f"ledger/{self.feed.name}/epoch-{epoch}", ddl)
 
     def distinct_rows(self) -> DataFrame:
-        return self.delivered.dropDuplicates([self.feed.key])
+        return self.delivery.rows[self.feed].dropDuplicates([self.feed.key])
 
     def checked(self, rows: DataFrame) -> DataFrame:
         """Those of the rows that were not seen before, with the rules they break."""
@@ -140,28 +167,18 @@ class FeedLoad:
         """The rows that this run adds to the table."""
         return self.outcomes().filter(_was(INSERTED)).select(*self.feed.target.columns)
 
-    def report(self) -> DataFrame:
-        """The table's size before and after the run, and what became of the delivered rows."""
-
-        def count(rows: DataFrame) -> Column:
-            return rows.agg(F.count("*")).scalar()
-
-        target, outcomes = self.feed.target, (REJECTED, SKIPPED, INSERTED)
-        before, delivered = count(self._stored(target)), count(self.delivered)
-        appended = count(self.warehouse.table(target).read_written(self.label))
-        counts = (F.count_if(_was(outcome)).alias(outcome) for outcome in outcomes)
-        return (
-            self.outcomes()
-            .agg(F.count("*").alias("decided"), *counts)
-            .select(
-                F.lit(target.name).alias("table_name"),
-                before.alias("rows_before"),
-                delivered.alias("delivered"),
-                (delivered - F.col("decided")).alias("redelivered"),
-                *outcomes,
-                (before + appended).alias("rows_after"),
-            )
-        )
+    def tallies(self) -> Iterator[DataFrame]:
+        """Numbers of `rows` by `kind`, for `load_report` to add up."""
+        target, spark = self.feed.target, self.warehouse.spark
+        appended = self.warehouse.table(target).read_written(self.label)
+        for rows, kind, each in (
+            (self._stored(target), F.lit("stored"), 1),
+            (spark.range(0, 1, 1, 1), F.lit("delivered"), self.delivery.sizes[self.feed.name]),
+            (self.outcomes(), F.col("outcome"), 1),
+            (appended, F.lit("appended"), 1),
+        ):
+            tally = rows.select(F.lit(target.name), kind, F.lit(each))
+            yield tally.toDF("table_name", "kind", "rows")
 
     def _stored(self, spec: TableSpec) -> DataFrame:
         return self.warehouse.read(spec, before=self.label)
@@ -218,16 +235,3 @@ class FeedLoad:
 
 def _was(outcome: str) -> Column:
     return F.col("outcome") == outcome
-
-
-def _fingerprints(delivered: dict[TableSpec, DataFrame]) -> list[tuple]:
-    """One summary per feed that depends on its ids, not on its files or their order."""
-    checksums = union_all(
-        rows.select(
-            F.lit(spec.name).alias("feed"),
-            F.count("*").alias("rows"),
-            F.sum(F.xxhash64(spec.key).cast("decimal(20,0)")).alias("checksum"),
-        )
-        for spec, rows in delivered.items()
-    )
-    return [tuple(row) for row in checksums.collect()]

@@ -10,10 +10,10 @@ from stayline import schema
 from stayline.analytics import risk, views
 from stayline.analytics.billing import with_total_charges
 from stayline.analytics.value import current_status
-from stayline.plans.loads import FeedLoad, delivery_label
+from stayline.plans.loads import Delivery, FeedLoad
 from stayline.plans.updates import merged_contracts
 from stayline.plans.warehouse import Warehouse
-from stayline.schema import SUBSCRIPTION_CHANGES, SUBSCRIPTION_INTAKE, SUBSCRIPTIONS, TableSpec
+from stayline.schema import SUBSCRIPTION_CHANGES, SUBSCRIPTION_INTAKE, SUBSCRIPTIONS
 from stayline.session import run_together
 from stayline.sources.dataset import JOINT, Records
 from stayline.sources.versions import Table, label_of
@@ -34,26 +34,24 @@ def run_nightly(spark: SparkSession, input_dir: str, warehouse_dir: str, as_of:
     and what it had written never counts. A finished run only returns its result again.
     """
     warehouse = Warehouse(spark, warehouse_dir, input_dir)
-    delivered = {s: warehouse.origin.read(s) for s in (*schema.FEEDS, SUBSCRIPTION_CHANGES)}
-    run = f"{JOINT}{as_of}-{delivery_label(warehouse, delivered)}"
+    delivery = Delivery(warehouse, (*schema.FEEDS, SUBSCRIPTION_CHANGES))
+    run = f"{JOINT}{as_of}-{delivery.label}"
     label = next((name for name in warehouse.published() if name.startswith(run)), None)
     if label is None:
         warehouse.adopt_all(schema.STORED_TABLES)
         for feed in schema.FEEDS:
-            FeedLoad(warehouse, feed, delivered[feed], as_of, run).publish_abandoned_runs()
+            FeedLoad(warehouse, feed, delivery, as_of, run).publish_abandoned_runs()
         newest = ((s.name, warehouse.table(s).live()[-1].number) for s in schema.STORED_TABLES)
         label = f"{run}-{label_of(newest)}"
         with warehouse.publishing(label) as draft:
-            _apply(draft, delivered, as_of, label)
+            _apply(draft, delivery, as_of, label)
     views.publish_all(warehouse.records, as_of)
     return _standings_table(warehouse).read_written(label)
 
 
-def _apply(
-    draft: Warehouse, delivered: dict[TableSpec, DataFrame], as_of: date, label: str
-) -> None:
-    loads = {feed: FeedLoad(draft, feed, delivered[feed], as_of, label) for feed in schema.FEEDS}
-    merge = partial(merged_contracts, draft, delivered[SUBSCRIPTION_CHANGES], label)
+def _apply(draft: Warehouse, delivery: Delivery, as_of: date, label: str) -> None:
+    loads = {feed: FeedLoad(draft, feed, delivery, as_of, label) for feed in schema.FEEDS}
+    merge = partial(merged_contracts, draft, delivery.rows[SUBSCRIPTION_CHANGES], label)
     merged, *_ = run_together(draft.spark, [merge, *(load.decide for load in loads.values())])
     contracts = merged.select(*SUBSCRIPTIONS.columns).union(loads[SUBSCRIPTION_INTAKE].inserted())
     # This write takes the label, so that the load does not append the new contracts once more.

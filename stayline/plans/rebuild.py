@@ -16,6 +16,7 @@ from stayline.quality.rules import is_valid, reject_later_duplicates, validate
 from stayline.schema import TableSpec
 from stayline.session import run_together
 from stayline.sources.dataset import Dataset
+from stayline.sources.inline import inline_rows
 from stayline.sources.versions import FULL, RESET
 
 # The column whose sum stands for each table or view when two builds are compared.
@@ -46,12 +47,9 @@ def rebuild(spark: SparkSession, input_dir: str, output_dir: str, as_of: date) -
     published = views.publish_all(records, as_of)
     # The view shows a count beyond bigint as null, but the control total has room for it.
     published[views.RISK_VIEW] = risk.inflated_features(records, as_of, exact_counts=True)
-    lines = [
-        _report_line(spec.name, warehouse.read(spec), warehouse.quarantine(spec).read())
-        for spec in schema.STORED_TABLES
-    ]
-    lines += [_report_line(name, rows) for name, rows in published.items()]
-    return warehouse.store("build_report", union_all(lines))
+    tables = {spec.name: warehouse.read(spec) for spec in schema.STORED_TABLES}
+    rejected = {spec.name: warehouse.quarantine(spec).read() for spec in schema.STORED_TABLES}
+    return warehouse.store("build_report", _report(spark, tables | published, rejected))
 
 
 def _rebuild_table(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, as_of: date) -> None:
@@ -76,13 +74,22 @@ def _rebuild_table(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, as_of
             table.files.move(kept, path)
 
 
-def _report_line(name: str, rows: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
-    rejected_count = F.lit(0) if rejected is None else rejected.agg(F.count("*")).scalar()
-    control_total = money_total(F.col(CONTROL_COLUMNS[name]).cast(schema.MONEY_TOTAL))
-    totals = rows.agg(F.count("*").alias("record_count"), control_total.alias("control_total"))
-    return totals.select(
-        F.lit(name).alias("object_name"),
-        "record_count",
-        rejected_count.alias("rejected_count"),
-        "control_total",
+def _report(
+    spark: SparkSession, built: dict[str, DataFrame], rejected: dict[str, DataFrame]
+) -> DataFrame:
+    """All tables and views are stacked, so that one aggregation counts them."""
+    parts = [inline_rows(spark, zip(built), "object_name string")]
+    for name, rows in built.items():
+        value = F.col(CONTROL_COLUMNS[name]).cast(schema.MONEY_TOTAL)
+        parts.append(rows.select(F.lit(name), F.lit(1), value).toDF("object_name", "kept", "value"))
+    for name, rows in rejected.items():
+        parts.append(rows.select(F.lit(name), F.lit(1)).toDF("object_name", "rejected"))
+    return (
+        union_all(parts)
+        .groupBy("object_name")
+        .agg(
+            F.count("kept").alias("record_count"),
+            F.count("rejected").alias("rejected_count"),
+            money_total("value").alias("control_total"),
+        )
     )
