@@ -73,6 +73,13 @@ class Files:
         if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"{source} could not be moved to {target}.")
 
+    def folder_until_exit(self, purpose: str) -> str:
+        """Make a sub-folder with a new random name, which is removed when the application ends."""
+        made = f"{self._folder}/{purpose}-{uuid.uuid4().hex}"
+        self.make_folder(made)
+        self._system.deleteOnExit(self._path(made))
+        return made
+
     @contextmanager
     def temporary_folder(self) -> Iterator[str]:
         """Make a sub-folder with a new random name, and remove it when the block ends."""

@@ -37,9 +37,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once, into shared Parquet files, and read them back.
 
     The result survives the loss of any executor, and later steps see its true size and read only
-    the columns they use. The files stay, because a returned DataFrame may still depend on them.
+    the columns they use. A returned DataFrame may depend on the files, so they stay until the
+    application ends.
     """
-    return _write_and_read(rows.sparkSession, rows, work_folder(rows.sparkSession, purpose))
+    spark = rows.sparkSession
+    folder = Files(spark, shared_folder(spark)).folder_until_exit(purpose)
+    return _write_and_read(spark, rows, f"{folder}/rows")
 
 
 @contextmanager

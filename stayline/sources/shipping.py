@@ -9,7 +9,7 @@ from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 from stayline.sources.files import Files
-from stayline.sources.scratch import work_folder
+from stayline.sources.scratch import shared_folder
 
 _PACKAGE = Path(__file__).parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -27,7 +27,8 @@ def ship_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w") as archive:
         for module in _PACKAGE.rglob("*.py"):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    path = f"{work_folder(spark, 'modules')}.zip"
-    Files(spark, path).write(path, content.getvalue())
+    files = Files(spark, shared_folder(spark))
+    path = f"{files.folder_until_exit('modules')}/stayline-modules.zip"
+    files.write(path, content.getvalue())
     context.addPyFile(path)
     _supplied.add(context)
