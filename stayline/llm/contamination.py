@@ -88,15 +88,16 @@ def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[list[Item]]:
     """The distinct items, fetched in lists of at most `shard_bytes` or one item; at least one."""
     items = benchmark.select(F.col("item_id").cast("string"), "text").filter(F.col("text") != "")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    spread = items.distinct().repartition(math.ceil(total / shard_bytes))
-    shard, size = [], 0
-    for item_id, text in spread.toLocalIterator():
-        text = text.encode()
-        if shard and size + len(text) > shard_bytes:
-            yield shard
-            shard, size = [], 0
-        shard.append((item_id, text))
-        size += len(text)
+    parts, shard, size = math.ceil(total / shard_bytes), [], 0
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+    for number in range(parts):
+        for item_id, text in items.filter(part == number).distinct().collect():
+            text = text.encode()
+            if shard and size + len(text) > shard_bytes:
+                yield shard
+                shard, size = [], 0
+            shard.append((item_id, text))
+            size += len(text)
     yield shard
 
 

@@ -28,7 +28,14 @@ from stayline.llm.frames import (
     with_results,
 )
 from stayline.llm.shingles import Partition, Sets
-from stayline.llm.tiles import NEIGHBOUR, RESIDENT, VISITOR, verify_in_tiles, with_classes
+from stayline.llm.tiles import (
+    NEIGHBOUR,
+    RESIDENT,
+    VISITOR,
+    links_in_cliques,
+    verify_in_tiles,
+    with_classes,
+)
 from stayline.llm.words import CHUNK_BYTES, as_bytes, chunks
 from stayline.operators.skew import salted_join
 from stayline.sources.scratch import Store, materialize, workspace
@@ -118,7 +125,8 @@ class _Join:
             self._compare,
             store,
         )
-        classes = with_classes(sets, findings.union(self._links_in_cores(members, store)), store)
+        findings = findings.union(links_in_cliques(members.filter("core"), ["home"], store))
+        classes = with_classes(sets, findings, store)
         classes = store(classes.select(*_DIGEST, "n_links", "leader"))
         rows = rows.select("key", "size", *_DIGEST).distinct()
         return salted_join(rows, classes, _DIGEST, "inner", row_id=["key"]).select(
@@ -264,19 +272,28 @@ class _Join:
         """Each candidate's `home`, the first node of most of its lists, and its `group` there.
 
         A home with more than a block of members has two groups. The `core` is those that are close
-        enough to the home's own set to need no comparing among themselves: within half the distance
-        of a link they all link, by the triangle inequality, and within the whole of it they are at
-        least in one class.
+        enough to its most typical member to need no comparing among themselves: within half the
+        distance of a link they all link, by the triangle inequality, and within the whole of it
+        they are at least in one class.
         """
-        firsts = store(entries.groupBy(*_LIST).agg(F.min("node").alias("home")))
+        is_held = ~F.col("searching")
+        summary = F.min("node").alias("home"), F.count_if(is_held).alias("length")
+        firsts = store(entries.groupBy(*_LIST).agg(*summary))
         homes = store(
             salted_join(entries, firsts, _LIST, "inner", row_id=["node"])
             .groupBy("node")
-            .agg(F.mode("home", deterministic=True).alias("home"))
+            .agg(
+                F.mode("home", deterministic=True).alias("home"),
+                F.sum(F.when(F.col("whole") & is_held, F.col("length"))).alias("agreement"),
+            )
         )
-        crowded = homes.groupBy("home").count().filter(F.col("count") > BLOCK_SETS)
-        centres = suspects.select(F.col("node").alias("home"), F.col("shingles").alias("centre"))
-        centres = store(centres.join(crowded, "home", "left_semi"))
+        typical = (
+            homes.groupBy("home")
+            .agg(F.count("*").alias("members"), F.max(F.struct("agreement", "node")).alias("best"))
+            .filter(F.col("members") > BLOCK_SETS)
+            .select("home", "best.node")
+        )
+        centres = store(typical.join(suspects, "node").selectExpr("home", "shingles AS centre"))
         members = homes.join(suspects, "node")
         members = salted_join(members, centres, ["home"], "left", row_id=["node"])
         common = F.size(F.array_intersect("shingles", "centre")).cast("bigint")
@@ -319,10 +336,3 @@ class _Join:
         hosts, guests = (Sets.from_arrow(side["shingles"]) for side in (residents, visitors))
         common = hosts.overlaps(guests)
         return 100 * common >= self.percent * (np.add.outer(hosts.sizes, guests.sizes) - common)
-
-    def _links_in_cores(self, members: DataFrame, store: Store) -> DataFrame:
-        cores = members.filter("core")
-        totals = store(cores.groupBy("home").agg(F.sum("copies").alias("total")))
-        counted = salted_join(cores, totals, ["home"], "inner", row_id=["node"])
-        links = F.col("total") - F.col("copies")
-        return counted.select("node", links.alias("links"), F.col("home").alias("hub"))
