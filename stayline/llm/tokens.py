@@ -1,6 +1,7 @@
 """Turning texts into token ids with a `tokenizers` vocabulary file."""
 
 import os
+import re
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
@@ -19,7 +20,8 @@ CACHED_WORDS = 1 << 22
 CACHED_TOKENS = 1 << 23
 
 _ALPHABET = alphabet(WHITE_SPACE, lower=False)
-_PROBE = "It's  a\ttest,\n\n of 12 \r\n Wörter . "
+_PROBE = "It's  a\ttest,\n\n of 12 \r\n Wörter. camelCase . "
+_LATIN_END = 0x250
 
 
 def vocabulary_text(path: str | None = None) -> str:
@@ -52,10 +54,11 @@ class WordEncoder(Encoder):
         self._slots = np.zeros(CACHED_WORDS, [("hash", "u8"), ("start", "i4"), ("count", "i4")])
         self._ids = np.empty(CACHED_TOKENS, TOKEN_TYPE)
         self._used = 0
+        self._speller = _Speller(tokenizer)
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         if self._used > 0.9 * CACHED_TOKENS:
-            self.__init__(self._tokenizer)
+            self._slots[:], self._used = 0, 0
         words = Words(texts, _ALPHABET)
         places = (words.hashes & np.uint64(CACHED_WORDS - 1)).astype(np.intp)
         entries = self._slots.take(places)
@@ -70,19 +73,50 @@ class WordEncoder(Encoder):
 
     def _learn(self, words: Words, chosen: np.ndarray) -> np.ndarray:
         spelled = b" ".join(words.spelled(chosen)).decode(errors="replace").split(" ")
-        encoding = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
+        encoded = [self._speller.ids(word) for word in spelled]
         entries = np.empty(len(chosen), self._slots.dtype)
         entries["hash"] = words.hashes[chosen]
-        entries["count"] = np.bincount(np.array(encoding.word_ids, int), minlength=len(chosen))
-        entries["start"] = self._used + bounds_of(entries["count"])[:-1]
-        end = self._used + len(encoding)
+        entries["count"] = [len(ids) for ids in encoded]
+        bounds = self._used + bounds_of(entries["count"])
+        entries["start"], end = bounds[:-1], bounds[-1]
         if end > len(self._ids):
             self._ids = np.resize(self._ids, end)
-        self._ids[self._used : end] = encoding.ids
+        self._ids[self._used : end] = list(chain.from_iterable(encoded))
         self._used = end
         return entries
 
 
+class _Speller:
+    """Encodes single words, most of them without the tokenizer's costly steps before its model.
+
+    What those steps make of each Latin letter is found out once. A word of such letters, perhaps
+    before a full stop or comma, then goes straight to the model, if a probe shows that to be right.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer, self._tokenize = tokenizer, tokenizer.model.tokenize
+        self._marks = {mark: _ids(tokenizer, mark) for mark in ("", ".", ",")}
+        self._letters: dict[int, str] = {}
+        if tokenizer.normalizer and tokenizer.pre_tokenizer:
+            for letter in filter(str.isalpha, map(chr, range(_LATIN_END))):
+                normal = tokenizer.normalizer.normalize_str(letter)
+                if len(parts := tokenizer.pre_tokenizer.pre_tokenize_str(normal)) == 1:
+                    self._letters[ord(letter)] = parts[0][0]
+        letters = "".join(map(chr, self._letters))
+        self._plain = re.compile(f"([{letters}]+)([.,]?)") if letters else None
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        if any(set(content) <= {*letters, *self._marks} for content in added):
+            self._plain = None
+        if any(self.ids(word) != _ids(tokenizer, word) for word in _PROBE.split()):
+            self._plain = None
+
+    def ids(self, word: str) -> list[int]:
+        if self._plain and (plain := self._plain.fullmatch(word)):
+            tokens = self._tokenize(plain[1].translate(self._letters))
+            return [token.id for token in tokens] + self._marks[plain[2]]
+        return _ids(self._tokenizer, word)
+
+
 @lru_cache(maxsize=1)
 def encoder_for(vocabulary: str) -> Encoder:
     """The encoder of a vocabulary file's content, which a Python worker keeps between its tasks."""

@@ -21,6 +21,7 @@ ODD_TEXTS = [
     "",
     " \n",
     "x" * 3_000,
+    " ".join(f"{chr(n)} a{chr(n)}B, {chr(n)}{chr(n + 1)}. {chr(n)}.," for n in range(33, 0x320)),
 ]
 
 
@@ -70,9 +71,10 @@ def test_instruction_data_keeps_all_three_limits_and_loses_no_token(spark, encod
     rows = [(n, prose(n, n % 7), prose(5_000 + n, n % 5) or None) for n in range(4_500)]
     rows.append((4_500, prose(1, 400), prose(2, 400)))
     examples = spark.createDataFrame(rows, "doc_id bigint, text string, question string")
-    limits = Limits(tokens=128, segments=6, loss_tokens=80)
+    limits = Limits(tokens=84, segments=6, loss_tokens=53)
     pieces = pack_sequences(examples.coalesce(1), limits, prompt="question").collect()
-    assert np.mean(sequence_lengths(pieces, limits)) > 0.8 * limits.tokens
+    demands = np.array([(piece.length, 1, piece.loss_tokens) for piece in pieces])
+    assert len(sequence_lengths(pieces, limits)) < 1.05 * max(demands.sum(axis=0) / limits)
     ids, losses = defaultdict(list), defaultdict(int)
     for piece in sorted(pieces, key=lambda piece: piece.start):
         assert piece.start == len(ids[piece.doc_id])
