@@ -25,6 +25,8 @@ END_ID = 2
 POOL_PIECES = 2_000
 # A pool is packed a second way only if it takes this much more than the fewest sequences possible.
 TOLERATED_WASTE = 0.01
+# That way goes by direction, and takes size into account only to this power.
+SIZE_PREFERENCE = 0.1
 SEQUENCES_PER_TASK = 2**32
 
 _PIECE_COLUMNS = (
@@ -101,7 +103,7 @@ def dot_product_packing(demands: np.ndarray, limits: Limits) -> list[list[int]]:
     """The row numbers in each bin, for one row of demands per item. Every item must fit a bin.
 
     The plain dot product takes large items first, which is best while one limit binds. Where
-    several do, it leaves only small items for the last bins, so directions alone are tried as well.
+    several do, it leaves only small items for the last bins, so going by direction is tried too.
     """
     capacity = np.array(limits, float)
     shares = demands / capacity
@@ -110,8 +112,9 @@ def dot_product_packing(demands: np.ndarray, limits: Limits) -> list[list[int]]:
     by_size = _fill_bins(demands, weighted, capacity)
     if len(by_size) <= shares.sum(axis=0).max() * (1 + TOLERATED_WASTE) + 1:
         return by_size
-    directions = weighted / np.sqrt((weighted * shares).sum(axis=1, keepdims=True))
-    return min(by_size, _fill_bins(demands, directions, capacity), key=len)
+    sizes = np.sqrt((weighted * shares).sum(axis=1, keepdims=True))
+    by_direction = _fill_bins(demands, weighted / sizes ** (1 - SIZE_PREFERENCE), capacity)
+    return min(by_size, by_direction, key=len)
 
 
 def _fill_bins(demands: np.ndarray, vectors: np.ndarray, capacity: np.ndarray) -> list[list[int]]:
