@@ -19,11 +19,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from stayline.llm.dom import Element, Page
-from stayline.llm.frames import map_batches, over_all_cores, unused_name
+from stayline.llm.frames import map_batches, over_all_cores, prepare_workers, unused_name
 from stayline.llm.words import as_bytes, chunks
 from stayline.operators.skew import salted_join
 from stayline.sources.scratch import materialize, workspace
-from stayline.sources.shipping import ship_package
 
 # A branch goes if it is less than this important, measured against the site's main content.
 THRESHOLD = 0.3
@@ -98,7 +97,7 @@ def extract_main_text(
     text. A page whose url is null or names no host is judged by its markup alone. Unclosed and
     stray tags are tolerated at any depth, and repeated rows get the same text.
     """
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     trees = site_style_trees(pages) if trees is None else trees
     host, tree = unused_name(), unused_name()
 

@@ -18,10 +18,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from stayline.llm.arrays import run_bounds
 from stayline.llm.automaton import SuffixAutomaton
-from stayline.llm.frames import over_all_cores, row_key, with_fields, with_results
+from stayline.llm.frames import over_all_cores, prepare_workers, row_key, with_fields, with_results
 from stayline.llm.words import Words, alphabet, as_bytes, chunks
 from stayline.sources.scratch import materialize
-from stayline.sources.shipping import ship_package
 
 WINDOW = 13
 COVERAGE_PCT = 5
@@ -132,7 +131,7 @@ class _Shard:
 
 def _matches(documents: DataFrame, shard: _Shard) -> Column:
     """The `_RESULT` of each document, from this shard and the hits that it has already."""
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(shard)
 
     def match_benchmark(texts: pa.Array, spans: pa.Array, item_ids: pa.Array) -> pa.Array:

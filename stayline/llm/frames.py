@@ -20,6 +20,10 @@ LEAST_BYTES_PER_TASK = 512 * 1024
 # A stratum's draw aims at this many rows at least, so that a few huge rows still give a sample.
 LEAST_DRAWN_ROWS = 50
 MAX_STRATA = 1_000
+# An Arrow batch is held several times over, outside the heap, and by default may have 64 MB.
+BATCH_BYTES = 4 * 1024 * 1024
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def row_key() -> Column:
@@ -70,11 +74,18 @@ def over_all_cores(rows: DataFrame, row_id: str = "doc_id") -> DataFrame:
     return rows.repartition(tasks, row_id) if tasks > 1 and size < split else rows
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the package to the Python workers, and by default keep their batches small."""
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def text_function(
     spark: SparkSession, function: Callable[[list[bytes]], pa.Array], returns: str
 ) -> Callable[[Column | str], Column]:
     """A column function that hands `function` the texts in chunks, as UTF-8 and never null."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     def apply_to_texts(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(as_bytes(texts[chunk])) for chunk in chunks(texts)])
@@ -86,7 +97,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], returns: str
 ) -> DataFrame:
     """`mapInArrow` for a function that yields dicts of columns, which get the declared types."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     declared = DataType.fromDDL(returns)
     schema = to_arrow_schema(declared)
 

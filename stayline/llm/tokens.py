@@ -15,8 +15,8 @@ from stayline.llm.words import WHITE_SPACE, Words, alphabet
 TOKEN_TYPE = np.dtype("<u4")
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
-# A Python worker remembers at most this many words and token ids, in about 100 MB.
-CACHED_WORDS = 1 << 22
+# A Python worker remembers at most this many words and token ids, in 64 MB.
+CACHED_WORDS = 1 << 21
 CACHED_TOKENS = 1 << 23
 
 _ALPHABET = alphabet(WHITE_SPACE, lower=False)

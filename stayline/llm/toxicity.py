@@ -22,7 +22,7 @@ from stayline.sources.scratch import workspace
 TOXIC_FROM = 0.5
 MAX_EXAMPLES = 30_000
 # One task fits about this much text, and holds its features in about five times the space.
-SHARD_BYTES = 16 * 1024 * 1024
+SHARD_BYTES = 8 * 1024 * 1024
 
 # The size of the hash space, which also bounds the broadcast model.
 FEATURE_BITS = 22
@@ -54,7 +54,7 @@ class Ftrl(NamedTuple):
 
     def fit(self, examples: list[tuple[np.ndarray, np.ndarray, int]]) -> "ToxicityModel":
         """Learn from the distinct features, their values and the label of one example at a time."""
-        z, n = np.zeros((2, _BIAS + 1))
+        z, n = np.zeros((2, _BIAS + 1), np.float32)
         for features, values, label in examples * self.epochs:
             old_z, old_n = z[features], n[features]
             weights = self.weights(old_z, old_n)
