@@ -73,8 +73,11 @@ def test_instruction_data_keeps_all_three_limits_and_loses_no_token(spark, encod
     examples = spark.createDataFrame(rows, "doc_id bigint, text string, question string")
     limits = Limits(tokens=84, segments=6, loss_tokens=53)
     pieces = pack_sequences(examples.coalesce(1), limits, prompt="question").collect()
-    demands = np.array([(piece.length, 1, piece.loss_tokens) for piece in pieces])
-    assert len(sequence_lengths(pieces, limits)) < 1.05 * max(demands.sum(axis=0) / limits)
+    shares = np.array([(piece.length, 1, piece.loss_tokens) for piece in pieces]) / limits
+    # A piece that exhausts a limit leaves no room for a whole example beside it.
+    alone = (shares == 1).any(axis=1)
+    fewest = alone.sum() + shares[~alone].sum(axis=0).max()
+    assert len(sequence_lengths(pieces, limits)) < 1.05 * fewest
     ids, losses = defaultdict(list), defaultdict(int)
     for piece in sorted(pieces, key=lambda piece: piece.start):
         assert piece.start == len(ids[piece.doc_id])
