@@ -114,11 +114,10 @@ def test_positions_have_no_gaps_and_need_no_single_task(many_skewed):
 
 def test_rows_that_are_left_out_leave_no_gaps(spark, configure):
     configure("spark.sql.adaptive.enabled", "false")
-    # Whole ranges at the start hold no row that counts.
-    counts = F.expr("id >= 500 AND id % 2 = 0")
-    ranges = sorted_ranges(spark.range(1_000).repartition(3), ["id"], only=counts)
+    rows = spark.range(1_000).repartition(3)
+    ranges = sorted_ranges(rows.filter("id >= 500 AND id % 2 = 0"), ["id"])
     expected = {n: place for place, n in enumerate(range(500, 1_000, 2), 1)}
-    numbered = positions(materialize(ranges, "example"), "position")
+    numbered = rows.join(positions(materialize(ranges, "example"), "position"), "id", "left")
     assert tuples(numbered) == [(n, expected.get(n)) for n in range(1_000)]
 
 
