@@ -235,7 +235,7 @@ def _declared_roles(page: Page) -> tuple[set[Element], set[Element]]:
         if is_title or element.tag.name == "main" or element in wrappers:
             wrappers.add(element.parent)
     for element in page.elements:
-        excused = element in wrappers or element.tag.heading and element in declared
+        excused = element in wrappers or element.tag.header and element in declared
         if element.parent in furniture or element.tag.furniture and not excused:
             furniture.add(element)
     return furniture, declared

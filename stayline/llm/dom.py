@@ -12,7 +12,8 @@ from xxhash import xxh3_64_intdigest
 _UNSEEN = "script|style|title|textarea|noscript|template|iframe"
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _FRAME = {"html", "head", "body", "hr"}
-_PROSE = set("p h1 h2 h3 h4 h5 h6 li dt dd tr pre blockquote figcaption caption summary".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | set("p li dt dd tr pre blockquote figcaption caption summary".split())
 _FURNITURE = set("nav menu header footer aside form dialog button select svg object".split())
 _BLOCKS = _PROSE | set(
     "address article aside center details dialog div dl fieldset figure footer form header hgroup "
@@ -57,7 +58,7 @@ class Tag(NamedTuple):
     name: str
     label: str
     furniture: bool
-    heading: bool
+    header: bool
     content: bool
 
 
@@ -164,7 +165,9 @@ def _decoded(text: str) -> str:
 @lru_cache(maxsize=4096)
 def _read_tag(name: str, attributes: str) -> Tag:
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-    given = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
+    # A heading's id is made from its text, and says nothing about the part that it plays.
+    naming = ("class", "role") if name in _HEADINGS else ("class", "id", "role")
+    given = " ".join(values.get(key, "") for key in naming).split()
     names = [[word.lower() for word in _NAME_WORD.findall(one)] for one in given]
     roles = {word for words in names if _DESCRIBING_WORDS.isdisjoint(words) for word in words}
     roles = roles & _FURNITURE_WORDS | {name} & _FURNITURE
@@ -173,7 +176,7 @@ def _read_tag(name: str, attributes: str) -> Tag:
     return Tag(
         name,
         label=".".join([name, *sorted("-".join(words) for words in names)]),
-        furniture=bool(roles),
-        heading=roles == {"header"},
+        furniture=bool(roles) and name != "main",
+        header=roles == {"header"},
         content=name in ("article", "main") or values.get("role") in ("article", "main"),
     )

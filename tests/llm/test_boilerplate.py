@@ -47,6 +47,7 @@ def bare_page(seed, blocks):
             "Title\n\none two\n\nthree four\n\nOn\n\nfive",
         ),
         ("<form><div class='has-sidebar'><main><p>text</main><footer>end", "text"),
+        ("<main class='sidebar-left'><h2 id='social-life'>Social life</h2>", "Social life"),
         ("<table><tr><td>a<td>b<tr><td>c</table></div></p>", "a\n\nb\n\nc"),
         ("<ul><li><a href=1>only</a><li><a href=2>links</a></ul>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
