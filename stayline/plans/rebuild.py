@@ -15,7 +15,7 @@ from stayline.plans.warehouse import Warehouse
 from stayline.quality.rules import is_valid, reject_later_duplicates, validate
 from stayline.schema import TableSpec
 from stayline.session import run_together
-from stayline.sources.dataset import Dataset
+from stayline.sources.dataset import Dataset, Records
 from stayline.sources.inline import inline_rows
 from stayline.sources.versions import FULL, RESET
 
@@ -43,11 +43,12 @@ def rebuild(spark: SparkSession, input_dir: str, output_dir: str, as_of: date) -
     for generation in schema.GENERATIONS:
         steps = [partial(_rebuild_table, warehouse, s, source.read(s), as_of) for s in generation]
         run_together(spark, steps)
-    records = warehouse.records
+    names = (spec.name for spec in schema.STORED_TABLES)
+    tables = dict(zip(names, warehouse.scan_together(schema.STORED_TABLES)))
+    records = Records(*(tables[spec.name] for spec in schema.GROWING_TABLES))
     published = views.publish_all(records, as_of)
     # The view shows a count beyond bigint as null, but the control total has room for it.
     published[views.RISK_VIEW] = risk.inflated_features(records, as_of, exact_counts=True)
-    tables = {spec.name: warehouse.read(spec) for spec in schema.STORED_TABLES}
     rejected = {spec.name: warehouse.quarantine(spec).read() for spec in schema.STORED_TABLES}
     return warehouse.store("build_report", _report(spark, tables | published, rejected))
 

@@ -33,27 +33,26 @@ def backlog(
     is itself one file can neither grow nor give several batches, and is cut up in `job_folder`. A
     source that was replaced by another is refused, since its rows would count a second time.
     """
+    plain, table = data.plain_path(spec), data.table(spec)
+    sources = [plain] if plain else [version.path for version in table.live()]
+    size, is_file = sum(map(data.files.size, sources)), data.files.is_file(sources[0])
+    label = label_of(data.files.facts(plain) if is_file else sources[:1])
     record = VersionedFolder(data.spark, f"{job_folder}/backlog/{spec.name}")
-    plain = data.plain_path(spec)
-    versions = [] if plain else [version.path for version in data.table(spec).live()]
-    is_file = bool(plain) and data.files.is_file(plain)
-    label = label_of(data.files.facts(plain) if is_file else [plain or versions[0]])
-    if record.exists() and not record.find(label):
-        raise ValueError(f"{record.folder} holds another backlog; use a new output folder.")
     if not record.exists():
         with record.new_version(label=label) as folder:
             if is_file:
-                pieces = max(math.ceil(data.files.size(plain) / batch_bytes), LEAST_BATCHES)
-                _cut_up(data.read(spec), pieces, folder)
+                _cut_up(data.read(spec), max(math.ceil(size / batch_bytes), LEAST_BATCHES), folder)
+    elif not record.find(label):
+        raise ValueError(f"{record.folder} holds another backlog; use a new output folder.")
     if is_file:
-        return arriving_files(data.spark, record.latest_path(), spec, batch_bytes=1)
+        plain = record.latest_path()
+        size = record.files.size(plain)
 
-    size = sum(map(data.files.size, versions or [plain]))
     batch_bytes = min(batch_bytes, size // LEAST_BATCHES + 1)
     if plain:
         return arriving_files(data.spark, plain, spec, batch_bytes)
-    names = ",".join(path.rpartition("/")[2] for path in versions)
-    committed = f"{literal_glob(data.table(spec).folder)}/{{{names}}}"
+    names = ",".join(path.rpartition("/")[2] for path in sources)
+    committed = f"{literal_glob(table.folder)}/{{{names}}}"
     return arriving_files(data.spark, committed, spec, batch_bytes, recursiveFileLookup=True)
 
 
