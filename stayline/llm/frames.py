@@ -1,5 +1,7 @@
 """The DataFrame steps that several operators share: row keys, batch functions and samples."""
 
+import ctypes
+import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -102,12 +104,21 @@ def map_batches(
     schema = to_arrow_schema(declared)
 
     def apply_to_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _return_free_memory()
         for columns in function(batches):
             yield pa.record_batch(columns, schema)
+        _return_free_memory()
 
     return rows.mapInArrow(apply_to_batches, declared)
 
 
+def _return_free_memory() -> None:
+    """A Python worker outlives its tasks, and its allocators would keep the most any has needed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def whole_groups(
     batches: Iterable[pa.RecordBatch], *keys: str
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stayline.llm.frames import map_batches, over_all_cores
-from stayline.llm.tokens import TOKEN_TYPE, Encoder, encoder_for, vocabulary_text
+from stayline.llm.tokens import TOKEN_TYPE, Encoder, Vocabulary
 from stayline.llm.words import as_bytes, chunks
 
 END_ID = 2
@@ -75,10 +75,10 @@ def pack_sequences(
     """
     if min(limits) < 1:
         raise ValueError(f"Every limit must be at least 1: {limits}")
-    shared = examples.sparkSession.sparkContext.broadcast(vocabulary_text(vocabulary))
+    shared = examples.sparkSession.sparkContext.broadcast(Vocabulary(vocabulary))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        pieces = _pieces(batches, encoder_for(shared.value), limits, end_id)
+        pieces = _pieces(batches, shared.value.encoder, limits, end_id)
         first_id = TaskContext.get().partitionId() * SEQUENCES_PER_TASK
         for sequences in _pack_pools(pieces, limits):
             yield _placed(sequences, first_id)

@@ -2,7 +2,7 @@
 
 import os
 import re
-from functools import lru_cache
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -24,12 +24,29 @@ _PROBE = "It's  a\ttest,\n\n of 12 \r\n Wörter. camelCase . "
 _LATIN_END = 0x250
 
 
-def vocabulary_text(path: str | None = None) -> str:
-    """The content of a vocabulary file, by default that in the folder named by `TOKENIZER_DIR`."""
-    if path is None and "TOKENIZER_DIR" not in os.environ:
-        raise ValueError("Give the path of a vocabulary file, or set TOKENIZER_DIR.")
-    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
-    return file.read_text(encoding="utf-8")
+class Vocabulary:
+    """The content of a vocabulary file, by default that in the folder named by `TOKENIZER_DIR`.
+
+    As a broadcast it keeps its `encoder` in a Python worker until the worker turns to another job.
+    """
+
+    def __init__(self, path: str | None = None) -> None:
+        if path is None and "TOKENIZER_DIR" not in os.environ:
+            raise ValueError("Give the path of a vocabulary file, or set TOKENIZER_DIR.")
+        file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
+        self.content = file.read_bytes()
+
+    def tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_buffer(self.content)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def encoder(self) -> "Encoder":
+        tokenizer = self.tokenizer()
+        by_word = list(chain.from_iterable(_ids(tokenizer, word) for word in _PROBE.split()))
+        return WordEncoder(tokenizer) if by_word == _ids(tokenizer, _PROBE) else Encoder(tokenizer)
 
 
 class Encoder:
@@ -117,15 +134,5 @@ class _Speller:
         return _ids(self._tokenizer, word)
 
 
-@lru_cache(maxsize=1)
-def encoder_for(vocabulary: str) -> Encoder:
-    """The encoder of a vocabulary file's content, which a Python worker keeps between its tasks."""
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    by_word = list(chain.from_iterable(_ids(tokenizer, word) for word in _PROBE.split()))
-    return WordEncoder(tokenizer) if by_word == _ids(tokenizer, _PROBE) else Encoder(tokenizer)
-
-
 def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
     return tokenizer.encode(text, add_special_tokens=False).ids

@@ -62,7 +62,7 @@ class Ftrl(NamedTuple):
             n[features] = new_n = old_n + gradients**2
             pull = (np.sqrt(new_n) - np.sqrt(old_n)) / self.alpha
             z[features] = old_z + gradients - pull * weights
-        used = np.flatnonzero(np.abs(z) > self.l1)
+        used = np.flatnonzero((z > self.l1) | (z < -self.l1))
         return ToxicityModel(used, self.weights(z[used], n[used]))
 
 

@@ -7,12 +7,11 @@ from zlib import crc32
 
 import numpy as np
 import pytest
-from tokenizers import Tokenizer
 
 from stayline.llm import tokens
 from stayline.llm.packing import END_ID, Limits, dot_product_packing, pack_sequences
 from stayline.llm.queries import packed_sequences
-from stayline.llm.tokens import WordEncoder, encoder_for, vocabulary_text
+from stayline.llm.tokens import Vocabulary
 from tests.llm.corpora import as_documents, odd_rows, prose, read_rows
 
 ODD_TEXTS = [
@@ -27,7 +26,7 @@ ODD_TEXTS = [
 
 @pytest.fixture(scope="module")
 def encode():
-    tokenizer = Tokenizer.from_str(vocabulary_text())
+    tokenizer = Vocabulary().tokenizer()
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -48,7 +47,7 @@ def sequence_lengths(pieces, limits):
 def test_remembered_words_give_the_tokenizers_own_ids(encode, monkeypatch):
     monkeypatch.setattr(tokens, "CACHED_WORDS", 64)
     monkeypatch.setattr(tokens, "CACHED_TOKENS", 4_000)
-    encoder = WordEncoder(Tokenizer.from_str(vocabulary_text()))
+    encoder = Vocabulary().encoder
     for seed in range(12):
         texts = [prose(seed, 200 * seed, vocabulary=2_000), *ODD_TEXTS]
         encoded = encoder.encode([text.encode() for text in texts])
@@ -56,9 +55,9 @@ def test_remembered_words_give_the_tokenizers_own_ids(encode, monkeypatch):
 
 
 def test_a_vocabulary_that_keeps_white_space_is_given_whole_texts():
-    vocabulary = vocabulary_text(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
-    (ids,) = encoder_for(vocabulary).encode([ODD_TEXTS[0].encode()])
-    assert Tokenizer.from_str(vocabulary).decode(ids.tolist()) == ODD_TEXTS[0]
+    vocabulary = Vocabulary(str(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")))
+    (ids,) = vocabulary.encoder.encode([ODD_TEXTS[0].encode()])
+    assert vocabulary.tokenizer().decode(ids.tolist()) == ODD_TEXTS[0]
 
 
 def test_items_that_strain_different_limits_share_a_bin():
