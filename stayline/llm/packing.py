@@ -8,6 +8,7 @@ Each task tokenizes and packs its own rows through a pool of bounded size, so no
 """
 
 from collections.abc import Iterable, Iterator
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +30,7 @@ TOLERATED_WASTE = 0.01
 SIZE_PREFERENCE = 0.1
 SEQUENCES_PER_TASK = 2**32
 
+_SEQUENCES_PER_BATCH = 64
 _PIECE_COLUMNS = (
     "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
     "loss_tokens bigint, token_ids binary"
@@ -80,7 +82,8 @@ def pack_sequences(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         pieces = _pieces(batches, shared.value.encoder, limits, end_id)
         first_id = TaskContext.get().partitionId() * SEQUENCES_PER_TASK
-        for sequences in _pack_pools(pieces, limits):
+        packed = chain.from_iterable(_pack_pools(pieces, limits))
+        while sequences := list(islice(packed, _SEQUENCES_PER_BATCH)):
             yield _placed(sequences, first_id)
             first_id += len(sequences)
 

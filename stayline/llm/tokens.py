@@ -15,8 +15,8 @@ from stayline.llm.words import WHITE_SPACE, Words, alphabet
 TOKEN_TYPE = np.dtype("<u4")
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
-# A Python worker remembers at most this many words and token ids, in 64 MB.
-CACHED_WORDS = 1 << 21
+# A Python worker remembers at most this many words and token ids, in 32 to 48 MB.
+CACHED_WORDS = 1 << 20
 CACHED_TOKENS = 1 << 23
 
 _ALPHABET = alphabet(WHITE_SPACE, lower=False)
@@ -69,7 +69,7 @@ class WordEncoder(Encoder):
     def __init__(self, tokenizer: Tokenizer) -> None:
         super().__init__(tokenizer)
         self._slots = np.zeros(CACHED_WORDS, [("hash", "u8"), ("start", "i4"), ("count", "i4")])
-        self._ids = np.empty(CACHED_TOKENS, TOKEN_TYPE)
+        self._ids = np.empty(CACHED_TOKENS, np.min_scalar_type(tokenizer.get_vocab_size()))
         self._used = 0
         self._speller = _Speller(tokenizer)
 
@@ -85,7 +85,7 @@ class WordEncoder(Encoder):
             learned = self._learn(words, unknown[first])
             self._slots[places[unknown[first]]] = learned
             entries[unknown] = learned[same]
-        ids = self._ids.take(ranges(entries["start"], entries["count"]))
+        ids = self._ids.take(ranges(entries["start"], entries["count"])).astype(TOKEN_TYPE)
         return np.split(ids, bounds_of(entries["count"])[words.bounds[1:-1]])
 
     def _learn(self, words: Words, chosen: np.ndarray) -> np.ndarray:

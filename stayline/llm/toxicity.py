@@ -56,7 +56,7 @@ class Ftrl(NamedTuple):
         """Learn from the distinct features, their values and the label of one example at a time."""
         z, n = np.zeros((2, _BIAS + 1), np.float32)
         for features, values, label in examples * self.epochs:
-            old_z, old_n = z[features], n[features]
+            old_z, old_n, values = z[features], n[features], values.astype(np.float32)
             weights = self.weights(old_z, old_n)
             gradients = (_sigmoid((weights * values).sum()) - label) * values
             n[features] = new_n = old_n + gradients**2
@@ -171,7 +171,7 @@ def _examples(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray, i
         cuts = run_bounds(rows)[1:-1]
         yield from zip(
             np.split(features.astype(np.int32), cuts),
-            np.split(values.astype(np.float32), cuts),
+            np.split(values.astype(np.float16), cuts),
             batch["toxic"][chunk].to_pylist(),
         )
 

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from stayline.llm.arrays import bounds_of, hash_spans, owners_of, slices_by_size
 
 # Tasks work on about this much text at a time, which bounds their memory and suits the CPU's cache.
-CHUNK_BYTES = 512 * 1024
+CHUNK_BYTES = 256 * 1024
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
