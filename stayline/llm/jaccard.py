@@ -89,13 +89,13 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each class of `jaccard_classes`, that of the smallest id, unchanged."""
     join = _Join(Partition(similarity_pct), shingle_words, count_links=False)
-    verdict = unused_name()
+    stays = unused_name()
     with workspace(documents.sparkSession) as store:
         linked = join.classes(documents, store).filter(F.col("n_links") > 0)
-        verdicts = materialize(linked.select("key", F.col("kept").alias(verdict)), "near-copies")
-    judged = with_results(documents, verdicts)
-    leaders = judged.filter(verdict).dropDuplicates(["doc_id", "text"])
-    return judged.filter(F.col(verdict).isNull()).union(leaders).drop(verdict)
+        choices = materialize(linked.select("key", F.col("kept").alias(stays)), "near-copies")
+    judged = with_results(documents, choices)
+    leaders = judged.filter(stays).dropDuplicates(["doc_id", "text"])
+    return judged.filter(F.col(stays).isNull()).union(leaders).drop(stays)
 
 
 class _Join:

@@ -1,7 +1,7 @@
 """Removing lines that recur across documents, in DataFrame functions alone.
 
 Lines travel as 128-bit hashes. These are range-partitioned and sorted by document and position, so
-that each line's first occurrence streams past before its repeats. The verdicts come back as one
+that each line's first occurrence streams past before its repeats. The results come back as one
 compressed bitmap per document, and the texts move only when a bitmap is applied.
 """
 

@@ -37,7 +37,7 @@ def occurrences(words, windows):
                 yield start, start + size, item_id
 
 
-def verdicts(rows, items):
+def by_lookup(rows, items):
     windows = windows_of([(item_id, words_of(text)) for item_id, text in items], 13)
     for doc_id, text in rows:
         words = words_of(text)
@@ -75,7 +75,7 @@ def test_hits_are_the_same_with_one_shard_or_several(spark, shard_bytes):
     benchmark = spark.createDataFrame(items, ITEM_COLUMNS)
     result = find_contamination(as_documents(spark, rows), benchmark, shard_bytes=shard_bytes)
     columns = "doc_id", "n_words", "n_hit", "item_ids", "contaminated"
-    assert tuples(result, *columns) == in_order(verdicts(rows, items))
+    assert tuples(result, *columns) == in_order(by_lookup(rows, items))
 
 
 def test_hit_spans_are_cut_out_of_the_text(spark):
@@ -96,8 +96,8 @@ def test_no_documents_or_no_benchmark(spark):
 def test_the_query_on_realistic_documents(spark, sample):
     rows = read_rows(sample, "documents", "doc_id", "text")
     expected = [
-        (doc_id, words, hit, len(ids), sha256(",".join(ids).encode()).hexdigest(), verdict)
-        for doc_id, words, hit, ids, verdict in verdicts(
+        (doc_id, words, hit, len(ids), sha256(",".join(ids).encode()).hexdigest(), flagged)
+        for doc_id, words, hit, ids, flagged in by_lookup(
             rows, read_rows(sample, "benchmark", "item_id", "text")
         )
     ]
