@@ -2,10 +2,20 @@
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from typing import NamedTuple
 
 ROOT = 0
 
 
+class Occurrence(NamedTuple):
+    """A window among some words. It closes a passage of `matched` words of an item that has it."""
+
+    start: int
+    end: int
+    state: int
+    matched: int
+
+
 class SuffixAutomaton:
     """Accepts every run of consecutive words of any item, with under two states per item word.
 
@@ -43,13 +53,14 @@ class SuffixAutomaton:
                 state, length = self._next[state][word], length + 1
             yield state, length
 
-    def occurrences(self, words: Iterable[bytes]) -> Iterator[tuple[int, int, int]]:
-        """The start, exclusive end and state of every window among the words."""
+    def occurrences(self, words: Iterable[bytes]) -> Iterator[Occurrence]:
+        """Every window among the words, by its exclusive end."""
         for end, (state, matched) in enumerate(self.longest_matches(words), 1):
             while (state := self._nearest[state]) != ROOT:
                 length = min(self._longest[state], self.window)
                 if length <= matched:
-                    yield end - length, end, state
+                    passage = matched if length == self.window else length
+                    yield Occurrence(end - length, end, state, passage)
                 state = self._link[state]
 
     def _window_states(self, words: Sequence[bytes]) -> Iterator[int]:

@@ -2,25 +2,29 @@
 
 The benchmark's items become a suffix automaton, which is broadcast. Each document's words stream
 through it, so the corpus is read once and not shuffled. A benchmark that is too large for one
-broadcast is cut into shards, and the corpus is read once for each.
+broadcast is cut into shards. One more pass then sifts out the documents that can hold a window of
+any item, and the further shards see only those, so the corpus is never read more than twice.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 from string import ascii_letters, digits
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from stayline.llm.arrays import run_bounds
 from stayline.llm.automaton import SuffixAutomaton
 from stayline.llm.frames import over_all_cores, prepare_workers, row_key, with_fields, with_results
+from stayline.llm.sieve import SIEVE_BYTES, build_sieve, sift
 from stayline.llm.words import Words, alphabet, as_bytes, chunks
-from stayline.sources.scratch import materialize
+from stayline.operators.rows import union_all
+from stayline.sources.scratch import materialize, workspace
 
 WINDOW = 13
 COVERAGE_PCT = 5
@@ -33,13 +37,17 @@ _RESULT = pa.struct(
     {
         "n_words": pa.int64(),
         "n_hit": pa.int64(),
+        "longest_match": pa.int64(),
         "hit_spans": pa.list_(_SPAN),
         "item_ids": pa.list_(pa.string()),
         "clean_text": pa.string(),
     }
 )
+# What other shards have found in a document, and the last one adds to.
+_FINDINGS = "hit_spans", "item_ids", "longest_match"
 
 Item = tuple[str | None, bytes]
+Span = tuple[int, int]
 
 
 def find_contamination(
@@ -48,32 +56,31 @@ def find_contamination(
     window: int = WINDOW,
     coverage_pct: int = COVERAGE_PCT,
     shard_bytes: int = SHARD_BYTES,
+    sieve_bytes: int = SIEVE_BYTES,
 ) -> DataFrame:
     """Match the documents with `benchmark`, a table of `item_id` and `text`, and add what is found.
 
     Words are runs of ASCII letters, digits and all non-ASCII characters, with A-Z in lower case. A
     word is hit if it lies in `window` consecutive words of an item, or in the whole of a shorter
     item. Added are `n_words`, `n_hit`, `hit_spans` (maximal runs of hit words, end exclusive),
-    `item_ids` (as sorted strings), `clean_text` (the text without the spans) and `contaminated`,
-    which tells that hits cover at least `coverage_pct` of the words.
+    `longest_match` (the most consecutive words that one item hits as one passage), `item_ids` (as
+    sorted strings), `clean_text` (the text without the spans) and `contaminated`, which tells that
+    hits cover at least `coverage_pct` of the words. The two sizes bound what is broadcast, and have
+    no effect on the result.
 
     Null and empty texts have no words, and are never contaminated. Each row is judged alone, so ids
     may be null or repeated. Items without words are ignored, those that share an id are listed
     once, and one without an id gives hits but is not listed.
     """
     documents = over_all_cores(documents)
-    no_hits = {
-        name: F.lit(None).cast(from_arrow_type(_RESULT[name].type))
-        for name in ("hit_spans", "item_ids")
-    }
-    matched = None
-    for items in _shards(benchmark, shard_bytes):
-        if matched is None:
-            known = documents.withColumns(no_hits)
-        else:
-            hits = matched.filter(F.col("n_hit") > 0).select(row_key().alias("key"), *no_hits)
-            known = with_results(documents, materialize(hits.distinct(), "benchmark-hits"))
-        matched = with_fields(known, _matches(known, _Shard(items, window)))
+    items = benchmark.select(F.col("item_id").cast("string"), "text").filter(F.col("text") != "")
+    shards = _shards(items, shard_bytes)
+    first, known = next(shards), _without_findings(documents)
+    if second := next(shards, None):
+        sieve = build_sieve(items, window, _ALPHABET, sieve_bytes)
+        suspects = sift(documents.select("doc_id", "text"), sieve)
+        known = with_results(documents, _findings(suspects, chain([second], shards), window))
+    matched = _with_matches(known, _Shard(first, window))
     covered = 100 * F.col("n_hit") >= coverage_pct * F.col("n_words")
     return matched.withColumns(
         {
@@ -83,9 +90,28 @@ def find_contamination(
     )
 
 
-def _shards(benchmark: DataFrame, shard_bytes: int) -> Iterator[list[Item]]:
+def _without_findings(documents: DataFrame) -> DataFrame:
+    types = {name: from_arrow_type(_RESULT[name].type) for name in _FINDINGS}
+    return documents.withColumns({name: F.lit(None).cast(types[name]) for name in _FINDINGS})
+
+
+def _findings(suspects: DataFrame, shards: Iterable[list[Item]], window: int) -> DataFrame:
+    """The `_FINDINGS` of all these shards, in one row for each `key` that has any."""
+    with workspace(suspects.sparkSession) as store:
+        texts, hits = _without_findings(store(suspects.distinct())), []
+        for items in shards:
+            matched = _with_matches(texts, _Shard(items, window)).filter(F.col("n_hit") > 0)
+            hits.append(store(matched.select(row_key().alias("key"), *_FINDINGS)))
+        gathered = (
+            F.flatten(F.collect_list("hit_spans")).alias("hit_spans"),
+            F.flatten(F.collect_list("item_ids")).alias("item_ids"),
+            F.max("longest_match").alias("longest_match"),
+        )
+        return materialize(union_all(hits).groupBy("key").agg(*gathered), "benchmark-hits")
+
+
+def _shards(items: DataFrame, shard_bytes: int) -> Iterator[list[Item]]:
     """The distinct items, fetched in lists of at most `shard_bytes` or one item; at least one."""
-    items = benchmark.select(F.col("item_id").cast("string"), "text").filter(F.col("text") != "")
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     parts, shard, size = math.ceil(total / shard_bytes), [], 0
     part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
@@ -110,8 +136,8 @@ class _Shard:
         self.vocabulary = pd.Index(np.unique(words.hashes))
         self.shortest = words.counts[words.counts > 0].min(initial=window)
 
-    def hits(self, words: Words) -> Iterator[tuple[int, list[tuple[int, int]], set[str | None]]]:
-        """The text's number, the word spans and the items, for each stretch that holds windows.
+    def hits(self, words: Words) -> Iterator[tuple[int, list[Span], set[str | None], int]]:
+        """The text's number, the spans, the items and the longest match, for each stretch with any.
 
         A word that no item has sends the automaton back to its root, so only the stretches between
         such words need to be streamed, and only those that are long enough for a window.
@@ -124,47 +150,52 @@ class _Shard:
             if found:
                 number = int(words.text_numbers[first])
                 shift = first - int(words.bounds[number])
-                states = {state for _, _, state in found}
+                spans = [(window.start + shift, window.end + shift) for window in found]
+                states = {window.state for window in found}
                 items = set().union(*(self.automaton.owners[state] for state in states))
-                yield number, [(start + shift, end + shift) for start, end, _ in found], items
+                yield number, spans, items, max(window.matched for window in found)
 
 
-def _matches(documents: DataFrame, shard: _Shard) -> Column:
-    """The `_RESULT` of each document, from this shard and the hits that it has already."""
+def _with_matches(documents: DataFrame, shard: _Shard) -> DataFrame:
+    """Add the `_RESULT` of each document, from this shard and the findings that it has already."""
     prepare_workers(documents.sparkSession)
     shared = documents.sparkSession.sparkContext.broadcast(shard)
 
-    def match_benchmark(texts: pa.Array, spans: pa.Array, item_ids: pa.Array) -> pa.Array:
+    def match_benchmark(texts: pa.Array, *findings: pa.Array) -> pa.Array:
         results = []
         for chunk in chunks(texts):
-            earlier = spans[chunk].to_pylist(), item_ids[chunk].to_pylist()
+            earlier = (column[chunk].to_pylist() for column in findings)
             results += _match_chunk(shared.value, as_bytes(texts[chunk]), *earlier)
         return pa.array(results, _RESULT)
 
-    return F.arrow_udf(match_benchmark, from_arrow_type(_RESULT))("text", "hit_spans", "item_ids")
+    match = F.arrow_udf(match_benchmark, from_arrow_type(_RESULT))
+    return with_fields(documents, match("text", *_FINDINGS))
 
 
 def _match_chunk(
-    shard: _Shard, texts: list[bytes], earlier_spans: list, earlier_items: list
+    shard: _Shard, texts: list[bytes], known_spans: list, known_items: list, known_longest: list
 ) -> Iterator[dict]:
     words = Words(texts, _ALPHABET)
-    spans = [[(span["start"], span["end"]) for span in known or ()] for known in earlier_spans]
-    items = [set(known or ()) for known in earlier_items]
-    for number, found_spans, found_items in shard.hits(words):
+    spans = [[(span["start"], span["end"]) for span in known or ()] for known in known_spans]
+    items = [set(known or ()) for known in known_items]
+    longest = [known or 0 for known in known_longest]
+    for number, found_spans, found_items, matched in shard.hits(words):
         spans[number] += found_spans
         items[number] |= found_items
+        longest[number] = max(longest[number], matched)
     for number, text in enumerate(texts):
         merged = _merged(spans[number])
         yield {
             "n_words": words.counts[number],
             "n_hit": sum(end - start for start, end in merged),
+            "longest_match": longest[number],
             "hit_spans": merged,
             "item_ids": sorted(items[number] - {None}),
             "clean_text": _without(text, merged, words, number) if merged else None,
         }
 
 
-def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+def _merged(spans: list[Span]) -> list[Span]:
     merged = []
     for start, end in sorted(spans):
         if merged and start <= merged[-1][1]:
@@ -174,7 +205,7 @@ def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def _without(text: bytes, spans: list[tuple[int, int]], words: Words, number: int) -> str:
+def _without(text: bytes, spans: list[Span], words: Words, number: int) -> str:
     """Text `number` of the words' texts, less the bytes from each span's first word to its last."""
     first, after = (np.array(spans) + words.bounds[number]).T
     cut_from = words.starts[first] - words.origins[number]

@@ -9,8 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stayline.llm.automaton import SuffixAutomaton
-from stayline.llm.contamination import SHARD_BYTES, find_contamination
+from stayline.llm.contamination import find_contamination
 from stayline.llm.queries import benchmark_contamination
+from stayline.llm.sieve import build_sieve
+from stayline.llm.words import alphabet
 from tests.llm.corpora import as_documents, odd_rows, prose, read_rows
 from tests.support import in_order, tuples
 
@@ -53,12 +55,22 @@ def test_the_automaton_finds_every_window_and_its_items(texts, words, size):
     items = list(enumerate(texts))
     automaton = SuffixAutomaton(items, size)
     found = automaton.occurrences(words)
-    named = {(start, end, item) for start, end, state in found for item in automaton.owners[state]}
+    named = {(one.start, one.end, item) for one in found for item in automaton.owners[one.state]}
     assert named == set(occurrences(words, windows_of(items, size)))
 
 
-@pytest.mark.parametrize("shard_bytes", [SHARD_BYTES, 300])
-def test_hits_are_the_same_with_one_shard_or_several(spark, shard_bytes):
+@settings(max_examples=400, deadline=None, database=None)
+@given(st.lists(FEW_WORDS, max_size=5), FEW_WORDS, st.integers(1, 5))
+def test_the_longest_match_is_the_largest_window_that_would_be_found(texts, words, size):
+    items = list(enumerate(texts))
+    found = SuffixAutomaton(items, size).occurrences(words)
+    of_any_size = (occurrences(words, windows_of(items, larger)) for larger in range(size, 15))
+    lengths = [end - start for windows in of_any_size for start, end, _ in windows]
+    assert max((one.matched for one in found), default=0) == max(lengths, default=0)
+
+
+@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 300}, {"shard_bytes": 300, "sieve_bytes": 8}])
+def test_hits_are_the_same_with_one_shard_or_several(spark, sizes):
     long, other = prose(1, 40), prose(2, 13)
     items = [(10, long), (9, long), (9, other), (3, "Two, Words"), (None, "nameless"), (4, "?")]
     items += [(5, None), (10, long)]
@@ -73,9 +85,37 @@ def test_hits_are_the_same_with_one_shard_or_several(spark, shard_bytes):
     ]
     rows = [*enumerate(texts), *odd_rows(other)]
     benchmark = spark.createDataFrame(items, ITEM_COLUMNS)
-    result = find_contamination(as_documents(spark, rows), benchmark, shard_bytes=shard_bytes)
+    result = find_contamination(as_documents(spark, rows), benchmark, **sizes)
     columns = "doc_id", "n_words", "n_hit", "item_ids", "contaminated"
     assert tuples(result, *columns) == in_order(by_lookup(rows, items))
+    longest = dict(tuples(result, "doc_id", "longest_match"))
+    assert [longest[number] for number in range(len(texts))] == [0, 13, 13, 13, 40, 0, 0]
+
+
+def test_many_shards_read_the_corpus_only_twice(spark):
+    items = [(number, prose(number, 20)) for number in range(5)]
+    rows = [(number, prose(number, 60)) for number in range(3, 30)]
+    documents, seen = as_documents(spark, rows), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    corpus = documents.mapInArrow(counted, documents.schema)
+    result = find_contamination(corpus, spark.createDataFrame(items, ITEM_COLUMNS), shard_bytes=1)
+    assert tuples(result.filter("contaminated"), "doc_id", "item_ids") == [(3, ["3"]), (4, ["4"])]
+    assert seen.value == 2 * len(rows)
+
+
+def test_the_sieve_passes_the_texts_with_a_window_and_stops_the_rest(spark):
+    items = [(number, prose(number, 30)) for number in range(200)] + [(200, "two words"), (201, "")]
+    sieve = build_sieve(spark.createDataFrame(items, ITEM_COLUMNS), 13, alphabet(b" "))
+    quoting = [f"before {' '.join(text.split()[7:20])} after" for _, text in items[:200]]
+    assert sieve.passes([text.encode() for text in [*quoting, "just TWO words"]]).all()
+    clean = [prose(number, 500) for number in range(1_000, 1_200)]
+    clean += [" ".join(text.split()[:12]) for _, text in items[:200]] + ["two", "words", ""]
+    assert not sieve.passes([text.encode() for text in clean]).any()
 
 
 def test_hit_spans_are_cut_out_of_the_text(spark):
