@@ -8,11 +8,14 @@ from stayline.operators.skew import salted_join
 from stayline.sources.scratch import materialize
 
 
-def with_orphan_flag(rows: DataFrame, known: DataFrame, flag: str, row_id: str) -> DataFrame:
+def with_orphan_flag(
+    rows: DataFrame, known: DataFrame, flag: str, row_id: str, in_use: DataFrame | None = None
+) -> DataFrame:
     """Add `flag`: true where the key, which is the only column of `known`, is set but not known.
 
     Between two large tables only the distinct keys are shuffled. The missing ones are usually few
-    enough to broadcast, and then the rows themselves stay where they are.
+    enough to broadcast, and then the rows themselves stay where they are. A caller that has all the
+    rows' keys already gives them as `in_use`, which saves a pass.
     """
     [key] = known.columns
     if fits_broadcast(known) or fits_broadcast(rows):
@@ -20,7 +23,8 @@ def with_orphan_flag(rows: DataFrame, known: DataFrame, flag: str, row_id: str)
         lookup = known.distinct().withColumn(flag, F.lit(False))
         if_unmatched = F.col(key).isNotNull()
     else:
-        lookup = _missing_keys(rows, known).withColumn(flag, F.lit(True))
+        missing = _missing_keys(rows if in_use is None else in_use, known)
+        lookup = missing.withColumn(flag, F.lit(True))
         if_unmatched = F.lit(False)
     joined = salted_join(rows, lookup, [key], "left", row_id=[row_id])
     return joined.withColumn(flag, F.coalesce(flag, if_unmatched))

@@ -12,7 +12,7 @@ from stayline.analytics.billing import total_charges
 from stayline.functions.numbers import money_total
 from stayline.operators.rows import union_all
 from stayline.plans.warehouse import Warehouse
-from stayline.quality.rules import is_valid, reject_later_duplicates, validate
+from stayline.quality.rules import is_valid, validate_stored
 from stayline.schema import TableSpec
 from stayline.session import run_together
 from stayline.sources.dataset import Dataset, Records
@@ -55,9 +55,7 @@ def rebuild(spark: SparkSession, input_dir: str, output_dir: str, as_of: date) -
 
 def _rebuild_table(warehouse: Warehouse, spec: TableSpec, rows: DataFrame, as_of: date) -> None:
     """Check and write every row once, into one folder for the kept and one for the rejected."""
-    checked = validate(rows, spec, warehouse.parents_of(spec))
-    if spec.unique:
-        checked = reject_later_duplicates(checked, spec)
+    checked = validate_stored(rows, spec, warehouse.parents_of(spec))
     if spec == schema.SUBSCRIPTIONS:
         billed = F.when(is_valid(), total_charges(as_of)).otherwise(F.col("total_charges"))
         checked = checked.withColumn("total_charges", billed)

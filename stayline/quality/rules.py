@@ -1,18 +1,20 @@
 """The rules of the schema as Spark conditions."""
 
 from collections.abc import Iterator, Mapping
-from functools import cache
+from functools import cache, reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stayline.operators.conform import converted
-from stayline.operators.duplicates import repeated_keys
 from stayline.operators.orphans import with_orphan_flag
 from stayline.operators.rows import labels_where
+from stayline.operators.sizes import fits_broadcast
 from stayline.operators.skew import salted_join
 from stayline.schema import SPECS, Field, TableSpec
+from stayline.sources.scratch import materialize
 
 REQUIRED = "required"
 WIDTH = "width"
@@ -70,20 +72,31 @@ def _field_rules(field: Field, source_type: str) -> Iterator[Rule]:
 
 
 def with_parent_lookups(
-    rows: DataFrame, source: TableSpec, parents: Mapping[str, DataFrame]
+    rows: DataFrame,
+    source: TableSpec,
+    parents: Mapping[str, DataFrame],
+    in_use: DataFrame | None = None,
 ) -> tuple[DataFrame, list[Rule]]:
     """The rows with their orphans marked, and the row and foreign-key rules to test on them."""
     rules = list(row_rules(source))
     for field in source.foreign_keys:
         flag = f"_unknown_{field.name}"
-        rows = with_orphan_flag(rows, parent_keys(field, parents), flag, source.key)
+        rows = with_orphan_flag(rows, parent_keys(field, parents), flag, source.key, in_use)
         rules.append(Rule(FOREIGN_KEY, field.name, F.col(flag)))
     return rows, rules
 
 
-def validate(rows: DataFrame, source: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Add `broken_rules`: the row rules and foreign keys that each row breaks, as 'kind:name'."""
-    joined, rules = with_parent_lookups(rows, source, parents)
+def validate(
+    rows: DataFrame,
+    source: TableSpec,
+    parents: Mapping[str, DataFrame],
+    in_use: DataFrame | None = None,
+) -> DataFrame:
+    """Add `broken_rules`: the row rules and foreign keys that each row breaks, as 'kind:name'.
+
+    `in_use` holds all values of the rows' foreign keys, if the caller has them already.
+    """
+    joined, rules = with_parent_lookups(rows, source, parents, in_use)
     broken = labels_where({rule.tag: rule.broken for rule in rules})
     return joined.select(*rows.columns, broken.alias(BROKEN_RULES))
 
@@ -106,12 +119,35 @@ def parent_keys(field: Field, parents: Mapping[str, DataFrame]) -> DataFrame:
     return parents[field.parent].select(F.col(SPECS[field.parent].key).alias(field.name))
 
 
-def reject_later_duplicates(checked: DataFrame, spec: TableSpec) -> DataFrame:
-    """Among the valid rows of `validate` that share a unique key, fail all but the lowest id."""
-    key = spec.unique.columns
-    repeated = repeated_keys(checked.filter(is_valid()), key, spec.key)
-    joined = salted_join(checked, repeated, key, "left", row_id=[spec.key])
+def validate_stored(
+    rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]
+) -> DataFrame:
+    """As `validate`, and of the valid rows that share a unique key, all but the lowest id fail."""
+    if not spec.unique:
+        return validate(rows, spec, parents)
+    census = _key_census(rows, spec)
+    checked = validate(rows, spec, parents, in_use=census)
+    repeated = census.dropna(subset="repeated").select("repeated.*")
+    if not fits_broadcast(repeated):
+        # Written apart from the foreign keys, the few repeated ones show their true size.
+        repeated = materialize(repeated, "repeated-keys")
+    joined = salted_join(checked, repeated, spec.unique.columns, "left", row_id=[spec.key])
     is_later = is_valid() & (F.col(spec.key) != F.col("first_id"))
     tag = f"{UNIQUE}:{spec.unique.name}"
     broken = F.when(is_later, F.lit([tag])).otherwise(F.col(BROKEN_RULES))
     return joined.withColumn(BROKEN_RULES, broken).select(*checked.columns)
+
+
+def _key_census(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """From one pass: the foreign keys in use, and each `repeated` unique key with its `first_id`.
+
+    Rows that share a unique key have the same parents, so the row rules alone decide between them.
+    """
+    key, foreign = spec.unique.columns, [field.name for field in spec.foreign_keys]
+    if not set(foreign) <= set(key):
+        raise ValueError(f"The unique key of {spec.name} must include its foreign keys.")
+    breaks_rule = reduce(or_, (rule.broken for rule in row_rules(spec)))
+    claim = F.when(breaks_rule, None).otherwise(F.col(spec.key))
+    keys = rows.groupBy(*key).agg(F.min(claim).alias("first_id"), F.count(claim).alias("claims"))
+    repeated = F.when(F.col("claims") > 1, F.struct(*key, "first_id")).alias("repeated")
+    return materialize(keys.select(*foreign, repeated).distinct(), "key-census")
