@@ -43,7 +43,7 @@ _RESULT = pa.struct(
         "clean_text": pa.string(),
     }
 )
-# What other shards have found in a document, and the last one adds to.
+# What the further shards have found in a document, which the pass over the whole corpus adds to.
 _FINDINGS = "hit_spans", "item_ids", "longest_match"
 
 Item = tuple[str | None, bytes]

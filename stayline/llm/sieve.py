@@ -81,7 +81,7 @@ def sift(documents: DataFrame, sieve: WindowSieve) -> DataFrame:
 
 
 def _runs(words: Words, longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each length up to `longest`, with the text numbers and hashes of all runs of so many words."""
+    """Each length up to `longest`, with the text number and hash of every run of so many words."""
     numbers, hashes = words.text_numbers, words.hashes
     for length in range(1, longest + 1):
         in_one_text = numbers == words.text_numbers[length - 1 :]

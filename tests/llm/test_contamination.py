@@ -69,7 +69,9 @@ def test_the_longest_match_is_the_largest_window_that_would_be_found(texts, word
     assert max((one.matched for one in found), default=0) == max(lengths, default=0)
 
 
-@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 300}, {"shard_bytes": 300, "sieve_bytes": 8}])
+@pytest.mark.parametrize(
+    "sizes", [{}, {"shard_bytes": 300}, {"shard_bytes": 300, "sieve_bytes": 8}]
+)
 def test_hits_are_the_same_with_one_shard_or_several(spark, sizes):
     long, other = prose(1, 40), prose(2, 13)
     items = [(10, long), (9, long), (9, other), (3, "Two, Words"), (None, "nameless"), (4, "?")]
