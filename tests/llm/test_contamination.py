@@ -105,7 +105,9 @@ def test_many_shards_read_the_corpus_only_twice(spark):
             yield batch
 
     corpus = documents.mapInArrow(counted, documents.schema)
-    result = find_contamination(corpus, spark.createDataFrame(items, ITEM_COLUMNS), shard_bytes=1)
+    benchmark = spark.createDataFrame(items, ITEM_COLUMNS)
+    one_item = min(len(text.encode()) for _, text in items)
+    result = find_contamination(corpus, benchmark, shard_bytes=one_item)
     assert tuples(result.filter("contaminated"), "doc_id", "item_ids") == [(3, ["3"]), (4, ["4"])]
     assert seen.value == 2 * len(rows)
 
