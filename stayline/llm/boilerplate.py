@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from stayline.llm.dom import Element, Page
-from stayline.llm.frames import map_batches, over_all_cores, prepare_workers, unused_name
+from stayline.llm.frames import (
+    hashed,
+    map_batches,
+    over_all_cores,
+    prepare_workers,
+    unused_name,
+    wide_hash,
+)
 from stayline.llm.words import as_bytes, chunks
 from stayline.operators.skew import salted_join
 from stayline.sources.scratch import materialize, workspace
@@ -28,8 +35,8 @@ from stayline.sources.scratch import materialize, workspace
 THRESHOLD = 0.3
 # A layout that differs on every page makes up for this much of its text's lack of importance.
 PRESENTATION_WEIGHT = 0.25
-# A place on a smaller share of a host's pages is no part of its template. That bounds a tree at the
-# size of a hundred pages' elements, however large the host.
+# A place on a smaller share of a host's pages is sent only to the pages that have it. That bounds a
+# host's row at the size of a hundred pages' elements, and has no effect on the result.
 TEMPLATE_SHARE = 0.01
 # In finding a page's main text, that within `article` or `main` counts this many times.
 DECLARED_BONUS = 10
@@ -45,7 +52,10 @@ class Node(NamedTuple):
 
 
 def site_style_trees(pages: DataFrame) -> DataFrame:
-    """One row per `host` with several pages: its `nodes`, and a `yardstick` to hold them to.
+    """The `nodes` on two or more pages of each `host`, and a `yardstick` to hold them to.
+
+    The host's own row, whose `path` is null, has the yardstick and the nodes on `TEMPLATE_SHARE` of
+    its pages or more. Each rarer node has a row to itself, under its `path`.
 
     A node's `presentation` is the entropy of its layouts, to the base of its number of pages. Its
     `content` is exp(-H), where H is the mean entropy of its texts over the pages: 1 if every text
@@ -75,16 +85,14 @@ def site_style_trees(pages: DataFrame) -> DataFrame:
     with workspace(pages.sparkSession) as store:
         nodes = store(nodes.filter(pages_seen > 1))
         roots = nodes.filter(F.col("path") == 0).select("host", pages_seen.alias("host_pages"))
-        trees = (
-            salted_join(nodes, roots, ["host"], "inner", row_id=["path"])
-            .filter(pages_seen >= TEMPLATE_SHARE * F.col("host_pages"))
-            .groupBy("host")
-            .agg(
-                F.collect_list(node).alias("nodes"),
-                F.max_by(node["content"], F.struct("chars", "path")).alias("yardstick"),
-            )
+        nodes = salted_join(nodes, roots, ["host"], "inner", row_id=["path"])
+        is_common = pages_seen >= TEMPLATE_SHARE * F.col("host_pages")
+        common = nodes.groupBy("host").agg(
+            F.collect_list(F.when(is_common, node)).alias("nodes"),
+            F.max_by(node["content"], F.struct("chars", "path")).alias("yardstick"),
         )
-        return materialize(trees, "style-trees")
+        rare = nodes.filter(~is_common).select("host", "path", F.array(node).alias("nodes"))
+        return materialize(common.unionByName(rare, allowMissingColumns=True), "style-trees")
 
 
 def extract_main_text(
@@ -99,27 +107,34 @@ def extract_main_text(
     """
     prepare_workers(pages.sparkSession)
     trees = site_style_trees(pages) if trees is None else trees
-    host, tree = unused_name(), unused_name()
+    host, tree, key, rare = (unused_name() for _ in range(4))
 
-    def main_texts(pages_html: pa.Array, hosts: pa.Array, site_trees: pa.Array) -> pa.Array:
+    def main_texts(
+        pages_html: pa.Array, hosts: pa.Array, site_trees: pa.Array, rare_nodes: pa.Array
+    ) -> pa.Array:
         texts = []
         for chunk in chunks(pages_html):
             sites, extracted = {}, []
             rows = zip(as_bytes(pages_html[chunk]), hosts[chunk].to_pylist(), site_trees[chunk])
-            for html, name, site in rows:
+            for (html, name, site), further in zip(rows, rare_nodes[chunk].to_pylist()):
                 if name not in sites:
                     sites[name] = _unpacked(site.as_py())
                 nodes, yardstick = sites[name]
+                if further:
+                    nodes = nodes | _by_path(further)
                 page = Page(html.decode(errors="replace"))
                 extracted.append(main_text(page, nodes, threshold * yardstick))
             texts.append(pa.array(extracted, pa.string()))
         return pa.concat_arrays(texts)
 
-    lookup = trees.select(F.col("host").alias(host), F.struct("nodes", "yardstick").alias(tree))
-    hosted = over_all_cores(pages, "page_id").withColumn(host, _host())
+    # Stored apart, the hosts' rows are broadcast or not by their own size.
+    common = materialize(trees.filter(F.col("path").isNull()), "common-nodes")
+    lookup = common.select(F.col("host").alias(host), F.struct("nodes", "yardstick").alias(tree))
+    hosted = over_all_cores(pages, "page_id").withColumns({host: _host(), key: _page_key()})
+    hosted = hosted.join(hashed(_rare_nodes(pages, trees).toDF(key, rare)), key, "left")
     joined = salted_join(hosted, lookup, [host], "left", row_id=["page_id", "url"])
-    text = F.arrow_udf(main_texts, "string")("html", host, tree)
-    return joined.withColumn("text", text).drop(host, tree)
+    text = F.arrow_udf(main_texts, "string")("html", host, tree, rare)
+    return joined.withColumn("text", text).drop(host, tree, key, rare)
 
 
 def main_text(page: Page, nodes: dict[int, Node], threshold: float) -> str:
@@ -164,6 +179,36 @@ def _host() -> Column:
     return F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1))
 
 
+def _page_key() -> Column:
+    """It is never null, parts pages that share an id, and spreads copies that do not."""
+    return F.struct(*wide_hash("page_id", "url", "html"))
+
+
+def _rare_nodes(pages: DataFrame, trees: DataFrame) -> DataFrame:
+    """A page's `nodes` beyond its host's row, in one row for each `key` that has any."""
+    rare = trees.filter(F.col("path").isNotNull())
+    rare = rare.select("host", "path", F.col("nodes")[0].alias("node"))
+    texts = over_all_cores(pages.select("page_id", "url", "html"), "page_id")
+    with workspace(pages.sparkSession) as store:
+        hosted, hosts = texts.withColumn("host", _host()), store(rare.select("host").distinct())
+        chosen = salted_join(hosted, hosts, ["host"], "left_semi", row_id=["page_id", "url"])
+        chosen = chosen.select(_page_key().alias("key"), "host", "html")
+        returns = "key struct<high: bigint, low: bigint>, host string, paths array<bigint>"
+        places = store(map_batches(chosen, _list_paths, returns))
+        places = places.select("key.*", "host", F.explode("paths").alias("path"))
+        found = salted_join(places, rare, ["host", "path"], "inner", row_id=["high", "low"])
+        by_page = found.groupBy(F.struct("high", "low").alias("key"))
+        return materialize(by_page.agg(F.collect_set("node").alias("nodes")), "rare-nodes")
+
+
+def _list_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for chunk in chunks(batch["html"]):
+            pages = (Page(html.decode(errors="replace")) for html in as_bytes(batch["html"][chunk]))
+            paths = [list({element.path for element in page.elements}) for page in pages]
+            yield {"key": batch["key"][chunk], "host": batch["host"][chunk], "paths": paths}
+
+
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     """On how many pages of a chunk each layout, with 0 `chars`, and each text is at each place."""
     for batch in batches:
@@ -185,8 +230,11 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 def _unpacked(tree: dict | None) -> tuple[dict[int, Node], float]:
     if tree is None:
         return {}, 1.0
-    nodes = {node["path"]: Node(node["presentation"], node["content"]) for node in tree["nodes"]}
-    return nodes, tree["yardstick"]
+    return _by_path(tree["nodes"]), tree["yardstick"]
+
+
+def _by_path(nodes: list[dict]) -> dict[int, Node]:
+    return {node["path"]: Node(node["presentation"], node["content"]) for node in nodes}
 
 
 def _ancestry(element: Element | None) -> Iterator[Element]:

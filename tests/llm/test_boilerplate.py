@@ -76,6 +76,30 @@ def test_a_template_is_learned_from_the_pages_of_its_host(spark):
     assert actual == in_order((*row, "theirs") for row in expected)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_layout_on_under_a_hundredth_of_a_hosts_pages_loses_its_template(spark):
+    section = [(n, bare_page(3 * n, article(n)), "\n\n".join(article(n))) for n in range(7)]
+    section += [section[0], (None, bare_page(21, article(7)), "\n\n".join(article(7)))]
+    rest = [(n, f"<main><p>{prose(n, 20)}</main>", prose(n, 20)) for n in range(1_000)]
+    sites = {"//large.example.com/": section + rest, "//small.example.com/": section + rest[:20]}
+    rows = [(n, url, html, text) for url, site in sites.items() for n, html, text in site]
+    pages = with_clashes(spark.createDataFrame([row[:3] for row in rows], COLUMNS))
+    trees = site_style_trees(pages)
+    result = extract_main_text(pages, trees)
+    assert result.columns == [*pages.columns, "text"]
+    expected = in_order((n, url, text) for n, url, _, text in rows)
+    assert tuples(result, "page_id", "url", "text") == expected
+    widest = max(len(row.nodes) for row in trees.collect() if row.host == "large.example.com")
+    assert widest == len(Page(rest[0][1]).elements)
+
+
+def test_the_yardstick_can_come_from_a_rare_layout(spark):
+    layouts = ["<p>same"] * 300 + [f"<main><p>{prose(n, 50)}" for n in range(2)]
+    pages = [(n, f"//host.example.com/{n}", html) for n, html in enumerate(layouts)]
+    trees = site_style_trees(spark.createDataFrame(pages, COLUMNS))
+    assert tuples(trees.select("yardstick").dropna()) == [(1.0,)]
+
+
 def test_importance_is_the_entropy_of_layouts_and_texts(spark):
     layouts = ["<p>same", "<p>same", "<p>same<h1>one</h1>", "<p>same<h1>other</h1>"]
     pages = [(n, f"//host.example.com/{n}", html) for n, html in enumerate(layouts)]
