@@ -3,33 +3,41 @@
 The benchmark's items become a suffix automaton, which is broadcast. Each document's words stream
 through it, so the corpus is read once and not shuffled. A benchmark that is too large for one
 broadcast is cut into shards. One more pass then sifts out the documents that can hold a window of
-any item, and the further shards see only those, so the corpus is never read more than twice.
+any item. Each task builds a shard's automaton and matches it with blocks of only those documents,
+so the items are not collected, and the corpus is never read more than twice.
 """
 
 import math
-from collections.abc import Iterable, Iterator
-from itertools import chain
+from collections.abc import Iterator
 from string import ascii_letters, digits
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from stayline.llm.arrays import run_bounds
 from stayline.llm.automaton import SuffixAutomaton
-from stayline.llm.frames import over_all_cores, prepare_workers, row_key, with_fields, with_results
+from stayline.llm.frames import (
+    map_batches,
+    over_all_cores,
+    prepare_workers,
+    row_key,
+    with_fields,
+    with_results,
+)
 from stayline.llm.sieve import SIEVE_BYTES, build_sieve, sift
 from stayline.llm.words import Words, alphabet, as_bytes, chunks
-from stayline.operators.rows import union_all
 from stayline.sources.scratch import materialize, workspace
 
 WINDOW = 13
 COVERAGE_PCT = 5
 # An automaton takes up to about a hundred times the size of its items' text in each Python worker.
 SHARD_BYTES = 2 * 1024 * 1024
+# A task matches about this many blocks of texts, each of a shard's size, to repay its automaton.
+BLOCKS_PER_TASK = 16
 
 _ALPHABET = alphabet(set(range(128)) - set((ascii_letters + digits).encode()))
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
@@ -43,7 +51,7 @@ _RESULT = pa.struct(
         "clean_text": pa.string(),
     }
 )
-# What the further shards have found in a document, which the pass over the whole corpus adds to.
+# What several shards have found in a document, which the pass over the whole corpus adds to.
 _FINDINGS = "hit_spans", "item_ids", "longest_match"
 
 Item = tuple[str | None, bytes]
@@ -65,7 +73,7 @@ def find_contamination(
     item. Added are `n_words`, `n_hit`, `hit_spans` (maximal runs of hit words, end exclusive),
     `longest_match` (the most consecutive words that one item hits as one passage), `item_ids` (as
     sorted strings), `clean_text` (the text without the spans) and `contaminated`, which tells that
-    hits cover at least `coverage_pct` of the words. The two sizes bound what is broadcast, and have
+    hits cover at least `coverage_pct` of the words. The two sizes bound what a task holds, and have
     no effect on the result.
 
     Null and empty texts have no words, and are never contaminated. Each row is judged alone, so ids
@@ -74,13 +82,15 @@ def find_contamination(
     """
     documents = over_all_cores(documents)
     items = benchmark.select(F.col("item_id").cast("string"), "text").filter(F.col("text") != "")
-    shards = _shards(items, shard_bytes)
-    first, known = next(shards), _without_findings(documents)
-    if second := next(shards, None):
+    if _text_bytes(items) <= shard_bytes:
+        unmatched = [(item_id, text.encode()) for item_id, text in items.distinct().collect()]
+        known = _without_findings(documents)
+    else:
         sieve = build_sieve(items, window, _ALPHABET, sieve_bytes)
         suspects = sift(documents.select("doc_id", "text"), sieve)
-        known = with_results(documents, _findings(suspects, chain([second], shards), window))
-    matched = _with_matches(known, _Shard(first, window))
+        unmatched = []
+        known = with_results(documents, _findings(suspects, items, window, shard_bytes))
+    matched = _with_matches(known, _Shard(unmatched, window))
     covered = 100 * F.col("n_hit") >= coverage_pct * F.col("n_words")
     return matched.withColumns(
         {
@@ -95,35 +105,54 @@ def _without_findings(documents: DataFrame) -> DataFrame:
     return documents.withColumns({name: F.lit(None).cast(types[name]) for name in _FINDINGS})
 
 
-def _findings(suspects: DataFrame, shards: Iterable[list[Item]], window: int) -> DataFrame:
-    """The `_FINDINGS` of all these shards, in one row for each `key` that has any."""
+def _findings(suspects: DataFrame, items: DataFrame, window: int, shard_bytes: int) -> DataFrame:
+    """The `_FINDINGS` of all the items, in one row for each `key` that has any."""
+
+    def match_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        built = shard = None
+        for batch in batches:
+            for members, block in zip(batch["shard"], batch["block"]):
+                names, texts = members.values.flatten()
+                if (wanted := list(zip(names.to_pylist(), as_bytes(texts)))) != built:
+                    # The last automaton is let go first, so that two are never held at once.
+                    shard = None
+                    built, shard = wanted, _Shard(wanted, window)
+                yield from _match_block(shard, *block.values.flatten())
+
+    keyed = suspects.select(row_key().alias("key"), "text")
+    returns = _without_findings(keyed).drop("text").schema.simpleString()
     with workspace(suspects.sparkSession) as store:
-        texts, hits = _without_findings(store(suspects.distinct())), []
-        for items in shards:
-            matched = _with_matches(texts, _Shard(items, window)).filter(F.col("n_hit") > 0)
-            hits.append(store(matched.select(row_key().alias("key"), *_FINDINGS)))
+        shards = _bundles(store(items.distinct()), "shard", shard_bytes, per_task=1)
+        blocks = _bundles(store(keyed.distinct()), "block", shard_bytes, BLOCKS_PER_TASK)
+        # One task for each two partitions; neither side is broadcast or written more than once.
+        pairs = shards.hint("shuffle_replicate_nl").crossJoin(blocks)
         gathered = (
             F.flatten(F.collect_list("hit_spans")).alias("hit_spans"),
             F.flatten(F.collect_list("item_ids")).alias("item_ids"),
             F.max("longest_match").alias("longest_match"),
         )
-        return materialize(union_all(hits).groupBy("key").agg(*gathered), "benchmark-hits")
-
-
-def _shards(items: DataFrame, shard_bytes: int) -> Iterator[list[Item]]:
-    """The distinct items, fetched in lists of at most `shard_bytes` or one item; at least one."""
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    parts, shard, size = math.ceil(total / shard_bytes), [], 0
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
-    for number in range(parts):
-        for item_id, text in items.filter(part == number).distinct().collect():
-            text = text.encode()
-            if shard and size + len(text) > shard_bytes:
-                yield shard
-                shard, size = [], 0
-            shard.append((item_id, text))
-            size += len(text)
-    yield shard
+        hits = map_batches(pairs, match_blocks, returns)
+        return materialize(hits.groupBy("key").agg(*gathered), "benchmark-hits")
+
+
+def _text_bytes(rows: DataFrame) -> int:
+    return rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
+def _bundles(rows: DataFrame, name: str, bundle_bytes: int, per_task: int) -> DataFrame:
+    """Distinct rows as arrays with `bundle_bytes` of text, which only the last row can overstep."""
+    tasks = max(math.ceil(_text_bytes(rows) / (per_task * bundle_bytes)), 1)
+    task = F.pmod(F.xxhash64(*rows.columns), F.lit(tasks)).cast("int")
+    size = F.octet_length("text")
+    before = F.sum(size).over(Window.partitionBy("task").orderBy(*rows.columns)) - size
+    return (
+        rows.withColumn("task", task)
+        .repartitionById(tasks, "task")
+        .withColumn("number", F.floor(before / bundle_bytes))
+        .groupBy("task", "number")
+        .agg(F.collect_list(F.struct(*rows.columns)).alias(name))
+        .select(name)
+    )
 
 
 class _Shard:
@@ -172,6 +201,15 @@ def _with_matches(documents: DataFrame, shard: _Shard) -> DataFrame:
     return with_fields(documents, match("text", *_FINDINGS))
 
 
+def _match_block(shard: _Shard, keys: pa.Array, texts: pa.Array) -> Iterator[dict]:
+    """The `key` and `_FINDINGS` of the texts that the shard hits, as columns."""
+    for chunk in chunks(texts):
+        nothing = [None] * len(texts[chunk])
+        results = list(_match_chunk(shard, as_bytes(texts[chunk]), nothing, nothing, nothing))
+        found = {name: [one[name] for one in results if one["n_hit"]] for name in _FINDINGS}
+        yield {"key": keys[chunk].filter([one["n_hit"] > 0 for one in results])} | found
+
+
 def _match_chunk(
     shard: _Shard, texts: list[bytes], known_spans: list, known_items: list, known_longest: list
 ) -> Iterator[dict]:

@@ -112,6 +112,26 @@ def test_many_shards_read_the_corpus_only_twice(spark):
     assert seen.value == 2 * len(rows)
 
 
+def test_tasks_build_the_shards_and_match_them_with_every_block(spark, monkeypatch):
+    items = [(number, prose(number, 20)) for number in range(12)]
+    rows = [(n, f"{prose(n % 15, 30)} {prose((n + 5) % 15, 16)}") for n in range(40)]
+    rows += odd_rows(items[0][1])
+    documents, benchmark = as_documents(spark, rows), spark.createDataFrame(items, ITEM_COLUMNS)
+    with_one_shard = find_contamination(documents, benchmark)
+    built_here = []
+
+    def recorded(shard, window):
+        built_here.extend(shard)
+        return SuffixAutomaton(shard, window)
+
+    monkeypatch.setattr("stayline.llm.contamination.SuffixAutomaton", recorded)
+    result = find_contamination(documents, benchmark, shard_bytes=200)
+    columns = "doc_id", "n_words", "n_hit", "item_ids", "contaminated"
+    assert tuples(result, *columns) == in_order(by_lookup(rows, items))
+    assert with_one_shard.select(result.columns).exceptAll(result).collect() == []
+    assert built_here == []
+
+
 def test_the_sieve_passes_the_texts_with_a_window_and_stops_the_rest(spark):
     items = [(number, prose(number, 30)) for number in range(200)] + [(200, "two words"), (201, "")]
     sieve = build_sieve(spark.createDataFrame(items, ITEM_COLUMNS), 13, alphabet(b" "))
