@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stayline.operators.sizes import fits_broadcast
+from stayline.operators.sizes import keys_fit_broadcast
 from stayline.operators.skew import salted_join
 from stayline.sources.scratch import materialize
 
@@ -18,15 +18,15 @@ def with_orphan_flag(
     rows' keys already gives them as `in_use`, which saves a pass.
     """
     [key] = known.columns
-    if fits_broadcast(known) or fits_broadcast(rows):
+    if keys_fit_broadcast(known):
         # A key that `known` holds twice must not double its rows.
         lookup = known.distinct().withColumn(flag, F.lit(False))
-        if_unmatched = F.col(key).isNotNull()
+        if_unmatched, few = F.col(key).isNotNull(), True
     else:
         missing = _missing_keys(rows if in_use is None else in_use, known)
         lookup = missing.withColumn(flag, F.lit(True))
-        if_unmatched = F.lit(False)
-    joined = salted_join(rows, lookup, [key], "left", row_id=[row_id])
+        if_unmatched, few = F.lit(False), keys_fit_broadcast(missing)
+    joined = salted_join(rows, lookup, [key], "left", row_id=[row_id], may_broadcast=few)
     return joined.withColumn(flag, F.coalesce(flag, if_unmatched))
 
 
@@ -36,14 +36,19 @@ def distinct_orphans(rows: DataFrame, known: DataFrame, row_id: str) -> DataFram
     Copies of a row would all get the same salt, so they are merged before any join that shuffles.
     """
     [key] = known.columns
-    if fits_broadcast(known):
+    if keys_fit_broadcast(known):
         return rows.dropna(subset=key).join(known, key, "left_anti").distinct()
     missing = _missing_keys(rows, known)
-    if fits_broadcast(missing):
+    if keys_fit_broadcast(missing):
         return rows.join(missing, key).distinct()
-    return salted_join(rows.distinct(), missing, [key], "inner", row_id=[row_id])
+    once = rows.distinct()
+    return salted_join(once, missing, [key], "inner", row_id=[row_id], may_broadcast=False)
 
 
 def _missing_keys(rows: DataFrame, known: DataFrame) -> DataFrame:
-    keys = rows.select(*known.columns).dropna().distinct()
-    return materialize(keys.join(known, known.columns, "left_anti"), "missing-keys")
+    """`known` never passes through the driver. For a few rows, only their part of it moves."""
+    used = rows.select(*known.columns)
+    keys = used.dropna().distinct()
+    if keys_fit_broadcast(used):
+        known = known.join(keys, known.columns, "left_semi")
+    return materialize(keys.join(known.hint("merge"), known.columns, "left_anti"), "missing-keys")

@@ -147,8 +147,9 @@ class FeedLoad:
             values = {name: F.when(is_inserted, F.col(name)) for name in target.columns}
             values[target.key] = self._highest_id() + F.col("position")
             outcome = F.when(is_inserted, INSERTED).when(is_valid(), SKIPPED).otherwise(REJECTED)
-            decided = rows.join(numbered, key, "left").withColumns(values | {"outcome": outcome})
-            self.ledger.append(decided, self.label)
+            # The numbers grow with the feed, but compress so well that they would be broadcast.
+            placed = rows.join(numbered.hint("merge"), key, "left")
+            self.ledger.append(placed.withColumns(values | {"outcome": outcome}), self.label)
 
     def publish(self) -> None:
         """Append this run's inserted rows to the table and its rejected rows to the quarantine."""

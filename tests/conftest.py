@@ -105,6 +105,36 @@ def as_if_large(configure: Callable[[str, str], None], monkeypatch: pytest.Monke
     monkeypatch.setattr(ordered, "PROBES_PER_RANGE", 2)
 
 
+@pytest.fixture
+def row_counts(spark: SparkSession) -> Callable[[str, str], list[tuple[str, int]]]:
+    """Lists the plan nodes of one name that the test has run so far, with one count of each."""
+    history = spark._jsparkSession.sharedState().statusStore()
+    as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def last_execution() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = history.executionsList()
+        return -1 if executions.isEmpty() else executions.last().executionId()
+
+    first = last_execution() + 1
+
+    def counts(name: str, metric: str) -> list[tuple[str, int]]:
+        found = []
+        for execution in range(first, last_execution() + 1):
+            pairs = as_java(history.executionMetrics(execution).toList())
+            values = {pair._1(): pair._2() for pair in pairs}
+            found += [
+                (node.desc(), int(values.get(measure.accumulatorId(), "0").replace(",", "")))
+                for node in as_java(history.planGraph(execution).allNodes())
+                if node.name() == name
+                for measure in as_java(node.metrics())
+                if measure.name() == metric
+            ]
+        return found
+
+    return counts
+
+
 @pytest.fixture
 def stopped_before() -> Callable[[str], AbstractContextManager]:
     """Expects its block to die just before it creates a marker file that matches a pattern."""

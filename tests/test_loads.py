@@ -148,3 +148,18 @@ def test_invalid_plans_are_refused(warehouse):
         add_plans(warehouse, [{"service_name": "Free"}])
     with pytest.raises(ValueError, match="service_id"):
         add_plans(warehouse, [{"service_id": 1}])
+
+
+@pytest.mark.parametrize("unknown", [3, 10_000])
+def test_ids_that_are_small_only_on_disk_are_not_broadcast(
+    spark, tmp_path, configure, row_counts, unknown
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "500k")
+    ids = range(20_000)
+    customers = records("customer_id customer_name signup_date", *((n, "Ann", AS_OF) for n in ids))
+    rows = ((n, n + unknown, NOON, 1) for n in ids)
+    feed = records("intake_id customer_id payment_date amount", *rows)
+    data = write_dataset(tmp_path / "data", customers=customers, payment_intake=feed)
+    loads = load_feeds(spark, data, str(tmp_path / "warehouse"), AS_OF, [schema.PAYMENT_INTAKE])
+    assert tuples(load_report(loads), "rejected", "inserted") == [(unknown, len(ids) - unknown)]
+    assert max(rows for _, rows in row_counts("BroadcastExchange", "number of output rows")) < 100

@@ -12,7 +12,7 @@ from stayline.operators.confusion import area_under_roc, class_histogram
 from stayline.operators.duplicates import first_claims, rows_sharing_key
 from stayline.operators.numbering import positions, sorted_ranges, with_decile, with_position
 from stayline.operators.ordered import Next, Previous, RunningTotal, with_ordered_columns
-from stayline.operators.orphans import with_orphan_flag
+from stayline.operators.orphans import distinct_orphans, with_orphan_flag
 from stayline.operators.rows import within_span
 from stayline.operators.skew import salted_join
 from stayline.sources.inline import inline_rows
@@ -76,6 +76,14 @@ def test_orphans_are_found_without_shuffling_their_table(spark, configure):
     assert flagged.filter("is_orphan = ifnull(key >= 10000, false)").count() == 30_000
 
 
+def test_orphans_are_listed_without_broadcasting_many_keys(spark, configure, row_counts):
+    configure("spark.sql.autoBroadcastJoinThreshold", "200k")
+    rows = spark.range(10_003).withColumn("key", F.col("id"))
+    orphans = distinct_orphans(rows, spark.range(10_000).toDF("key"), "id")
+    assert tuples(orphans, "id") == [(10_000,), (10_001,), (10_002,)]
+    assert [rows for _, rows in row_counts("BroadcastExchange", "number of output rows")] == [3]
+
+
 def test_salted_join_refuses_to_keep_unmatched_lookup_rows(skewed):
     with pytest.raises(ValueError, match="copied lookup rows"):
         salted_join(skewed, skewed, ["key"], "full", row_id=["id"])
