@@ -55,6 +55,20 @@ def test_a_backlog_of_many_files_is_not_copied(spark, awkward, awkward_rows, tmp
     assert not list(output.glob("backlog/**/*.parquet"))
 
 
+def test_neither_delivered_ids_nor_customers_are_broadcast(spark, tmp_path, configure, row_counts):
+    configure("spark.sql.autoBroadcastJoinThreshold", "100k")
+    data, customers = tmp_path / "data", records("customer_id", *zip(range(2, 9_000)))
+    write_file(data / "customers.parquet", schema.CUSTOMERS, customers)
+    for first in (0, 2_500, 5_000):
+        rows = ((n, n, datetime(2024, 6, 1), 10) for n in range(first, first + 4_000))
+        attempts = records("intake_id customer_id payment_date amount", *rows)
+        path = data / f"payment_intake.parquet/{first}.parquet"
+        write_file(path, schema.PAYMENT_INTAKE, attempts)
+    totals = queries.stream_payment_summary(spark, str(data))
+    assert tuples(totals, "payments", "total_amount") == [(8_998, 89_980)]
+    assert max(rows for _, rows in row_counts("BroadcastExchange", "number of output rows")) == 2
+
+
 def deliver(data, name, *ids):
     """One more file of the payment feed, with a payment of 10 under each id."""
     rows = ((intake_id, datetime(2024, 6, 1), 10) for intake_id in ids)
