@@ -2,9 +2,11 @@
 
 import pytest
 
-from stayline.llm import jaccard
+from stayline.llm import frames, jaccard
 from stayline.llm.jaccard import drop_near_duplicates, jaccard_classes
 from stayline.llm.queries import near_duplicate_texts
+from stayline.llm.shingles import Partition
+from stayline.sources.scratch import materialize
 from tests.llm.corpora import (
     all_pairs,
     as_documents,
@@ -68,6 +70,20 @@ def test_one_row_of_each_class_stays(spark):
     assert tuples(kept, "doc_id", "kept") == in_order([*alone, *leaders])
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize(("cells", "most_moved"), [(1 << 20, 100), (1, 2_000)])
+def test_only_the_suspects_texts_are_shuffled(spark, monkeypatch, row_counts, cells, most_moved):
+    monkeypatch.setattr(frames, "MAX_CELLS", cells, raising=False)
+    documents = as_documents(spark, [(n or None, prose(n, 10)) for n in range(2_000)])
+    texts = materialize(documents.select(frames.row_key().alias("key"), "text"), "texts")
+    chosen = texts.selectExpr("key", "ifnull(key.doc_id, 0) AS node").filter("node % 40 = 0")
+    join = jaccard._Join(Partition(90), width=3, count_links=True)
+    fetched = join._with_shingles(materialize(chosen, "suspects"), texts)
+    assert tuples(fetched, "node") == [(n,) for n in range(0, 2_000, 40)]
+    shuffles = row_counts("Exchange", "shuffle records written")
+    assert max(rows for how, rows in shuffles if "hashpartitioning(key" in how) <= most_moved
+
+
 def test_no_documents(spark):
     assert jaccard_classes(as_documents(spark, []), count_links=False).collect() == []
 
